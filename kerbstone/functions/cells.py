@@ -18,9 +18,9 @@ def to_text(column: str) -> Column:
     return F.expr(f"CAST({quoted(column)} AS STRING)")
 
 
-def to_category(column: str) -> Column:
+def to_category(cell: Column) -> Column:
     """The cell's text as a category, which is never null."""
-    return F.expr(f"coalesce({quoted(column)}, '{MISSING_CATEGORY}')")
+    return F.coalesce(cell, F.lit(MISSING_CATEGORY))
 
 
 def packed(columns: Sequence[str]) -> Column:

@@ -7,7 +7,7 @@ Every cast stands behind a pattern, because Spark alone would also accept ``1d``
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from kerbstone.functions.sql_text import matches, quoted
+from kerbstone.functions.sql_text import matches, quoted, whole_cell
 
 BARE_INTEGER = "-?[0-9]+"
 INTEGER = " *[+-]?[0-9]+ *"
@@ -30,13 +30,10 @@ def is_decimal(column: str) -> Column:
     return F.expr(matches(column, DECIMAL))
 
 
-def strip_leading_zeros(column: str) -> Column:
+def strip_leading_zeros(cell: Column) -> Column:
     """``0930`` as ``930``. Works on the text, so integers of any length are safe."""
-    cell = quoted(column)
-    return F.expr(
-        f"if({cell} LIKE '0%' AND {cell} != '0' OR {cell} LIKE '-0%',"
-        f" regexp_replace({cell}, '^(-?)0+(?=[0-9])', '$1'), {cell})"
-    )
+    padded = (cell.startswith("0") & (cell != "0")) | cell.startswith("-0")
+    return F.when(padded, F.regexp_replace(cell, "^(-?)0+(?=[0-9])", "$1")).otherwise(cell)
 
 
 def parse_digits(column: str, max_digits: int, signed: bool = False) -> Column:
@@ -45,12 +42,14 @@ def parse_digits(column: str, max_digits: int, signed: bool = False) -> Column:
     return F.expr(f"if({matches(column, pattern)}, try_cast({quoted(column)} AS BIGINT), NULL)")
 
 
-def coerce_numeric(column: str) -> Column:
-    """The value of a decimal number, else null."""
-    return F.expr(f"if({matches(column, DECIMAL)}, try_cast({quoted(column)} AS DOUBLE), NULL)")
+def coerce_numeric(cell: Column) -> Column:
+    """The value of a decimal number, else null. Most codes are one digit, and skip the pattern."""
+    one_digit = (F.octet_length(cell) == 1) & cell.between("0", "9")
+    return F.when(one_digit, (F.ascii(cell) - ord("0")).cast("double")).when(
+        cell.rlike(whole_cell(DECIMAL)), cell.try_cast("double")
+    )
 
 
-def truncate_to_int(column: str) -> Column:
-    """A double cut toward zero, or null if it is too large to be exact."""
-    number = quoted(column)
-    return F.expr(f"if(abs({number}) < {NUMBER_LIMIT}, CAST({number} AS BIGINT), NULL)")
+def truncate_to_int(number: Column) -> Column:
+    """A double cut toward zero, with 0 for one that is missing or too large to be exact."""
+    return F.when(F.abs(number) < NUMBER_LIMIT, number.cast("long")).otherwise(0)

@@ -19,6 +19,10 @@ def listed_as_text(columns: Iterable[str]) -> str:
     return ", ".join(f"CAST({quoted(column)} AS STRING)" for column in columns)
 
 
+def whole_cell(pattern: str) -> str:
+    """``pattern`` anchored at both ends; unlike ``$``, the anchor admits no final line break."""
+    return rf"^(?:{pattern})\z"
+
+
 def matches(column: str, pattern: str) -> str:
-    """Whether the whole cell matches; unlike ``$``, the anchor admits no final line break."""
-    return rf"({quoted(column)} RLIKE r'^(?:{pattern})\z')"
+    return f"({quoted(column)} RLIKE r'{whole_cell(pattern)}')"

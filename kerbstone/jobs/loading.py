@@ -36,7 +36,7 @@ from kerbstone.schema import (
     descendants,
     parents_first,
 )
-from kerbstone.sources.csv_files import MALFORMED_LINE, FilePaths, csv_scan
+from kerbstone.sources.csv_files import MALFORMED_LINE, FilePaths, scan_files
 from kerbstone.sources.deliveries import Tables
 from kerbstone.sources.store import Draft, Snapshot, TableFiles, TableStore
 
@@ -100,9 +100,7 @@ def load_job(
 
 def load_files_job(store: TableStore, paths: FilePaths, **options) -> LoadResult:
     """``load_job`` for CSV files. A quarantined line's ``row_seq`` is its number in its file."""
-    spark = store.spark
-    records = run_concurrently(spark, lambda spec: csv_scan(spark, paths[spec], spec), paths)
-    return load_job(store, dict(zip(paths, records)), **options)
+    return load_job(store, scan_files(store.spark, paths), **options)
 
 
 def append_job(store: TableStore, batch: Tables) -> None:
@@ -160,12 +158,15 @@ def delete_job(store: TableStore, removals: DataFrame) -> DataFrame:
     return per_table(deleted, lambda rows, spec: rows).select("table_name", *PERSON_KEY, "cause")
 
 
-def compact_job(store: TableStore, names: Sequence[str]) -> None:
-    """Rewrite tables that many appends have left in many small files."""
+def compact_job(store: TableStore) -> None:
+    """Rewrite the tables that appends have left in several folders, into evenly sized files."""
     draft = store.draft()
-    run_concurrently(
-        store.spark, lambda name: draft.replace(name, draft.read(name).hint("rebalance")), names
-    )
+
+    def rewrite(name: str) -> None:
+        draft.replace(name, draft.read(name).hint("rebalance"))
+
+    scattered = [name for name, files in draft.tables.items() if len(files.folders) > 1]
+    run_concurrently(store.spark, rewrite, scattered)
     draft.publish()
 
 

@@ -75,7 +75,7 @@ def train_job(
     """
     train, test = split_people(with_labels(people, strict_labels), settings.seed)
     progress = TableStore(people.sparkSession, f"{model_path}/progress")
-    worth_resuming = settings.rounds > settings.save_every
+    worth_resuming = settings.rounds > settings.rounds_per_save
     model = train_classifier(train, settings, features, progress if worth_resuming else None)
     outcomes = evaluate(model, test)
     reports = {

@@ -1,12 +1,14 @@
-"""Multiclass gradient boosting, composed from Spark ML decision trees and DataFrame aggregations.
+"""Multiclass gradient boosting, composed from Spark ML trees and DataFrame aggregations.
 
-Spark's ``GBTClassifier`` handles two classes only and cannot continue a stopped fit. Here one
-tree per boosting round serves all classes:
+Spark's ``GBTClassifier`` handles two classes only and cannot continue a stopped fit. Here each
+boosting round adds one tree that serves all classes:
 
-1. ``DecisionTreeClassifier`` chooses the splits, on rows weighted by how badly the trees so far
-   score their true class (Zhu, Zou, Rosset and Hastie, "Multi-class AdaBoost", 2009).
-2. One ``groupBy`` over the leaves sums the gradient and curvature of the softmax log loss, which
-   gives each leaf a Newton step per class (Friedman, "Greedy function approximation", 2001).
+1. Spark ML chooses the splits, on rows weighted by how badly the trees so far score their true
+   class (Zhu, Zou, Rosset and Hastie, "Multi-class AdaBoost", 2009). Those weights barely move
+   from one tree to the next, so the splits of a few trees are found in the same scans.
+2. Tree by tree, a ``groupBy`` over the leaves sums the gradient and curvature of the softmax log
+   loss, and gives each leaf a Newton step per class (Friedman, "Greedy function approximation",
+   2001).
 
 The same training rows always give the same trees: their layout and samples depend only on their
 keys, and all sums are exact.
@@ -18,12 +20,12 @@ import math
 import re
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
+from typing import NamedTuple
 
 import numpy as np
-from pyspark.ml.classification import DecisionTreeClassifier
-from pyspark.ml.feature import VectorSlicer
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbstone.functions.draws import uniform_draw
@@ -42,8 +44,9 @@ MIN_PARTITION_ROWS = 10_000
 MAX_PARTITION_ROWS = 500_000
 PARTITION_STEP = 8
 
-# In a tree's description, the lines that open a split or state a leaf. They come in pre-order,
-# which is also how Spark numbers the leaves.
+# In a model's description: the line that starts a tree, and those that open a split or state a
+# leaf. Nodes come in pre-order, which is also how Spark numbers the leaves.
+TREE_LINE = re.compile(r"Tree \d+ \(weight")
 NODE_LINE = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict:")
 
 MATRIX_COLUMNS = ("row_id", "target", "weight", "codes")
@@ -51,7 +54,11 @@ MATRIX_COLUMNS = ("row_id", "target", "weight", "codes")
 
 @dataclass(frozen=True)
 class BoostingSettings:
-    """The defaults are the production settings of the severity model."""
+    """The defaults are the production settings of the severity model.
+
+    Each tree sees ``row_sample`` of the rows, and each split ``column_sample`` of the features.
+    ``trees_per_search`` trees have their splits found together; 1 is slower but never stale.
+    """
 
     rounds: int = 400
     depth: int = 8
@@ -62,7 +69,8 @@ class BoostingSettings:
     bins: int = 256
     min_leaf_rows: int = 5
     leaf_penalty: float = 1.0
-    save_every: int = 10
+    trees_per_search: int = 5
+    searches_per_save: int = 5
 
     def __post_init__(self):
         for name, value in asdict(self).items():
@@ -71,6 +79,10 @@ class BoostingSettings:
         if max(self.row_sample, self.column_sample) > 1:
             raise ValueError("a sample cannot be larger than 1")
 
+    @property
+    def rounds_per_save(self) -> int:
+        return self.trees_per_search * self.searches_per_save
+
 
 @dataclass(frozen=True)
 class TrainingMatrix:
@@ -83,34 +95,30 @@ class TrainingMatrix:
 
     @classmethod
     def lay_out(cls, rows: DataFrame, n_rows: int, n_features: int, n_classes: int):
-        """``rows`` have a ``row_id``, a ``target`` from 0, a ``weight`` and an array of ``codes``."""
+        """``rows`` have a ``row_id``, a ``target`` from 0, a ``weight`` and an array ``codes``."""
         partitions = min(
             math.ceil(n_rows / MIN_PARTITION_ROWS),
             PARTITION_STEP * math.ceil(n_rows / (PARTITION_STEP * MAX_PARTITION_ROWS)),
         )
-        in_order = rows.repartition(partitions, "row_id").sortWithinPartitions("row_id")
-        vectors = in_order.withColumn("codes", array_to_vector("codes")).select(*MATRIX_COLUMNS)
+        spread = rows.select(*MATRIX_COLUMNS).repartition(partitions, "row_id")
+        vectors = spread.sortWithinPartitions("row_id").withColumn("codes", array_to_vector("codes"))
         return cls(cut_lineage(vectors), n_rows, n_features, n_classes)
 
+    @property
+    def scores(self) -> list[str]:
+        """The names of the columns in which boosting keeps each class's running score."""
+        return [f"score_{k}" for k in range(self.n_classes)]
 
-class _Progress:
-    """The trees saved so far. They count only if grown from the same rows and settings."""
 
-    def __init__(self, store: TableStore, matrix: TrainingMatrix, settings: BoostingSettings):
-        row_hash = F.xxhash64("row_id", "target", "weight", vector_to_array("codes"))
-        digest = matrix.rows.agg(F.bit_xor(row_hash)).first()[0]
-        self._fit = {**asdict(settings), "rounds": None, "save_every": None, "rows": digest}
-        self._store = store
-        resumable = store.notes.get("fit") == self._fit
-        self.trees = trees_from_table(store.read("trees")) if resumable else []
+class _Splits(NamedTuple):
+    """A tree without values: its nodes' features and thresholds, in pre-order."""
 
-    def add(self, trees: Sequence[Tree]) -> None:
-        draft = self._store.draft()
-        write = draft.append if self.trees else draft.replace
-        write("trees", trees_to_table(draft.spark, trees, first_round=len(self.trees) + 1))
-        draft.notes["fit"] = self._fit
-        draft.publish()
-        self.trees = [*self.trees, *trees]
+    feature: np.ndarray
+    threshold: np.ndarray
+
+    @property
+    def n_leaves(self) -> int:
+        return int((self.feature == LEAF).sum())
 
 
 def boost(
@@ -118,120 +126,145 @@ def boost(
 ) -> list[Tree]:
     """Grow ``settings.rounds`` trees.
 
-    With a ``progress`` store, the trees are saved there every ``save_every`` rounds, and a fit
-    that was stopped, or that is asked for more rounds, goes on from the saved ones.
+    With a ``progress`` store, the trees are saved there as they grow. A fit of the same rows and
+    settings that was stopped, or that is asked for more rounds, goes on from the saved trees and
+    ends exactly as an uninterrupted one would.
     """
-    saved = _Progress(progress, matrix, settings) if progress else None
-    trees = saved.trees[: settings.rounds] if saved else []
+    trees: list[Tree] = []
+    origin = _describe_fit(matrix, settings) if progress else None
+    if progress and progress.origin_of("trees") == origin:
+        trees = trees_from_table(progress.read("trees"))[: settings.rounds]
     while len(trees) < settings.rounds:
-        added = _grow(matrix, settings, trees, min(settings.save_every, settings.rounds - len(trees)))
-        trees = [*trees, *added]
-        if saved:
-            saved.add(added)
+        earlier = trees[: len(trees) - len(trees) % settings.trees_per_search]
+        until = min(len(earlier) + settings.rounds_per_save, settings.rounds)
+        trees = _grow(matrix, settings, earlier, until)
+        if progress:
+            progress.save("trees", trees_to_table(progress.spark, trees), origin)
     return trees
 
 
-def sample_columns(n_features: int, settings: BoostingSettings, tree_no: int) -> list[int]:
-    """The features that a tree may use. They sit out in turns, so none is unlucky for long."""
-    left_out = n_features - max(1, round(n_features * settings.column_sample))
-    cycle, turn = divmod(tree_no, n_features // max(left_out, 1))
-    shuffled = np.random.default_rng([settings.seed % 2**32, cycle]).permutation(n_features)
-    return sorted(np.delete(shuffled, np.s_[turn * left_out : (turn + 1) * left_out]).tolist())
+def _describe_fit(matrix: TrainingMatrix, settings: BoostingSettings) -> str:
+    """Everything that decides what the trees look like, which their number doesn't."""
+    row_hash = F.xxhash64("row_id", "target", "weight", vector_to_array("codes"))
+    digest = matrix.rows.agg(F.bit_xor(row_hash)).first()[0]
+    return str({**asdict(settings), "rounds": None, "searches_per_save": None, "rows": digest})
 
 
 def _grow(
-    matrix: TrainingMatrix, settings: BoostingSettings, earlier: Sequence[Tree], n_trees: int
+    matrix: TrainingMatrix, settings: BoostingSettings, earlier: Sequence[Tree], until: int
 ) -> list[Tree]:
-    """Grow more trees. Scores start afresh from the checkpoint, which keeps the lineage short."""
-    scores = [f"score_{k}" for k in range(matrix.n_classes)]
+    """Add to ``earlier`` trees. Scores start afresh from the checkpoint, so lineage stays short."""
+    in_cache = None
     if earlier:
         so_far = class_scores(earlier, vector_to_array("codes"), matrix.n_features)
         in_cache = matrix.rows.withColumn("so_far", so_far).persist()
-        starts = [f"so_far[{k}] AS {score}" for k, score in enumerate(scores)]
+        starts = [f"so_far[{k}] AS {score}" for k, score in enumerate(matrix.scores)]
         state = in_cache.selectExpr(*MATRIX_COLUMNS, *starts)
     else:
-        in_cache = None
-        state = matrix.rows.selectExpr(*MATRIX_COLUMNS, *[f"0D AS {score}" for score in scores])
+        state = matrix.rows.selectExpr("*", *[f"0D AS {score}" for score in matrix.scores])
 
-    trees = []
+    trees = list(earlier)
     try:
-        for tree_no in range(len(earlier), len(earlier) + n_trees):
-            sampled = uniform_draw(["row_id"], settings.seed, f"tree {tree_no}") < settings.row_sample
-            feature, threshold, routed = _choose_splits(state, sampled, matrix, settings, tree_no)
+        while len(trees) < until:
+            found, routed = _search_splits(state, matrix, settings, first_tree=len(trees))
             outdated, in_cache = in_cache, routed.persist()
-            sums = _sum_leaves(routed.where(sampled), scores, n_leaves=(feature == LEAF).sum())
+            # Trees whose turn hasn't come add zeros, so all turns share their generated code.
+            steps = [np.zeros((splits.n_leaves, matrix.n_classes)) for splits in found]
+            for turn, splits in enumerate(found[: until - len(trees)]):
+                draw = uniform_draw(["row_id"], settings.seed, f"tree {len(trees)}")
+                sample = _add_steps(routed, matrix.scores, steps).where(draw < settings.row_sample)
+                sums = _sum_leaves(sample, matrix.scores, f"leaf_{turn}", splits.n_leaves)
+                tree = _value_nodes(splits, sums, settings)
+                steps[turn] = tree.score[tree.feature == LEAF]
+                trees.append(tree)
+            state = _add_steps(routed, matrix.scores, steps).select(*state.columns)
             if outdated is not None:
                 outdated.unpersist()
-            trees.append(_value_nodes(feature, threshold, sums, settings))
-            state = _add_leaf_scores(routed, scores, trees[-1])
     finally:
         if in_cache is not None:
             in_cache.unpersist()
     return trees
 
 
-def _choose_splits(
-    state: DataFrame,
-    sampled: Column,
-    matrix: TrainingMatrix,
-    settings: BoostingSettings,
-    tree_no: int,
-) -> tuple[np.ndarray, np.ndarray, DataFrame]:
-    """Fit one tree: its nodes' features and thresholds, and ``state`` with each row's ``leaf``."""
+def _search_splits(
+    state: DataFrame, matrix: TrainingMatrix, settings: BoostingSettings, first_tree: int
+) -> tuple[list[_Splits], DataFrame]:
+    """The splits of the next few trees, and ``state`` with each row's ``leaf_<turn>`` in them."""
+    n_trees, scores = settings.trees_per_search, matrix.scores
     if matrix.n_classes == 1 or matrix.n_rows < 2 * settings.min_leaf_rows:
-        return np.array([LEAF]), np.zeros(1), state.withColumn("leaf", F.lit(0))
+        unsplit = _Splits(np.array([LEAF]), np.zeros(1))
+        leaves = [f"0 AS leaf_{turn}" for turn in range(n_trees)]
+        return [unsplit] * n_trees, state.selectExpr("*", *leaves)
 
-    scores = [f"score_{k}" for k in range(matrix.n_classes)]
     shortfall = f"({' + '.join(scores)}) / {len(scores)} - array({', '.join(scores)})[target]"
     focus = F.expr(f"ceil(weight * exp(least({shortfall}, {MAX_FOCUS})) * {GRID}) / {GRID}")
     # Stating the number of classes saves Spark ML a pass over the rows.
     classes = {"ml_attr": {"type": "nominal", "num_vals": matrix.n_classes}}
-    columns = sample_columns(matrix.n_features, settings, tree_no)
-    sliced = VectorSlicer(inputCol="codes", outputCol="features", indices=columns).transform(state)
-    examples = sliced.where(sampled).select(
-        "features", F.expr("target").alias("label", metadata=classes), focus.alias("focus")
-    )
-    tree = DecisionTreeClassifier(
+    label = F.col("target").alias("label", metadata=classes)
+    forest = RandomForestClassifier(
+        featuresCol="codes",
         weightCol="focus",
-        leafCol="leaf",
+        leafCol="leaves",
+        numTrees=n_trees,
         maxDepth=settings.depth,
         maxBins=settings.bins,
         minInstancesPerNode=settings.min_leaf_rows,
-        seed=settings.seed + tree_no,
-    ).fit(examples)
-
-    nodes = NODE_LINE.findall(tree.toDebugString)
-    if len(nodes) != tree.numNodes:
+        bootstrap=False,
+        subsamplingRate=settings.row_sample,
+        featureSubsetStrategy=str(float(settings.column_sample)),
+        seed=int(np.random.default_rng([settings.seed % 2**32, first_tree]).integers(2**31)),
+    ).fit(state.select("codes", label, focus.alias("focus")))
+
+    described = [NODE_LINE.findall(text) for text in TREE_LINE.split(forest.toDebugString)[1:]]
+    if sum(map(len, described)) != forest.totalNumNodes:
         raise RuntimeError("this Spark version describes its trees in an unknown format")
-    feature = np.array([columns[int(position)] if position else LEAF for position, _ in nodes])
-    threshold = np.array([float(bound or 0) for _, bound in nodes])
-    return feature, threshold, tree.transform(sliced).selectExpr(*state.columns, "int(leaf) AS leaf")
-
-
-def _sum_leaves(routed: DataFrame, scores: Sequence[str], n_leaves: int) -> np.ndarray:
-    """A row per leaf: its total weight, each class's residual and each class's curvature."""
+    found = [
+        _Splits(
+            np.array([int(feature or LEAF) for feature, _ in nodes]),
+            np.array([float(threshold or 0) for _, threshold in nodes]),
+        )
+        for nodes in described
+    ]
+    routed = forest.transform(state).withColumn("leaves", vector_to_array("leaves"))
+    leaves = [f"int(leaves[{turn}]) AS leaf_{turn}" for turn in range(n_trees)]
+    return found, routed.selectExpr(*state.columns, *leaves)
+
+
+def _add_steps(routed: DataFrame, scores: Sequence[str], steps: Sequence[np.ndarray]) -> DataFrame:
+    """Add to each row's scores the step of its leaf in each tree."""
+    updated = {}
+    for k, score in enumerate(scores):
+        # A text literal that Spark folds into an array is far cheaper than a literal per leaf.
+        texts = [",".join(map(repr, by_leaf[:, k].tolist())) for by_leaf in steps]
+        terms = [
+            f"CAST(split('{text}', ',') AS ARRAY<DOUBLE>)[leaf_{turn}]"
+            for turn, text in enumerate(texts)
+        ]
+        updated[score] = F.expr(" + ".join([score, *terms]))
+    return routed.withColumns(updated)
+
+
+def _sum_leaves(rows: DataFrame, scores: Sequence[str], leaf: str, n_leaves: int) -> np.ndarray:
+    """A row per leaf of one tree: its weight, and each class's residual and curvature."""
     classes = range(len(scores))
     odds = [f"exp({score} - greatest({scores[0]}, {', '.join(scores)}))" for score in scores]
-    chances = routed.selectExpr(
-        "leaf", "target", "weight", *[f"{odds[k]} / ({' + '.join(odds)}) AS p{k}" for k in classes]
-    )
+    chances = [f"{odds[k]} / ({' + '.join(odds)}) AS p{k}" for k in classes]
     terms = [
         "1",
         *[f"(int(target = {k}) - p{k})" for k in classes],
         *[f"2 * p{k} * (1 - p{k})" for k in classes],
     ]
-    totals = [F.expr(f"sum(rint({GRID} * weight * {term})) / {GRID}") for term in terms]
+    totals = ", ".join(f"sum(rint({GRID} * weight * {term})) / {GRID}" for term in terms)
+    leaves = rows.selectExpr(leaf, "target", "weight", *chances).groupBy(leaf)
     sums = np.zeros((n_leaves, len(terms)))
-    for leaf, *values in chances.groupBy("leaf").agg(*totals).collect():
-        sums[leaf] = values
+    for number, values in leaves.agg(F.expr(f"array({totals}) AS totals")).collect():
+        sums[number] = values
     return sums
 
 
-def _value_nodes(
-    feature: np.ndarray, threshold: np.ndarray, leaf_sums: np.ndarray, settings: BoostingSettings
-) -> Tree:
+def _value_nodes(splits: _Splits, leaf_sums: np.ndarray, settings: BoostingSettings) -> Tree:
     """Link pre-order nodes to their children, and give each its score and gain."""
-    n_nodes = len(feature)
+    feature, n_nodes = splits.feature, len(splits.feature)
     left, right = np.arange(n_nodes), np.arange(n_nodes)
     sums = np.zeros((n_nodes, leaf_sums.shape[1]))
     sums[feature == LEAF] = leaf_sums
@@ -243,18 +276,9 @@ def _value_nodes(
         if feature[node] != LEAF:
             left[node], right[node] = children = [subtrees.pop(), subtrees.pop()]
             sums[node] = sums[children].sum(axis=0)
-            score[node] = np.average(score[children], axis=0, weights=weight[children])
+            score[node] = weight[children] @ score[children] / (weight[node] or 1)
         subtrees.append(node)
 
     merit = (residual**2 / (curvature + settings.leaf_penalty)).sum(axis=1)
     gain = np.where(feature == LEAF, 0, np.maximum(merit[left] + merit[right] - merit, 0))
-    return Tree(feature, threshold, left, right, score, gain)
-
-
-def _add_leaf_scores(routed: DataFrame, scores: Sequence[str], tree: Tree) -> DataFrame:
-    updates = []
-    for score, steps in zip(scores, tree.score[tree.feature == LEAF].T.tolist()):
-        # One text literal, which Spark folds into an array, instead of one literal per leaf.
-        by_leaf = f"CAST(split('{','.join(map(repr, steps))}', ',') AS ARRAY<DOUBLE>)"
-        updates.append(f"{score} + {by_leaf}[leaf] AS {score}")
-    return routed.selectExpr(*MATRIX_COLUMNS, *updates)
+    return Tree(feature, splits.threshold, left, right, score, gain)

@@ -1,14 +1,15 @@
 """Choosing, renaming and reshaping columns."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from kerbstone.functions.cells import to_text
-from kerbstone.functions.sql_text import quoted
+from kerbstone.functions.sql_text import listed, quoted
 from kerbstone.schema import TableSpec
 
 
@@ -74,6 +75,20 @@ def conform(
     return rows.selectExpr(*cells, *map(quoted, carry))
 
 
+def map_cells(rows: DataFrame, columns: Sequence[str], *steps: Callable[..., Column]) -> DataFrame:
+    """Convert ``columns`` of one type by each ``step(cell)`` or ``step(cell, position)`` in turn.
+
+    The cells pass through one array. Dozens of inlined copies of a long expression would make the
+    stage's generated method too large for the JVM to compile, and so several times slower.
+    """
+    if not columns:
+        return rows
+    converted = reduce(F.transform, steps, F.expr(f"array({listed(columns)})"))
+    cells = {column: f"_mapped[{i}] AS {quoted(column)}" for i, column in enumerate(columns)}
+    replaced = [cells.get(column, quoted(column)) for column in rows.columns]
+    return rows.withColumn("_mapped", converted).selectExpr(*replaced)
+
+
 def melt(
     rows: DataFrame,
     columns: Sequence[str],

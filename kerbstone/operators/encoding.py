@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from kerbstone.functions.cells import to_category
 from kerbstone.functions.numbers import coerce_numeric, truncate_to_int
-from kerbstone.operators.columns import melt
+from kerbstone.functions.sql_text import quoted
+from kerbstone.operators.columns import map_cells, melt
 from kerbstone.operators.joins import find_hot_keys, lookup
 from kerbstone.operators.ranking import number_in_group
 from kerbstone.runtime import cut_lineage
@@ -27,7 +28,7 @@ BROADCAST_BYTES = 32 * 1024 * 1024
 def count_categories(rows: DataFrame, features: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """``n`` rows for each ``feature``, ``category`` and value of ``by``, from one scan."""
     cells = melt(rows, features, by, name="feature", value="category")
-    categories = cells.withColumn("category", to_category("category"))
+    categories = cells.withColumn("category", to_category(F.col("category")))
     return categories.groupBy("feature", "category", *by).agg(F.expr("count(*) AS n"))
 
 
@@ -52,7 +53,7 @@ class CategoryCodes:
         measured = dictionary.groupBy("feature").agg(F.count("*"), size_in_bytes)
         for feature, n_categories, n_bytes in measured.collect():
             self.sizes[feature], self._bytes[feature] = n_categories, n_bytes
-        self._inline = self._inline_codes()
+        self._inline = self._collect_small_features()
 
     @classmethod
     def fit(cls, rows: DataFrame, features: Sequence[str]) -> CategoryCodes:
@@ -60,48 +61,48 @@ class CategoryCodes:
 
     def encode(self, rows: DataFrame) -> DataFrame:
         """Replace every feature column by its codes. Other columns stay as they are."""
-        codes = dict(self._inline)
-        joined = rows
+        tables = [{"codes": self._inline[name], "unseen": self.sizes[name]} for name in self._inline]
+        literal = F.from_json(
+            F.lit(json.dumps(tables)), "ARRAY<STRUCT<codes: MAP<STRING, BIGINT>, unseen: BIGINT>>"
+        )
+
+        def inline_code(cell: Column, position: Column) -> Column:
+            table = literal[position]
+            return F.coalesce(F.try_element_at(table["codes"], to_category(cell)), table["unseen"])
+
+        encoded = rows
         for feature in self.features:
-            if feature not in codes:
-                joined = self._join_codes(joined, feature, source=rows)
-                codes[feature] = self._or_unseen(F.col(f"_code_{feature}"), feature)
-        return joined.withColumns(codes).select(*rows.columns)
+            if feature not in self._inline:
+                encoded = self._join_codes(encoded, feature, source=rows)
+        return map_cells(encoded, list(self._inline), inline_code)
 
     def count_unseen(self) -> Column:
         """How many features of an encoded row had a text that the dictionary lacks."""
-        return F.expr(" + ".join(f"int(`{name}` = {self.sizes[name]})" for name in self.features))
-
-    def _or_unseen(self, code: Column, feature: str) -> Column:
-        return F.coalesce(code, F.lit(self.sizes[feature]))
+        unseen = [f"int({quoted(name)} = {self.sizes[name]})" for name in self.features]
+        return F.expr(" + ".join(unseen))
 
-    def _inline_codes(self) -> dict[str, Column]:
-        maps = {feature: {} for feature in self.features if self._bytes[feature] <= INLINE_BYTES}
-        entries = self.dictionary.where(F.col("feature").isin(list(maps))).collect()
+    def _collect_small_features(self) -> dict[str, dict[str, int]]:
+        small = {feature: {} for feature in self.features if self._bytes[feature] <= INLINE_BYTES}
+        entries = self.dictionary.where(F.col("feature").isin(list(small))).collect()
         # Spark searches a map from its start, so the common texts go first.
         for entry in sorted(entries, key=lambda entry: -entry.n_people):
-            maps[entry.feature][entry.category] = entry.code
-        codes = {}
-        for feature, known in maps.items():
-            literal = F.from_json(F.lit(json.dumps(known)), "MAP<STRING, BIGINT>")
-            codes[feature] = self._or_unseen(F.try_element_at(literal, to_category(feature)), feature)
-        return codes
+            small[entry.feature][entry.category] = entry.code
+        return small
 
     def _join_codes(self, rows: DataFrame, feature: str, source: DataFrame) -> DataFrame:
         entries = self.dictionary.where(F.col("feature") == feature)
-        entries = entries.select("category", "code").toDF("_category", f"_code_{feature}")
-        category, hot = to_category(feature), None
+        entries = entries.selectExpr(f"category AS {quoted(feature)}", "code AS _code")
+        category, hot = to_category(F.col(feature)), None
         if self._bytes[feature] <= BROADCAST_BYTES:
             entries = F.broadcast(entries)
         else:
             entries = entries.hint("merge")
-            hot = find_hot_keys(source.select(category.alias("_category")), ["_category"])
-        keyed = rows.withColumn("_category", category)
-        return lookup(keyed, entries, ["_category"], "left", hot=hot).drop("_category")
+            hot = find_hot_keys(source.withColumn(feature, category), [feature])
+        coded = lookup(rows.withColumn(feature, category), entries, [feature], "left", hot=hot)
+        code = F.expr(f"coalesce(_code, {self.sizes[feature]})")
+        return coded.withColumn(feature, code).drop("_code")
 
 
 def coerce_to_integers(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Read each cell as a number cut toward zero, with 0 for anything missing or unreadable."""
-    numbers = rows.withColumns({column: coerce_numeric(column) for column in columns})
-    integers = numbers.withColumns({column: truncate_to_int(column) for column in columns})
-    return integers.fillna(0, list(columns))
+    return map_cells(rows, columns, coerce_numeric, truncate_to_int)

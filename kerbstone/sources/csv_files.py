@@ -11,15 +11,24 @@ from pyspark.sql import functions as F
 
 from kerbstone.functions.numbers import is_bare_integer, strip_leading_zeros
 from kerbstone.functions.sql_text import quoted
+from kerbstone.operators.columns import map_cells
 from kerbstone.operators.ranking import number_across_blocks
-from kerbstone.runtime import materialize
+from kerbstone.runtime import materialize, run_concurrently
 from kerbstone.schema import ROW_ORDER, TABLES, TableSpec
+from kerbstone.sources.deliveries import Tables
 from kerbstone.sources.filesystem import SharedPath
 
 FilePaths = Mapping[TableSpec, str]
 
 ENCODING = "ISO-8859-1"
-CSV_OPTIONS = {"quote": '"', "escape": '"', "lineSep": "\n", "mode": "PERMISSIVE"}
+CSV_OPTIONS = {
+    "mode": "PERMISSIVE",
+    "lineSep": "\n",
+    "quote": '"',
+    "escape": '"',
+    # A character outside Latin-1. The default is NUL, which would then vanish from quoted cells.
+    "charToEscapeQuoteEscaping": "\uffff",
+}
 
 # The ways in which the files spell a missing cell, quoted or not.
 MISSING_SPELLINGS = ("", "NA", "N/A", "NULL", "NaN")
@@ -137,13 +146,18 @@ def csv_scan(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
     """
     lines = materialize(_split_lines(read_lines(spark, path), spec), "parsed")
     only_integers = lines.agg(*[F.bool_and(is_bare_integer(name)) for name in spec.columns]).first()
-    stripped = {
-        column: strip_leading_zeros(column)
-        for column, integers in zip(spec.columns, only_integers)
-        if integers
-    }
-    records = number_lines(lines).where("is_record").withColumns(stripped)
-    return records.select(ROW_ORDER, *spec.columns, MALFORMED_LINE)
+    integers = [column for column, flag in zip(spec.columns, only_integers) if flag]
+    records = number_lines(lines).where("is_record").select(ROW_ORDER, *spec.columns, MALFORMED_LINE)
+    # Keys are converted apart from the rest, so that checking them reads no other column.
+    for group in (spec.key, spec.attributes):
+        records = map_cells(records, [c for c in group if c in integers], strip_leading_zeros)
+    return records
+
+
+def scan_files(spark: SparkSession, paths: FilePaths) -> Tables:
+    """``csv_scan`` for several files at once."""
+    records = run_concurrently(spark, lambda spec: csv_scan(spark, paths[spec], spec), paths)
+    return dict(zip(paths, records))
 
 
 def check_lines(lines: DataFrame) -> DataFrame:

@@ -4,15 +4,16 @@ from __future__ import annotations
 
 import os
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from functools import partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbstone.operators.columns import conform
+from kerbstone.operators.columns import conform, known_columns
 from kerbstone.runtime import run_concurrently, runs_in_one_process
 from kerbstone.schema import TableSpec, parents_first
 from kerbstone.sources.deliveries import Tables
@@ -49,20 +50,21 @@ class Database:
         for level in levels:
             run_concurrently(spark, lambda spec: self._write(tables[spec], spec, "append"), level)
 
-    def table_scan(
-        self, spark: SparkSession, spec: TableSpec, predicates: Sequence[str] | None = None
-    ) -> DataFrame:
-        """Read a table's source columns in parallel.
+    def table_scan(self, spark: SparkSession, spec: TableSpec) -> DataFrame:
+        """Read a table's source columns over several connections.
 
-        A table that another tool has filled lacks the slice column. For it, pass ``predicates``:
-        one SQL condition per task, which together match every row exactly once.
+        A table that another tool has filled lacks the slice column. It is split by the last digit
+        of its first key column instead.
         """
-        split = (
-            {"predicates": list(predicates)}
-            if predicates
-            else dict(column=SLICE, lowerBound=0, upperBound=SLICES, numPartitions=self.connections)
-        )
-        return conform(spark.read.jdbc(self.url, spec.name, properties=self._options, **split), spec)
+        read = partial(spark.read.jdbc, self.url, spec.name, properties=self._options)
+        columns = read().columns
+        if SLICE in columns:
+            rows = read(SLICE, lowerBound=0, upperBound=SLICES, numPartitions=self.connections)
+        else:
+            [key] = known_columns(spec.key[:1], columns)
+            dialect = getattr(spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects").get(self.url)
+            rows = read(predicates=_by_last_digit(dialect.quoteIdentifier(key), self.connections))
+        return conform(rows, spec)
 
     @property
     def _options(self) -> dict[str, str]:
@@ -74,6 +76,12 @@ class Database:
         writer.jdbc(self.url, spec.name, mode=mode, properties=self._options)
 
 
+def _by_last_digit(column: str, n: int) -> list[str]:
+    """Up to ``n`` SQL conditions that together match every row exactly once."""
+    cases = " ".join(f"WHEN {column} LIKE '%{digit}' THEN {digit % n}" for digit in range(10))
+    return [f"CASE {cases} ELSE 0 END = {task}" for task in range(min(n, 10))]
+
+
 def configured_database(spark: SparkSession) -> Database | None:
     """The database named by ``spark.kerbstone.jdbc.url``, if that is set.
 

@@ -90,6 +90,9 @@ class Snapshot:
         folders = [self.tables[name].folders for name in names]
         return hashlib.sha256(json.dumps(folders).encode()).hexdigest()
 
+    def version_file(self, version: int) -> SharedPath:
+        return self.root / VERSIONS / f"{version:012d}.json"
+
     def read_files(self, files: TableFiles) -> DataFrame:
         if not files.folders:
             nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in files.schema]
@@ -99,17 +102,18 @@ class Snapshot:
 
 
 class TableStore(Snapshot):
-    """The tables published under ``root``, as of opening it or of its own last change."""
+    """The tables published under ``root``, as of opening it or of its last draft."""
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root, version=0, tables={}, notes={})
-        versions = [name for name in (self.root / VERSIONS).names() if name.endswith(".json")]
-        if versions:
-            latest = json.loads((self.root / VERSIONS / versions[-1]).read_text())
-            self.version, self.notes = latest["version"], latest["notes"]
-            self.tables = {name: TableFiles.from_json(t) for name, t in latest["tables"].items()}
+        published = [name for name in (self.root / VERSIONS).names() if name.endswith(".json")]
+        if published:
+            self._open(int(published[-1].removesuffix(".json")))
 
     def draft(self) -> Draft:
+        """Begin a change from the latest version, whoever published it."""
+        while self.version_file(self.version + 1).exists():
+            self._open(self.version + 1)
         return Draft(self)
 
     def save(self, name: str, rows: DataFrame, origin: str | None = None) -> DataFrame:
@@ -129,6 +133,11 @@ class TableStore(Snapshot):
         written = [f"{name}/{run}" for name in self.tables for run in (self.root / name).names()]
         return [str(self.root / folder) for folder in written if folder not in used]
 
+    def _open(self, version: int) -> None:
+        record = json.loads(self.version_file(version).read_text())
+        self.version, self.notes = version, record["notes"]
+        self.tables = {name: TableFiles.from_json(files) for name, files in record["tables"].items()}
+
 
 class Draft(Snapshot):
     """Changes that only this object sees until ``publish``."""
@@ -178,9 +187,8 @@ class Draft(Snapshot):
         """Make all changes of this draft visible at once."""
         version = self.version + 1
         tables = {name: table.to_json() for name, table in self.tables.items()}
-        text = json.dumps({"version": version, "notes": self.notes, "tables": tables})
         try:
-            (self.root / VERSIONS / f"{version:012d}.json").create_text(text)
+            self.version_file(version).create_text(json.dumps({"notes": self.notes, "tables": tables}))
         except FileExistsError as error:
             raise ConcurrentChangeError(f"{self.root} has changed; run the job again") from error
         self.version = self._store.version = version
