@@ -89,6 +89,18 @@ def lookup(
     return joined.drop(SALT, *renamed.values())
 
 
+def broadcast_if_small(rows: DataFrame, max_rows: int) -> DataFrame:
+    """Compute narrow ``rows`` once for broadcasting, or leave them to a shuffle if too many.
+
+    Spark overestimates an aggregate of a large table, and would shuffle the other side of the
+    join before it found out.
+    """
+    first = rows.limit(max_rows + 1).toArrow()
+    if len(first) > max_rows:
+        return rows
+    return F.broadcast(rows.sparkSession.createDataFrame(first))
+
+
 def _salt(
     child: DataFrame,
     parent: DataFrame,

@@ -10,9 +10,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbstone.functions.sql_text import quoted
-from kerbstone.operators.joins import lookup
+from kerbstone.operators.joins import broadcast_if_small, lookup
 from kerbstone.runtime import cut_lineage
 
+MAX_BROADCAST_BLOCKS = 500_000
+
 
 def number_across_blocks(
     rows: DataFrame,
@@ -32,6 +34,7 @@ def number_across_blocks(
     )
     so_far = F.sum("_size").over(Window.partitionBy(*group).orderBy(*order))
     shifts = blocks.select(*group, *block, (so_far - F.col("_last")).alias("_shift"))
+    shifts = broadcast_if_small(shifts, MAX_BROADCAST_BLOCKS)
     shifted = lookup(rows, shifts, [*group, *block], nullable=group)
     return shifted.withColumn(name, F.expr(f"{quoted(position)} + _shift")).drop("_shift")
 

@@ -9,10 +9,19 @@ from pyspark.sql import DataFrame, SparkSession
 from kerbstone.jobs.end_to_end import end_to_end_job
 from kerbstone.jobs.exploration import explore_job
 from kerbstone.jobs.loading import load_files_job
+from kerbstone.jobs.preparation import prepare_job
 from kerbstone.models.boosting import BoostingSettings
 from kerbstone.plans.defaults import SHORT_FIT
 from kerbstone.runtime import scratch_folder
-from kerbstone.schema import ACCIDENTS, PERSON_KEY, ROW_ORDER, SEVERITY, TABLES, TableSpec
+from kerbstone.schema import (
+    ACCIDENTS,
+    PEOPLE_TABLES,
+    PERSON_KEY,
+    ROW_ORDER,
+    SEVERITY,
+    TABLES,
+    TableSpec,
+)
 from kerbstone.sources.csv_files import FilePaths, check_lines, csv_scan, restore_files, well_formed
 from kerbstone.sources.deliveries import read_line_archive
 from kerbstone.sources.store import open_store
@@ -40,6 +49,15 @@ def load_csv_files(spark: SparkSession, data_dir: str, target: str | None = None
     return load_files_job(open_store(spark, target), paths).counts
 
 
+def prepare_people_from_files(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
+    """Load the files, and write the clean wide table from the keyed tables that result."""
+    store = open_store(spark, target)
+    load_files_job(store, _restored_files(spark, data_dir, *PEOPLE_TABLES))
+    return prepare_job(store.read_all(PEOPLE_TABLES), store)
+
+
 def files_to_predictions(
     spark: SparkSession,
     data_dir: str,

@@ -1,7 +1,7 @@
 """DuckDB SQL for the CSV deliveries, which splits the archived lines with a pattern."""
 
-from kerbstone.plans.inputs_sql import DECIMAL_NUMBER, each, for_tables, loaded
-from kerbstone.schema import ACCIDENTS, TABLES, TableSpec
+from kerbstone.plans.inputs_sql import CLEAN, DECIMAL_NUMBER, JOINED, each, for_tables, kept, loaded
+from kerbstone.schema import ACCIDENTS, TABLES, WIDE_COLUMNS, TableSpec
 
 _FILES = ", ".join(f"('{t.file_name}', {len(t.columns)}, '{t.header_line}')" for t in TABLES)
 
@@ -72,6 +72,10 @@ READ_ACCIDENT_CSV = f"{WITH_RECORDS} SELECT {each('@', ACCIDENTS.columns)} FROM
 
 LOAD_CSV_FILES = f"{WITH_RECORDS}, {loaded('loaded', 'parsed_{table}')} {for_tables(_line_counts)}"
 
+PREPARE_PEOPLE_FROM_FILES = f"""{WITH_RECORDS}, {kept("parsed_{table}")}, {JOINED}, {CLEAN}
+SELECT {each("@", WIDE_COLUMNS)} FROM clean
+"""
+
 EXPLORE_CSV_FILES = f"{WITH_RECORDS} {for_tables(_column_types)}"
 
 CHECK_CSV_LINES = f"""{WITH_LINES},

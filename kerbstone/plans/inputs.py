@@ -21,9 +21,9 @@ def read_labelled_people(
     return with_labels(read_clean_people(spark, data_dir, [*columns, SEVERITY])).drop(SEVERITY)
 
 
-def stage_model_input(spark: SparkSession, data_dir: str) -> DataFrame:
+def stage_model_input(spark: SparkSession, data_dir: str, *extra: str) -> DataFrame:
     """What training and scoring need of the clean people, joined once for their many passes."""
-    columns = [*PERSON_KEY, SEVERITY, RECEIVED_ON, *FEATURES]
+    columns = [*PERSON_KEY, SEVERITY, RECEIVED_ON, *FEATURES, *extra]
     return materialize(read_clean_people(spark, data_dir, columns), "people")
 
 

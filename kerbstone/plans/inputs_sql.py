@@ -33,6 +33,14 @@ def first_rows(spec: TableSpec, source: str, order: str = "row_seq") -> str:
     QUALIFY row_number() OVER (PARTITION BY {each("@", spec.key)} ORDER BY {order}) = 1"""
 
 
+def kept(source: str = "{table}") -> str:
+    """Definitions of ``kept_<table>``, the first rows of the four tables about a person."""
+    return ",\n".join(
+        f"kept_{spec.name} AS ({first_rows(spec, source.format(table=spec.name))})"
+        for spec in PEOPLE_TABLES
+    )
+
+
 def loaded(prefix: str, source: str = "{table}") -> str:
     """Definitions of ``<prefix>_first_<table>`` and, without orphans, ``<prefix>_<table>``."""
     steps = []
@@ -56,9 +64,9 @@ WITH_LOADED = f"WITH {loaded('loaded')}"
 
 WITH_HISTORY = f"{WITH_LOADED}, {loaded('history', f'(FROM {{table}} WHERE {EARLIER})')}"
 
-WITH_KEPT = "WITH " + ",".join(f"kept_{t.name} AS ({first_rows(t, t.name)})" for t in PEOPLE_TABLES)
+WITH_KEPT = f"WITH {kept()}"
 
-WITH_JOINED = f"""{WITH_KEPT},
+JOINED = """
 joined AS (
     SELECT u.*, v.* EXCLUDE (row_seq, num_acc, num_veh, received_on),
            a.* EXCLUDE (row_seq, num_acc, received_on), p.* EXCLUDE (row_seq, num_acc, received_on),
@@ -70,13 +78,17 @@ joined AS (
     LEFT JOIN kept_places p ON u.num_acc = p.num_acc
 )"""
 
-WITH_CLEAN = f"""{WITH_JOINED},
+WITH_JOINED = f"{WITH_KEPT}, {JOINED}"
+
+CLEAN = f"""
 clean AS (
     SELECT * FROM joined
     WHERE has_vehicle AND has_accident AND has_site
       AND {each("@ IS DISTINCT FROM '-'", WIDE_COLUMNS, " AND ")}
 )"""
 
+WITH_CLEAN = f"{WITH_JOINED}, {CLEAN}"
+
 WITH_LABELLED = f"""{WITH_CLEAN},
 labelled AS (
     SELECT *, try_cast(grav AS BIGINT) - 1 AS label FROM clean WHERE regexp_full_match(grav, '[1-9]')

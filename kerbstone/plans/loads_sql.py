@@ -27,6 +27,15 @@ def _load_counts(spec: TableSpec) -> str:
     FROM {spec.name}"""
 
 
+def _rejected_rows(spec: TableSpec) -> str:
+    return f"""
+    SELECT '{spec.name}' AS table_name, row_seq, {each("@::VARCHAR AS @", spec.key)},
+           CASE WHEN {each("@ IS NULL", spec.required_key, " OR ")} THEN 'null_key'
+                WHEN row_seq IN (SELECT row_seq FROM loaded_first_{spec.name}) THEN 'orphan'
+                ELSE 'repeated' END AS reason
+    FROM {spec.name} ANTI JOIN loaded_{spec.name} USING (row_seq)"""
+
+
 def _strict_counts(spec: TableSpec) -> str:
     loaded = _count(f"loaded_{spec.name}")
     return f"""
@@ -52,6 +61,10 @@ def _append_counts(spec: TableSpec) -> str:
 
 LOAD_TABLES = f"{WITH_LOADED} {for_tables(_load_counts)}"
 
+QUARANTINED_ROWS = f"""{WITH_LOADED}
+SELECT table_name, row_seq, num_acc, num_veh, place, ds, reason FROM ({for_tables(_rejected_rows)})
+"""
+
 LOAD_PEOPLE = f"{WITH_LOADED} SELECT {each('@', USERS.columns)} FROM loaded_users"
 
 LOAD_LISTED_COLUMNS = f"""{WITH_LOADED}

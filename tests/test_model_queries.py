@@ -2,11 +2,12 @@
 
 import json
 import math
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pytest
 
 from kerbstone.plans import features, files, scoring, training
+from kerbstone.plans.files_sql import PREPARE_PEOPLE_FROM_FILES
 from kerbstone.plans.inputs_sql import WITH_CLEAN, WITH_LABELLED
 from kerbstone.schema import FEATURES, PERSON_KEY
 from kerbstone.sources.store import TableStore
@@ -71,6 +72,21 @@ def test_training_reports_its_held_out_predictions(spark, sample_dir, holdout, t
     assert saved.read("classification_report").count() == 7
 
 
+def test_held_out_reports(spark, sample_dir, holdout):
+    held_out = holdout.where("side = 'test'")
+    report = {row.entry: row for row in training.holdout_report(spark, sample_dir).collect()}
+    assert report["macro avg"].f1 == pytest.approx(f1_of(held_out))
+
+    district_of = {person[:3]: person[3] for person in clean(sample_dir, f"{KEY}, dep")}
+    pairs = defaultdict(list)
+    for row in held_out.collect():
+        pairs[district_of[row[:3]]].append((row.label, row.prediction))
+    districts = training.holdout_scores_by_district(spark, sample_dir).collect()
+    assert {row.dep: (row.n_scored, row.f1_macro) for row in districts} == {
+        dep: pytest.approx((len(own), macro_f1(own))) for dep, own in pairs.items()
+    }
+
+
 def test_training_without_birth_year(spark, sample_dir, tmp_path):
     classes = training.train_without_birth_year(spark, sample_dir, str(tmp_path)).collect()
     sizes = Counter(person[-1] for person in labelled(sample_dir))
@@ -191,8 +207,8 @@ def test_a_stream_scores_like_the_batch_job(spark, sample_dir, predictions):
     assert rows_of(streamed) == rows_of(predictions.drop("predicted_grav"))
 
 
-def test_files_to_predictions(spark, sample_dir, tmp_path):
-    scored = files.files_to_predictions(spark, sample_dir, str(tmp_path))
-    people = TableStore(spark, str(tmp_path)).read("people")
-    assert rows_of(scored.drop("prediction")) == rows_of(people, *PERSON_KEY, "grav")
+def test_files_to_predictions(spark, sample_dir):
+    scored = files.files_to_predictions(spark, sample_dir)
+    people = run_sql(sample_dir, f"SELECT {KEY}, grav FROM ({PREPARE_PEOPLE_FROM_FILES})")
+    assert rows_of(scored.drop("prediction")) == Counter(people.fetchall())
     assert f1_by_severity(scored) > USEFUL_F1
