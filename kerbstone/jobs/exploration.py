@@ -5,8 +5,15 @@ from pyspark.sql import functions as F
 
 from kerbstone.operators.columns import union_all
 from kerbstone.operators.profiling import infer_column_types
-from kerbstone.runtime import materialize
-from kerbstone.sources.csv_files import FilePaths, check_lines, number_lines, parse_lines, read_lines
+from kerbstone.runtime import materialize, run_concurrently
+from kerbstone.schema import TableSpec
+from kerbstone.sources.csv_files import (
+    FilePaths,
+    check_lines,
+    number_lines,
+    parse_lines,
+    read_lines,
+)
 
 
 def explore_job(spark: SparkSession, paths: FilePaths) -> DataFrame:
@@ -24,11 +31,9 @@ def explore_job(spark: SparkSession, paths: FilePaths) -> DataFrame:
 
 def check_files_job(spark: SparkSession, paths: FilePaths) -> DataFrame:
     """The lines that don't fit their file, with their line number as ``row_seq``."""
-    return check_lines(
-        union_all(
-            number_lines(materialize(read_lines(spark, path), "lines")).withColumn(
-                "file_name", F.lit(spec.file_name)
-            )
-            for spec, path in paths.items()
-        )
-    )
+
+    def numbered(spec: TableSpec) -> DataFrame:
+        lines = number_lines(materialize(read_lines(spark, paths[spec]), "lines"))
+        return lines.withColumn("file_name", F.lit(spec.file_name))
+
+    return check_lines(union_all(run_concurrently(spark, numbered, paths)))

@@ -25,7 +25,7 @@ from kerbstone.operators.constraints import (
 from kerbstone.operators.dedup import dedup_by_key
 from kerbstone.operators.joins import find_hot_keys
 from kerbstone.operators.profiling import per_table
-from kerbstone.runtime import run_concurrently
+from kerbstone.runtime import run_concurrently, run_parents_first
 from kerbstone.schema import (
     PEOPLE_TABLES,
     PERSON_KEY,
@@ -34,7 +34,6 @@ from kerbstone.schema import (
     USERS,
     TableSpec,
     descendants,
-    parents_first,
 )
 from kerbstone.sources.csv_files import MALFORMED_LINE, FilePaths, scan_files
 from kerbstone.sources.deliveries import Tables
@@ -87,8 +86,7 @@ def load_job(
     }
     draft = store.draft()
     _empty_with_descendants(draft, shaped)
-    for level in parents_first(shaped):
-        run_concurrently(store.spark, lambda spec: _reload(draft, spec, shaped[spec], origin), level)
+    run_parents_first(store.spark, lambda spec: _reload(draft, spec, shaped[spec], origin), shaped)
 
     counts = _account_for_rows(draft, shaped)
     blocking = counts.where(f"n_orphan > 0 AND table_name != '{USERS.name}'")
@@ -106,8 +104,7 @@ def load_files_job(store: TableStore, paths: FilePaths, **options) -> LoadResult
 def append_job(store: TableStore, batch: Tables) -> None:
     """Add a delivery's new keys, parents first. Stored rows win, so a rerun adds nothing."""
     draft = store.draft()
-    for level in parents_first(batch):
-        run_concurrently(store.spark, lambda spec: insert_if_absent(draft, spec, batch[spec]), level)
+    run_parents_first(store.spark, lambda spec: insert_if_absent(draft, spec, batch[spec]), batch)
     draft.publish()
 
 
@@ -204,7 +201,8 @@ def _reload(draft: Draft, spec: TableSpec, rows: DataFrame, origin: str | None)
     if MALFORMED_LINE in rows.columns:
         reason = f"if({MALFORMED_LINE} IS NULL, reason, 'malformed')"
         screened = screened.withColumn("reason", F.expr(reason))
-    parts = draft.write_parts(spec.name, screened, F.expr("if(reason IS NULL, 'loaded', 'rejected')"))
+    part = F.expr("if(reason IS NULL, 'loaded', 'rejected')")
+    parts = draft.write_parts(spec.name, screened, part)
     draft.replace(spec.name, parts["loaded"].select(spec.columns), origin)
     draft.replace(quarantine_name(spec), parts["rejected"])
 
@@ -214,9 +212,9 @@ def _mark_stored_parents(
 ) -> DataFrame:
     """Add ``has_parent`` to ``keyed``, the deduplicated rows of the batch ``source``."""
     if not spec.parent:
-        return keyed.withColumn("has_parent", F.lit(True))
+        return mark_parents(keyed, None, spec, hot={})
     parents = semi_join(stored.read(spec.parent.name), source, spec.parent)
-    return mark_parents(keyed, parents, spec, find_hot_keys(source, spec.parent.key))
+    return mark_parents(keyed, parents, spec, find_hot_keys(source, spec.link))
 
 
 def _account_for_rows(stored: Snapshot, specs: Iterable[TableSpec]) -> DataFrame:

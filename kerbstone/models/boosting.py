@@ -101,7 +101,8 @@ class TrainingMatrix:
             PARTITION_STEP * math.ceil(n_rows / (PARTITION_STEP * MAX_PARTITION_ROWS)),
         )
         spread = rows.select(*MATRIX_COLUMNS).repartition(partitions, "row_id")
-        vectors = spread.sortWithinPartitions("row_id").withColumn("codes", array_to_vector("codes"))
+        in_order = spread.sortWithinPartitions("row_id")
+        vectors = in_order.withColumn("codes", array_to_vector("codes"))
         return cls(cut_lineage(vectors), n_rows, n_features, n_classes)
 
     @property

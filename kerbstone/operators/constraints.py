@@ -1,13 +1,15 @@
 """Primary and foreign keys: finding the rows that break them and the rows that may be stored."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbstone.functions.cells import all_filled, packed
 from kerbstone.functions.sql_text import quoted
 from kerbstone.operators.columns import conform
-from kerbstone.operators.dedup import dedup_by_key, distinct_rows
-from kerbstone.operators.joins import HotKeys, find_hot_keys, lookup
+from kerbstone.operators.dedup import dedup_by_key, distinct_rows, mark_firsts
+from kerbstone.operators.joins import HotKeys, even_keys, find_hot_keys, lookup
 from kerbstone.runtime import cut_lineage
 from kerbstone.schema import ACCIDENTS, REMOVALS, ROW_ORDER, VEHICLES, TableSpec
 
@@ -38,23 +40,20 @@ def check_primary_key(rows: DataFrame, spec: TableSpec) -> DataFrame:
 
 def check_foreign_key(child: DataFrame, parent: DataFrame, spec: TableSpec) -> DataFrame:
     """The rows of table ``spec`` without a parent row, as ``null_reference`` or ``no_parent``."""
-    link = spec.parent.key
-    orphans = lookup(
-        child,
-        key_scan(parent, spec.parent),
-        link,
-        "anti",
-        hot=find_hot_keys(child, link),
-        spread_by=[ROW_ORDER] if ROW_ORDER in child.columns else spec.key,
-    )
-    problem = F.when(all_filled(link), "no_parent").otherwise("null_reference")
+    present, hot = key_scan(parent, spec.parent), find_hot_keys(child, spec.link)
+    orphans = lookup(child, present, spec.link, "anti", hot=hot, spread_by=_identity(child, spec))
+    problem = F.when(all_filled(spec.link), "no_parent").otherwise("null_reference")
     return orphans.withColumn("problem", problem)
 
 
-def mark_parents(keyed: DataFrame, parent: DataFrame, spec: TableSpec, hot: HotKeys) -> DataFrame:
-    """Add ``has_parent`` to rows of table ``spec``. Both tables have one row per key."""
-    present = parent.selectExpr(*map(quoted, spec.parent.key), "true AS has_parent")
-    marked = lookup(keyed, present, spec.parent.key, "left", hot=hot, spread_by=spec.key)
+def mark_parents(
+    rows: DataFrame, parent: DataFrame | None, spec: TableSpec, hot: HotKeys
+) -> DataFrame:
+    """Add ``has_parent``, given the keyed ``parent`` table if table ``spec`` has one."""
+    if parent is None:
+        return rows.withColumn("has_parent", F.lit(True))
+    present = parent.selectExpr(*map(quoted, spec.link), "true AS has_parent")
+    marked = lookup(rows, present, spec.link, "left", hot=hot, spread_by=_identity(rows, spec))
     return marked.withColumn("has_parent", F.expr("has_parent IS NOT NULL"))
 
 
@@ -62,21 +61,20 @@ def screen_rows(rows: DataFrame, spec: TableSpec, parent: DataFrame | None) -> D
     """Check every delivered row against both keys, given the loaded ``parent`` table.
 
     ``reason`` is the first that applies of ``null_key``, ``repeated`` (an earlier row has the
-    key) and ``orphan``, and null for a row that passes. The keys are judged on their own and the
-    findings joined back by ``row_seq``, so whole rows are shuffled once, and evenly.
+    key) and ``orphan``, and null for a row that passes. Without hot keys, one shuffle serves
+    both checks.
     """
-    firsts = with_key(rows, spec).groupBy(*spec.key).agg(F.min(ROW_ORDER).alias(ROW_ORDER))
-    if spec.parent:
-        firsts = mark_parents(firsts, parent, spec, find_hot_keys(rows, spec.parent.key))
-    else:
-        firsts = firsts.withColumn("has_parent", F.lit(True))
-    reason = (
-        F.when(~all_filled(spec.required_key), "null_key")
-        .when(F.expr("has_parent IS NULL"), "repeated")
-        .when(F.expr("NOT has_parent"), "orphan")
+    keyed = with_key(rows, spec)
+    hot = find_hot_keys(keyed, spec.key)
+    others = [column for column in rows.columns if column not in (*spec.key, ROW_ORDER)]
+    compact = keyed.select(*spec.key, ROW_ORDER, packed(others).alias("others"))
+    firsts = mark_firsts(compact, spec.key, even_keys(hot, spec.link, spec.key))
+    judged = mark_parents(firsts, parent.hint("merge") if spec.parent else None, spec, hot)
+    reason = "CASE WHEN NOT is_first THEN 'repeated' WHEN NOT has_parent THEN 'orphan' END"
+    keyless = rows.where(~all_filled(spec.required_key)).withColumn("reason", F.lit("null_key"))
+    return keyless.unionByName(
+        judged.selectExpr(*map(quoted, spec.key), ROW_ORDER, "others.*", f"{reason} AS reason")
     )
-    judged = rows.join(firsts.select(ROW_ORDER, "has_parent"), ROW_ORDER, "left")
-    return judged.withColumn("reason", reason).drop("has_parent")
 
 
 def semi_join(stored: DataFrame, batch: DataFrame, spec: TableSpec) -> DataFrame:
@@ -154,4 +152,10 @@ def pair_repeats(rows: DataFrame, spec: TableSpec) -> DataFrame:
     kept = involved.where(f"{ROW_ORDER} = first_row_seq").selectExpr(*spec.key, "cells AS firsts")
     pairs = by_key(involved.where(f"{ROW_ORDER} > first_row_seq"), kept)
     triples = ", ".join(f"'{c}', cells.{quoted(c)}, firsts.{quoted(c)}" for c in spec.attributes)
-    return pairs.selectExpr(f"stack({len(spec.attributes)}, {triples}) AS (column_name, cell, kept)")
+    stacked = f"stack({len(spec.attributes)}, {triples})"
+    return pairs.selectExpr(f"{stacked} AS (column_name, cell, kept)")
+
+
+def _identity(rows: DataFrame, spec: TableSpec) -> Sequence[str]:
+    """Columns that tell any two rows apart, whether the table is delivered or loaded."""
+    return [ROW_ORDER] if ROW_ORDER in rows.columns else spec.key

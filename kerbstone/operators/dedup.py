@@ -2,22 +2,44 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbstone.functions.sql_text import listed
+from kerbstone.functions.sql_text import listed, quoted
 from kerbstone.schema import ROW_ORDER
 
 
-def dedup_by_key(rows: DataFrame, keys: Sequence[str], latest: bool = False) -> DataFrame:
+def _turn(keys: Sequence[str], latest: bool = False) -> Column:
+    order = f"{ROW_ORDER} {'DESC' if latest else 'ASC'}"
+    return F.expr(f"row_number() OVER (PARTITION BY {listed(keys)} ORDER BY {order})")
+
+
+def dedup_by_key(
+    rows: DataFrame, keys: Sequence[str], latest: bool = False, even_by: Sequence[str] = ()
+) -> DataFrame:
     """Keep each key's first row in file order, or its ``latest``. Null keys are equal.
 
     Spark plans this filter as a group limit on both sides of the shuffle. Every task thus sends
     at most one row per key, however many copies of that key there are.
+
+    ``even_by`` names leading keys that are known to have no hot value. Shuffling by those needs
+    one sort instead of two, and a join on them can follow without another shuffle.
     """
-    order = f"{ROW_ORDER} {'DESC' if latest else 'ASC'}"
-    turn = F.expr(f"row_number() OVER (PARTITION BY {listed(keys)} ORDER BY {order})")
-    return rows.withColumn("_turn", turn).where("_turn = 1").drop("_turn")
+    spread = rows.repartition(*even_by) if even_by else rows
+    return spread.withColumn("_turn", _turn(keys, latest)).where("_turn = 1").drop("_turn")
+
+
+def mark_firsts(rows: DataFrame, keys: Sequence[str], even_by: Sequence[str] = ()) -> DataFrame:
+    """Like ``dedup_by_key``, but keep all rows and add ``is_first``.
+
+    All copies of a hot key would meet in one window. So unless the rows are ``even_by`` some
+    keys, each key's lowest ``row_seq`` is aggregated and joined back by that unique column.
+    """
+    if even_by:
+        return rows.repartition(*even_by).withColumn("is_first", _turn(keys) == 1)
+    firsts = rows.groupBy(*keys).agg(F.min(ROW_ORDER).alias(ROW_ORDER))
+    marked = rows.join(firsts.selectExpr(ROW_ORDER, "true AS is_first"), ROW_ORDER, "left")
+    return marked.selectExpr(*map(quoted, rows.columns), "is_first IS NOT NULL AS is_first")
 
 
 def distinct_rows(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -61,7 +61,9 @@ class CategoryCodes:
 
     def encode(self, rows: DataFrame) -> DataFrame:
         """Replace every feature column by its codes. Other columns stay as they are."""
-        tables = [{"codes": self._inline[name], "unseen": self.sizes[name]} for name in self._inline]
+        tables = [
+            {"codes": codes, "unseen": self.sizes[name]} for name, codes in self._inline.items()
+        ]
         literal = F.from_json(
             F.lit(json.dumps(tables)), "ARRAY<STRUCT<codes: MAP<STRING, BIGINT>, unseen: BIGINT>>"
         )

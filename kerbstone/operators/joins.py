@@ -59,6 +59,11 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     return hot
 
 
+def even_keys(hot: HotKeys, *choices: Sequence[str]) -> Sequence[str]:
+    """The first of the ``choices`` of key columns that has no hot value, or none."""
+    return next((keys for keys in choices if tuple(keys) not in hot), ())
+
+
 def lookup(
     child: DataFrame,
     parent: DataFrame,

@@ -76,5 +76,6 @@ def classification_report(outcomes: DataFrame) -> DataFrame:
              'weighted avg', support, support * precision, support * recall, support * f1
            ) AS (entry, weight, precision, recall, f1)""",
     )
-    means = [F.expr(f"sum({name}) / sum(weight) AS {name}") for name in ("precision", "recall", "f1")]
+    measures = ("precision", "recall", "f1")
+    means = [F.expr(f"sum({name}) / sum(weight) AS {name}") for name in measures]
     return terms.groupBy("entry").agg(*means, F.expr("sum(support) AS support"))

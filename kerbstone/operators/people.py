@@ -7,7 +7,8 @@ Whatever has to be known about a whole row, such as whether it holds a placehold
 at the scan. Only that finding and the columns a caller asks for go through the shuffles.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +19,8 @@ from kerbstone.functions.sql_text import quoted
 from kerbstone.operators.columns import text_columns
 from kerbstone.operators.constraints import with_key
 from kerbstone.operators.dedup import dedup_by_key
-from kerbstone.operators.joins import HotKeys, find_hot_keys, lookup
+from kerbstone.operators.joins import HotKeys, even_keys, find_hot_keys, lookup
+from kerbstone.runtime import run_concurrently
 from kerbstone.schema import (
     ACCIDENTS,
     PEOPLE_TABLES,
@@ -43,13 +45,22 @@ OWNERS = {
 MATCH_FLAGS = {"has_vehicle": VEHICLES, "has_accident": ACCIDENTS, "has_site": PLACES}
 
 
-def kept_rows(rows: DataFrame, spec: TableSpec, values: Mapping[str, Column]) -> DataFrame:
+class _Kept(NamedTuple):
+    """The four tables with one row per key, and the hot keys among the people."""
+
+    tables: Tables
+    hot: HotKeys
+
+
+def kept_rows(
+    rows: DataFrame, spec: TableSpec, values: Mapping[str, Column], even_by: Sequence[str] = ()
+) -> DataFrame:
     """Each usable key once, with ``values`` computed from its first row."""
     computed = [value.alias(name) for name, value in values.items()]
     if ROW_ORDER not in rows.columns:
         return rows.select(*spec.key, *computed)
     candidates = with_key(rows, spec).select(*spec.key, ROW_ORDER, *computed)
-    return dedup_by_key(candidates, spec.key).drop(ROW_ORDER)
+    return dedup_by_key(candidates, spec.key, even_by=even_by).drop(ROW_ORDER)
 
 
 def clean_people(
@@ -60,17 +71,13 @@ def clean_people(
     All 51 source columns are tested, whichever ``columns`` are returned. Null cells are
     harmless, unless ``complete_only`` drops the people who have any.
     """
-    kept = _clean_tables(tables, columns, complete_only)
-    return _unpack(_link(kept, "inner", _hot_people(tables)), columns)
+    return _unpack(_link(_keep_clean(tables, columns, complete_only), "inner"), columns)
 
 
 def join_people(tables: Tables) -> DataFrame:
     """Everyone with a usable key: the 51 columns, and flags for the tables that had a match."""
-    kept = {
-        spec: kept_rows(tables[spec], spec, {spec.name: packed(spec.attributes)})
-        for spec in PEOPLE_TABLES
-    }
-    return _unpack(_link(kept, "left", _hot_people(tables)), WIDE_COLUMNS, _match_flags())
+    kept = _keep(tables, lambda spec: {spec.name: packed(spec.attributes)})
+    return _unpack(_link(kept, "left"), WIDE_COLUMNS, _match_flags())
 
 
 def inspect_people(tables: Tables) -> DataFrame:
@@ -79,18 +86,16 @@ def inspect_people(tables: Tables) -> DataFrame:
     Beside ``row_seq``, ``grav`` and the match flags, ``dash_columns`` names the columns that hold
     a placeholder and ``is_complete`` says that no cell is null.
     """
-    kept = {}
-    for spec in PEOPLE_TABLES:
-        findings = F.struct(
-            placeholder_columns(text_columns(tables[spec], _own_columns(spec))).alias("dashes"),
-            all_filled(spec.columns).alias("filled"),
-            *([ROW_ORDER, SEVERITY] if spec == USERS else []),
-        )
-        kept[spec] = kept_rows(tables[spec], spec, {spec.name: findings})
+
+    def findings(spec: TableSpec) -> dict[str, Column]:
+        dashes = placeholder_columns(_tested_columns(tables[spec], spec)).alias("dashes")
+        own = [ROW_ORDER, SEVERITY] if spec == USERS else []
+        return {spec.name: F.struct(dashes, all_filled(spec.columns).alias("filled"), *own)}
+
     dashes = ", ".join(f"coalesce({spec.name}.dashes, array())" for spec in PEOPLE_TABLES)
     filled = " AND ".join(f"{spec.name}.filled" for spec in PEOPLE_TABLES)
     return _unpack(
-        _link(kept, "left", _hot_people(tables)),
+        _link(_keep(tables, findings), "left"),
         [ROW_ORDER, SEVERITY],
         [
             *_match_flags(),
@@ -106,11 +111,10 @@ def clean_accidents(tables: Tables, columns: Sequence[str], counts: Sequence[Col
     ``counts`` aggregate those people, and may look at ``grav``. They are taken before the
     accident is joined, so that even the largest accident arrives there as one row.
     """
-    kept = _clean_tables(tables, [SEVERITY, *columns], complete_only=False)
-    people = _with_vehicles(kept, "inner", _hot_people(tables))
-    totals = people.select("num_acc", f"{USERS.name}.*").groupBy("num_acc").agg(*counts)
-    accidents = totals.join(_scenes(kept, "inner"), "num_acc")
-    return _unpack(accidents, columns, totals.columns[1:])
+    kept = _keep_clean(tables, [SEVERITY, *columns], complete_only=False)
+    people = _with_vehicles(kept, "inner").select("num_acc", f"{USERS.name}.*")
+    totals = people.groupBy("num_acc").agg(*counts)
+    return _unpack(totals.join(_scenes(kept, "inner"), "num_acc"), columns, totals.columns[1:])
 
 
 def with_labels(people: DataFrame, strict: bool = False) -> DataFrame:
@@ -119,47 +123,57 @@ def with_labels(people: DataFrame, strict: bool = False) -> DataFrame:
     return labelled if strict else labelled.where("label IS NOT NULL")
 
 
-def _own_columns(spec: TableSpec) -> Sequence[str]:
-    """The columns that a table adds to the wide table."""
-    return spec.columns if spec == USERS else spec.attributes
+def _tested_columns(rows: DataFrame, spec: TableSpec) -> list[str]:
+    """The text columns that a table adds to the wide table."""
+    return text_columns(rows, spec.columns if spec == USERS else spec.attributes)
 
 
-def _clean_tables(tables: Tables, columns: Sequence[str], complete_only: bool) -> Tables:
+def _keep(tables: Tables, values_of: Callable[[TableSpec], Mapping[str, Column]]) -> _Kept:
+    """Reduce the tables to their kept rows, partitioned for their first join where possible."""
+
+    def keep(spec: TableSpec) -> tuple[DataFrame, HotKeys]:
+        rows, joined_on = tables[spec], spec.required_key
+        matters = spec == USERS or ROW_ORDER in rows.columns
+        hot = find_hot_keys(with_key(rows, spec), joined_on) if matters else {}
+        return kept_rows(rows, spec, values_of(spec), even_keys(hot, joined_on)), hot
+
+    results = run_concurrently(tables[USERS].sparkSession, keep, PEOPLE_TABLES)
+    kept, hot = (dict(zip(PEOPLE_TABLES, part)) for part in zip(*results))
+    return _Kept(kept, hot[USERS])
+
+
+def _keep_clean(tables: Tables, columns: Sequence[str], complete_only: bool) -> _Kept:
     """Each table's usable kept rows: the key, and its share of ``columns`` as one struct."""
-    kept = {}
-    for spec in PEOPLE_TABLES:
-        usable = ~has_placeholder(text_columns(tables[spec], _own_columns(spec)))
+
+    def values_of(spec: TableSpec) -> dict[str, Column]:
+        usable = ~has_placeholder(_tested_columns(tables[spec], spec))
         values = {"usable": usable & all_filled(spec.columns) if complete_only else usable}
         wanted = [column for column in columns if OWNERS.get(column) == spec]
-        if wanted:
-            values[spec.name] = packed(wanted)
-        # Filtering comes second: a later row never stands in for an unusable first one.
-        kept[spec] = kept_rows(tables[spec], spec, values).where("usable").drop("usable")
-    return kept
-
+        return {**values, spec.name: packed(wanted)} if wanted else values
 
-def _hot_people(tables: Tables) -> HotKeys:
-    return find_hot_keys(with_key(tables[USERS], USERS), VEHICLES.key)
+    # Filtering comes second: a later row never stands in for an unusable first one.
+    kept, hot = _keep(tables, values_of)
+    return _Kept({spec: rows.where("usable").drop("usable") for spec, rows in kept.items()}, hot)
 
 
 # The four tables grow together, so none is a candidate for broadcasting, and deduplication
 # leaves them sorted by their keys. Hence the joins below ask for a sort-merge.
 
 
-def _with_vehicles(kept: Tables, how: str, hot: HotKeys) -> DataFrame:
-    vehicles = kept[VEHICLES].hint("merge")
-    return lookup(kept[USERS], vehicles, VEHICLES.key, how, hot=hot, spread_by=PERSON_KEY)
+def _with_vehicles(kept: _Kept, how: str) -> DataFrame:
+    users, vehicles = kept.tables[USERS], kept.tables[VEHICLES].hint("merge")
+    return lookup(users, vehicles, VEHICLES.key, how, hot=kept.hot, spread_by=PERSON_KEY)
 
 
-def _scenes(kept: Tables, how: str) -> DataFrame:
+def _scenes(kept: _Kept, how: str) -> DataFrame:
     """Accidents with their sites. Joining these two first spares the people a shuffle."""
-    both = "inner" if how == "inner" else "full"
-    return kept[ACCIDENTS].join(kept[PLACES].hint("merge"), "num_acc", both).hint("merge")
+    accidents, sites = kept.tables[ACCIDENTS], kept.tables[PLACES].hint("merge")
+    return accidents.join(sites, "num_acc", "inner" if how == "inner" else "full").hint("merge")
 
 
-def _link(kept: Tables, how: str, hot: HotKeys) -> DataFrame:
-    people = _with_vehicles(kept, how, hot)
-    return lookup(people, _scenes(kept, how), ACCIDENTS.key, how, hot=hot, spread_by=PERSON_KEY)
+def _link(kept: _Kept, how: str) -> DataFrame:
+    people, scenes = _with_vehicles(kept, how), _scenes(kept, how)
+    return lookup(people, scenes, ACCIDENTS.key, how, hot=kept.hot, spread_by=PERSON_KEY)
 
 
 def _match_flags() -> list[str]:

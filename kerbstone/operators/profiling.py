@@ -42,9 +42,9 @@ def for_every_column(measures: DataFrame, columns: Mapping[TableSpec, Sequence[s
     listing = constant_rows(
         measures.sparkSession,
         (
-            {"table_name": spec.name, "column_name": name, "column_no": spec.columns.index(name) + 1}
+            {"table_name": spec.name, "column_name": name, "column_no": number}
             for spec, names in columns.items()
-            for name in names
+            for number, name in enumerate(names, 1)
         ),
     )
     return listing.join(F.broadcast(measures), COLUMN_ID, "left")
@@ -128,19 +128,21 @@ def infer_column_types(tables: Tables) -> DataFrame:
     A column is ``integer`` if it has nothing but integers and no gaps, else ``float`` if all its
     filled cells are numbers, else ``text``.
     """
-    integer, number, text = range(3)
-    kind = (
-        F.when(is_integer("cell"), integer)
-        .when(F.isnull("cell") | is_decimal("cell"), number)
-        .otherwise(text)
+    # A column has the widest type that any of its cells needs.
+    types = ["integer", "float", "text"]
+    needed = (
+        F.when(is_integer("cell"), types.index("integer"))
+        .when(F.isnull("cell") | is_decimal("cell"), types.index("float"))
+        .otherwise(types.index("text"))
     )
     cells = _all_cells(tables)
     measures = cells.groupBy(*COLUMN_ID).agg(
-        F.expr("count(*) AS n_rows"), F.expr("count(cell) AS n_filled"), F.max(kind).alias("kind")
+        F.expr("count(*) AS n_rows"),
+        F.expr("count(cell) AS n_filled"),
+        F.lit(types)[F.max(needed)].alias("inferred_type"),
     )
-    name = F.expr(f"CASE kind WHEN {integer} THEN 'integer' WHEN {text} THEN 'text' ELSE 'float' END")
     columns = for_every_column(measures, _all_columns(tables))
-    return columns.withColumn("inferred_type", name).drop("kind").fillna(0)
+    return columns.fillna({"n_rows": 0, "n_filled": 0, "inferred_type": "float"})
 
 
 def _sketch_columns(tables: Tables, sketch_of: Callable[[str], str]) -> DataFrame:

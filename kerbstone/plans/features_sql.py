@@ -23,7 +23,8 @@ FROM labelled GROUP BY label
 
 BALANCED_WEIGHTS = f"""{WITH_LABELLED}
 SELECT num_acc, num_veh, place, label,
-       count(*) OVER () / (count(DISTINCT label) OVER () * count(*) OVER (PARTITION BY label)) AS weight
+       count(*) OVER ()
+       / (count(DISTINCT label) OVER () * count(*) OVER (PARTITION BY label)) AS weight
 FROM labelled WHERE {EARLIER}
 """
 
@@ -94,7 +95,8 @@ by_label AS (SELECT feature, label, sum(n) AS n_label FROM observed GROUP BY ALL
 pairs AS (
     SELECT feature, category, label, coalesce(n, 0) AS n,
            n_category * n_label / (SELECT count(*) FROM labelled) AS expected
-    FROM by_category JOIN by_label USING (feature) LEFT JOIN observed USING (feature, category, label)
+    FROM by_category JOIN by_label USING (feature)
+    LEFT JOIN observed USING (feature, category, label)
 ),
 totals AS (
     SELECT feature, count(DISTINCT category) AS n_categories, sum(n) AS n_people,
@@ -113,7 +115,9 @@ counts AS (
     SELECT feature, count(*) FILTER ({EARLIER}) AS n_old, count(*) FILTER (NOT {EARLIER}) AS n_new
     FROM {categories("clean")} GROUP BY feature, category
 ),
-totals AS (SELECT feature, sum(n_old) AS all_old, sum(n_new) AS all_new FROM counts GROUP BY feature)
+totals AS (
+    SELECT feature, sum(n_old) AS all_old, sum(n_new) AS all_new FROM counts GROUP BY feature
+)
 SELECT feature, sum(abs(n_old / all_old - n_new / all_new)) / 2 AS distance,
        count(*) FILTER (n_old = 0) AS n_unseen_categories,
        coalesce(sum(n_new) FILTER (n_old = 0), 0)::BIGINT AS n_unseen_people

@@ -16,9 +16,10 @@ def _parsed(spec: TableSpec) -> str:
     )
     return f"""
     written_{spec.name} AS (
-        SELECT row_seq, {cells} FROM records WHERE file_name = '{spec.file_name}' AND fits
+        SELECT row_seq, received_on, {cells}
+        FROM records WHERE file_name = '{spec.file_name}' AND fits
     ),
-    parsed_{spec.name} AS (SELECT row_seq, {stripped} FROM written_{spec.name})"""
+    parsed_{spec.name} AS (SELECT row_seq, received_on, {stripped} FROM written_{spec.name})"""
 
 
 def _line_counts(spec: TableSpec) -> str:
@@ -39,7 +40,8 @@ def _column_types(spec: TableSpec) -> str:
     SELECT '{spec.file_name}' AS file_name, '#' AS column_name,
            list_position({list(spec.columns)}, '#') AS column_no,
            count(*) AS n_rows, count(@) AS n_filled,
-           CASE WHEN bool_and(coalesce(regexp_full_match(@, ' *[+-]?[0-9]+ *'), false)) THEN 'integer'
+           CASE WHEN bool_and(coalesce(regexp_full_match(@, ' *[+-]?[0-9]+ *'), false))
+                THEN 'integer'
                 WHEN bool_or(NOT regexp_full_match(@, {DECIMAL_NUMBER})) THEN 'text'
                 ELSE 'float' END AS inferred_type
     FROM written_{spec.name}"""
@@ -48,7 +50,7 @@ def _column_types(spec: TableSpec) -> str:
 
 WITH_LINES = f"""
 WITH decoded AS (
-    SELECT row_seq, file_name, n_expected, header, coalesce(array_to_string(
+    SELECT row_seq, received_on, file_name, n_expected, header, coalesce(array_to_string(
         [chr(('0x' || byte)::INT) FOR byte IN regexp_extract_all(hex(line), '..')], ''), '') AS text
     FROM csv_lines JOIN (VALUES {_FILES}) files(file_name, n_expected, header) USING (file_name)
 )"""
@@ -62,13 +64,15 @@ fields AS (
     FROM decoded WHERE text NOT IN ('', header)
 ),
 records AS MATERIALIZED (
-    SELECT row_seq, file_name, len(fields) <= n_expected AS fits,
+    SELECT row_seq, received_on, file_name, len(fields) <= n_expected AS fits,
            [if(field IN ('', 'NA', 'N/A', 'NULL', 'NaN'), NULL, field) FOR field IN fields] AS cells
     FROM fields
 ),
 {",".join(map(_parsed, TABLES))}"""
 
-READ_ACCIDENT_CSV = f"{WITH_RECORDS} SELECT {each('@', ACCIDENTS.columns)} FROM parsed_caracteristics"
+READ_ACCIDENT_CSV = f"""{WITH_RECORDS}
+SELECT {each("@", ACCIDENTS.columns)} FROM parsed_caracteristics
+"""
 
 LOAD_CSV_FILES = f"{WITH_RECORDS}, {loaded('loaded', 'parsed_{table}')} {for_tables(_line_counts)}"
 
@@ -82,7 +86,8 @@ CHECK_CSV_LINES = f"""{WITH_LINES},
 counted AS (
     SELECT *, string_split(text, '"') AS pieces,
            if(text = '', 0, 1 + list_sum(list_transform(
-               pieces, lambda piece, i: (i % 2) * (len(string_split(piece, ',')) - 1))))::INT AS n_fields,
+               pieces, lambda piece, i: (i % 2) * (len(string_split(piece, ',')) - 1)
+           )))::INT AS n_fields,
            row_seq > min(row_seq) OVER (PARTITION BY file_name) AS is_later
     FROM decoded
 )

@@ -22,7 +22,9 @@ def for_tables(select: Callable[[TableSpec], str], specs: Iterable[TableSpec] =
 
 def for_columns(template: str, specs: Iterable[TableSpec] = TABLES) -> str:
     """Like ``each`` over all tables' columns, with ``{table}`` for the table's name."""
-    return for_tables(lambda t: each(template.format(table=t.name), t.columns, " UNION ALL "), specs)
+    return for_tables(
+        lambda spec: each(template.format(table=spec.name), spec.columns, " UNION ALL "), specs
+    )
 
 
 def first_rows(spec: TableSpec, source: str, order: str = "row_seq") -> str:
@@ -91,7 +93,8 @@ WITH_CLEAN = f"{WITH_JOINED}, {CLEAN}"
 
 WITH_LABELLED = f"""{WITH_CLEAN},
 labelled AS (
-    SELECT *, try_cast(grav AS BIGINT) - 1 AS label FROM clean WHERE regexp_full_match(grav, '[1-9]')
+    SELECT *, try_cast(grav AS BIGINT) - 1 AS label FROM clean
+    WHERE regexp_full_match(grav, '[1-9]')
 )"""
 
 ACCIDENT_DATE = """

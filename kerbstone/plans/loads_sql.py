@@ -68,7 +68,8 @@ SELECT table_name, row_seq, num_acc, num_veh, place, ds, reason FROM ({for_table
 LOAD_PEOPLE = f"{WITH_LOADED} SELECT {each('@', USERS.columns)} FROM loaded_users"
 
 LOAD_LISTED_COLUMNS = f"""{WITH_LOADED}
-SELECT * EXCLUDE (row_seq, received_on) REPLACE ({each("NULL::VARCHAR AS @", ["adr", "lat", "long"])})
+SELECT * EXCLUDE (row_seq, received_on)
+         REPLACE ({each("NULL::VARCHAR AS @", ["adr", "lat", "long"])})
 FROM loaded_caracteristics
 """
 

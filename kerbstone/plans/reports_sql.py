@@ -27,7 +27,8 @@ UNION ALL SELECT 'all', NULL, NULL, NULL, {_TOTALS} HAVING count(*) > 0
 HOLIDAY_ACCIDENTS = f"""{WITH_LOADED},
 accidents AS (SELECT {ACCIDENT_DATE} AS happened_on FROM loaded_caracteristics),
 calendar AS (
-    SELECT unnest(generate_series(min(happened_on), max(happened_on), INTERVAL 1 DAY))::DATE AS today
+    SELECT unnest(generate_series(min(happened_on), max(happened_on), INTERVAL 1 DAY))::DATE
+           AS today
     FROM accidents
 )
 SELECT ds IS NOT NULL AS is_holiday, holiday, count(DISTINCT today) AS n_days,
@@ -43,7 +44,8 @@ roads AS (
            count(*) AS n_people, count(DISTINCT num_acc) AS n_accidents
     FROM clean WHERE dep IS NOT NULL AND catr IS NOT NULL AND voie <> '0' GROUP BY dep, catr, voie
 )
-SELECT dep, row_number() OVER (PARTITION BY dep ORDER BY n_serious DESC, catr, voie)::INT AS road_rank,
+SELECT dep,
+       row_number() OVER (PARTITION BY dep ORDER BY n_serious DESC, catr, voie)::INT AS road_rank,
        catr, voie, n_serious, n_people, n_accidents
 FROM roads WHERE n_serious > 0 QUALIFY road_rank <= 5
 """

@@ -12,6 +12,7 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from kerbstone.schema import TableSpec, parents_first
 from kerbstone.sources.filesystem import SharedPath
 
 Item = TypeVar("Item")
@@ -98,3 +99,11 @@ def run_concurrently(
         # Wrapping per item gives each thread its own copy of the job group and other properties.
         futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
         return [future.result() for future in futures]
+
+
+def run_parents_first(
+    spark: SparkSession, job: Callable[[TableSpec], object], specs: Iterable[TableSpec]
+) -> None:
+    """Run ``job`` for each table after it has finished for the table's parent."""
+    for level in parents_first(specs):
+        run_concurrently(spark, job, level)

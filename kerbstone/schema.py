@@ -30,6 +30,11 @@ class TableSpec:
     def required_key(self) -> tuple[str, ...]:
         return tuple(column for column in self.key if column not in self.nullable_key)
 
+    @property
+    def link(self) -> tuple[str, ...]:
+        """The columns that join a child to its parent; for a table without one, its own key."""
+        return self.parent.key if self.parent else self.key
+
     @property
     def attributes(self) -> tuple[str, ...]:
         """The source columns outside the key."""

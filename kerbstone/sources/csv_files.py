@@ -147,11 +147,11 @@ def csv_scan(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
     lines = materialize(_split_lines(read_lines(spark, path), spec), "parsed")
     only_integers = lines.agg(*[F.bool_and(is_bare_integer(name)) for name in spec.columns]).first()
     integers = [column for column, flag in zip(spec.columns, only_integers) if flag]
-    records = number_lines(lines).where("is_record").select(ROW_ORDER, *spec.columns, MALFORMED_LINE)
+    records = number_lines(lines).where("is_record")
     # Keys are converted apart from the rest, so that checking them reads no other column.
     for group in (spec.key, spec.attributes):
         records = map_cells(records, [c for c in group if c in integers], strip_leading_zeros)
-    return records
+    return records.select(ROW_ORDER, *spec.columns, MALFORMED_LINE)
 
 
 def scan_files(spark: SparkSession, paths: FilePaths) -> Tables:

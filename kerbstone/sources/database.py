@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbstone.operators.columns import conform, known_columns
-from kerbstone.runtime import run_concurrently, runs_in_one_process
+from kerbstone.runtime import run_parents_first, runs_in_one_process
 from kerbstone.schema import TableSpec, parents_first
 from kerbstone.sources.deliveries import Tables
 
@@ -43,12 +43,10 @@ class Database:
 
     def replace_tables(self, spark: SparkSession, tables: Tables) -> None:
         """Drop and recreate the tables children first, then fill them parents first."""
-        levels = parents_first(tables)
-        for level in reversed(levels):
+        for level in reversed(parents_first(tables)):
             for spec in level:
                 self._write(tables[spec].limit(0), spec, "overwrite")
-        for level in levels:
-            run_concurrently(spark, lambda spec: self._write(tables[spec], spec, "append"), level)
+        run_parents_first(spark, lambda spec: self._write(tables[spec], spec, "append"), tables)
 
     def table_scan(self, spark: SparkSession, spec: TableSpec) -> DataFrame:
         """Read a table's source columns over several connections.

@@ -51,7 +51,8 @@ class TableFiles:
 
     @classmethod
     def from_json(cls, record: dict) -> TableFiles:
-        return cls(StructType.fromJson(record["schema"]), tuple(record["folders"]), record["origin"])
+        schema = StructType.fromJson(record["schema"])
+        return cls(schema, tuple(record["folders"]), record["origin"])
 
     def to_json(self) -> dict:
         return {"schema": self.schema.jsonValue(), "folders": self.folders, "origin": self.origin}
@@ -136,7 +137,9 @@ class TableStore(Snapshot):
     def _open(self, version: int) -> None:
         record = json.loads(self.version_file(version).read_text())
         self.version, self.notes = version, record["notes"]
-        self.tables = {name: TableFiles.from_json(files) for name, files in record["tables"].items()}
+        self.tables = {
+            name: TableFiles.from_json(files) for name, files in record["tables"].items()
+        }
 
 
 class Draft(Snapshot):
@@ -187,8 +190,9 @@ class Draft(Snapshot):
         """Make all changes of this draft visible at once."""
         version = self.version + 1
         tables = {name: table.to_json() for name, table in self.tables.items()}
+        record = json.dumps({"notes": self.notes, "tables": tables})
         try:
-            self.version_file(version).create_text(json.dumps({"notes": self.notes, "tables": tables}))
+            self.version_file(version).create_text(record)
         except FileExistsError as error:
             raise ConcurrentChangeError(f"{self.root} has changed; run the job again") from error
         self.version = self._store.version = version

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from kerbstone.jobs.loading import insert_if_absent
-from kerbstone.runtime import cached, run_concurrently
-from kerbstone.schema import ROW_ORDER, TABLES, TableSpec, parents_first
+from kerbstone.runtime import cached, run_parents_first
+from kerbstone.schema import ROW_ORDER, TABLES, TableSpec
 from kerbstone.sources.csv_files import parse_lines
 from kerbstone.sources.store import Draft, TableStore
 from kerbstone.streaming.inbox import into_store
@@ -31,8 +31,7 @@ def load_line_stream(lines: DataFrame, store: TableStore) -> DataStreamWriter:
     """
 
     def load_batch(draft: Draft, batch: DataFrame) -> None:
-        for level in parents_first(TABLES):
-            run_concurrently(store.spark, lambda spec: _load_file(draft, spec, batch), level)
+        run_parents_first(store.spark, lambda spec: _load_file(draft, spec, batch), TABLES)
 
     return into_store(lines, store, "load_lines", load_batch)
 

@@ -27,7 +27,7 @@ from kerbstone.schema import (
 Records = Mapping[TableSpec, list[dict]]
 
 LINE_SCHEMA = pa.schema(
-    {"row_seq": pa.int64(), "file_name": pa.string(), "line": pa.binary(), "received_on": pa.date32()}
+    dict(row_seq=pa.int64(), file_name=pa.string(), line=pa.binary(), received_on=pa.date32())
 )
 
 ODD_CELLS = [
@@ -138,7 +138,7 @@ def learnable_people(n: int, seed: int = 0) -> list[dict]:
         person.update(agg="1", com=str(draw.randrange(400)))
         severity = "2" if person["secu"] is None else "7" if person["lum"] == "10" else "1"
         grav = severity if draw.random() < 0.9 else draw.choice("127")
-        people.append({"num_acc": str(number), "num_veh": "A01", "place": "1", "grav": grav, **person})
+        people.append(dict(num_acc=str(number), num_veh="A01", place="1", grav=grav, **person))
     return people
 
 

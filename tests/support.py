@@ -3,11 +3,15 @@
 from collections import Counter
 from collections.abc import Iterable
 from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
 import pytest
 from pyspark.sql import DataFrame
 
+# On tiny tables Spark mostly plans, on one core. The slow modules run this many queries at once.
+SIDE_BY_SIDE = 6
+
 
 class Stop(Exception):
     """Raised by a test to stop a job midway."""
@@ -17,11 +21,17 @@ def stop(*args, **kwargs):
     raise Stop()
 
 
-def run_sql(data_dir: str, sql: str) -> duckdb.DuckDBPyRelation:
-    connection = duckdb.connect()
-    for path in Path(data_dir).glob("*.parquet"):
-        connection.read_parquet(str(path)).create_view(path.stem)
-    return duckdb.from_arrow(connection.sql(sql).to_arrow_table())
+class SqlResult(NamedTuple):
+    columns: list[str]
+    rows: list[tuple]
+
+
+def run_sql(data_dir: str, sql: str) -> SqlResult:
+    with duckdb.connect() as connection:
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path}'")
+        result = connection.sql(sql)
+        return SqlResult(result.columns, result.fetchall())
 
 
 def rows_of(frame: DataFrame, *columns: str) -> Counter:
@@ -43,7 +53,7 @@ def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
     assert result.columns == expected.columns
     assert in_order(result.collect()) == [
         tuple(pytest.approx(v, rel=1e-9, abs=1e-12) if type(v) is float else v for v in row)
-        for row in in_order(expected.fetchall())
+        for row in in_order(expected.rows)
     ]
 
 

@@ -43,7 +43,8 @@ def test_parsing_undoes_the_standard_csv_writer(spark, written):
     lines = line_table((VEHICLES.file_name, csv_line(*record)) for record in written)
     parsed = parse_lines(spark.createDataFrame(lines.select(["row_seq", "line"])), VEHICLES)
     assert {row[0]: list(row[1:]) for row in parsed.collect()} == {
-        number: [None if c in MISSING_SPELLINGS else c for c in cells] + [None] * (width - len(cells))
+        number: [None if cell in MISSING_SPELLINGS else cell for cell in cells]
+        + [None] * (width - len(cells))
         for number, (cells, _) in enumerate(written)
         if len(cells) <= width
     }
@@ -64,9 +65,9 @@ def test_scan_numbers_lines_and_marks_the_malformed(spark, tmp_path, end):
 def test_line_numbers_run_across_blocks_and_parts(spark, tmp_path, configure):
     configure("spark.sql.files.maxPartitionBytes", "1500")
     configure("spark.sql.files.openCostInBytes", "0")
-    parts = {"part-99998": range(1, 40), "part-99999": range(40, 900), "part-100000": range(900, 990)}
-    for name, numbers in parts.items():
-        write(tmp_path / "parts" / name, *[f"{number},day" for number in numbers])
+    parts = {99998: range(1, 40), 99999: range(40, 900), 100000: range(900, 990)}
+    for part, numbers in parts.items():
+        write(tmp_path / "parts" / f"part-{part}", *[f"{number},day" for number in numbers])
     scanned = csv_scan(spark, str(tmp_path / "parts"), HOLIDAYS)
     assert rows_of(scanned, "row_seq", "ds") == bag(*[(n, str(n)) for n in range(1, 990)])
 

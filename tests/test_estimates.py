@@ -19,9 +19,10 @@ def data_dir(request) -> str:
 
 
 def test_distinct_counts(spark, data_dir):
-    profile = run_sql(data_dir, PROFILE_TABLES).select("table_name, column_name, n_filled, n_distinct")
+    columns = "table_name, column_name, n_filled, n_distinct"
+    profile = run_sql(data_dir, f"SELECT {columns} FROM ({PROFILE_TABLES})")
     assert sorted(map(tuple, approx_distinct_counts(spark, data_dir).collect())) == [
-        (*column, pytest.approx(exact, rel=0.05)) for *column, exact in sorted(profile.fetchall())
+        (*column, pytest.approx(exact, rel=0.05)) for *column, exact in sorted(profile.rows)
     ]
 
 
@@ -33,7 +34,7 @@ def test_repeats_and_layout_do_not_change_a_distinct_estimate(spark):
 
 
 def test_frequent_values(spark, data_dir):
-    exact = {row[:3]: row[3:] for row in run_sql(data_dir, EXACT_VALUE_COUNTS).fetchall()}
+    exact = {row[:3]: row[3:] for row in run_sql(data_dir, EXACT_VALUE_COUNTS).rows}
     rows = approx_frequent_values(spark, data_dir).collect()
     reported = {row[:3] for row in rows}
     assert len(reported) == len(rows)
@@ -46,7 +47,7 @@ def test_frequent_values(spark, data_dir):
 
 
 def test_quantiles(spark, data_dir):
-    exact = dict(run_sql(data_dir, SORTED_NUMERIC_FEATURES).fetchall())
+    exact = dict(run_sql(data_dir, SORTED_NUMERIC_FEATURES).rows)
     rows = sorted(approx_feature_quantiles(spark, data_dir).collect())
     assert [row[:2] for row in rows] == [(f, pct) for f in sorted(exact) for pct in range(1, 100)]
     assert rows == sorted(rows, key=lambda row: (row.feature, row.quantile))

@@ -70,7 +70,8 @@ def test_accident_dates_must_exist(spark):
 def test_draws_are_even_independent_and_ignore_the_partitioning(spark):
     def draws(partitions: int, seed: int) -> Counter:
         keys = spark.range(10_000).repartition(partitions)
-        return rows_of(keys.select("id", split_side(["id"], 0.2, seed), fold_number(["id"], 5, seed)))
+        side, fold = split_side(["id"], 0.2, seed), fold_number(["id"], 5, seed)
+        return rows_of(keys.select("id", side, fold))
 
     drawn = draws(partitions=1, seed=42)
     assert drawn == draws(partitions=7, seed=42) != draws(partitions=1, seed=43)

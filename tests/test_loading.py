@@ -1,3 +1,5 @@
+import shutil
+
 import pytest
 
 from kerbstone.jobs.loading import (
@@ -18,15 +20,22 @@ from tests.made_up import raw_frames, records, small_delivery, write_csv_folder
 from tests.support import Stop, bag, rows_of, stop
 
 
-@pytest.fixture
+@pytest.fixture(scope="module")
 def delivery(spark):
     return raw_frames(spark, small_delivery())
 
 
+@pytest.fixture(scope="module")
+def loaded_once(spark, delivery, tmp_path_factory):
+    root = tmp_path_factory.mktemp("loaded")
+    load_job(TableStore(spark, str(root)), delivery)
+    return root
+
+
 @pytest.fixture
-def loaded(store, delivery):
-    load_job(store, delivery)
-    return store
+def loaded(spark, loaded_once, tmp_path):
+    """This test's own copy of the loaded tables. A store can be copied like any folder."""
+    return TableStore(spark, str(shutil.copytree(loaded_once, tmp_path / "loaded")))
 
 
 @pytest.fixture

@@ -109,7 +109,8 @@ def test_predictions_equal_a_walk_by_hand(model, people):
 def test_the_loss_curve_equals_one_worked_by_hand(model, people):
     def loss(person: dict, rounds: int) -> float:
         odds = np.exp(scores_by_hand(model.trees[:rounds], person))
-        return -WEIGHTS[person["grav"]] * math.log(odds[SEVERITIES.index(person["grav"])] / odds.sum())
+        chance = odds[SEVERITIES.index(person["grav"])] / odds.sum()
+        return -WEIGHTS[person["grav"]] * math.log(chance)
 
     expected = [sum(loss(p, rounds) for p in PEOPLE) / len(PEOPLE) for rounds in (1, 2, 3, 4)]
     curve = sorted(loss_curve(model, {"train": with_labels(people)}).collect())
@@ -118,10 +119,10 @@ def test_the_loss_curve_equals_one_worked_by_hand(model, people):
 
 
 def test_contributions_add_up_to_the_predicted_score(model, people):
-    rows = explain(model, people, top=len(FEATURES)).collect()
+    rows = explain(model, people, top=len(FEATURES)).sort("contribution_rank").collect()
     average = sum(tree.score[0] for tree in model.trees)
     for person in PEOPLE[:60]:
-        own = sorted((r for r in rows if r.num_acc == person["num_acc"]), key=lambda r: r[-4])
+        own = [row for row in rows if row.num_acc == person["num_acc"]]
         parts, scores = [row.contribution for row in own], scores_by_hand(model.trees, person)
         lift = scores - average
         assert parts == sorted(parts, reverse=True)

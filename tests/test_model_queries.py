@@ -1,32 +1,56 @@
 """The training and scoring queries: who is in the result, and how good the predictions are."""
 
+import inspect
 import json
 import math
 from collections import Counter, defaultdict
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from kerbstone.plans import features, files, scoring, training
 from kerbstone.plans.files_sql import PREPARE_PEOPLE_FROM_FILES
 from kerbstone.plans.inputs_sql import WITH_CLEAN, WITH_LABELLED
+from kerbstone.runtime import cut_lineage
 from kerbstone.schema import FEATURES, PERSON_KEY
 from kerbstone.sources.store import TableStore
 from kerbstone.streaming.replays import stream_score_people
-from tests.support import bag, macro_f1, rows_of, run_sql
+from tests.support import SIDE_BY_SIDE, bag, macro_f1, rows_of, run_sql
 
 # Guessing among four classes gives a macro F1 of 0.25 at best.
 USEFUL_F1 = 0.3
 KEY = ", ".join(PERSON_KEY)
 
+QUERIES = (
+    training.holdout_predictions,
+    scoring.predict_severity,
+    features.split_train_test,
+    training.train_severity_model,
+    training.holdout_report,
+    training.holdout_scores_by_district,
+    training.train_without_birth_year,
+    training.cross_validate_model,
+    training.tune_model,
+    training.boosting_loss_curve,
+    training.backtest_by_year,
+    training.retrain_and_promote,
+    training.feature_importance,
+    scoring.predict_summary,
+    scoring.score_new_arrivals,
+    scoring.explain_predictions,
+    stream_score_people,
+    files.files_to_predictions,
+)
+
 
 def clean(data_dir: str, columns: str, condition: str = "true") -> Counter:
     sql = f"{WITH_CLEAN} SELECT {columns} FROM clean WHERE {condition}"
-    return Counter(run_sql(data_dir, sql).fetchall())
+    return Counter(run_sql(data_dir, sql).rows)
 
 
 def labelled(data_dir: str, condition: str = "true") -> Counter:
     sql = f"{WITH_LABELLED} SELECT {KEY}, label FROM labelled WHERE {condition}"
-    return Counter(run_sql(data_dir, sql).fetchall())
+    return Counter(run_sql(data_dir, sql).rows)
 
 
 def f1_of(scored) -> float:
@@ -42,91 +66,116 @@ def is_a_fifth(part: int, whole: int) -> bool:
 
 
 @pytest.fixture(scope="module")
-def holdout(spark, sample_dir):
-    return training.holdout_predictions(spark, sample_dir).cache()
+def targets(tmp_path_factory):
+    return tmp_path_factory.mktemp("targets")
 
 
 @pytest.fixture(scope="module")
-def predictions(spark, sample_dir):
-    return scoring.predict_severity(spark, sample_dir)
+def result_of(spark, sample_dir, targets):
+    """Run all queries side by side. Those that write do so in a folder of their name."""
+
+    def run(query):
+        writes = "target" in inspect.signature(query).parameters
+        target = {"target": str(targets / query.__name__)} if writes else {}
+        return cut_lineage(query(spark, sample_dir, **target))
+
+    pool = ThreadPoolExecutor(SIDE_BY_SIDE)
+    results = {query: pool.submit(run, query) for query in QUERIES}
+    yield lambda query: results[query].result()
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def written(spark, targets):
+    return lambda path: TableStore(spark, str(targets / path))
+
+
+@pytest.fixture
+def holdout(result_of):
+    return result_of(training.holdout_predictions)
+
+
+@pytest.fixture
+def predictions(result_of):
+    return result_of(scoring.predict_severity)
 
 
-def test_split(spark, sample_dir, holdout, tmp_path):
-    split = features.split_train_test(spark, sample_dir, str(tmp_path))
+def test_split(result_of, sample_dir, holdout, written):
+    split = result_of(features.split_train_test)
     assert rows_of(split.drop("side")) == labelled(sample_dir)
     assert rows_of(split) == rows_of(holdout.drop("prediction"))
-    store = TableStore(spark, str(tmp_path))
+    store = written("split_train_test")
     assert is_a_fifth(store.read("test").count(), split.count())
     assert store.read("train").count() + store.read("test").count() == split.count()
 
 
-def test_training_reports_its_held_out_predictions(spark, sample_dir, holdout, tmp_path):
-    [summary] = training.train_severity_model(spark, sample_dir, str(tmp_path)).collect()
+def test_training_reports_its_held_out_predictions(result_of, sample_dir, holdout, written):
+    [summary] = result_of(training.train_severity_model).collect()
     pairs = rows_of(holdout.where("side = 'test'"), "label", "prediction")
     assert summary[:4] == ("training completed", labelled(sample_dir).total(), pairs.total(), 5)
     assert {(label, prediction): n for label, prediction, n in summary.confusion} == pairs
     assert summary.accuracy == sum(a == b for a, b in pairs.elements()) / pairs.total()
     assert USEFUL_F1 < summary.f1_macro == pytest.approx(macro_f1(pairs.elements()))
-    saved = TableStore(spark, str(tmp_path / "model"))
+    saved = written("train_severity_model/model")
     assert saved.read("confusion_matrix").count() == 16
     assert saved.read("classification_report").count() == 7
 
 
-def test_held_out_reports(spark, sample_dir, holdout):
+def test_held_out_reports(result_of, sample_dir, holdout):
     held_out = holdout.where("side = 'test'")
-    report = {row.entry: row for row in training.holdout_report(spark, sample_dir).collect()}
+    report = {row.entry: row for row in result_of(training.holdout_report).collect()}
     assert report["macro avg"].f1 == pytest.approx(f1_of(held_out))
 
     district_of = {person[:3]: person[3] for person in clean(sample_dir, f"{KEY}, dep")}
     pairs = defaultdict(list)
     for row in held_out.collect():
         pairs[district_of[row[:3]]].append((row.label, row.prediction))
-    districts = training.holdout_scores_by_district(spark, sample_dir).collect()
+    districts = result_of(training.holdout_scores_by_district).collect()
     assert {row.dep: (row.n_scored, row.f1_macro) for row in districts} == {
         dep: pytest.approx((len(own), macro_f1(own))) for dep, own in pairs.items()
     }
 
 
-def test_training_without_birth_year(spark, sample_dir, tmp_path):
-    classes = training.train_without_birth_year(spark, sample_dir, str(tmp_path)).collect()
+def test_training_without_birth_year(result_of, sample_dir, written):
+    classes = result_of(training.train_without_birth_year).collect()
     sizes = Counter(person[-1] for person in labelled(sample_dir))
     assert {row.label: row.n_people for row in classes} == sizes
     assert sum(row.support for row in classes) == sum(row.n_predicted for row in classes)
     assert sum(row.f1 for row in classes) / len(classes) > USEFUL_F1
-    about = TableStore(spark, str(tmp_path / "model_without_birth_year")).notes["model"]
+    about = written("train_without_birth_year/model_without_birth_year").notes["model"]
     assert set(FEATURES) - set(about["features"]) == {"an_nais"}
 
 
-def test_cross_validation(spark, sample_dir, tmp_path):
-    folds = training.cross_validate_model(spark, sample_dir, str(tmp_path))
+def test_cross_validation(result_of, sample_dir, written):
+    folds = result_of(training.cross_validate_model)
     assert rows_of(folds.drop("fold", "prediction")) == labelled(sample_dir)
     assert f1_of(folds) > USEFUL_F1
-    scores = sorted(TableStore(spark, str(tmp_path)).read("fold_scores").collect())
+    scores = sorted(written("cross_validate_model").read("fold_scores").collect())
     assert [row.fold for row in scores] == [1, 2, 3, 4, 5]
     for row in scores:
         assert is_a_fifth(row.n_scored, folds.count())
         assert row.f1_macro == pytest.approx(f1_of(folds.where(f"fold = {row.fold}")))
 
 
-def test_tuning_saves_the_best_candidate(spark, sample_dir, holdout, tmp_path):
-    trials = sorted(training.tune_model(spark, sample_dir, str(tmp_path)).collect())
+def test_tuning_saves_the_best_candidate(result_of, holdout, written):
+    trials = sorted(result_of(training.tune_model).collect())
     assert [row[:3] for row in trials] == [(1, 4, 0.05), (2, 4, 0.2), (3, 8, 0.05), (4, 8, 0.2)]
     assert trials[2].f1_macro == pytest.approx(f1_of(holdout.where("side = 'test'")))
     [best] = [row for row in trials if row.best]
     assert best == max(trials, key=lambda row: row.f1_macro)
-    saved = TableStore(spark, str(tmp_path / "model")).notes["model"]["settings"]
+    saved = written("tune_model/model").notes["model"]["settings"]
     assert (saved["depth"], saved["rate"]) == (best.depth, best.rate)
 
 
-def test_losses_fall(spark, sample_dir):
-    curve = sorted(training.boosting_loss_curve(spark, sample_dir).collect())
+def test_losses_fall(result_of, sample_dir):
+    curve = sorted(result_of(training.boosting_loss_curve).collect())
     assert [row[:2] for row in curve] == [(n, labelled(sample_dir).total()) for n in range(1, 6)]
     assert 0 < curve[-1].train_loss < curve[0].train_loss < math.log(4)
     assert 0 < curve[-1].test_loss < curve[0].test_loss
 
 
-def test_backtest(spark, sample_dir):
-    years = sorted(training.backtest_by_year(spark, sample_dir).collect())
+def test_backtest(result_of, sample_dir):
+    years = sorted(result_of(training.backtest_by_year).collect())
     assert [row[:3] for row in years] == [
         (
             2000 + an,
@@ -138,28 +187,28 @@ def test_backtest(spark, sample_dir):
     assert sum(row.f1_macro for row in years) / 3 > USEFUL_F1
 
 
-def test_retraining(spark, sample_dir, tmp_path):
+def test_retraining(result_of, sample_dir, written):
     def received(condition: str) -> int:
         return labelled(sample_dir, f"year(received_on) {condition}").total()
 
-    current, retrained = sorted(training.retrain_and_promote(spark, sample_dir, str(tmp_path)).collect())
+    current, retrained = sorted(result_of(training.retrain_and_promote).collect())
     assert current[:3] == ("current", received("< 2013"), received(">= 2015"))
     assert retrained[:3] == ("retrained", received("< 2015"), received(">= 2015"))
     assert retrained.kept == (retrained.f1_macro > current.f1_macro) != current.kept
     kept = retrained if retrained.kept else current
     assert kept.f1_macro > USEFUL_F1
-    assert TableStore(spark, str(tmp_path / "model")).notes["model"]["n_train"] == kept.n_train
+    assert written("retrain_and_promote/model").notes["model"]["n_train"] == kept.n_train
 
 
-def test_importance(spark, sample_dir):
-    rows = training.feature_importance(spark, sample_dir).collect()
+def test_importance(result_of):
+    rows = result_of(training.feature_importance).collect()
     ranked = sorted(rows, key=lambda row: (-row.importance, row.feature))
     assert [row.importance_rank for row in ranked] == list(range(1, 36))
     assert {row.feature for row in rows} == set(FEATURES)
     assert sum(row.importance for row in rows) == pytest.approx(1)
 
 
-def test_everyone_is_scored_as_the_model_did_before_saving(sample_dir, predictions, holdout):
+def test_everyone_is_scored_as_the_model_did_before_saving(sample_dir, holdout, predictions):
     assert rows_of(predictions, *PERSON_KEY, "grav") == clean(sample_dir, f"{KEY}, grav")
     assert predictions.where("NOT predicted_grav <=> prediction + 1").isEmpty()
     columns = [*PERSON_KEY, "prediction"]
@@ -173,42 +222,42 @@ def test_awkward_people_are_all_scored(spark, awkward_dir):
     assert set(rows_of(scored, "prediction")) <= {person[-1:] for person in labelled(awkward_dir)}
 
 
-def test_the_summary_samples_the_first_keys(spark, sample_dir, predictions, tmp_path):
-    summary = sorted(scoring.predict_summary(spark, sample_dir, str(tmp_path)).collect())
+def test_the_summary_samples_the_first_keys(result_of, predictions, targets):
+    summary = sorted(result_of(scoring.predict_summary).collect())
     everyone = sorted(predictions.collect(), key=lambda row: (*row[:2], row.place or ""))
     samples = [(row.num_acc, row.num_veh, row.prediction) for row in everyone[:10]]
     assert list(map(tuple, summary)) == [
         (number, "prediction completed", len(everyone), *sample)
         for number, sample in enumerate(samples, 1)
     ]
-    [written] = tmp_path.glob("replies/*/*.json")
-    assert json.loads(written.read_text()) == {
+    [reply] = targets.glob("predict_summary/replies/*/*.json")
+    assert json.loads(reply.read_text()) == {
         "status": "prediction completed",
         "n_predictions": len(everyone),
         "sample_predictions": [dict(zip(["num_acc", "num_veh", "prediction"], s)) for s in samples],
     }
 
 
-def test_new_arrivals(spark, sample_dir):
-    scored = {row[:3]: row.prediction for row in scoring.score_new_arrivals(spark, sample_dir).collect()}
+def test_new_arrivals(result_of, sample_dir):
+    scored = {row[:3]: row.prediction for row in result_of(scoring.score_new_arrivals).collect()}
     is_new = "year(received_on) >= 2015"
     assert bag(*scored) == clean(sample_dir, KEY, is_new)
     assert macro_f1((p[3], scored[p[:3]]) for p in labelled(sample_dir, is_new)) > USEFUL_F1
 
 
-def test_every_prediction_is_explained(spark, sample_dir, predictions):
-    explained = scoring.explain_predictions(spark, sample_dir)
+def test_every_prediction_is_explained(result_of, predictions):
+    explained = result_of(scoring.explain_predictions)
     expected = predictions.selectExpr(*PERSON_KEY, "prediction", "explode(array(1, 2, 3))")
     assert rows_of(explained, *PERSON_KEY, "prediction", "contribution_rank") == rows_of(expected)
 
 
-def test_a_stream_scores_like_the_batch_job(spark, sample_dir, predictions):
-    streamed = stream_score_people(spark, sample_dir)
+def test_a_stream_scores_like_the_batch_job(result_of, predictions):
+    streamed = result_of(stream_score_people)
     assert rows_of(streamed) == rows_of(predictions.drop("predicted_grav"))
 
 
-def test_files_to_predictions(spark, sample_dir):
-    scored = files.files_to_predictions(spark, sample_dir)
+def test_files_to_predictions(result_of, sample_dir):
+    scored = result_of(files.files_to_predictions)
     people = run_sql(sample_dir, f"SELECT {KEY}, grav FROM ({PREPARE_PEOPLE_FROM_FILES})")
-    assert rows_of(scored.drop("prediction")) == Counter(people.fetchall())
+    assert rows_of(scored.drop("prediction")) == Counter(people.rows)
     assert f1_by_severity(scored) > USEFUL_F1

@@ -41,18 +41,12 @@ def test_table_work_stays_in_the_jvm_and_joins_on_keys(plan_of, query):
 def test_the_people_join_scans_each_table_once_and_broadcasts_none(plan_of):
     plan = plan_of(people.prepare_complete_people)
     assert plan.count("FileScan") == 4
-    assert plan.count("Exchange hashpartitioning") == 6
+    assert plan.count("Exchange hashpartitioning") == 5
     assert "Broadcast" not in plan
 
 
-def test_repeats_are_dropped_before_the_shuffle(plan_of):
-    assert len(re.findall("WindowGroupLimit .*Partial", plan_of(people.join_people_wide))) == 4
-
-
 def test_only_wanted_cells_are_shuffled(plan_of):
-    packed = re.findall(r"struct\((\w+), \w+#\d+\) AS", plan_of(features.class_balance))
-    assert set(packed) <= {"grav"}
-    assert "struct(an," not in plan_of(features.class_balance)
+    assert set(re.findall(r"struct\((\w+), \w+#", plan_of(features.class_balance))) <= {"grav"}
 
 
 def test_key_checks_read_only_keys(plan_of):

@@ -1,26 +1,44 @@
 """Every query with an exact result equals its SQL, on realistic, awkward and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
 
 import pytest
 
 from kerbstone.cli import available_queries
-from tests.support import assert_matches_sql
+from tests.support import SIDE_BY_SIDE, assert_matches_sql
 
+QUERIES = available_queries()
 
-def queries_with_sql() -> list:
-    cases = []
-    for name, query in available_queries().items():
-        module = f"{query.__module__}_sql"
-        sql = getattr(import_module(module), name.upper(), None) if find_spec(module) else None
-        if sql:
-            cases.append(pytest.param(query, sql, id=name))
-    return cases
+
+def sql_for(name: str) -> str | None:
+    """A query's SQL is the constant of its name in the ``_sql`` module beside its own."""
+    module = f"{QUERIES[name].__module__}_sql"
+    return getattr(import_module(module), name.upper(), None) if find_spec(module) else None
+
+
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """All selected comparisons, under way side by side."""
+
+    def compare(name: str, data_dir: str) -> None:
+        assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, sql_for(name))
+
+    selected = [
+        (test.callspec.params["name"], test.callspec.params["folder"])
+        for test in request.session.items
+        if test.module is request.module
+    ]
+    pool = ThreadPoolExecutor(SIDE_BY_SIDE)
+    yield {
+        (name, folder): pool.submit(compare, name, request.getfixturevalue(folder))
+        for name, folder in selected
+    }
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir", "empty_dir"])
-@pytest.mark.parametrize("query, sql", queries_with_sql())
-def test_query_matches_sql(spark, request, folder, query, sql):
-    data_dir = request.getfixturevalue(folder)
-    assert_matches_sql(query(spark, data_dir), data_dir, sql)
+@pytest.mark.parametrize("name", [name for name in QUERIES if sql_for(name)])
+def test_query_matches_sql(comparisons, name, folder):
+    comparisons[name, folder].result()

@@ -1,12 +1,16 @@
 """A key with a third of all rows must neither change a result nor end up in one task."""
 
+import re
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
+from kerbstone.operators import ranking
+from kerbstone.operators.constraints import screen_rows
 from kerbstone.operators.joins import find_hot_keys, lookup
 from kerbstone.operators.people import clean_people
-from kerbstone.operators.ranking import number_in_group
-from kerbstone.schema import ACCIDENTS, PEOPLE_TABLES, PERSON_KEY, PLACES
+from kerbstone.schema import PEOPLE_TABLES, PERSON_KEY, USERS, VEHICLES
 from tests.support import rows_of
 
 N = 30_000
@@ -24,6 +28,19 @@ def largest_task_share(rows) -> float:
     return max(per_task.values()) / per_task.total()
 
 
+def lopsided_tables(spark, distinct_by: str | None) -> dict:
+    """In each table a third of the rows are of accident 0, and differ only in ``distinct_by``."""
+
+    def table(spec):
+        cells = dict.fromkeys(spec.columns, "string(id % 1)")
+        cells["num_acc"] = "if(id % 3 = 0, 0, id)"
+        if distinct_by in spec.key:
+            cells[distinct_by] = "string(id)"
+        return spark.range(N).selectExpr("id AS row_seq", *[f"{v} `{c}`" for c, v in cells.items()])
+
+    return {spec: table(spec) for spec in PEOPLE_TABLES}
+
+
 @pytest.mark.parametrize("hot_key", ["7", "NULL"])
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_a_salted_lookup_equals_the_plain_join(spark, how, hot_key):
@@ -49,20 +66,34 @@ def test_nulls_match_only_in_nullable_keys(spark):
 
 @pytest.mark.parametrize("distinct_by", ["num_veh", "place"])
 def test_a_catch_all_accident_or_vehicle_is_spread_over_tasks(spark, distinct_by):
-    def table(spec):
-        cells = {**dict.fromkeys(spec.columns, "'1'"), "num_acc": "if(id % 3 = 0, 0, id)"}
-        if spec not in (ACCIDENTS, PLACES) and distinct_by in spec.key:
-            cells[distinct_by] = "string(id)"
-        return spark.range(N).selectExpr("id AS row_seq", *[f"{v} `{c}`" for c, v in cells.items()])
-
-    people = clean_people({spec: table(spec) for spec in PEOPLE_TABLES}, PERSON_KEY)
+    people = clean_people(lopsided_tables(spark, distinct_by), PERSON_KEY)
     assert people.count() == N
     assert largest_task_share(people) < 0.2
 
 
-def test_one_huge_group_is_numbered_across_tasks(spark):
+def test_copies_of_one_row_are_dropped_before_the_shuffle(spark, capsys):
+    people = clean_people(lopsided_tables(spark, distinct_by=None), PERSON_KEY)
+    assert people.count() == N - N // 3 + 1
+    people.explain()
+    assert len(re.findall("WindowGroupLimit .*Partial", capsys.readouterr().out)) == 4
+
+
+@pytest.mark.parametrize("distinct_by", [None, "num_veh", "place"])
+def test_screening_keeps_every_row_and_spreads_them(spark, distinct_by):
+    users = lopsided_tables(spark, distinct_by)[USERS]
+    vehicles = users.select(*VEHICLES.key).distinct().where("num_acc != 1")
+    screened = screen_rows(users, USERS, vehicles)
+    repeats = 0 if distinct_by else N // 3 - 1
+    expected = {("repeated",): repeats, ("orphan",): 1, (None,): N - repeats - 1}
+    assert rows_of(screened, "reason") == Counter(expected)
+    assert largest_task_share(screened) < 0.2
+
+
+@pytest.mark.parametrize("max_blocks", [ranking.MAX_BROADCAST_BLOCKS, 1])
+def test_one_huge_group_is_numbered_across_tasks(spark, monkeypatch, max_blocks):
+    monkeypatch.setattr(ranking, "MAX_BROADCAST_BLOCKS", max_blocks)
     rows = spark.range(3000).selectExpr("if(id % 10 = 0, NULL, 'big') AS g", "string(id) AS text")
     expected = rows.selectExpr("*", "row_number() OVER (PARTITION BY g ORDER BY text)")
-    numbered = number_in_group(rows, ["g"], ["text"], "n")
+    numbered = ranking.number_in_group(rows, ["g"], ["text"], "n")
     assert rows_of(numbered) == rows_of(expected)
     assert largest_task_share(numbered) < 0.3
