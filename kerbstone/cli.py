@@ -10,12 +10,13 @@ import json
 import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbstone.jobs import loading
 from kerbstone.jobs.end_to_end import end_to_end_job
-from kerbstone.jobs.exploration import check_files_job, explore_job
+from kerbstone.jobs.exploration import check_files_job, convert_job, explore_job
 from kerbstone.jobs.preparation import PEOPLE, prepare_job
 from kerbstone.jobs.scoring import predict_job, prediction_reply
 from kerbstone.jobs.training import train_job
@@ -154,6 +155,12 @@ def check(spark: SparkSession, args: Namespace) -> dict:
     return {"status": "check completed", "problems": as_records(counts)}
 
 
+def convert(spark: SparkSession, args: Namespace) -> dict:
+    """Turn CSV files into a new data folder, on which the ready-made queries can run."""
+    convert_job(spark, find_files(spark, args.csv, _specs(args)), args.data, args.received_on)
+    return {"status": "conversion completed"}
+
+
 def prepare(spark: SparkSession, args: Namespace) -> dict:
     """Build the clean wide table of people from the keyed tables."""
     store = TableStore(spark, args.store)
@@ -271,8 +278,10 @@ def build_parser() -> argparse.ArgumentParser:
 
     with_tables(add(explore, "csv"))
     with_tables(add(check, "csv", "store"))
-    add(reset, "store")
+    command = with_tables(add(convert, "csv", "data"))
+    command.add_argument("--received-on", type=date.fromisoformat, default=date.today())
 
+    add(reset, "store")
     command = with_delivery(add(load, "store"))
     command.add_argument("--strict", action="store_true", help="refuse orphan sites and vehicles")
     command.add_argument(
@@ -304,7 +313,7 @@ def build_parser() -> argparse.ArgumentParser:
     command = add(stream, "inbox", "store")
     command.add_argument("kind", choices=STREAMS)
     command.add_argument("--model", help=locations["model"])
-    command.add_argument("--every", help="keep running, with a batch every such as '10 minutes'")
+    command.add_argument("--every", help="keep running, at an interval such as '10 minutes'")
 
     add(query, "data", "store").add_argument("name", choices=available_queries(), metavar="NAME")
     return parser

@@ -1,19 +1,24 @@
 """Looking at CSV files before they are loaded."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbstone.operators.columns import union_all
 from kerbstone.operators.profiling import infer_column_types
 from kerbstone.runtime import materialize, run_concurrently
-from kerbstone.schema import TableSpec
+from kerbstone.schema import RECEIVED_ON, TableSpec
 from kerbstone.sources.csv_files import (
     FilePaths,
     check_lines,
+    csv_scan,
     number_lines,
     parse_lines,
     read_lines,
+    well_formed,
 )
+from kerbstone.sources.deliveries import table_path
 
 
 def explore_job(spark: SparkSession, paths: FilePaths) -> DataFrame:
@@ -37,3 +42,18 @@ def check_files_job(spark: SparkSession, paths: FilePaths) -> DataFrame:
         return lines.withColumn("file_name", F.lit(spec.file_name))
 
     return check_lines(union_all(run_concurrently(spark, numbered, paths)))
+
+
+def convert_job(spark: SparkSession, paths: FilePaths, data_dir: str, received_on: date) -> None:
+    """Turn the files' well-formed lines into a new data folder, for the ready-made queries.
+
+    Repeats and orphans stay. An accident number that isn't an integer is an error.
+    """
+
+    def convert(spec: TableSpec) -> None:
+        records = well_formed(csv_scan(spark, paths[spec], spec))
+        dated = records.withColumn(RECEIVED_ON, F.lit(received_on))
+        typed = dated.select(*[F.col(field.name).cast(field.dataType) for field in spec.raw_schema])
+        typed.write.parquet(table_path(data_dir, spec.name))
+
+    run_concurrently(spark, convert, paths)

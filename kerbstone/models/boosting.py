@@ -16,6 +16,7 @@ keys, and all sums are exact.
 
 from __future__ import annotations
 
+import logging
 import math
 import re
 from collections.abc import Sequence
@@ -33,6 +34,8 @@ from kerbstone.models.forest import LEAF, Tree, class_scores, trees_from_table,
 from kerbstone.runtime import cut_lineage
 from kerbstone.sources.store import TableStore
 
+log = logging.getLogger(__name__)
+
 # Summed values are multiples of 1/GRID. Adding those is exact, so it can happen in any order.
 GRID = 4096
 
@@ -135,10 +138,12 @@ def boost(
     origin = _describe_fit(matrix, settings) if progress else None
     if progress and progress.origin_of("trees") == origin:
         trees = trees_from_table(progress.read("trees"))[: settings.rounds]
+        log.info("resuming from %d saved trees", len(trees))
     while len(trees) < settings.rounds:
         earlier = trees[: len(trees) - len(trees) % settings.trees_per_search]
         until = min(len(earlier) + settings.rounds_per_save, settings.rounds)
         trees = _grow(matrix, settings, earlier, until)
+        log.info("%d of %d trees grown", len(trees), settings.rounds)
         if progress:
             progress.save("trees", trees_to_table(progress.spark, trees), origin)
     return trees

@@ -4,6 +4,7 @@ Chaining hundreds of Spark ML ``transform`` calls would make an enormous plan, s
 applied by one vectorised UDF. Their size depends on the settings only, never on the data.
 """
 
+import math
 import sys
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
@@ -15,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 LEAF = -1
+TREES_PER_TASK = 20
 
 
 class Tree(NamedTuple):
@@ -111,11 +113,11 @@ def staged_losses(trees: Sequence[Tree], rows: DataFrame, n_features: int) -> Da
     return rows.mapInArrow(sum_batches, "round_no INT, loss DOUBLE, weight DOUBLE")
 
 
-def trees_to_table(spark: SparkSession, trees: Sequence[Tree], first_round: int = 1) -> DataFrame:
+def trees_to_table(spark: SparkSession, trees: Sequence[Tree]) -> DataFrame:
     """One row per tree: its ``round_no`` and its arrays."""
     columns = {name: [getattr(tree, name).tolist() for tree in trees] for name in Tree._fields}
-    numbers = range(first_round, first_round + len(trees))
-    return spark.createDataFrame(pa.table({"round_no": numbers, **columns})).coalesce(1)
+    table = spark.createDataFrame(pa.table({"round_no": range(1, len(trees) + 1), **columns}))
+    return table.coalesce(math.ceil(len(trees) / TREES_PER_TASK))
 
 
 def trees_from_table(table: DataFrame) -> list[Tree]:

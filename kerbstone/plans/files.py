@@ -23,8 +23,9 @@ from kerbstone.schema import (
     TableSpec,
 )
 from kerbstone.sources.csv_files import FilePaths, check_lines, csv_scan, restore_files, well_formed
-from kerbstone.sources.deliveries import read_line_archive
-from kerbstone.sources.store import open_store
+from kerbstone.sources.deliveries import LINE_ARCHIVE, read_line_archive, table_path
+from kerbstone.sources.filesystem import files_fingerprint
+from kerbstone.sources.store import TableStore, open_store
 
 
 def explore_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,9 +65,12 @@ def files_to_predictions(
     target: str | None = None,
     settings: BoostingSettings = SHORT_FIT,
 ) -> DataFrame:
-    """Load the files, prepare the people, train the model and score everyone with it."""
+    """Load the files, prepare the people, train the model and score everyone with it.
+
+    Run again with the same ``target``, it skips the stages that are finished.
+    """
     store = open_store(spark, target)
-    paths = _restored_files(spark, data_dir, *TABLES)
+    paths = _files_kept_in(store, data_dir)
     predictions = end_to_end_job(store, paths, f"{store.root}/model", settings)
     return predictions.select(*PERSON_KEY, SEVERITY, "prediction")
 
@@ -74,3 +78,15 @@ def files_to_predictions(
 def _restored_files(spark: SparkSession, data_dir: str, *specs: TableSpec) -> FilePaths:
     folder = f"{scratch_folder(spark, 'csv')}/files"
     return restore_files(read_line_archive(spark, data_dir), folder, specs)
+
+
+def _files_kept_in(store: TableStore, data_dir: str) -> FilePaths:
+    """Restore the files inside the store, unless an earlier run has done so from this archive."""
+    origin = files_fingerprint(store.spark, [table_path(data_dir, LINE_ARCHIVE)])
+    if store.notes.get("restored files", {}).get("origin") != origin:
+        draft = store.draft()
+        folder = str(store.root / draft.new_folder("csv_files"))
+        paths = restore_files(read_line_archive(store.spark, data_dir), folder)
+        draft.notes["restored files"] = {"origin": origin, "paths": list(paths.values())}
+        draft.publish()
+    return dict(zip(TABLES, store.notes["restored files"]["paths"]))

@@ -189,12 +189,3 @@ def check_lines(lines: DataFrame) -> DataFrame:
         .select(ROW_ORDER, "file_name", problem.alias("problem"), "n_fields", "line_text")
         .where("problem IS NOT NULL")
     )
-
-
-def files_fingerprint(spark: SparkSession, paths: FilePaths) -> str:
-    """A text that changes when a file is added, removed or rewritten. No contents are read."""
-    files = spark.read.format("binaryFile").load(list(paths.values()))
-    count, digest = files.selectExpr(
-        "count(*)", "bit_xor(xxhash64(path, length, modificationTime))"
-    ).first()
-    return f"{count}:{digest}"

@@ -15,8 +15,12 @@ LINE_ARCHIVE = "csv_lines"
 LINE_ARCHIVE_SCHEMA = "row_seq BIGINT, file_name STRING, line BINARY, received_on DATE"
 
 
+def table_path(data_dir: str, name: str) -> str:
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_delivered(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
-    return spark.read.schema(spec.raw_schema).parquet(f"{data_dir}/{spec.name}.parquet")
+    return spark.read.schema(spec.raw_schema).parquet(table_path(data_dir, spec.name))
 
 
 def read_deliveries(
@@ -26,7 +30,7 @@ def read_deliveries(
 
 
 def read_line_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spark.read.schema(LINE_ARCHIVE_SCHEMA).parquet(f"{data_dir}/{LINE_ARCHIVE}.parquet")
+    return spark.read.schema(LINE_ARCHIVE_SCHEMA).parquet(table_path(data_dir, LINE_ARCHIVE))
 
 
 def received_before(day: date) -> Column:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable
 from functools import cached_property
 
 from pyspark.sql import SparkSession
@@ -65,3 +66,10 @@ class SharedPath:
             stream.close()
         if self.exists() or not self._files.rename(pending._path, self._path):
             raise FileExistsError(self._location)
+
+
+def files_fingerprint(spark: SparkSession, paths: Iterable[str]) -> str:
+    """A text that changes when a file is added, removed or rewritten. No contents are read."""
+    files = spark.read.format("binaryFile").load(list(paths))
+    digest = "bit_xor(xxhash64(path, length, modificationTime))"
+    return files.selectExpr(f"concat_ws(':', count(*), {digest})").first()[0]

@@ -149,15 +149,19 @@ class Draft(Snapshot):
         super().__init__(store.spark, str(store.root), store.version, store.tables, store.notes)
         self._store = store
 
+    def new_folder(self, name: str) -> str:
+        """A folder below the root that no attempt, finished or stopped, has used."""
+        return f"{name}/v{self.version + 1}-{uuid.uuid4().hex}"
+
     def write(self, name: str, rows: DataFrame) -> TableFiles:
         """Write rows into a new folder of table ``name``, without adding them to it."""
-        folder = self._new_folder(name)
+        folder = self.new_folder(name)
         rows.write.parquet(str(self.root / folder))
         return TableFiles(rows.schema, (folder,))
 
     def write_parts(self, name: str, rows: DataFrame, part: Column) -> Mapping[str, TableFiles]:
         """Like ``write``, with one folder per value of ``part``, in a single pass over the rows."""
-        folder = self._new_folder(name)
+        folder = self.new_folder(name)
         rows.withColumn(PART, part).write.partitionBy(PART).parquet(str(self.root / folder))
         parts = defaultdict(lambda: TableFiles(rows.schema))
         for entry in (self.root / folder).names():
@@ -198,9 +202,6 @@ class Draft(Snapshot):
         self.version = self._store.version = version
         self._store.tables, self._store.notes = dict(self.tables), dict(self.notes)
 
-    def _new_folder(self, name: str) -> str:
-        return f"{name}/v{self.version + 1}-{uuid.uuid4().hex}"
-
 
 def open_store(spark: SparkSession, root: str | None = None) -> TableStore:
     """The store at ``root``, or else an empty one that lasts as long as the application."""

@@ -63,12 +63,16 @@ def test_through_a_database(spark, kerbstone, configure):
         assert kerbstone("prepare --from-database --store @other")["n_people"] == 7
 
 
-def test_a_stream_and_a_query(kerbstone, tmp_path):
+def test_a_stream(kerbstone, tmp_path):
     landing = tmp_path / "inbox" / ACCIDENTS.name
     landing.mkdir(parents=True)
     pq.write_table(raw_table(ACCIDENTS, small_delivery()[ACCIDENTS]), landing / "week-1.parquet")
     assert kerbstone("stream daily-accidents --inbox @inbox --store @store")["version"] == 1
-    assert kerbstone("query class_balance --data @data --store @store")["n_rows"] == 4
+
+
+def test_a_query_on_converted_files(kerbstone):
+    kerbstone("convert --csv @csv --data @converted --tables caracteristics")
+    assert kerbstone("query distinct_codes --data @converted --store @store")["n_rows"] == 5
 
 
 def test_a_failure_is_a_reply_too(kerbstone):

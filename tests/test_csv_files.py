@@ -12,11 +12,11 @@ from kerbstone.schema import HOLIDAYS, USERS, VEHICLES
 from kerbstone.sources.csv_files import (
     MISSING_SPELLINGS,
     csv_scan,
-    files_fingerprint,
     find_files,
     parse_lines,
     restore_files,
 )
+from kerbstone.sources.filesystem import files_fingerprint
 from tests.made_up import csv_line, line_table
 from tests.support import bag, rows_of
 
@@ -118,7 +118,7 @@ def test_files_are_found_whatever_their_case(spark, tmp_path):
 
 
 def test_fingerprint_follows_the_files(spark, tmp_path):
-    paths = {HOLIDAYS: write(tmp_path / "h.csv", "a,b")}
+    paths = [write(tmp_path / "h.csv", "a,b")]
     before = files_fingerprint(spark, paths)
     assert files_fingerprint(spark, paths) == before
     write(tmp_path / "h.csv", "a,b", "c,d")

@@ -171,6 +171,17 @@ def test_a_stopped_fit_resumes_to_the_same_trees(training_set, model, store, mon
     assert searched == [0, 2, 2]
 
 
+def test_losing_all_cached_rows_does_not_change_the_trees(spark, training_set, model, monkeypatch):
+    sum_leaves = boosting._sum_leaves
+
+    def sum_after_losing_the_cache(*args):
+        spark.catalog.clearCache()
+        return sum_leaves(*args)
+
+    monkeypatch.setattr(boosting, "_sum_leaves", sum_after_losing_the_cache)
+    assert as_lists(training_set.fit(SETTINGS).trees) == as_lists(model.trees)
+
+
 def test_a_fit_is_extended_only_if_nothing_else_has_changed(training_set, model, store):
     training_set.fit(replace(SETTINGS, rounds=2, rate=0.9), progress=store)
     training_set.fit(replace(SETTINGS, rounds=3), progress=store)

@@ -256,8 +256,13 @@ def test_a_stream_scores_like_the_batch_job(result_of, predictions):
     assert rows_of(streamed) == rows_of(predictions.drop("predicted_grav"))
 
 
-def test_files_to_predictions(result_of, sample_dir):
+def test_files_to_predictions(spark, result_of, sample_dir, written):
     scored = result_of(files.files_to_predictions)
     people = run_sql(sample_dir, f"SELECT {KEY}, grav FROM ({PREPARE_PEOPLE_FROM_FILES})")
     assert rows_of(scored.drop("prediction")) == Counter(people.rows)
     assert f1_by_severity(scored) > USEFUL_F1
+
+    finished = written("files_to_predictions")
+    again = files.files_to_predictions(spark, sample_dir, str(finished.root))
+    assert rows_of(again) == rows_of(scored)
+    assert written("files_to_predictions").version == finished.version

@@ -58,6 +58,10 @@ def test_parts_without_rows_are_empty_tables(spark, store):
     assert [table.count() for table in tables] == [2, 3, 0]
     assert all(table.columns == ["id"] for table in tables)
 
+    draft.replace("a", spark.range(10))
+    draft.append("a", parts["low"])
+    assert (draft.read("a").count(), draft.read("a").columns) == (12, ["id"])
+
 
 def test_a_change_clears_the_origin(spark, store):
     store.save("a", spark.range(1), origin="monday")
