@@ -22,6 +22,7 @@ from kerbstone.jobs.scoring import predict_job, prediction_reply
 from kerbstone.jobs.training import train_job
 from kerbstone.models.boosting import BoostingSettings
 from kerbstone.operators.columns import known_columns
+from kerbstone.operators.encoding import ENCODINGS
 from kerbstone.operators.profiling import row_counts
 from kerbstone.plans import (
     audits,
@@ -177,7 +178,8 @@ def train(spark: SparkSession, args: Namespace) -> dict:
     left_out = known_columns(args.without, FEATURES)
     used = [feature for feature in FEATURES if feature not in left_out]
     prepared = TableStore(spark, args.store).read(PEOPLE)
-    return train_job(prepared, args.model, _settings(args), used, args.strict_labels).reply()
+    options = {"features": used, "encoding": args.encoding, "strict_labels": args.strict_labels}
+    return train_job(prepared, args.model, _settings(args), **options).reply()
 
 
 def predict(spark: SparkSession, args: Namespace) -> dict:
@@ -305,6 +307,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     command = with_settings(add(train, "store", "model"))
     command.add_argument("--without", nargs="+", default=[], metavar="FEATURE")
+    command.add_argument("--encoding", choices=ENCODINGS, default="rank")
     command.add_argument("--strict-labels", action="store_true", help="fail on a bad severity")
 
     add(predict, "store", "model")

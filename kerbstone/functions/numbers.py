@@ -17,17 +17,24 @@ DECIMAL = " *[+-]?(?:[0-9]+(?:[.][0-9]*)?|[.][0-9]+)(?:[eE][+-]?[0-9]+)? *"
 NUMBER_LIMIT = 10**15
 
 
+def _is_number(column: str, pattern: str) -> Column:
+    """Most codes are a single digit, which is much cheaper to recognise than to match."""
+    cell = quoted(column)
+    one_digit = f"octet_length({cell}) = 1 AND {cell} >= '0' AND {cell} <= '9'"
+    return F.expr(f"{one_digit} OR {matches(column, pattern)}")
+
+
 def is_bare_integer(column: str) -> Column:
     """Whether the cell is ASCII digits with an optional minus and nothing around them."""
-    return F.expr(matches(column, BARE_INTEGER))
+    return _is_number(column, BARE_INTEGER)
 
 
 def is_integer(column: str) -> Column:
-    return F.expr(matches(column, INTEGER))
+    return _is_number(column, INTEGER)
 
 
 def is_decimal(column: str) -> Column:
-    return F.expr(matches(column, DECIMAL))
+    return _is_number(column, DECIMAL)
 
 
 def strip_leading_zeros(cell: Column) -> Column:

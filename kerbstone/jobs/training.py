@@ -64,26 +64,29 @@ def train_job(
     people: DataFrame,
     model_path: str,
     settings: BoostingSettings = BoostingSettings(),
+    *,
     features: Sequence[str] = FEATURES,
+    encoding: str = "rank",
     strict_labels: bool = False,
     origin: str | None = None,
 ) -> TrainingResult:
     """Train on four fifths of the labelled people, evaluate on the rest and save the model.
 
     The held-out ``scores``, ``confusion_matrix`` and ``classification_report`` are saved with it.
-    Trees are kept in ``<model_path>/progress`` as they grow, so a stopped job resumes from them.
+    A long fit keeps its trees in ``<model_path>/progress`` as they grow, and resumes from them.
     """
+    spark = people.sparkSession
     train, test = split_people(with_labels(people, strict_labels), settings.seed)
-    progress = TableStore(people.sparkSession, f"{model_path}/progress")
-    worth_resuming = settings.rounds > settings.rounds_per_save
-    model = train_classifier(train, settings, features, progress if worth_resuming else None)
+    is_long = settings.rounds > settings.rounds_per_save
+    progress = TableStore(spark, f"{model_path}/progress") if is_long else None
+    model = TrainingSet(train, features, encoding).fit(settings, progress)
     outcomes = evaluate(model, test)
     reports = {
         "scores": overall_scores(outcomes),
         "confusion_matrix": confusion_matrix(outcomes),
         "classification_report": classification_report(outcomes),
     }
-    save_model(model, model_path, reports, origin)
+    save_model(spark, model, model_path, reports, origin)
     return TrainingResult(model, outcomes)
 
 
@@ -132,7 +135,8 @@ def tune_job(
 
     trials = run_concurrently(people.sparkSession, try_out, candidates)
     best = _best_of([scores for _, scores in trials])
-    save_model(trials[best][0], model_path, {"scores": trials[best][1]})
+    winner, its_scores = trials[best]
+    save_model(people.sparkSession, winner, model_path, {"scores": its_scores})
     return union_all(
         _describe(
             scores,
@@ -177,7 +181,7 @@ def promote_job(retrained: SeverityModel, model_path: str, people: DataFrame) ->
     kept = list(models)[_best_of(list(scores.values()))]
     log.info("keeping the %s model in %s", kept, model_path)
     if kept == "retrained":
-        save_model(retrained, model_path, {"scores": scores[kept]})
+        save_model(spark, retrained, model_path, {"scores": scores[kept]})
     return union_all(
         _describe(scores[name], model=name, n_train=model.n_train, kept=name == kept)
         for name, model in models.items()

@@ -16,7 +16,7 @@ from kerbstone.models.boosting import BoostingSettings, TrainingMatrix, boost
 from kerbstone.models.forest import Tree, class_scores, trees_from_table, trees_to_table
 from kerbstone.operators.classes import class_distribution
 from kerbstone.operators.columns import drop_columns, select_columns
-from kerbstone.operators.encoding import CategoryCodes
+from kerbstone.operators.encoding import ENCODINGS, CategoryCodes, NumberCodes
 from kerbstone.runtime import run_concurrently
 from kerbstone.schema import FEATURES, PERSON_KEY
 from kerbstone.sources.store import TableStore
@@ -44,7 +44,7 @@ def as_examples(
 class SeverityModel:
     """``class_weights`` has the labels seen in training, in the order of the trees' scores."""
 
-    codes: CategoryCodes
+    codes: CategoryCodes | NumberCodes
     class_weights: Mapping[int, float]
     trees: Sequence[Tree]
     settings: BoostingSettings
@@ -74,13 +74,15 @@ class TrainingSet:
     so they should be a stored table rather than a long plan.
     """
 
-    def __init__(self, labelled: DataFrame, features: Sequence[str] = FEATURES):
+    def __init__(
+        self, labelled: DataFrame, features: Sequence[str] = FEATURES, encoding: str = "rank"
+    ):
         people = select_columns(labelled, [*PERSON_KEY, "label", *features])
         classes = sorted(class_distribution(people).collect())
         if not classes:
             raise ValueError("there are no labelled people to train on")
         self.class_weights = {row.label: row.weight for row in classes}
-        self.codes = CategoryCodes.fit(people, features)
+        self.codes = ENCODINGS[encoding].fit(people, features)
         examples = as_examples(self.codes.encode(people), features, self.class_weights)
         self.matrix = TrainingMatrix.lay_out(
             examples.withColumn("row_id", F.xxhash64(*PERSON_KEY)),
@@ -97,36 +99,33 @@ class TrainingSet:
 def train_classifier(
     labelled: DataFrame,
     settings: BoostingSettings = BoostingSettings(),
-    features: Sequence[str] = FEATURES,
     progress: TableStore | None = None,
 ) -> SeverityModel:
-    """Fit class-balanced boosted trees to all of ``labelled``."""
-    return TrainingSet(labelled, features).fit(settings, progress)
+    """Fit class-balanced boosted trees to all of ``labelled``, on all rank-coded features."""
+    return TrainingSet(labelled).fit(settings, progress)
 
 
 def save_model(
+    spark: SparkSession,
     model: SeverityModel,
     path: str,
     reports: Mapping[str, DataFrame] | None = None,
     origin: str | None = None,
 ) -> None:
     """Replace the model at ``path``, with its ``reports``. Readers get the old one or the new."""
-    spark = model.codes.dictionary.sparkSession
     draft = TableStore(spark, path).draft()
-    for outdated in draft.notes.get("model", {}).get("reports", []):
+    for outdated in draft.notes.get("model", {}).get("tables", []):
         draft.drop(outdated)
-    tables = {
-        "categories": model.codes.dictionary,
-        "trees": trees_to_table(spark, model.trees),
-        **(reports or {}),
-    }
+    tables = {"trees": trees_to_table(spark, model.trees), **(reports or {})}
+    if isinstance(model.codes, CategoryCodes):
+        tables["categories"] = model.codes.dictionary
     run_concurrently(spark, lambda name: draft.replace(name, tables[name], origin), tables)
     draft.notes["model"] = {
         "features": model.features,
         "class_weights": list(model.class_weights.items()),
         "settings": asdict(model.settings),
         "n_train": model.n_train,
-        "reports": list(reports or {}),
+        "tables": list(tables),
     }
     draft.publish()
 
@@ -136,8 +135,12 @@ def load_model(spark: SparkSession, path: str) -> SeverityModel:
     if "model" not in store.notes:
         raise FileNotFoundError(f"no saved model in {path}")
     about = store.notes["model"]
+    if "categories" in about["tables"]:
+        codes = CategoryCodes(store.read("categories"), about["features"])
+    else:
+        codes = NumberCodes(about["features"])
     return SeverityModel(
-        codes=CategoryCodes(store.read("categories"), about["features"]),
+        codes=codes,
         class_weights=dict(about["class_weights"]),
         trees=trees_from_table(store.read("trees")),
         settings=BoostingSettings(**about["settings"]),

@@ -69,11 +69,11 @@ def screen_rows(rows: DataFrame, spec: TableSpec, parent: DataFrame | None) -> D
     others = [column for column in rows.columns if column not in (*spec.key, ROW_ORDER)]
     compact = keyed.select(*spec.key, ROW_ORDER, packed(others).alias("others"))
     firsts = mark_firsts(compact, spec.key, even_keys(hot, spec.link, spec.key))
-    judged = mark_parents(firsts, parent.hint("merge") if spec.parent else None, spec, hot)
+    marked = mark_parents(firsts, parent.hint("merge") if spec.parent else None, spec, hot)
     reason = "CASE WHEN NOT is_first THEN 'repeated' WHEN NOT has_parent THEN 'orphan' END"
     keyless = rows.where(~all_filled(spec.required_key)).withColumn("reason", F.lit("null_key"))
     return keyless.unionByName(
-        judged.selectExpr(*map(quoted, spec.key), ROW_ORDER, "others.*", f"{reason} AS reason")
+        marked.selectExpr(*map(quoted, spec.key), ROW_ORDER, "others.*", f"{reason} AS reason")
     )
 
 
@@ -117,7 +117,7 @@ def upsert_rows(stored: DataFrame, corrections: DataFrame, spec: TableSpec) -> D
 
 
 def mark_withdrawn(stored: DataFrame, removals: DataFrame, spec: TableSpec) -> DataFrame:
-    """Add ``cause``: ``accident`` or ``vehicle`` if the row's one is withdrawn, else null.
+    """Add ``cause``: whether the row's ``accident`` or ``vehicle`` is withdrawn, else null.
 
     A row's key begins with the keys of all its ancestors, so the cascade needs no chain of joins.
     """
@@ -126,7 +126,7 @@ def mark_withdrawn(stored: DataFrame, removals: DataFrame, spec: TableSpec) -> D
         "accident": (ACCIDENTS, requests.where("num_veh IS NULL")),
         "vehicle": (VEHICLES, requests),
     }
-    hot = find_hot_keys(stored, spec.key[:-1]) if len(spec.key) > 1 else None
+    hot = find_hot_keys(stored, spec.link) if spec.link != spec.key else None
     marked = stored.withColumn("cause", F.lit(None).cast("string"))
     for cause, (owner, asked) in withdrawn.items():
         if owner in (*spec.ancestors, spec):

@@ -108,3 +108,21 @@ class CategoryCodes:
 def coerce_to_integers(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Read each cell as a number cut toward zero, with 0 for anything missing or unreadable."""
     return map_cells(rows, columns, coerce_numeric, truncate_to_int)
+
+
+class NumberCodes:
+    """Encodes by ``coerce_to_integers``: keeps the order of quantities, but loses all letters."""
+
+    def __init__(self, features: Sequence[str]):
+        self.features = tuple(features)
+
+    @classmethod
+    def fit(cls, rows: DataFrame, features: Sequence[str]) -> NumberCodes:
+        """There is nothing to learn from the rows."""
+        return cls(features)
+
+    def encode(self, rows: DataFrame) -> DataFrame:
+        return coerce_to_integers(rows, self.features)
+
+
+ENCODINGS = {"rank": CategoryCodes, "number": NumberCodes}

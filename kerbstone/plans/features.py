@@ -1,4 +1,4 @@
-"""Labels and features of the clean people: encoding them, splitting them and reviewing them."""
+"""Labels and features of the clean people: encoding, splitting and studying them."""
 
 from datetime import date
 

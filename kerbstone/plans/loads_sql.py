@@ -74,11 +74,11 @@ FROM loaded_caracteristics
 """
 
 LOAD_STRICT = f"""{WITH_HISTORY},
-judged AS (
+attempt AS (
     SELECT *, bool_or(n_orphan > 0 AND table_name IN ('places', 'vehicles')) OVER () AS refused
     FROM ({for_tables(_strict_counts)})
 )
-SELECT *, if(refused, n_before, n_valid) AS n_after FROM judged
+SELECT *, if(refused, n_before, n_valid) AS n_after FROM attempt
 """
 
 APPEND_NEW_ROWS = f"""{WITH_HISTORY}, {", ".join(map(_keys_after_append, TABLES))}

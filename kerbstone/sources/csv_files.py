@@ -103,24 +103,22 @@ def _split_lines(lines: DataFrame, spec: TableSpec) -> DataFrame:
     """Replace ``line`` by its cells, ``malformed_line`` and whether it ``is_record`` at all."""
     carried = [quoted(column) for column in lines.columns if column != "line"]
     text = F.col("text")
-    judged = lines.withColumn("text", line_text()).withColumns(
+    measured = lines.withColumn("text", line_text()).withColumns(
         {
             "is_record": ~text.isin("", spec.header_line),
             "fits": field_count(text) <= len(spec.columns),
         }
     )
     cells = F.from_csv(text, spec.stored_schema.toDDL(), CSV_OPTIONS)
-    parsed = judged.withColumn("cells", F.when(F.expr("is_record AND fits"), cells))
-    missing = ", ".join(f"'{spelling}'" for spelling in MISSING_SPELLINGS)
-    return parsed.selectExpr(
-        *carried,
-        *[
-            f"if(cells.{column} IN ({missing}), NULL, cells.{column}) AS {column}"
-            for column in map(quoted, spec.columns)
-        ],
-        f"if(fits, NULL, text) AS {MALFORMED_LINE}",
-        "is_record",
+    parsed = measured.withColumn("cells", F.when(F.expr("is_record AND fits"), cells))
+    columns = parsed.selectExpr(
+        *carried, "cells.*", f"if(fits, NULL, text) AS {MALFORMED_LINE}", "is_record"
     )
+    return map_cells(columns, spec.columns, _null_if_missing)
+
+
+def _null_if_missing(cell: Column) -> Column:
+    return F.when(~cell.isin(*MISSING_SPELLINGS), cell)
 
 
 def parse_lines(lines: DataFrame, spec: TableSpec) -> DataFrame:

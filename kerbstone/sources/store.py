@@ -83,6 +83,11 @@ class Snapshot:
     def read_all(self, specs: Iterable[TableSpec] = TABLES) -> dict[TableSpec, DataFrame]:
         return {spec: self.read(spec.name) for spec in specs}
 
+    def create_views(self) -> None:
+        """Let ``spark.sql`` and ``spark.table`` see each table's present rows under its name."""
+        for name in self.tables:
+            self.read(name).createOrReplaceTempView(name)
+
     def origin_of(self, name: str) -> str | None:
         return self.tables[name].origin if name in self.tables else None
 

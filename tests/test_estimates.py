@@ -4,7 +4,7 @@ from bisect import bisect_left, bisect_right
 
 import pytest
 
-from kerbstone.operators.profiling import estimate_distinct
+from kerbstone.operators.profiling import estimate_distinct, estimate_frequent
 from kerbstone.plans.exploration import approx_distinct_counts, approx_frequent_values
 from kerbstone.plans.exploration_sql import EXACT_VALUE_COUNTS, PROFILE_TABLES
 from kerbstone.plans.features import approx_feature_quantiles
@@ -46,6 +46,14 @@ def test_frequent_values(spark, data_dir):
         assert abs(row.approx_count - n) <= 0.01 * n_rows
 
 
+def test_frequent_values_are_found_across_partitions(spark):
+    ds = "CASE WHEN id < 4000 THEN 'early' WHEN id % 40 = 0 THEN 'spread' ELSE string(id) END AS ds"
+    holiday = "if(id % 101 = 0, 'rare', NULL) AS holiday"
+    rows = spark.range(200_000, numPartitions=11).selectExpr(ds, holiday)
+    found = estimate_frequent({HOLIDAYS: rows}, 0.015).select("cell", "approx_count").collect()
+    assert dict(found) == pytest.approx({"early": 4000, "spread": 4900}, abs=400)
+
+
 def test_quantiles(spark, data_dir):
     exact = dict(run_sql(data_dir, SORTED_NUMERIC_FEATURES).rows)
     rows = sorted(approx_feature_quantiles(spark, data_dir).collect())

@@ -132,8 +132,8 @@ def test_contributions_add_up_to_the_predicted_score(model, people):
     assert fatal.most_common(1)[0][0] == "secu"
 
 
-def test_importance_goes_to_the_deciding_features(model):
-    ranked = sorted(rank_features(model).collect(), key=lambda row: row.importance_rank)
+def test_importance_goes_to_the_deciding_features(spark, model):
+    ranked = sorted(rank_features(spark, model).collect(), key=lambda row: row.importance_rank)
     assert {row.feature for row in ranked[:2]} == {"secu", "lum"}
     assert sum(row.importance for row in ranked) == pytest.approx(1)
     assert [row.importance for row in ranked if row.feature == "agg"] == [0]
@@ -191,12 +191,20 @@ def test_a_fit_is_extended_only_if_nothing_else_has_changed(training_set, model,
 def test_a_loaded_model_predicts_the_same_even_for_odd_people(spark, model, tmp_path):
     odd = [{**PEOPLE[0], **dict.fromkeys(FEATURES, cell)} for cell in (None, "never seen", "")]
     unlabelled = frame(spark, [*PEOPLE, *odd]).drop("grav")
-    save_model(model, str(tmp_path))
+    save_model(spark, model, str(tmp_path))
     predictions = rows_of(predict(load_model(spark, str(tmp_path)), unlabelled))
     assert predictions == rows_of(predict(model, unlabelled))
     assert {row[-1] for row in predictions} == {1, 2, 7}
 
 
+def test_the_encoding_is_saved_with_the_model(spark, model, people, tmp_path):
+    numeric = TrainingSet(with_labels(people), encoding="number").fit(replace(SETTINGS, rounds=2))
+    save_model(spark, model, str(tmp_path))
+    save_model(spark, numeric, str(tmp_path))
+    loaded = load_model(spark, str(tmp_path))
+    assert rows_of(predict(loaded, people)) == rows_of(predict(numeric, people))
+
+
 def test_only_a_better_model_is_promoted_and_never_halfway(
     spark, training_set, model, people, tmp_path, monkeypatch
 ):
@@ -207,7 +215,7 @@ def test_only_a_better_model_is_promoted_and_never_halfway(
         return promote_job(candidate, path, people).where("kept").first().model
 
     path, weak = str(tmp_path), training_set.fit(replace(SETTINGS, rounds=1, depth=1))
-    save_model(weak, path)
+    save_model(spark, weak, path)
     assert kept(weak) == "current"
     with monkeypatch.context() as patch, pytest.raises(Stop):
         patch.setattr(Draft, "publish", stop)
@@ -221,7 +229,7 @@ def test_too_little_to_split_still_gives_a_model(spark, severities):
     few = with_labels(frame(spark, [{**p, "grav": grav} for p, grav in zip(PEOPLE, severities)]))
     model = train_classifier(few, replace(SETTINGS, rounds=2))
     assert set(rows_of(model.score(few), "prediction")) <= set(rows_of(few, "label"))
-    assert set(rows_of(rank_features(model), "importance")) == {(0,)}
+    assert set(rows_of(rank_features(spark, model), "importance")) == {(0,)}
 
 
 def test_no_people_and_no_model_are_reported_plainly(spark, tmp_path):

@@ -31,6 +31,7 @@ QUERIES = (
     training.train_without_birth_year,
     training.cross_validate_model,
     training.tune_model,
+    training.compare_encodings,
     training.boosting_loss_curve,
     training.backtest_by_year,
     training.retrain_and_promote,
@@ -167,6 +168,12 @@ def test_tuning_saves_the_best_candidate(result_of, holdout, written):
     assert (saved["depth"], saved["rate"]) == (best.depth, best.rate)
 
 
+def test_mixing_up_the_encodings_costs_quality(result_of, holdout):
+    f1 = {row[:2]: row.f1_macro for row in result_of(training.compare_encodings).collect()}
+    assert f1["rank", "rank"] == pytest.approx(f1_of(holdout.where("side = 'test'")))
+    assert f1["rank", "number"] < min(f1["rank", "rank"], f1["number", "number"])
+
+
 def test_losses_fall(result_of, sample_dir):
     curve = sorted(result_of(training.boosting_loss_curve).collect())
     assert [row[:2] for row in curve] == [(n, labelled(sample_dir).total()) for n in range(1, 6)]

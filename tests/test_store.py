@@ -46,6 +46,12 @@ def test_appending_other_columns_is_refused(spark, store):
         store.draft().append("a", spark.range(1).toDF("other"))
 
 
+def test_tables_can_be_queried_with_sql(spark, store):
+    store.save("numbers", spark.range(4))
+    reopened(store).create_views()
+    assert spark.sql("SELECT sum(id) FROM numbers").first()[0] == 6
+
+
 def test_a_missing_table_is_named(store):
     with pytest.raises(LookupError, match="people"):
         store.read("people")
