@@ -21,12 +21,12 @@ from tests.made_up import csv_line, line_table
 from tests.support import bag, rows_of
 
 CELLS = st.one_of(
-    st.text(st.characters(max_codepoint=255, exclude_characters="\n\r"), max_size=6),
-    st.text(' ",\\#\'a', max_size=6),
+    st.text(st.characters(max_codepoint=255, exclude_characters="\n"), max_size=6),
+    st.text(' \t\r\0",\\#\'a', max_size=6),
     st.sampled_from([*MISSING_SPELLINGS, "na", " NA", "x" * 5000]),
 )
 RECORDS = st.tuples(
-    st.lists(CELLS, min_size=2, max_size=11), st.sampled_from([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
+    st.lists(CELLS, min_size=1, max_size=11), st.sampled_from([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
 )
 
 
