@@ -45,6 +45,7 @@ from kerbstone.schema import (
     TABLES,
     USERS,
     VEHICLES,
+    Tables,
     TableSpec,
 )
 from kerbstone.sources.csv_files import find_files, scan_files
@@ -52,7 +53,6 @@ from kerbstone.sources.database import SETTINGS_PREFIX, Database, configured_dat
 from kerbstone.sources.deliveries import (
     LINE_ARCHIVE,
     LINE_ARCHIVE_SCHEMA,
-    Tables,
     read_delivered,
     read_deliveries,
 )

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from kerbstone.functions.numbers import parse_digits
 
 BASE_YEAR = 2000
-DATE_COLUMNS = ("an", "mois", "jour")
 
 
 def accident_year() -> Column:

@@ -32,11 +32,11 @@ from kerbstone.schema import (
     ROW_ORDER,
     TABLES,
     USERS,
+    Tables,
     TableSpec,
     descendants,
 )
 from kerbstone.sources.csv_files import MALFORMED_LINE, FilePaths, scan_files
-from kerbstone.sources.deliveries import Tables
 from kerbstone.sources.store import Draft, Snapshot, TableFiles, TableStore
 
 # Why a row is set aside, in the order in which the reasons are tried.

@@ -5,7 +5,7 @@ codes and class weights are always fitted on the training rows alone.
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -87,6 +87,7 @@ def train_job(
         "classification_report": classification_report(outcomes),
     }
     save_model(spark, model, model_path, reports, origin)
+    _log_reports(reports)
     return TrainingResult(model, outcomes)
 
 
@@ -115,6 +116,7 @@ def cross_validate_job(
     outcomes = count_outcomes(draft.read("fold_predictions"), by=["fold"])
     draft.replace("fold_scores", overall_scores(outcomes, by=["fold"]))
     draft.publish()
+    _log_reports({"fold_scores": store.read("fold_scores")})
     return store.read("fold_predictions")
 
 
@@ -188,6 +190,14 @@ def promote_job(retrained: SeverityModel, model_path: str, people: DataFrame) ->
     )
 
 
+def _log_reports(reports: Mapping[str, DataFrame]) -> None:
+    """Show reports with a row per class, pair of classes or fold, if anyone is listening."""
+    if log.isEnabledFor(logging.INFO):
+        for name, report in reports.items():
+            for record in as_records(report):
+                log.info("%s: %s", name, record)
+
+
 def _best_of(scores: Sequence[DataFrame]) -> int:
     """The position of the highest macro F1, and of the first in a tie."""
     f1 = [row.first().f1_macro for row in scores]

@@ -159,37 +159,38 @@ def _describe_fit(matrix: TrainingMatrix, settings: BoostingSettings) -> str:
 def _grow(
     matrix: TrainingMatrix, settings: BoostingSettings, earlier: Sequence[Tree], until: int
 ) -> list[Tree]:
-    """Add to ``earlier`` trees. Scores start afresh from the checkpoint, so lineage stays short."""
-    in_cache = None
-    if earlier:
-        so_far = class_scores(earlier, vector_to_array("codes"), matrix.n_features)
-        in_cache = matrix.rows.withColumn("so_far", so_far).persist()
-        starts = [f"so_far[{k}] AS {score}" for k, score in enumerate(matrix.scores)]
-        state = in_cache.selectExpr(*MATRIX_COLUMNS, *starts)
-    else:
-        state = matrix.rows.selectExpr("*", *[f"0D AS {score}" for score in matrix.scores])
-
-    trees = list(earlier)
+    """Add to the ``earlier`` trees, up to a total of ``until``.
+
+    Each search builds on the cached rows of the one before. The first starts afresh from the
+    checkpoint, so the lineage stays short however long the whole fit is.
+    """
+    trees, in_cache = list(earlier), []
+    state = _with_scores(matrix, earlier)
     try:
+        if earlier:
+            in_cache.append(state.persist())
         while len(trees) < until:
             found, routed = _search_splits(state, matrix, settings, first_tree=len(trees))
-            outdated, in_cache = in_cache, routed.persist()
-            # Trees whose turn hasn't come add zeros, so all turns share their generated code.
-            steps = [np.zeros((splits.n_leaves, matrix.n_classes)) for splits in found]
-            for turn, splits in enumerate(found[: until - len(trees)]):
-                draw = uniform_draw(["row_id"], settings.seed, f"tree {len(trees)}")
-                sample = _add_steps(routed, matrix.scores, steps).where(draw < settings.row_sample)
-                sums = _sum_leaves(sample, matrix.scores, f"leaf_{turn}", splits.n_leaves)
-                tree = _value_nodes(splits, sums, settings)
-                steps[turn] = tree.score[tree.feature == LEAF]
-                trees.append(tree)
+            in_cache.append(routed.persist())
+            added = _value_trees(found, routed, matrix.scores, settings, first_tree=len(trees))
+            trees.extend(added)
+            steps = [_leaf_steps(tree) for tree in added]
             state = _add_steps(routed, matrix.scores, steps).select(*state.columns)
-            if outdated is not None:
-                outdated.unpersist()
+            if len(in_cache) > 1:
+                in_cache.pop(0).unpersist()
     finally:
-        if in_cache is not None:
-            in_cache.unpersist()
-    return trees
+        for rows in reversed(in_cache):
+            rows.unpersist()
+    return trees[:until]
+
+
+def _with_scores(matrix: TrainingMatrix, trees: Sequence[Tree]) -> DataFrame:
+    """The training rows with a column per class for the score that ``trees`` give it."""
+    if not trees:
+        return matrix.rows.selectExpr("*", *[f"0D AS {score}" for score in matrix.scores])
+    so_far = class_scores(trees, vector_to_array("codes"), matrix.n_features)
+    scores = [f"so_far[{k}] AS {score}" for k, score in enumerate(matrix.scores)]
+    return matrix.rows.withColumn("so_far", so_far).selectExpr(*MATRIX_COLUMNS, *scores)
 
 
 def _search_splits(
@@ -236,6 +237,31 @@ def _search_splits(
     return found, routed.selectExpr(*state.columns, *leaves)
 
 
+def _value_trees(
+    found: Sequence[_Splits],
+    routed: DataFrame,
+    scores: Sequence[str],
+    settings: BoostingSettings,
+    first_tree: int,
+) -> list[Tree]:
+    """Set the leaves of the trees in turn, each correcting what those before it have left."""
+    # Trees whose turn hasn't come add zeros, so that the plan has the same shape in every turn.
+    steps = [np.zeros((splits.n_leaves, len(scores))) for splits in found]
+    trees = []
+    for turn, splits in enumerate(found):
+        draw = uniform_draw(["row_id"], settings.seed, f"tree {first_tree + turn}")
+        sample = _add_steps(routed, scores, steps).where(draw < settings.row_sample)
+        sums = _sum_leaves(sample, scores, f"leaf_{turn}", splits.n_leaves)
+        trees.append(_value_nodes(splits, sums, settings))
+        steps[turn] = _leaf_steps(trees[-1])
+    return trees
+
+
+def _leaf_steps(tree: Tree) -> np.ndarray:
+    """What each leaf adds to each class's score, with the leaves as Spark ML numbers them."""
+    return tree.score[tree.feature == LEAF]
+
+
 def _add_steps(routed: DataFrame, scores: Sequence[str], steps: Sequence[np.ndarray]) -> DataFrame:
     """Add to each row's scores the step of its leaf in each tree."""
     updated = {}

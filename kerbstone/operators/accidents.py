@@ -16,8 +16,8 @@ from kerbstone.schema import (
     UNHARMED,
     USERS,
     VEHICLES,
+    Tables,
 )
-from kerbstone.sources.deliveries import Tables
 
 # The count column of each severity, from the worst outcome to the best.
 CASUALTY_COUNTS = {

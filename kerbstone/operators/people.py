@@ -32,9 +32,9 @@ from kerbstone.schema import (
     USERS,
     VEHICLES,
     WIDE_COLUMNS,
+    Tables,
     TableSpec,
 )
-from kerbstone.sources.deliveries import Tables
 
 # The table that each column of a person comes from. Their intake columns are their own row's.
 OWNERS = {

@@ -14,8 +14,7 @@ from kerbstone.functions.sql_text import quoted
 from kerbstone.operators.columns import as_text, constant_rows, melt, union_all
 from kerbstone.operators.dedup import distinct_rows
 from kerbstone.operators.ranking import number_in_group
-from kerbstone.schema import ROW_ORDER, TableSpec
-from kerbstone.sources.deliveries import Tables
+from kerbstone.schema import ROW_ORDER, Tables, TableSpec
 
 COLUMN_ID = ["table_name", "column_name"]
 

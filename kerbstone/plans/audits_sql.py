@@ -1,12 +1,6 @@
 """DuckDB SQL for the data quality queries."""
 
-from kerbstone.plans.inputs_sql import (
-    WITH_CLEAN,
-    WITH_JOINED,
-    WITH_LOADED,
-    each,
-    for_tables,
-)
+from kerbstone.plans.inputs_sql import WITH_CLEAN, WITH_JOINED, WITH_LOADED, each, for_tables
 from kerbstone.schema import WIDE_COLUMNS, TableSpec
 
 

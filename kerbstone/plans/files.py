@@ -6,6 +6,7 @@ into shared scratch space, and then read them like any other folder of CSV files
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kerbstone.filesystem import files_fingerprint
 from kerbstone.jobs.end_to_end import end_to_end_job
 from kerbstone.jobs.exploration import explore_job
 from kerbstone.jobs.loading import load_files_job
@@ -24,7 +25,6 @@ from kerbstone.schema import (
 )
 from kerbstone.sources.csv_files import FilePaths, check_lines, csv_scan, restore_files, well_formed
 from kerbstone.sources.deliveries import LINE_ARCHIVE, read_line_archive, table_path
-from kerbstone.sources.filesystem import files_fingerprint
 from kerbstone.sources.store import TableStore, open_store
 
 

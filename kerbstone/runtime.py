@@ -12,8 +12,8 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from kerbstone.filesystem import SharedPath
 from kerbstone.schema import TableSpec, parents_first
-from kerbstone.sources.filesystem import SharedPath
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")

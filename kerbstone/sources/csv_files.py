@@ -9,14 +9,13 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kerbstone.filesystem import SharedPath
 from kerbstone.functions.numbers import is_bare_integer, strip_leading_zeros
 from kerbstone.functions.sql_text import quoted
 from kerbstone.operators.columns import map_cells
 from kerbstone.operators.ranking import number_across_blocks
 from kerbstone.runtime import materialize, run_concurrently
-from kerbstone.schema import ROW_ORDER, TABLES, TableSpec
-from kerbstone.sources.deliveries import Tables
-from kerbstone.sources.filesystem import SharedPath
+from kerbstone.schema import ROW_ORDER, TABLES, Tables, TableSpec
 
 FilePaths = Mapping[TableSpec, str]
 

@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 
 from kerbstone.operators.columns import conform, known_columns
 from kerbstone.runtime import run_parents_first, runs_in_one_process
-from kerbstone.schema import TableSpec, parents_first
-from kerbstone.sources.deliveries import Tables
+from kerbstone.schema import Tables, TableSpec, parents_first
 
 # JDBC cannot split a read on a text key, so each row also gets this integer: a hash of its whole
 # key, which spreads even the rows of one huge accident evenly.

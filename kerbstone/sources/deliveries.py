@@ -1,14 +1,12 @@
 """Delivered rows as they lie in a data folder: ``<table>.parquet``, not yet checked or cleaned."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbstone.schema import RECEIVED_ON, TABLES, TableSpec
-
-Tables = Mapping[TableSpec, DataFrame]
+from kerbstone.schema import RECEIVED_ON, TABLES, Tables, TableSpec
 
 # The archive of CSV deliveries: one row per line, as its undecoded bytes.
 LINE_ARCHIVE = "csv_lines"

@@ -20,15 +20,15 @@ import json
 import uuid
 from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from kerbstone.filesystem import SharedPath
 from kerbstone.runtime import scratch_folder
 from kerbstone.schema import TABLES, TableSpec
-from kerbstone.sources.filesystem import SharedPath
 
 VERSIONS = "_versions"
 PART = "part"
@@ -177,7 +177,7 @@ class Draft(Snapshot):
 
     def replace(self, name: str, rows: DataFrame | TableFiles, origin: str | None = None) -> None:
         files = self.write(name, rows) if isinstance(rows, DataFrame) else rows
-        self.tables[name] = replace(files, origin=origin)
+        self.tables[name] = TableFiles(files.schema, files.folders, origin)
 
     def append(self, name: str, rows: DataFrame | TableFiles) -> None:
         """Add rows to a table, which is created if need be."""

@@ -7,6 +7,7 @@ import pytest
 from hypothesis import Phase, given, settings
 from hypothesis import strategies as st
 
+from kerbstone.filesystem import files_fingerprint
 from kerbstone.jobs.exploration import check_files_job, explore_job
 from kerbstone.schema import HOLIDAYS, USERS, VEHICLES
 from kerbstone.sources.csv_files import (
@@ -16,7 +17,6 @@ from kerbstone.sources.csv_files import (
     parse_lines,
     restore_files,
 )
-from kerbstone.sources.filesystem import files_fingerprint
 from tests.made_up import csv_line, line_table
 from tests.support import bag, rows_of
 

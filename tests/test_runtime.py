@@ -3,9 +3,9 @@ from unittest.mock import Mock
 
 import pytest
 
+from kerbstone.filesystem import SharedPath
 from kerbstone.runtime import run_concurrently, scratch_folder, shared_folder
 from kerbstone.sources.database import embedded_database
-from kerbstone.sources.filesystem import SharedPath
 from tests.support import Stop, stop
 
 
