@@ -3,18 +3,18 @@
 from __future__ import annotations
 
 import os
-import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from functools import partial
+from urllib.parse import urlparse
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbstone.operators.columns import conform, known_columns
-from kerbstone.runtime import run_parents_first, runs_in_one_process
+from kerbstone.runtime import run_parents_first, runs_in_one_process, scratch_folder
 from kerbstone.schema import Tables, TableSpec, parents_first
 
 # JDBC cannot split a read on a text key, so each row also gets this integer: a hash of its whole
@@ -22,10 +22,15 @@ from kerbstone.schema import Tables, TableSpec, parents_first
 SLICE = "load_slice"
 SLICES = 1024
 
+WRITE_ATTEMPTS = 3
+
 SETTINGS_PREFIX = "spark.kerbstone.jdbc."
 
-# The SQL state with which Derby confirms that it has dropped a database.
-DERBY_DROPPED = "08006"
+# A throwaway database needs neither a log file nor writes that survive a power cut.
+DERBY_SETTINGS = {"derby.stream.error.file": os.devnull, "derby.system.durability": "test"}
+
+# The SQL state with which Derby confirms that it has shut a database down.
+DERBY_CLOSED = "08006"
 
 
 @dataclass(frozen=True)
@@ -45,7 +50,7 @@ class Database:
         for level in reversed(parents_first(tables)):
             for spec in level:
                 self._write(tables[spec].limit(0), spec, "overwrite")
-        run_parents_first(spark, lambda spec: self._write(tables[spec], spec, "append"), tables)
+        run_parents_first(spark, lambda spec: self._fill(tables[spec], spec), tables)
 
     def table_scan(self, spark: SparkSession, spec: TableSpec) -> DataFrame:
         """Read a table's source columns over several connections.
@@ -67,6 +72,20 @@ class Database:
     def _options(self) -> dict[str, str]:
         return {"batchsize": "10000", "fetchsize": "10000", **self.properties}
 
+    def _fill(self, rows: DataFrame, spec: TableSpec) -> None:
+        """Write the rows into their empty table, and make sure that each is there once.
+
+        A task that is lost just after its transaction commits runs again and repeats its rows.
+        """
+        counting = f"(SELECT COUNT(*) AS n FROM {spec.name}) counted"
+        expected, read = rows.count(), rows.sparkSession.read
+        for attempt in range(WRITE_ATTEMPTS):
+            self._write(rows, spec, "overwrite" if attempt else "append")
+            [found] = read.jdbc(self.url, counting, properties=self._options).first()
+            if found == expected:
+                return
+        raise RuntimeError(f"database table {spec.name} has {found} rows instead of {expected}")
+
     def _write(self, rows: DataFrame, spec: TableSpec, mode: str) -> None:
         sliced = conform(rows, spec).withColumn(SLICE, F.pmod(F.hash(*spec.key), F.lit(SLICES)))
         writer = sliced.repartition(self.connections, SLICE).write
@@ -96,21 +115,24 @@ def configured_database(spark: SparkSession) -> Database | None:
 
 @contextmanager
 def embedded_database(spark: SparkSession) -> Iterator[Database]:
-    """A throwaway in-memory Derby database inside Spark's own JVM, for trials and tests.
+    """A throwaway Derby database inside Spark's own JVM, for trials and tests.
 
-    It opens no port, so executors in other processes cannot reach it.
+    It opens no port, so executors in other processes cannot reach it. Its files lie in scratch
+    space if that is on the local file system, and in memory otherwise.
     """
     if not runs_in_one_process(spark):
         raise RuntimeError("on a cluster, supply a database that all executors can reach")
     java = spark._jvm.java
-    java.lang.System.getProperties().putIfAbsent("derby.stream.error.file", os.devnull)
-    url = f"jdbc:derby:memory:kerbstone_{uuid.uuid4().hex}"
+    for name, value in DERBY_SETTINGS.items():
+        java.lang.System.getProperties().putIfAbsent(name, value)
+    folder = urlparse(scratch_folder(spark, "database"))
+    url = f"jdbc:derby:{'' if folder.scheme in ('', 'file') else 'memory:'}{folder.path}/tables"
     java.sql.DriverManager.getConnection(f"{url};create=true").close()
     try:
         yield Database(url)
     finally:
         try:
-            java.sql.DriverManager.getConnection(f"{url};drop=true")
+            java.sql.DriverManager.getConnection(f"{url};shutdown=true")
         except Py4JJavaError as error:
-            if error.java_exception.getSQLState() != DERBY_DROPPED:
+            if error.java_exception.getSQLState() != DERBY_CLOSED:
                 raise
