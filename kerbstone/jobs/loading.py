@@ -144,15 +144,15 @@ def delete_job(store: TableStore, removals: DataFrame) -> DataFrame:
     """
     draft = store.draft()
 
-    def delete_from(spec: TableSpec) -> DataFrame:
-        marked = mark_withdrawn(draft.read(spec.name), removals, spec)
+    def delete_from(stored: DataFrame, spec: TableSpec) -> DataFrame:
+        marked = mark_withdrawn(stored, removals, spec)
         parts = draft.write_parts(spec.name, marked, F.expr("if(cause IS NULL, 'kept', 'deleted')"))
         draft.replace(spec.name, parts["kept"].select(spec.columns))
         return draft.read_files(parts["deleted"].select([*spec.key, "cause"]))
 
-    deleted = dict(zip(PEOPLE_TABLES, run_concurrently(store.spark, delete_from, PEOPLE_TABLES)))
+    deleted = per_table(draft.read_all(PEOPLE_TABLES), delete_from)
     draft.publish()
-    return per_table(deleted, lambda rows, spec: rows).select("table_name", *PERSON_KEY, "cause")
+    return deleted.select("table_name", *PERSON_KEY, "cause")
 
 
 def compact_job(store: TableStore) -> None:

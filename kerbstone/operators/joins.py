@@ -21,7 +21,7 @@ SAMPLE_SHARE = 0.01
 MAX_HOT_KEYS = 1000
 
 # A key is split into pieces of this share of its table, within these bounds in rows.
-PIECE_SHARE = 0.01
+PIECE_SHARE = 0.001
 MIN_PIECE_ROWS = 1_000
 MAX_PIECE_ROWS = 1_000_000
 

@@ -147,13 +147,14 @@ def _keep_clean(tables: Tables, columns: Sequence[str], complete_only: bool) ->
 
     def values_of(spec: TableSpec) -> dict[str, Column]:
         usable = ~has_placeholder(_tested_columns(tables[spec], spec))
-        values = {"usable": usable & all_filled(spec.columns) if complete_only else usable}
+        if complete_only:
+            usable &= all_filled(spec.columns)
         wanted = [column for column in columns if OWNERS.get(column) == spec]
-        return {**values, spec.name: packed(wanted)} if wanted else values
+        return {spec.name: F.when(usable, packed(wanted) if wanted else F.lit(True))}
 
-    # Filtering comes second: a later row never stands in for an unusable first one.
+    # An unusable row takes part with its key alone, so that no later row stands in for it.
     kept, hot = _keep(tables, values_of)
-    return _Kept({spec: rows.where("usable").drop("usable") for spec, rows in kept.items()}, hot)
+    return _Kept({spec: rows.where(f"{spec.name} IS NOT NULL") for spec, rows in kept.items()}, hot)
 
 
 # The four tables grow together, so none is a candidate for broadcasting, and deduplication

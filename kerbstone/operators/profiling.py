@@ -14,6 +14,7 @@ from kerbstone.functions.sql_text import quoted
 from kerbstone.operators.columns import as_text, constant_rows, melt, union_all
 from kerbstone.operators.dedup import distinct_rows
 from kerbstone.operators.ranking import number_in_group
+from kerbstone.runtime import run_concurrently
 from kerbstone.schema import ROW_ORDER, Tables, TableSpec
 
 COLUMN_ID = ["table_name", "column_name"]
@@ -29,11 +30,13 @@ FREQUENCY_SKETCH_ITEMS = 2000
 
 
 def per_table(tables: Tables, step: Callable[[DataFrame, TableSpec], DataFrame]) -> DataFrame:
-    """Apply ``step`` to each table and stack the results, with their ``table_name``."""
-    return union_all(
-        step(rows, spec).selectExpr(f"'{spec.name}' AS table_name", "*")
-        for spec, rows in tables.items()
-    )
+    """Apply ``step`` to all tables side by side and stack the results, with ``table_name``."""
+
+    def named(spec: TableSpec) -> DataFrame:
+        return step(tables[spec], spec).selectExpr(f"'{spec.name}' AS table_name", "*")
+
+    spark = next(iter(tables.values())).sparkSession
+    return union_all(run_concurrently(spark, named, tables))
 
 
 def for_every_column(measures: DataFrame, columns: Mapping[TableSpec, Sequence[str]]) -> DataFrame:
@@ -72,12 +75,18 @@ def head(rows: DataFrame, n: int, order: Sequence[Column | str], name: str) -> D
 
 
 def preview(rows: DataFrame, n: int) -> DataFrame:
-    """The first and last ``n`` delivered rows, each once, with their zero-based ``row_index``."""
-    n_rows = rows.selectExpr("count(*)").scalar()
-    turn = F.col("row_index").cast("long")
-    first = head(rows, n, [ROW_ORDER], "row_index").withColumn("row_index", turn - 1)
-    last = head(rows, n, [F.desc(ROW_ORDER)], "row_index").withColumn("row_index", n_rows - turn)
-    return first.unionByName(last.where(f"row_index >= {n}"))
+    """The first and last ``n`` delivered rows, each once, with their zero-based ``row_index``.
+
+    They are found from ``row_seq`` alone, and then fetched by a filter that lets the scan skip
+    nearly all of the other columns' data.
+    """
+    order, n_rows = rows.select(ROW_ORDER), rows.count()
+    first = zip(order.orderBy(F.asc(ROW_ORDER)).take(n), range(n_rows))
+    last = zip(order.orderBy(F.desc(ROW_ORDER)).take(n), reversed(range(n_rows)))
+    indexes = {row[ROW_ORDER]: index for row, index in (*first, *last)}
+    keys, values = (F.lit(list(part)).cast("array<bigint>") for part in (indexes, indexes.values()))
+    ends = rows.where(F.col(ROW_ORDER).isin(list(indexes)))
+    return ends.withColumn("row_index", F.map_from_arrays(keys, values)[F.col(ROW_ORDER)])
 
 
 def distinct_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -16,7 +16,6 @@ from kerbstone.operators.constraints import (
 from kerbstone.operators.people import inspect_people
 from kerbstone.operators.profiling import COLUMN_ID, for_every_column, per_table
 from kerbstone.plans.inputs import read_clean_people
-from kerbstone.runtime import run_concurrently
 from kerbstone.schema import PEOPLE_TABLES, PERSON_KEY, PLACES, ROW_ORDER, SEVERITY, USERS
 from kerbstone.sources.deliveries import read_deliveries
 from kerbstone.sources.store import open_store
@@ -52,8 +51,7 @@ def check_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def conflicting_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure per column what is lost by keeping only the first row of each key."""
     tables = read_deliveries(spark, data_dir)
-    pairs = run_concurrently(spark, lambda spec: pair_repeats(tables[spec], spec), tables)
-    cells = per_table(dict(zip(tables, pairs)), lambda rows, spec: rows)
+    cells = per_table(tables, pair_repeats)
     counts = cells.groupBy(*COLUMN_ID).agg(
         F.expr("count(*) AS n_repeats"),
         F.expr("count_if(cell <=> kept) AS n_same"),

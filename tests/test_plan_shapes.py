@@ -60,7 +60,7 @@ def test_tracing_an_accident_filters_in_the_scans(plan_of):
     assert "Exchange" not in plan
 
 
-def test_a_preview_sorts_no_whole_table(plan_of):
+def test_a_preview_fetches_its_rows_through_scan_filters(plan_of):
     plan = plan_of(exploration.preview_tables)
-    assert plan.count("TakeOrderedAndProject") == 10
-    assert "rangepartitioning" not in plan
+    assert plan.count("PushedFilters: [In(row_seq") == 5
+    assert "Exchange" not in plan
