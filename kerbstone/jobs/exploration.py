@@ -23,7 +23,7 @@ from kerbstone.sources.deliveries import table_path
 
 def explore_job(spark: SparkSession, paths: FilePaths) -> DataFrame:
     """Per file and column: its accepted lines, its filled cells and its inferred type."""
-    tables = {spec: parse_lines(read_lines(spark, path), spec) for spec, path in paths.items()}
+    tables = {spec: parse_lines(read_lines(spark, paths[spec], spec), spec) for spec in paths}
     return infer_column_types(tables).selectExpr(
         "concat(table_name, '.csv') AS file_name",
         "column_name",
@@ -36,12 +36,8 @@ def explore_job(spark: SparkSession, paths: FilePaths) -> DataFrame:
 
 def check_files_job(spark: SparkSession, paths: FilePaths) -> DataFrame:
     """The lines that don't fit their file, with their line number as ``row_seq``."""
-
-    def numbered(spec: TableSpec) -> DataFrame:
-        lines = number_lines(materialize(read_lines(spark, paths[spec]), "lines"))
-        return lines.withColumn("file_name", F.lit(spec.file_name))
-
-    return check_lines(union_all(run_concurrently(spark, numbered, paths)))
+    lines = union_all(read_lines(spark, path, spec) for spec, path in paths.items())
+    return check_lines(number_lines(materialize(lines, "lines")))
 
 
 def convert_job(spark: SparkSession, paths: FilePaths, data_dir: str, received_on: date) -> None:

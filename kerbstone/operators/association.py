@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kerbstone.operators.classes import rank_classes
 from kerbstone.operators.encoding import count_categories
 from kerbstone.runtime import cut_lineage
 
@@ -17,12 +18,9 @@ def _cross_with_labels(labelled: DataFrame, features: Sequence[str]) -> DataFram
     """``n`` per feature, category and label, beside ``n_label``, ``n_all`` and ``n_labels``."""
     counts = cut_lineage(count_categories(labelled, features, by=["label"]))
     # Every person has exactly one category of any one feature.
-    labels = (
-        counts.where(F.col("feature") == features[0])
-        .groupBy("label")
-        .agg(F.expr("sum(n) AS n_label"))
-        .selectExpr("*", "sum(n_label) OVER () AS n_all", "count(*) OVER () AS n_labels")
-    )
+    everyone = counts.where(F.col("feature") == features[0])
+    sizes = rank_classes(everyone.groupBy("label").agg(F.expr("sum(n) AS n")))
+    labels = sizes.selectExpr("label", "n AS n_label", "n_all", "n_labels")
     return counts.join(F.broadcast(labels), "label")
 
 

@@ -14,16 +14,25 @@ TEST_SHARE = 0.2
 SPLIT_SEED = 42
 
 
+def rank_classes(sizes: DataFrame) -> DataFrame:
+    """To rows of ``label`` and ``n``, add ``n_all``, ``n_labels`` and ``size_rank``."""
+    whole = sizes.selectExpr(
+        "sum(n) AS n_all",
+        "count(*) AS n_labels",
+        "sort_array(collect_list(struct(-n AS negated, label, n))) AS largest_first",
+    )
+    classes = whole.selectExpr("*", "posexplode(largest_first) AS (position, class)")
+    return classes.selectExpr(
+        "class.label", "class.n", "n_all", "n_labels", "position + 1 AS size_rank"
+    )
+
+
 def class_distribution(labelled: DataFrame) -> DataFrame:
     """Per label: its ``n`` rows, their ``share``, its ``size_rank``, and the ``weight`` per row
     that gives all classes the same total."""
     sizes = labelled.groupBy("label").agg(F.expr("count(*) AS n"))
-    return sizes.selectExpr(
-        "label",
-        "n",
-        "n / sum(n) OVER () AS share",
-        "sum(n) OVER () / (count(*) OVER () * n) AS weight",
-        "row_number() OVER (ORDER BY n DESC, label) AS size_rank",
+    return rank_classes(sizes).selectExpr(
+        "label", "n", "n / n_all AS share", "n_all / (n_labels * n) AS weight", "size_rank"
     )
 
 

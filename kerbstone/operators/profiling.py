@@ -5,10 +5,10 @@ Reports with a row per table or column list it even if the table is empty.
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbstone.functions.cells import PLACEHOLDER
+from kerbstone.functions.cells import PLACEHOLDER, packed
 from kerbstone.functions.numbers import is_decimal, is_integer
 from kerbstone.functions.sql_text import quoted
 from kerbstone.operators.columns import as_text, constant_rows, melt, union_all
@@ -68,10 +68,11 @@ def key_lookup(rows: DataFrame, column: str, value: object) -> DataFrame:
     return rows.where(F.col(column) == F.lit(value).try_cast(rows.schema[column].dataType))
 
 
-def head(rows: DataFrame, n: int, order: Sequence[Column | str], name: str) -> DataFrame:
-    """The first ``n`` rows by ``order``, numbered from 1 in column ``name``."""
+def head(rows: DataFrame, n: int, order: Sequence[str]) -> DataFrame:
+    """One row whose ``head`` is an array of the first ``n`` rows by ``order``, nulls first."""
+    fields = [*order, *[column for column in rows.columns if column not in order]]
     first = rows.orderBy(*order).limit(n)
-    return first.withColumn(name, F.row_number().over(Window.orderBy(*order)))
+    return first.agg(F.sort_array(F.collect_list(packed(fields))).alias("head"))
 
 
 def preview(rows: DataFrame, n: int) -> DataFrame:

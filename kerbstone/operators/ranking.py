@@ -23,7 +23,7 @@ def number_across_blocks(
     name: str,
     *,
     order: Sequence[Column | str],
-    group: Sequence[str] = (),
+    group: Sequence[str],
 ) -> DataFrame:
     """Number rows from 1 in each ``group``, given a ``position`` that has no gaps in a block.
 

@@ -66,9 +66,10 @@ def restore_files(
     return {spec: str(path) for spec, path in paths.items()}
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_lines(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
     """The bytes of each line of a file, or of a folder of parts, with where it was found."""
     return spark.read.text(path, lineSep="\n").selectExpr(
+        f"'{spec.file_name}' AS file_name",
         "_metadata.file_path AS part_path",
         "_metadata.file_block_start AS block_start",
         "monotonically_increasing_id() AS scan_id",
@@ -78,12 +79,17 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def number_lines(lines: DataFrame) -> DataFrame:
-    """Replace the positions from ``read_lines`` by ``row_seq``, the line number from 1."""
+    """Replace the positions from ``read_lines`` by ``row_seq``, the line's number in its file.
+
+    The positions hold for one scan only, so ``lines`` must have been written since.
+    """
     # Numbers in part names are padded, so that part 100000 follows part 99999.
     padded = F.regexp_replace("part_path", "([0-9]+)", "0" * 12 + "$1")
     part_order = F.regexp_replace(padded, "0*([0-9]{12,})", "$1")
     block = ["part_path", "block_start"]
-    numbered = number_across_blocks(lines, block, "scan_id", ROW_ORDER, order=[part_order, *block])
+    numbered = number_across_blocks(
+        lines, block, "scan_id", ROW_ORDER, order=[part_order, *block], group=["file_name"]
+    )
     return numbered.drop(*block, "scan_id")
 
 
@@ -141,7 +147,7 @@ def csv_scan(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
     the same code. Telling which these are takes a pass of its own, so the file is parsed once
     into scratch Parquet.
     """
-    lines = materialize(_split_lines(read_lines(spark, path), spec), "parsed")
+    lines = materialize(_split_lines(read_lines(spark, path, spec), spec), "parsed")
     only_integers = lines.agg(*[F.bool_and(is_bare_integer(name)) for name in spec.columns]).first()
     integers = [column for column, flag in zip(spec.columns, only_integers) if flag]
     records = number_lines(lines).where("is_record")

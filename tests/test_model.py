@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from kerbstone.jobs.scoring import predict
-from kerbstone.jobs.training import promote_job, train_job
+from kerbstone.jobs.training import backtest_job, promote_job, train_job
 from kerbstone.models import boosting
 from kerbstone.models.boosting import BoostingSettings
 from kerbstone.models.classifier import TrainingSet, load_model, save_model, train_classifier
@@ -232,6 +232,10 @@ def test_too_little_to_split_still_gives_a_model(spark, severities):
     assert set(rows_of(rank_features(spark, model), "importance")) == {(0,)}
 
 
+def test_a_single_year_cannot_be_backtested(people):
+    assert backtest_job(people.where("an = '10' OR an IS NULL"), SETTINGS).isEmpty()
+
+
 def test_no_people_and_no_model_are_reported_plainly(spark, tmp_path):
     with pytest.raises(ValueError, match="no labelled people"):
         train_classifier(with_labels(frame(spark, [{**PEOPLE[0], "grav": "?"}])))
