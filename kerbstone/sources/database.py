@@ -46,7 +46,10 @@ class Database:
     connections: int = 4
 
     def replace_tables(self, spark: SparkSession, tables: Tables) -> None:
-        """Drop and recreate the tables children first, then fill them parents first."""
+        """Drop and recreate the tables children first, then fill them parents first.
+
+        Unlike a store, the database shows partial tables meanwhile. After a stop, run this again.
+        """
         for level in reversed(parents_first(tables)):
             for spec in level:
                 self._write(tables[spec].limit(0), spec, "overwrite")
