@@ -23,6 +23,15 @@ def known_columns(wanted: Iterable[str], available: Sequence[str]) -> list[str]:
     return [spelling[name] for name in names]
 
 
+def spare_name(rows: DataFrame, stem: str) -> str:
+    """A name for a working column that ``rows`` doesn't use."""
+    taken = {column.lower() for column in rows.columns}
+    name = f"_{stem}"
+    while name in taken:
+        name += "_"
+    return name
+
+
 def select_columns(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
     return rows.selectExpr(*map(quoted, known_columns(columns, rows.columns)))
 

@@ -6,6 +6,7 @@ keys are found beforehand and salted. Their child rows are dealt into pieces, an
 parent row is repeated for each piece. All other keys join as usual.
 """
 
+import logging
 import math
 from collections.abc import Mapping, Sequence
 
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbstone.functions.sql_text import listed, listed_as_text, quoted
+from kerbstone.operators.columns import spare_name
 
 # For each list of key columns: the hash of each hot key, and into how many pieces it is split.
 HotKeys = Mapping[tuple[str, ...], Mapping[int, int]]
@@ -25,7 +27,7 @@ PIECE_SHARE = 0.001
 MIN_PIECE_ROWS = 1_000
 MAX_PIECE_ROWS = 1_000_000
 
-SALT = "_salt"
+log = logging.getLogger(__name__)
 
 
 def _key_hash(keys: Sequence[str]) -> str:
@@ -52,6 +54,8 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     )
     total = largest[0].n_rows if largest else 0
     piece_rows = min(max(total * PIECE_SHARE, MIN_PIECE_ROWS), MAX_PIECE_ROWS)
+    if len(largest) == MAX_HOT_KEYS and largest[-1].n_rows > piece_rows:
+        log.warning("values of %s with up to %d rows stay unsalted", keys, largest[-1].n_rows)
     hot: dict[tuple[str, ...], dict[int, int]] = {}
     for key in largest:
         if key.prefix and key.n_rows > piece_rows:
@@ -82,16 +86,16 @@ def lookup(
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"a lookup cannot be a {how!r} join")
-    pieces = (hot or {}).get(tuple(keys))
+    pieces, salt = (hot or {}).get(tuple(keys)), spare_name(child, "salt")
     if pieces:
-        child, parent = _salt(child, parent, keys, pieces, spread_by or child.columns)
-        keys = [*keys, SALT]
-    renamed = {key: f"_parent_{key}" for key in keys}
+        child, parent = _salt(child, parent, keys, pieces, spread_by or child.columns, salt)
+        keys = [*keys, salt]
+    renamed = {key: spare_name(child, f"parent_{key}") for key in keys}
     same_key = " AND ".join(
         f"{quoted(key)} {'<=>' if key in nullable else '='} {quoted(renamed[key])}" for key in keys
     )
     joined = child.join(parent.withColumnsRenamed(renamed), F.expr(same_key), how)
-    return joined.drop(SALT, *renamed.values())
+    return joined.drop(salt, *renamed.values())
 
 
 def broadcast_if_small(rows: DataFrame, max_rows: int) -> DataFrame:
@@ -112,12 +116,13 @@ def _salt(
     keys: Sequence[str],
     pieces: Mapping[int, int],
     spread_by: Sequence[str],
+    salt: str,
 ) -> tuple[DataFrame, DataFrame]:
     key = _key_hash(keys)
     is_hot = f"{key} IN ({', '.join(f'{hot}L' for hot in pieces)})"
     n_pieces = f"map({', '.join(f'{hot}L, {n}L' for hot, n in pieces.items())})[{key}]"
     own_piece = f"pmod(xxhash64({listed(spread_by)}), {n_pieces})"
     return (
-        child.withColumn(SALT, F.expr(f"coalesce(if({is_hot}, {own_piece}, NULL), 0L)")),
-        parent.withColumn(SALT, F.expr(f"explode(sequence(0L, if({is_hot}, {n_pieces} - 1, 0L)))")),
+        child.withColumn(salt, F.expr(f"coalesce(if({is_hot}, {own_piece}, NULL), 0L)")),
+        parent.withColumn(salt, F.expr(f"explode(sequence(0L, if({is_hot}, {n_pieces} - 1, 0L)))")),
     )
