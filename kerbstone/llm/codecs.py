@@ -1,0 +1,73 @@
+"""Compact forms for what the deduplication steps send between tasks."""
+
+import itertools
+import struct
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+
+# The number of values, and the bits per remainder.
+GOLOMB_HEADER = "<IB"
+
+
+def golomb_encode(values: np.ndarray) -> bytes:
+    """Golomb-code the gaps between ascending, non-negative 64-bit ``values``.
+
+    The divisor is the power of two just below the mean gap. All remainders come first and all
+    unary quotients after them, so that both parts can be decoded as arrays.
+    """
+    if not len(values):
+        return struct.pack(GOLOMB_HEADER, 0, 0)
+    gaps = np.diff(values, prepend=0).astype("<i8")
+    width = max(int(values[-1]) // len(values), 1).bit_length() - 1
+    gap_bytes = gaps.view(np.uint8).reshape(-1, 8)
+    remainders = np.unpackbits(gap_bytes, axis=1, count=width, bitorder="little")
+    stops = np.cumsum((gaps >> width) + 1) - 1
+    quotients = np.zeros(stops[-1] + 1, dtype=np.uint8)
+    quotients[stops] = 1
+    bits = np.concatenate([remainders.ravel(), quotients])
+    return struct.pack(GOLOMB_HEADER, len(values), width) + np.packbits(bits).tobytes()
+
+
+def golomb_decode(code: bytes) -> np.ndarray:
+    count, width = struct.unpack_from(GOLOMB_HEADER, code)
+    bits = np.unpackbits(np.frombuffer(code, np.uint8, offset=struct.calcsize(GOLOMB_HEADER)))
+    padded = np.zeros((count, 64), dtype=np.uint8)
+    padded[:, :width] = bits[: count * width].reshape(count, width)
+    remainders = np.packbits(padded, bitorder="little").view("<i8")
+    quotients = np.diff(np.flatnonzero(bits[count * width :]), prepend=-1) - 1
+    return np.cumsum(quotients << width | remainders)
+
+
+def compress_bitmap(cleared: Iterable[int]) -> bytes:
+    """A bitmap in which all but the ascending positions ``cleared`` are set.
+
+    It is stored as the lengths of alternating runs of set and cleared bits, seven bits to a byte.
+    The last run of set bits is left out, so a bitmap that clears nothing is empty.
+    """
+    runs, end = [], 0
+    for position in cleared:
+        if runs and position == end:
+            runs[-1] += 1
+        else:
+            runs += [position - end, 1]
+        end = position + 1
+    code = bytearray()
+    for length in runs:
+        while length >= 0x80:
+            code.append(0x80 | length & 0x7F)
+            length >>= 7
+        code.append(length)
+    return bytes(code)
+
+
+def bitmap_bits(code: bytes) -> Iterator[bool]:
+    """The bits of a compressed bitmap, followed by set bits without end."""
+    bit, length, shift = True, 0, 0
+    for byte in code:
+        length |= (byte & 0x7F) << shift
+        shift += 7
+        if byte < 0x80:
+            yield from itertools.repeat(bit, length)
+            bit, length, shift = not bit, 0, 0
+    yield from itertools.repeat(True)
