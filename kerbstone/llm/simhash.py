@@ -22,8 +22,8 @@ from kerbstone.llm.bk_tree import N_BITS, BkTrees
 from kerbstone.llm.frames import text_bytes
 from kerbstone.llm.pinning import ADDRESS, PinnedRows
 from kerbstone.operators.columns import spare_name
+from kerbstone.operators.graphs import connected_components
 from kerbstone.operators.joins import find_hot_keys, lookup
-from kerbstone.operators.zones import connected_components
 from kerbstone.runtime import materialize
 
 HASH_SEED = 42
