@@ -1,12 +1,18 @@
-"""The keyed tables in a relational database, through JDBC."""
+"""The keyed tables in a relational database.
+
+Spark's JDBC source moves all rows. A plain JDBC connection does what that source cannot: it
+declares keys, empties tables without dropping them and reads their definitions.
+"""
 
 from __future__ import annotations
 
+import logging
+import math
 import os
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
-from functools import partial
+from typing import NamedTuple
 from urllib.parse import urlparse
 
 from py4j.protocol import Py4JJavaError
@@ -14,62 +20,96 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbstone.operators.columns import conform, known_columns
-from kerbstone.runtime import run_parents_first, runs_in_one_process, scratch_folder
-from kerbstone.schema import Tables, TableSpec, parents_first
+from kerbstone.operators.joins import lookup
+from kerbstone.runtime import materialize, run_parents_first, runs_in_one_process, scratch_folder
+from kerbstone.schema import TABLES, Tables, TableSpec, parents_first
 
-# JDBC cannot split a read on a text key, so each row also gets this integer: a hash of its whole
-# key, which spreads even the rows of one huge accident evenly.
-SLICE = "load_slice"
-SLICES = 1024
+log = logging.getLogger(__name__)
 
+SETTINGS_PREFIX = "spark.kerbstone.jdbc."
 WRITE_ATTEMPTS = 3
 
-SETTINGS_PREFIX = "spark.kerbstone.jdbc."
+# Databases index only short text. A longer key is refused, never cut.
+KEY_TYPE = "VARCHAR(255)"
+
+# A primary key admits no null, so a null place is stored as this mark. Where a database would
+# confuse keys that differ only in trailing blanks, the mark also follows those blanks. Reading
+# undoes both.
+MARK = "¤"
+
+# JDBC's codes for what a foreign key does when its parent row is deleted, from 0.
+DELETE_RULES = ("cascade", "restrict", "set null", "no action", "set default")
 
 # A throwaway database needs neither a log file nor writes that survive a power cut.
-DERBY_SETTINGS = {"derby.stream.error.file": os.devnull, "derby.system.durability": "test"}
+DERBY_SETTINGS = {
+    "derby.stream.error.file": os.devnull,
+    "derby.system.durability": "test",
+    "derby.locks.waitTimeout": "-1",
+    "derby.storage.pageCacheSize": "10000",
+}
 
 # The SQL state with which Derby confirms that it has shut a database down.
 DERBY_CLOSED = "08006"
 
 
+class TableDefinition(NamedTuple):
+    """A table as the database reports it. One that doesn't exist has no columns."""
+
+    columns: list[str]
+    key: list[str]
+    parent_table: str | None
+    parent_columns: list[str]
+    on_delete: str | None
+
+
 @dataclass(frozen=True)
 class Database:
     """A database that the caller supplies.
 
     ``properties`` are Spark's JDBC options, such as ``user`` and ``password``. ``connections``
-    limits how many tasks read or write one table at a time.
+    is how many tasks read or write one table at a time.
     """
 
     url: str = field(repr=False)
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
-    connections: int = 4
+    connections: int = 16
+
+    def create_tables(self, spark: SparkSession, specs: Iterable[TableSpec] = TABLES) -> None:
+        """Create those tables that are missing, with primary and cascading foreign keys."""
+        with self.connect(spark) as connection:
+            for level in parents_first(specs):
+                for spec in level:
+                    if not connection.definition(spec).columns:
+                        connection.create(spec)
 
     def replace_tables(self, spark: SparkSession, tables: Tables) -> None:
-        """Drop and recreate the tables children first, then fill them parents first.
+        """Empty the tables children first, then fill them parents first.
 
-        Unlike a store, the database shows partial tables meanwhile. After a stop, run this again.
+        Their keys, indexes and grants stay. Unlike a store, the database shows partial tables
+        meanwhile. After a stop, run this again.
         """
-        for level in reversed(parents_first(tables)):
-            for spec in level:
-                self._write(tables[spec].limit(0), spec, "overwrite")
-        run_parents_first(spark, lambda spec: self._fill(tables[spec], spec), tables)
+        with self.connect(spark) as connection:
+            if missing := [spec.name for spec in tables if not connection.definition(spec).columns]:
+                raise LookupError(f"create these database tables first: {', '.join(missing)}")
+            for level in reversed(parents_first(tables)):
+                for spec in level:
+                    connection.empty(spec)
+        run_parents_first(spark, lambda spec: self._fill(conform(tables[spec], spec), spec), tables)
 
     def table_scan(self, spark: SparkSession, spec: TableSpec) -> DataFrame:
-        """Read a table's source columns over several connections.
+        """Read a table's source columns, in equal ranges of its key, one for each connection."""
+        with self.connect(spark) as connection:
+            table = connection.definition(spec)
+            ranges = connection.key_ranges(spec, table, self.connections)
+        rows = spark.read.jdbc(self.url, spec.name, predicates=ranges, properties=self._options)
+        unmarked = {
+            name: F.regexp_replace(F.nullif(name, F.lit(MARK)), rf"(?<=[ {MARK}]){MARK}\z", "")
+            for name in _declared_key(table, spec)
+        }
+        return conform(rows, spec).withColumns(unmarked)
 
-        A table that another tool has filled lacks the slice column. It is split by the last digit
-        of its first key column instead.
-        """
-        read = partial(spark.read.jdbc, self.url, spec.name, properties=self._options)
-        columns = read().columns
-        if SLICE in columns:
-            rows = read(SLICE, lowerBound=0, upperBound=SLICES, numPartitions=self.connections)
-        else:
-            [key] = known_columns(spec.key[:1], columns)
-            dialect = getattr(spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects").get(self.url)
-            rows = read(predicates=_by_last_digit(dialect.quoteIdentifier(key), self.connections))
-        return conform(rows, spec)
+    def connect(self, spark: SparkSession) -> closing[Connection]:
+        return closing(Connection(spark, self.url, self.properties))
 
     @property
     def _options(self) -> dict[str, str]:
@@ -78,27 +118,166 @@ class Database:
     def _fill(self, rows: DataFrame, spec: TableSpec) -> None:
         """Write the rows into their empty table, and make sure that each is there once.
 
-        A task that is lost just after its transaction commits runs again and repeats its rows.
+        A task that is lost just after its transaction commits runs again. A keyed table then
+        refuses the repeats, and only the rows that it lacks are sent anew. A table without a key
+        has to start afresh.
+        """
+        spark, expected, missing, failure = rows.sparkSession, rows.count(), rows, None
+        for _ in range(WRITE_ATTEMPTS):
+            try:
+                self._write(missing, spec)
+                failure = None
+            except Py4JJavaError as error:
+                log.warning("writing database table %s failed", spec.name)
+                failure = error
+            with self.connect(spark) as connection:
+                if not failure and connection.count(spec) == expected:
+                    return
+                if not connection.definition(spec).key:
+                    connection.empty(spec)
+            present = self.table_scan(spark, spec).select(*spec.key)
+            absent = lookup(rows, present, spec.key, "anti", nullable=spec.nullable_key)
+            missing = materialize(absent, "missing-rows")
+        raise RuntimeError(f"database table {spec.name} did not take {expected} rows") from failure
+
+    def _write(self, rows: DataFrame, spec: TableSpec) -> None:
+        """Each task inserts its own range of keys in order, which keeps index work local."""
+        with self.connect(rows.sparkSession) as connection:
+            key = _declared_key(connection.definition(spec), spec)
+            endings = f"[ {MARK}]" if connection.ignores_trailing_blanks(spec) else MARK
+        cells = {name: F.regexp_replace(name, rf"(?<={endings})\z", MARK) for name in key}
+        for name in set(key) & set(spec.nullable_key):
+            cells[name] = F.coalesce(cells[name], F.lit(MARK))
+        ranges = rows.withColumns(cells).repartitionByRange(self.connections, *spec.key)
+        writer = ranges.sortWithinPartitions(*spec.key).write
+        writer.jdbc(self.url, spec.name, mode="append", properties=self._options)
+
+
+def _declared_key(table: TableDefinition, spec: TableSpec) -> list[str]:
+    return [name for name in map(str.lower, table.key) if name in spec.key]
+
+
+class Connection:
+    """One JDBC connection, for statements that return no more than a few values."""
+
+    def __init__(self, spark: SparkSession, url: str, properties: Mapping[str, str]):
+        java = spark._jvm.java
+        settings = java.util.Properties()
+        for name, value in properties.items():
+            settings.setProperty(name, value)
+        if "driver" in properties:
+            loader = java.lang.Thread.currentThread().getContextClassLoader()
+            self._jdbc = loader.loadClass(properties["driver"]).newInstance().connect(url, settings)
+        else:
+            self._jdbc = java.sql.DriverManager.getConnection(url, settings)
+        self._spark = spark
+        self._dialect = getattr(spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects").get(url)
+        is_mysql = url.startswith("jdbc:mysql:")
+        self._skip = "LIMIT 1 OFFSET {}" if is_mysql else "OFFSET {} ROWS FETCH NEXT 1 ROW ONLY"
+
+    def close(self) -> None:
+        self._jdbc.close()
+
+    def execute(self, sql: str) -> None:
+        with closing(self._jdbc.createStatement()) as statement:
+            statement.executeUpdate(sql)
+
+    def first(self, sql: str) -> list | None:
+        """The first row of a query."""
+        with closing(self._jdbc.createStatement()) as statement:
+            result = statement.executeQuery(sql)
+            columns = range(1, result.getMetaData().getColumnCount() + 1)
+            return list(map(result.getObject, columns)) if result.next() else None
+
+    def count(self, spec: TableSpec) -> int:
+        return int(self.first(f"SELECT COUNT(*) FROM {spec.name}")[0])
+
+    def create(self, spec: TableSpec) -> None:
+        own_type = self._dialect.getJDBCType(self._spark._jsparkSession.parseDataType('"string"'))
+        text = own_type.get().databaseTypeDefinition() if own_type.isDefined() else "TEXT"
+        parts = [
+            f"{self._listed([name])} {f'{KEY_TYPE} NOT NULL' if name in spec.key else text}"
+            for name in spec.columns
+        ]
+        parts.append(f"PRIMARY KEY ({self._listed(spec.key)})")
+        if spec.parent:
+            link = self._listed(spec.link)
+            parts.append(
+                f"FOREIGN KEY ({link}) REFERENCES {spec.parent.name} ({link}) ON DELETE CASCADE"
+            )
+        self.execute(f"CREATE TABLE {spec.name} ({', '.join(parts)})")
+
+    def empty(self, spec: TableSpec) -> None:
+        """Most databases refuse to truncate a table that a foreign key refers to."""
+        try:
+            self.execute(f"TRUNCATE TABLE {spec.name}")
+        except Py4JJavaError:
+            self.execute(f"DELETE FROM {spec.name}")
+
+    def definition(self, spec: TableSpec) -> TableDefinition:
+        about = self._jdbc.getMetaData()
+        name = spec.name.upper() if about.storesUpperCaseIdentifiers() else spec.name
+        table = (self._jdbc.getCatalog(), self._jdbc.getSchema(), name)
+
+        def listing(result, position: str, *fields: str) -> list[list[str]]:
+            """Each of the ``fields`` of a metadata result, in the order of ``position``."""
+            rows = []
+            with closing(result):
+                while result.next():
+                    rows.append([result.getInt(position), *map(result.getString, fields)])
+            return [[row[n] for row in sorted(rows)] for n in range(1, len(fields) + 1)]
+
+        [columns] = listing(about.getColumns(*table, "%"), "ORDINAL_POSITION", "COLUMN_NAME")
+        [key] = listing(about.getPrimaryKeys(*table), "KEY_SEQ", "COLUMN_NAME")
+        parents, referred, rules = listing(
+            about.getImportedKeys(*table), "KEY_SEQ", "PKTABLE_NAME", "PKCOLUMN_NAME", "DELETE_RULE"
+        )
+        if not parents:
+            return TableDefinition(columns, key, None, [], None)
+        return TableDefinition(columns, key, parents[0], referred, DELETE_RULES[int(rules[0])])
+
+    def ignores_trailing_blanks(self, spec: TableSpec) -> bool:
+        one_row = f"(SELECT COUNT(*) AS n FROM {spec.name} WHERE 1 = 0) one_row"
+        return self.first(f"SELECT n FROM {one_row} WHERE 'a' = 'a '") is not None
+
+    def key_ranges(self, spec: TableSpec, table: TableDefinition, n_ranges: int) -> list[str]:
+        """Up to ``n_ranges`` conditions on the key that together match every row exactly once.
+
+        The database picks the bounds, each by stepping on from the last, so they follow its own
+        order of text and cost one walk along its index.
         """
-        counting = f"(SELECT COUNT(*) AS n FROM {spec.name}) counted"
-        expected, read = rows.count(), rows.sparkSession.read
-        for attempt in range(WRITE_ATTEMPTS):
-            self._write(rows, spec, "overwrite" if attempt else "append")
-            [found] = read.jdbc(self.url, counting, properties=self._options).first()
-            if found == expected:
-                return
-        raise RuntimeError(f"database table {spec.name} has {found} rows instead of {expected}")
+        key, nullable = table.key or known_columns(spec.required_key, table.columns), not table.key
+        columns = [self._comparable(spec, name) for name in key]
+        filled = " AND ".join(f"{column} IS NOT NULL" for column in columns)
+        step, lower, upper = math.ceil(self.count(spec) / n_ranges), [filled], []
+        while len(lower) < n_ranges and (
+            bound := self.first(
+                f"SELECT {', '.join(columns)} FROM {spec.name} WHERE {lower[-1]}"
+                f" ORDER BY {', '.join(columns)} {self._skip.format(step)}"
+            )
+        ):
+            lower.append(f"{filled} AND {self._compare(columns, '>=', bound)}")
+            upper.append(self._compare(columns, "<", bound))
+        ranges = [f"{start} AND {stop}" for start, stop in zip(lower, [*upper, "1 = 1"])]
+        return [f"{ranges[0]} OR NOT ({filled})" if nullable else ranges[0], *ranges[1:]]
 
-    def _write(self, rows: DataFrame, spec: TableSpec, mode: str) -> None:
-        sliced = conform(rows, spec).withColumn(SLICE, F.pmod(F.hash(*spec.key), F.lit(SLICES)))
-        writer = sliced.repartition(self.connections, SLICE).write
-        writer.jdbc(self.url, spec.name, mode=mode, properties=self._options)
+    def _comparable(self, spec: TableSpec, name: str) -> str:
+        """Large objects have no order, so their beginnings stand in for them."""
+        column = self._listed([name])
+        with closing(self._jdbc.prepareStatement(f"SELECT {column} FROM {spec.name}")) as query:
+            is_large = "LOB" in query.getMetaData().getColumnTypeName(1)
+        return f"CAST({column} AS {KEY_TYPE})" if is_large else column
 
+    def _compare(self, columns: Sequence[str], sign: str, bound: Sequence[str]) -> str:
+        """``columns`` against ``bound`` in dictionary order, in a form that an index can serve."""
+        column, value = columns[0], self._dialect.compileValue(bound[0])
+        if len(columns) == 1:
+            return f"{column} {sign} {value}"
+        rest = self._compare(columns[1:], sign, bound[1:])
+        return f"{column} {sign[0]}= {value} AND ({column} {sign[0]} {value} OR {rest})"
 
-def _by_last_digit(column: str, n: int) -> list[str]:
-    """Up to ``n`` SQL conditions that together match every row exactly once."""
-    cases = " ".join(f"WHEN {column} LIKE '%{digit}' THEN {digit % n}" for digit in range(10))
-    return [f"CASE {cases} ELSE 0 END = {task}" for task in range(min(n, 10))]
+    def _listed(self, columns: Iterable[str]) -> str:
+        return ", ".join(map(self._dialect.quoteIdentifier, columns))
 
 
 def configured_database(spark: SparkSession) -> Database | None:
@@ -116,6 +295,13 @@ def configured_database(spark: SparkSession) -> Database | None:
     return Database(url, properties, connections) if url else None
 
 
+def required_database(spark: SparkSession) -> Database:
+    database = configured_database(spark)
+    if database is None:
+        raise ValueError(f"name the database in the Spark setting {SETTINGS_PREFIX}url")
+    return database
+
+
 @contextmanager
 def embedded_database(spark: SparkSession) -> Iterator[Database]:
     """A throwaway Derby database inside Spark's own JVM, for trials and tests.
@@ -132,7 +318,7 @@ def embedded_database(spark: SparkSession) -> Iterator[Database]:
     url = f"jdbc:derby:{'' if folder.scheme in ('', 'file') else 'memory:'}{folder.path}/tables"
     java.sql.DriverManager.getConnection(f"{url};create=true").close()
     try:
-        yield Database(url)
+        yield Database(url, connections=4)
     finally:
         try:
             java.sql.DriverManager.getConnection(f"{url};shutdown=true")
