@@ -70,6 +70,6 @@ class SharedPath:
 
 def files_fingerprint(spark: SparkSession, paths: Iterable[str]) -> str:
     """A text that changes when a file is added, removed or rewritten. No contents are read."""
-    files = spark.read.format("binaryFile").load(list(paths))
+    files = spark.read.format("binaryFile").load(list(paths), recursiveFileLookup=True)
     digest = "bit_xor(xxhash64(path, length, modificationTime))"
     return files.selectExpr(f"concat_ws(':', count(*), {digest})").first()[0]

@@ -21,9 +21,12 @@ from kerbstone.sources.csv_files import (
 from kerbstone.sources.deliveries import table_path
 
 
-def explore_job(spark: SparkSession, paths: FilePaths) -> DataFrame:
+def explore_job(spark: SparkSession, paths: FilePaths, by_header: bool = True) -> DataFrame:
     """Per file and column: its accepted lines, its filled cells and its inferred type."""
-    tables = {spec: parse_lines(read_lines(spark, paths[spec], spec), spec) for spec in paths}
+    tables = {
+        spec: parse_lines(read_lines(spark, path, spec, by_header), spec)
+        for spec, path in paths.items()
+    }
     return infer_column_types(tables).selectExpr(
         "concat(table_name, '.csv') AS file_name",
         "column_name",

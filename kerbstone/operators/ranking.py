@@ -16,6 +16,15 @@ from kerbstone.runtime import cut_lineage
 MAX_BROADCAST_BLOCKS = 500_000
 
 
+def measure_blocks(
+    rows: DataFrame, columns: Sequence[str], position: str, *more: Column
+) -> DataFrame:
+    """One row per block, as named by its group and block ``columns``, with any ``more`` totals."""
+    return rows.groupBy(*columns).agg(
+        F.expr("count(*) AS _size"), F.expr(f"max({quoted(position)}) AS _last"), *more
+    )
+
+
 def number_across_blocks(
     rows: DataFrame,
     block: Sequence[str],
@@ -24,14 +33,15 @@ def number_across_blocks(
     *,
     order: Sequence[Column | str],
     group: Sequence[str],
+    blocks: DataFrame | None = None,
 ) -> DataFrame:
     """Number rows from 1 in each ``group``, given a ``position`` that has no gaps in a block.
 
-    ``order`` sorts the blocks, and may use only the ``block`` columns.
+    ``order`` sorts the blocks, and may use only the ``block`` columns. ``blocks`` is the result of
+    ``measure_blocks``, if the caller has it already.
     """
-    blocks = rows.groupBy(*group, *block).agg(
-        F.expr("count(*) AS _size"), F.expr(f"max({quoted(position)}) AS _last")
-    )
+    if blocks is None:
+        blocks = measure_blocks(rows, [*group, *block], position)
     so_far = F.sum("_size").over(Window.partitionBy(*group).orderBy(*order))
     shifts = blocks.select(*group, *block, (so_far - F.col("_last")).alias("_shift"))
     shifts = broadcast_if_small(shifts, MAX_BROADCAST_BLOCKS)

@@ -4,17 +4,22 @@ Files are read as lines and parsed with ``from_csv``. ``spark.read.csv`` would h
 has to account for: the number of a line, headers repeated inside a file, and surplus fields.
 """
 
+import csv
 from collections.abc import Iterable, Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from kerbstone.filesystem import SharedPath
 from kerbstone.functions.numbers import is_bare_integer, strip_leading_zeros
 from kerbstone.functions.sql_text import quoted
-from kerbstone.operators.columns import map_cells
-from kerbstone.operators.ranking import number_across_blocks
-from kerbstone.runtime import materialize, run_concurrently
+from kerbstone.operators.columns import known_columns, map_cells
+from kerbstone.operators.joins import broadcast_if_small
+from kerbstone.operators.ranking import measure_blocks, number_across_blocks
+from kerbstone.runtime import cut_lineage, materialize, run_concurrently
 from kerbstone.schema import ROW_ORDER, TABLES, Tables, TableSpec
 
 FilePaths = Mapping[TableSpec, str]
@@ -35,6 +40,17 @@ MISSING_SPELLINGS = ("", "NA", "N/A", "NULL", "NaN")
 # The column that holds the text of a line with too many fields, and null for any other line.
 MALFORMED_LINE = "malformed_line"
 
+# The column that says how a line's file is laid out. Lines without it have the usual layout.
+LAYOUT = "layout"
+LAYOUT_TYPE = "STRUCT<header: STRING, width: INT, fields: ARRAY<INT>>"
+MAX_LAYOUTS = 10_000
+MAX_BROADCAST_FILES = 100_000
+
+BLOCK = ["part_path", "block_start"]
+
+# The byte order mark that some editors put before a header, read as Latin-1.
+BYTE_ORDER_MARK = "\xef\xbb\xbf"
+
 
 def find_files(spark: SparkSession, folder: str, specs: Iterable[TableSpec] = TABLES) -> FilePaths:
     """Each table's ``<table>.csv`` in ``folder``, whatever the case of its name."""
@@ -66,19 +82,61 @@ def restore_files(
     return {spec: str(path) for spec, path in paths.items()}
 
 
-def read_lines(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
-    """The bytes of each line of a file, or of a folder of parts, with where it was found."""
-    return spark.read.text(path, lineSep="\n").selectExpr(
+def read_lines(
+    spark: SparkSession, path: str, spec: TableSpec, by_header: bool = True
+) -> DataFrame:
+    """The bytes of each line of a file, or of all files below a folder, with where it was found.
+
+    With ``by_header``, each file begins with a header that says which field is which column,
+    whatever their order, case or quoting. A column that it leaves out is null. A header with an
+    unknown or repeated name, or without a key column, raises ValueError. Otherwise the fields
+    are the table's columns in order, and headers may be missing.
+    """
+    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).selectExpr(
         f"'{spec.file_name}' AS file_name",
         "_metadata.file_path AS part_path",
         "_metadata.file_block_start AS block_start",
-        "monotonically_increasing_id() AS scan_id",
         r"if(endswith(value, '\r'), substring(binary(value), 1, octet_length(value) - 1),"
         " binary(value)) AS line",
     )
-
-
-def number_lines(lines: DataFrame) -> DataFrame:
+    placed = lines.withColumn("scan_id", F.monotonically_increasing_id())
+    return placed.join(_layouts(lines, spec), "part_path", "left") if by_header else placed
+
+
+def _layouts(lines: DataFrame, spec: TableSpec) -> DataFrame:
+    """The ``layout`` of each ``part_path``, from its first line that isn't empty."""
+    first_blocks = lines.where("block_start = 0 AND octet_length(line) > 0")
+    by_file = first_blocks.withColumn("scan_id", F.monotonically_increasing_id()).groupBy("part_path")
+    headers = cut_lineage(by_file.agg(F.min_by("line", "scan_id").alias("line")))
+    distinct = headers.select("line").distinct().take(MAX_LAYOUTS + 1)
+    if len(distinct) > MAX_LAYOUTS:
+        raise ValueError(f"the files of {spec.name} begin in over {MAX_LAYOUTS} different ways")
+    records = [
+        {"line": bytes(line), LAYOUT: _parse_header(line.decode(ENCODING), spec)}
+        for (line,) in distinct
+    ]
+    schema = StructType.fromDDL(f"line BINARY, {LAYOUT} {LAYOUT_TYPE}")
+    known = lines.sparkSession.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)))
+    layouts = headers.join(F.broadcast(known), "line").drop("line")
+    return broadcast_if_small(layouts, MAX_BROADCAST_FILES)
+
+
+def _parse_header(header: str, spec: TableSpec) -> dict:
+    """The header's text and ``width``, and for each column of the table its field, or -1."""
+    try:
+        [names] = csv.reader([header.removeprefix(BYTE_ORDER_MARK)], skipinitialspace=True)
+        columns = known_columns(map(str.strip, names), spec.columns)
+        if repeated := sorted({name for name in columns if columns.count(name) > 1}):
+            raise ValueError(f"repeated columns: {', '.join(repeated)}")
+        if missing := [name for name in spec.key if name not in columns]:
+            raise ValueError(f"missing key columns: {', '.join(missing)}")
+    except (ValueError, csv.Error) as error:
+        raise ValueError(f"a header of {spec.file_name} has {error}") from None
+    fields = [columns.index(name) if name in columns else -1 for name in spec.columns]
+    return {"header": header, "width": len(columns), "fields": fields}
+
+
+def number_lines(lines: DataFrame, blocks: DataFrame | None = None) -> DataFrame:
     """Replace the positions from ``read_lines`` by ``row_seq``, the line's number in its file.
 
     The positions hold for one scan only, so ``lines`` must have been written since.
@@ -86,11 +144,11 @@ def number_lines(lines: DataFrame) -> DataFrame:
     # Numbers in part names are padded, so that part 100000 follows part 99999.
     padded = F.regexp_replace("part_path", "([0-9]+)", "0" * 12 + "$1")
     part_order = F.regexp_replace(padded, "0*([0-9]{12,})", "$1")
-    block = ["part_path", "block_start"]
+    order = [part_order, *BLOCK]
     numbered = number_across_blocks(
-        lines, block, "scan_id", ROW_ORDER, order=[part_order, *block], group=["file_name"]
+        lines, BLOCK, "scan_id", ROW_ORDER, order=order, group=["file_name"], blocks=blocks
     )
-    return numbered.drop(*block, "scan_id")
+    return numbered.drop("block_start", "scan_id")
 
 
 def line_text() -> Column:
@@ -106,16 +164,20 @@ def field_count(text: Column) -> Column:
 
 def _split_lines(lines: DataFrame, spec: TableSpec) -> DataFrame:
     """Replace ``line`` by its cells, ``malformed_line`` and whether it ``is_record`` at all."""
-    carried = [quoted(column) for column in lines.columns if column != "line"]
-    text = F.col("text")
+    carried = [quoted(column) for column in lines.columns if column not in ("line", LAYOUT)]
+    text, by_header = F.col("text"), LAYOUT in lines.columns
+    header, width = spec.header_line, len(spec.columns)
+    if by_header:
+        header, width = F.col(f"{LAYOUT}.header"), F.col(f"{LAYOUT}.width")
     measured = lines.withColumn("text", line_text()).withColumns(
-        {
-            "is_record": ~text.isin("", spec.header_line),
-            "fits": field_count(text) <= len(spec.columns),
-        }
+        {"is_record": ~text.isin("", spec.header_line, header), "fits": field_count(text) <= width}
     )
     cells = F.from_csv(text, spec.stored_schema.toDDL(), CSV_OPTIONS)
     parsed = measured.withColumn("cells", F.when(F.expr("is_record AND fits"), cells))
+    if by_header:
+        named = [f"get(row, {LAYOUT}.fields[{n}]) {quoted(c)}" for n, c in enumerate(spec.columns)]
+        in_file_order = parsed.withColumn("row", F.expr("array(cells.*)"))
+        parsed = in_file_order.withColumn("cells", F.expr(f"struct({', '.join(named)})"))
     columns = parsed.selectExpr(
         *carried, "cells.*", f"if(fits, NULL, text) AS {MALFORMED_LINE}", "is_record"
     )
@@ -140,26 +202,28 @@ def well_formed(records: DataFrame) -> DataFrame:
     return records.where(f"{MALFORMED_LINE} IS NULL").drop(MALFORMED_LINE)
 
 
-def csv_scan(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
+def csv_scan(spark: SparkSession, path: str, spec: TableSpec, by_header: bool = True) -> DataFrame:
     """Read a whole file for loading: ``row_seq``, the source columns and ``malformed_line``.
 
     Columns that hold only integers lose their leading zeros, so that ``0930`` and ``930`` are
     the same code. Telling which these are takes a pass of its own, so the file is parsed once
     into scratch Parquet.
     """
-    lines = materialize(_split_lines(read_lines(spark, path, spec), spec), "parsed")
-    only_integers = lines.agg(*[F.bool_and(is_bare_integer(name)) for name in spec.columns]).first()
+    lines = materialize(_split_lines(read_lines(spark, path, spec, by_header), spec), "parsed")
+    flags = [F.bool_and(is_bare_integer(name)).alias(name) for name in spec.columns]
+    blocks = cut_lineage(measure_blocks(lines, ["file_name", *BLOCK], "scan_id", *flags))
+    only_integers = blocks.agg(*map(F.bool_and, spec.columns)).first()
     integers = [column for column, flag in zip(spec.columns, only_integers) if flag]
-    records = number_lines(lines).where("is_record")
+    records = number_lines(lines, blocks).where("is_record")
     # Keys are converted apart from the rest, so that checking them reads no other column.
     for group in (spec.key, spec.attributes):
         records = map_cells(records, [c for c in group if c in integers], strip_leading_zeros)
     return records.select(ROW_ORDER, *spec.columns, MALFORMED_LINE)
 
 
-def scan_files(spark: SparkSession, paths: FilePaths) -> Tables:
+def scan_files(spark: SparkSession, paths: FilePaths, by_header: bool = True) -> Tables:
     """``csv_scan`` for several files at once."""
-    records = run_concurrently(spark, lambda spec: csv_scan(spark, paths[spec], spec), paths)
+    records = run_concurrently(spark, lambda t: csv_scan(spark, paths[t], t, by_header), paths)
     return dict(zip(paths, records))
 
 
@@ -174,7 +238,13 @@ def check_lines(lines: DataFrame) -> DataFrame:
     header = per_file(spec.header_line for spec in TABLES)
     expected = per_file(len(spec.columns) for spec in TABLES)
     known = lines.where(file_name.isin([spec.file_name for spec in TABLES]))
-    five_starts = known.groupBy("file_name").agg(F.min(ROW_ORDER).alias("first_line"))
+    file = "file_name"
+    if LAYOUT in lines.columns:
+        file, header, expected = "part_path", F.col(f"{LAYOUT}.header"), F.col(f"{LAYOUT}.width")
+        starts = known.where(line_text() == header)
+    else:
+        starts = known
+    first_lines = starts.groupBy(file).agg(F.min(ROW_ORDER).alias("first_line"))
 
     text, n_fields = F.col("line_text"), F.col("n_fields")
     n_quotes = F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))
@@ -188,7 +258,7 @@ def check_lines(lines: DataFrame) -> DataFrame:
     return (
         known.withColumn("line_text", line_text())
         .withColumn("n_fields", field_count(text))
-        .join(F.broadcast(five_starts), "file_name")
+        .join(broadcast_if_small(first_lines, MAX_BROADCAST_FILES), file, "left")
         .select(ROW_ORDER, "file_name", problem.alias("problem"), "n_fields", "line_text")
         .where("problem IS NOT NULL")
     )

@@ -9,7 +9,8 @@ from hypothesis import strategies as st
 
 from kerbstone.filesystem import files_fingerprint
 from kerbstone.jobs.exploration import check_files_job, explore_job
-from kerbstone.schema import HOLIDAYS, USERS, VEHICLES
+from kerbstone.jobs.loading import load_files_job
+from kerbstone.schema import ACCIDENTS, HOLIDAYS, USERS, VEHICLES
 from kerbstone.sources.csv_files import (
     MISSING_SPELLINGS,
     csv_scan,
@@ -62,13 +63,50 @@ def test_scan_numbers_lines_and_marks_the_malformed(spark, tmp_path, end):
     )
 
 
+def test_each_file_is_read_by_its_own_header(spark, tmp_path):
+    files = {
+        "2009.csv": ['"Num_Acc","mois","jour","hrmn"', "1,1,12,0930"],
+        "2010.csv": ["", "hrmn,jour,mois,num_acc", "0930,12,1,2", "hrmn,jour,mois,num_acc"],
+        "2011.csv": ["\xef\xbb\xbfJOUR, NUM_ACC", "12,3", "12,4,surplus"],
+        "2012.csv": [],
+    }
+    for name, lines in files.items():
+        write(tmp_path / "years" / name, *lines, end="\r\n")
+    scanned = csv_scan(spark, str(tmp_path / "years"), ACCIDENTS)
+    assert rows_of(scanned, "row_seq", "num_acc", "mois", "jour", "hrmn", "malformed_line") == bag(
+        (2, "1", "1", "12", "930", None),
+        (5, "2", "1", "12", "930", None),
+        (8, "3", None, "12", None, None),
+        (9, None, None, None, None, "12,4,surplus"),
+    )
+    problems = check_files_job(spark, {ACCIDENTS: str(tmp_path / "years")})
+    assert rows_of(problems, "row_seq", "problem") == bag(
+        (3, "empty"), (6, "repeated_header"), (9, "too_many_fields")
+    )
+
+
+@pytest.mark.parametrize(
+    "header, complaint",
+    [
+        ("ds,holiday,region", "unknown columns: region"),
+        ("ds,DS", "repeated columns: ds"),
+        ("holiday", "missing key columns: ds"),
+        ("2020-05-01,no header", "unknown columns"),
+    ],
+)
+def test_a_bad_header_is_refused_before_anything_is_replaced(store, tmp_path, header, complaint):
+    with pytest.raises(ValueError, match=f"holidays.csv has {complaint}"):
+        load_files_job(store, {HOLIDAYS: write(tmp_path / "h.csv", header, "a,b")})
+    assert not Path(str(store.root)).exists()
+
+
 def test_line_numbers_run_across_blocks_and_parts(spark, tmp_path, configure):
     configure("spark.sql.files.maxPartitionBytes", "1500")
     configure("spark.sql.files.openCostInBytes", "0")
     parts = {99998: range(1, 40), 99999: range(40, 900), 100000: range(900, 990)}
     for part, numbers in parts.items():
         write(tmp_path / "parts" / f"part-{part}", *[f"{number},day" for number in numbers])
-    scanned = csv_scan(spark, str(tmp_path / "parts"), HOLIDAYS)
+    scanned = csv_scan(spark, str(tmp_path / "parts"), HOLIDAYS, by_header=False)
     assert rows_of(scanned, "row_seq", "ds") == bag(*[(n, str(n)) for n in range(1, 990)])
 
 
@@ -101,11 +139,12 @@ def test_files_are_checked_by_line_number(spark, tmp_path):
 
 def test_an_open_quote_does_not_swallow_the_next_line(spark, tmp_path):
     path = write(tmp_path / "h.csv", 'a,"open', 'b,stray"quote', "c,fine")
-    assert rows_of(csv_scan(spark, path, HOLIDAYS), "ds") == bag(("a",), ("b",), ("c",))
+    scanned = csv_scan(spark, path, HOLIDAYS, by_header=False)
+    assert rows_of(scanned, "ds") == bag(("a",), ("b",), ("c",))
 
 
 def test_types_are_inferred_per_column(spark, tmp_path):
-    path = write(tmp_path / "v.csv", "1,1,1.5,1,,1d", " +2 ,,1e3,-,NA,2")
+    path = write(tmp_path / "v.csv", VEHICLES.header_line, "1,1,1.5,1,,1d", " +2 ,,1e3,-,NA,2")
     types = dict(rows_of(explore_job(spark, {VEHICLES: path}), "column_no", "inferred_type").keys())
     assert [types[no] for no in range(1, 7)] == "integer float float text float text".split()
 
