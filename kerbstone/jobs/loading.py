@@ -1,15 +1,18 @@
 """Loading deliveries into the keyed tables, and keeping those tables up to date.
 
 Every job here publishes once, at its end. Readers therefore never see a repeated key, an orphan
-or a half-filled table, and a job that fails leaves the tables as they were.
+or a half-filled table, and a job that fails leaves the tables as they were. Append, merge and
+delete read and rewrite only the ranges of accident numbers that their batch names.
 """
 
+from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kerbstone.jobs.preparation import PEOPLE, people_follow_tables
 from kerbstone.operators.columns import conform, union_all
 from kerbstone.operators.constraints import (
     absent_rows,
@@ -29,6 +32,7 @@ from kerbstone.runtime import run_concurrently, run_parents_first
 from kerbstone.schema import (
     PEOPLE_TABLES,
     PERSON_KEY,
+    REMOVALS,
     ROW_ORDER,
     TABLES,
     USERS,
@@ -37,6 +41,7 @@ from kerbstone.schema import (
     descendants,
 )
 from kerbstone.sources.csv_files import MALFORMED_LINE, FilePaths, scan_files
+from kerbstone.sources.key_ranges import ACCIDENT_NUMBER, KEY_RANGE, Ranges, ranges_of
 from kerbstone.sources.store import Draft, Snapshot, TableFiles, TableStore
 
 # Why a row is set aside, in the order in which the reasons are tried.
@@ -96,9 +101,14 @@ def load_job(
     return LoadResult(counts, refused)
 
 
-def load_files_job(store: TableStore, paths: FilePaths, **options) -> LoadResult:
-    """``load_job`` for CSV files. A quarantined line's ``row_seq`` is its number in its file."""
-    return load_job(store, scan_files(store.spark, paths), **options)
+def load_files_job(
+    store: TableStore, paths: FilePaths, by_header: bool = True, **options
+) -> LoadResult:
+    """``load_job`` for CSV files. A quarantined line's ``row_seq`` is its number in its file.
+
+    A file with an unusable header is refused before anything is replaced; see ``read_lines``.
+    """
+    return load_job(store, scan_files(store.spark, paths, by_header), **options)
 
 
 def append_job(store: TableStore, batch: Tables) -> None:
@@ -108,14 +118,18 @@ def append_job(store: TableStore, batch: Tables) -> None:
     draft.publish()
 
 
-def insert_if_absent(draft: Draft, spec: TableSpec, batch: DataFrame) -> TableFiles:
+def insert_if_absent(
+    draft: Draft, spec: TableSpec, batch: DataFrame, ranges: Ranges = None
+) -> TableFiles:
     """Append the batch's first row of each key that isn't stored, if its parent is.
 
-    Returns the rows that lacked only their parent, with their ``row_seq``.
+    ``ranges`` spares a pass over the batch if its key ranges are known. Returns the rows that
+    lacked only their parent, with their ``row_seq``.
     """
     rows = conform(batch, spec, carry=[ROW_ORDER])
-    absent = absent_rows(rows, draft.read_if_present(spec.name), spec)
-    marked = _mark_stored_parents(draft, spec, absent, source=rows)
+    ranges = ranges_of(rows) if ranges is None else ranges
+    absent = absent_rows(rows, draft.read_if_present(spec.name, ranges), spec)
+    marked = _mark_stored_parents(draft, spec, absent, rows, ranges)
     parts = draft.write_parts(spec.name, marked, F.expr("if(has_parent, 'loaded', 'orphan')"))
     draft.append(spec.name, parts["loaded"].select(spec.columns))
     return parts["orphan"].select(rows.columns)
@@ -129,41 +143,59 @@ def merge_job(store: TableStore, spec: TableSpec, batch: DataFrame) -> DataFrame
     """
     draft = store.draft()
     rows = with_key(conform(batch, spec, carry=[ROW_ORDER]), spec)
-    latest = dedup_by_key(rows, spec.key, latest=True)
-    corrections = _mark_stored_parents(draft, spec, latest, source=rows).where("has_parent")
-    merged = draft.write(spec.name, upsert_rows(draft.read(spec.name), corrections, spec))
-    draft.replace(spec.name, merged.select(spec.columns))
+    latest, ranges = dedup_by_key(rows, spec.key, latest=True), ranges_of(rows)
+    corrections = _mark_stored_parents(draft, spec, latest, rows, ranges).where("has_parent")
+    upserted = upsert_rows(draft.read(spec.name, ranges), corrections, spec)
+    untouched = draft.read_files(draft.tables[spec.name].split(ranges)[1])
+    merged = draft.write_by_range(spec.name, upserted)
+    draft.replace_ranges(spec.name, ranges, merged.select(spec.columns))
     draft.publish()
-    return draft.read_files(merged)
+    return draft.read_files(merged).union(untouched.withColumn("outcome", F.lit("untouched")))
 
 
 def delete_job(store: TableStore, removals: DataFrame) -> DataFrame:
     """Withdraw accidents and vehicles, with every row that depends on them.
 
-    Returns the ``table_name``, key and ``cause`` of each deleted row.
-    """
-    draft = store.draft()
-
-    def delete_from(stored: DataFrame, spec: TableSpec) -> DataFrame:
-        marked = mark_withdrawn(stored, removals, spec)
-        parts = draft.write_parts(spec.name, marked, F.expr("if(cause IS NULL, 'kept', 'deleted')"))
-        draft.replace(spec.name, parts["kept"].select(spec.columns))
-        return draft.read_files(parts["deleted"].select([*spec.key, "cause"]))
+    Their rows also leave the quarantines, the predictions and any other table that has accident
+    numbers. ``people`` is dropped if ``current_people`` can prepare it again. Afterwards, only
+    folders that ``unused_folders`` lists hold a withdrawn cell.
 
-    deleted = per_table(draft.read_all(PEOPLE_TABLES), delete_from)
+    Returns the ``table_name``, key and ``cause`` of each row deleted from a keyed table.
+    """
+    draft, requests = store.draft(), conform(removals, REMOVALS)
+    ranges, keyed = ranges_of(requests), draft.read_all(PEOPLE_TABLES)
+    if people_follow_tables(draft):
+        draft.drop(PEOPLE)
+
+    def delete_from(name: str) -> DataFrame:
+        stored = draft.read(name, ranges)
+        marked = mark_withdrawn(stored, requests)
+        parts = draft.write_parts(name, marked, F.expr("if(_cause IS NULL, 'kept', 'deleted')"))
+        draft.replace_ranges(name, ranges, parts["kept"].select(stored.columns))
+        return draft.read_files(parts["deleted"])
+
+    names = [name for name, files in draft.tables.items() if ACCIDENT_NUMBER in files.schema.names]
+    deleted = dict(zip(names, run_concurrently(store.spark, delete_from, names)))
     draft.publish()
-    return deleted.select("table_name", *PERSON_KEY, "cause")
+    listed = per_table(keyed, lambda _, spec: deleted[spec.name].select(*spec.key, "_cause"))
+    return listed.selectExpr("table_name", *PERSON_KEY, "_cause AS cause")
 
 
 def compact_job(store: TableStore) -> None:
-    """Rewrite the tables that appends have left in several folders, into evenly sized files."""
+    """Rewrite the key ranges and tables that appends have left in several folders."""
     draft = store.draft()
 
     def rewrite(name: str) -> None:
-        draft.replace(name, draft.read(name).hint("rebalance"))
-
-    scattered = [name for name, files in draft.tables.items() if len(files.folders) > 1]
-    run_concurrently(store.spark, rewrite, scattered)
+        folders = [folder.rpartition(f"/{KEY_RANGE}=") for folder in draft.tables[name].folders]
+        if all(partitioned for _, partitioned, _ in folders):
+            per_range = Counter(int(own) for *_, own in folders)
+            if ranges := frozenset(own for own, n in per_range.items() if n > 1):
+                rewritten = draft.write_by_range(name, draft.read(name, ranges))
+                draft.replace_ranges(name, ranges, rewritten)
+        elif len(folders) > 1:
+            draft.replace(name, draft.write_by_range(name, draft.read(name).hint("rebalance")))
+
+    run_concurrently(store.spark, rewrite, list(draft.tables))
     draft.publish()
 
 
@@ -208,12 +240,12 @@ def _reload(draft: Draft, spec: TableSpec, rows: DataFrame, origin: str | None)
 
 
 def _mark_stored_parents(
-    stored: Snapshot, spec: TableSpec, keyed: DataFrame, source: DataFrame
+    stored: Snapshot, spec: TableSpec, keyed: DataFrame, source: DataFrame, ranges: Ranges
 ) -> DataFrame:
     """Add ``has_parent`` to ``keyed``, the deduplicated rows of the batch ``source``."""
     if not spec.parent:
         return mark_parents(keyed, None, spec, hot={})
-    parents = semi_join(stored.read(spec.parent.name), source, spec.parent)
+    parents = semi_join(stored.read(spec.parent.name, ranges), source, spec.parent)
     return mark_parents(keyed, parents, spec, find_hot_keys(source, spec.link))
 
 

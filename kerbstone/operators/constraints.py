@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 
 from kerbstone.functions.cells import all_filled, packed
 from kerbstone.functions.sql_text import quoted
-from kerbstone.operators.columns import conform
 from kerbstone.operators.dedup import dedup_by_key, distinct_rows, mark_firsts
 from kerbstone.operators.joins import HotKeys, even_keys, find_hot_keys, lookup
 from kerbstone.runtime import cut_lineage
-from kerbstone.schema import ACCIDENTS, REMOVALS, ROW_ORDER, VEHICLES, TableSpec
+from kerbstone.schema import ACCIDENTS, PERSON_KEY, ROW_ORDER, VEHICLES, TableSpec
 
 
 def with_key(rows: DataFrame, spec: TableSpec) -> DataFrame:
@@ -64,16 +63,28 @@ def screen_rows(rows: DataFrame, spec: TableSpec, parent: DataFrame | None) -> D
     key) and ``orphan``, and null for a row that passes. Without hot keys, one shuffle serves
     both checks.
     """
-    keyed = with_key(rows, spec)
-    hot = find_hot_keys(keyed, spec.key)
+    hot = find_hot_keys(with_key(rows, spec), spec.key)
     others = [column for column in rows.columns if column not in (*spec.key, ROW_ORDER)]
-    compact = keyed.select(*spec.key, ROW_ORDER, packed(others).alias("others"))
-    firsts = mark_firsts(compact, spec.key, even_keys(hot, spec.link, spec.key))
+    # Rows with a null key travel with the rest. Their row_seq stands in for the first key column,
+    # so that they don't all meet in one task.
+    first, has_key = spec.key[0], all_filled(spec.required_key)
+    stand_in = F.col(ROW_ORDER).cast(rows.schema[first].dataType)
+    compact = rows.select(
+        F.when(has_key, F.col(first)).otherwise(stand_in).alias(first),
+        *spec.key[1:],
+        ROW_ORDER,
+        has_key.alias("has_key"),
+        F.when(~has_key, F.col(first)).alias("displaced"),
+        packed(others).alias("others"),
+    )
+    firsts = mark_firsts(compact, [*spec.key, "has_key"], even_keys(hot, spec.link, spec.key))
     marked = mark_parents(firsts, parent.hint("merge") if spec.parent else None, spec, hot)
-    reason = "CASE WHEN NOT is_first THEN 'repeated' WHEN NOT has_parent THEN 'orphan' END"
-    keyless = rows.where(~all_filled(spec.required_key)).withColumn("reason", F.lit("null_key"))
-    return keyless.unionByName(
-        marked.selectExpr(*map(quoted, spec.key), ROW_ORDER, "others.*", f"{reason} AS reason")
+    cells = {name: f"others.{quoted(name)}" for name in others}
+    cells[first] = f"if(has_key, {quoted(first)}, displaced) AS {quoted(first)}"
+    return marked.selectExpr(
+        *[cells.get(name, quoted(name)) for name in rows.columns],
+        """CASE WHEN NOT has_key THEN 'null_key' WHEN NOT is_first THEN 'repeated'
+                WHEN NOT has_parent THEN 'orphan' END AS reason""",
     )
 
 
@@ -116,24 +127,29 @@ def upsert_rows(stored: DataFrame, corrections: DataFrame, spec: TableSpec) -> D
     ).select("cells.*", "outcome")
 
 
-def mark_withdrawn(stored: DataFrame, removals: DataFrame, spec: TableSpec) -> DataFrame:
-    """Add ``cause``: whether the row's ``accident`` or ``vehicle`` is withdrawn, else null.
+def mark_withdrawn(stored: DataFrame, requests: DataFrame) -> DataFrame:
+    """Add ``_cause``: whether the row's ``accident`` or ``vehicle`` is withdrawn, else null.
 
-    A row's key begins with the keys of all its ancestors, so the cascade needs no chain of joins.
+    A withdrawn row keeps only its key; all its other cells become null. A row's key begins with
+    the keys of all its ancestors, so the cascade needs no chain of joins.
     """
-    requests = conform(removals, REMOVALS)
     withdrawn = {
         "accident": (ACCIDENTS, requests.where("num_veh IS NULL")),
         "vehicle": (VEHICLES, requests),
     }
-    hot = find_hot_keys(stored, spec.link) if spec.link != spec.key else None
-    marked = stored.withColumn("cause", F.lit(None).cast("string"))
+    key = [column for column in PERSON_KEY if column in stored.columns]
+    hot = find_hot_keys(stored, key)
+    marked = stored.withColumn("_cause", F.lit(None).cast("string"))
     for cause, (owner, asked) in withdrawn.items():
-        if owner in (*spec.ancestors, spec):
-            keys = key_scan(asked, owner).withColumn("_cause", F.lit(cause))
-            marked = lookup(marked, keys, owner.key, "left", hot=hot, spread_by=spec.key)
-            marked = marked.withColumn("cause", F.coalesce("cause", "_cause")).drop("_cause")
-    return marked
+        if set(owner.key) <= set(key):
+            keys = key_scan(asked, owner).withColumn("_asked", F.lit(cause))
+            marked = lookup(marked, keys, owner.key, "left", hot=hot)
+            marked = marked.withColumn("_cause", F.coalesce("_cause", "_asked")).drop("_asked")
+    cells = [
+        quoted(name) if name in key else f"if(_cause IS NULL, {quoted(name)}, NULL) {quoted(name)}"
+        for name in stored.columns
+    ]
+    return marked.selectExpr(*cells, "_cause")
 
 
 def pair_repeats(rows: DataFrame, spec: TableSpec) -> DataFrame:

@@ -5,7 +5,7 @@ Reports with a row per table or column list it even if the table is empty.
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from kerbstone.functions.cells import PLACEHOLDER, packed
@@ -81,8 +81,10 @@ def preview(rows: DataFrame, n: int) -> DataFrame:
     They are found from ``row_seq`` alone, and then fetched by a filter that lets the scan skip
     nearly all of the other columns' data.
     """
-    order, n_rows = rows.select(ROW_ORDER), rows.count()
-    first = zip(order.orderBy(F.asc(ROW_ORDER)).take(n), range(n_rows))
+    order, seen = rows.select(ROW_ORDER), Observation()
+    lowest = order.observe(seen, F.count("*").alias("n_rows")).orderBy(ROW_ORDER).take(n)
+    n_rows = seen.get["n_rows"] if lowest else 0
+    first = zip(lowest, range(n_rows))
     last = zip(order.orderBy(F.desc(ROW_ORDER)).take(n), reversed(range(n_rows)))
     indexes = {row[ROW_ORDER]: index for row, index in (*first, *last)}
     keys, values = (F.lit(list(part)).cast("array<bigint>") for part in (indexes, indexes.values()))

@@ -125,3 +125,17 @@ SELECT '{table}' AS table_name, '#' AS column_name, count(*) AS n_rows, count(@)
 FROM loaded_{table}"""
 
 LOAD_INTO_DATABASE = f"{WITH_LOADED} {for_columns(_COLUMN_SIZES)}"
+
+
+def _refreshed(spec: TableSpec) -> str:
+    parent = [spec.parent.name, ",".join(spec.link), "cascade"] if spec.parent else [None] * 3
+    table, columns, rule = (f"'{text}'" if text else "NULL::VARCHAR" for text in parent)
+    return f"""
+    SELECT '{spec.name}' AS table_name, (SELECT count(*) FROM history_{spec.name}) AS n_before,
+           count(*) AS n_after, {len(spec.columns)} AS n_columns,
+           '{",".join(spec.key)}' AS key_columns, {table} AS parent_table,
+           {columns} AS parent_columns, {rule} AS on_delete
+    FROM loaded_{spec.name}"""
+
+
+REFRESH_KEYED_DATABASE = f"{WITH_HISTORY} {for_tables(_refreshed)}"

@@ -9,6 +9,9 @@ table. A job that stops before that has changed nothing, and can simply run agai
     draft.append("users", new_users)
     draft.publish()
 
+Keyed tables are partitioned by ranges of accident numbers, with a folder for each, so that a job
+can read or replace some ranges and leave the files of the others alone.
+
 Nothing is ever deleted here; ``TableStore.unused_folders`` tells what may go. A store has one
 writer at a time.
 """
@@ -17,9 +20,10 @@ from __future__ import annotations
 
 import hashlib
 import json
+import re
 import uuid
 from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,10 +32,12 @@ from pyspark.sql.types import StructType
 
 from kerbstone.filesystem import SharedPath
 from kerbstone.runtime import scratch_folder
-from kerbstone.schema import TABLES, TableSpec
+from kerbstone.schema import PERSON_KEY, TABLES, TableSpec
+from kerbstone.sources.key_ranges import ACCIDENT_NUMBER, KEY_RANGE, Ranges, key_range
 
 VERSIONS = "_versions"
 PART = "part"
+RUN_FOLDER = re.compile(r"v\d+-[0-9a-f]{32}")
 
 
 class ConcurrentChangeError(RuntimeError):
@@ -60,6 +66,15 @@ class TableFiles:
     def select(self, columns: Sequence[str]) -> TableFiles:
         return TableFiles(StructType([self.schema[column] for column in columns]), self.folders)
 
+    def split(self, ranges: Ranges) -> tuple[TableFiles, TableFiles]:
+        """The folders that may hold rows of ``ranges``, and all others."""
+        inside, outside = [], []
+        for folder in self.folders:
+            _, partitioned, own = folder.rpartition(f"/{KEY_RANGE}=")
+            may_hold = ranges is None or not partitioned or int(own) in ranges
+            (inside if may_hold else outside).append(folder)
+        return TableFiles(self.schema, tuple(inside)), TableFiles(self.schema, tuple(outside))
+
 
 class Snapshot:
     """Tables as they are at one moment, with the notes that jobs keep about them."""
@@ -71,17 +86,19 @@ class Snapshot:
         self.tables: dict[str, TableFiles] = dict(tables)
         self.notes = dict(notes)
 
-    def read(self, name: str) -> DataFrame:
-        """The table's present rows. The result is not affected by later changes."""
+    def read(self, name: str, ranges: Ranges = None) -> DataFrame:
+        """The table's present rows, or at least those in ``ranges``, unaffected by later changes."""
         if name not in self.tables:
             raise LookupError(f"no table {name!r} in {self.root}")
-        return self.read_files(self.tables[name])
+        return self.read_files(self.tables[name].split(ranges)[0])
 
-    def read_if_present(self, name: str) -> DataFrame | None:
-        return self.read(name) if name in self.tables else None
+    def read_if_present(self, name: str, ranges: Ranges = None) -> DataFrame | None:
+        return self.read(name, ranges) if name in self.tables else None
 
-    def read_all(self, specs: Iterable[TableSpec] = TABLES) -> dict[TableSpec, DataFrame]:
-        return {spec: self.read(spec.name) for spec in specs}
+    def read_all(
+        self, specs: Iterable[TableSpec] = TABLES, ranges: Ranges = None
+    ) -> dict[TableSpec, DataFrame]:
+        return {spec: self.read(spec.name, ranges) for spec in specs}
 
     def create_views(self) -> None:
         """Let ``spark.sql`` and ``spark.table`` see each table's present rows under its name."""
@@ -99,6 +116,9 @@ class Snapshot:
     def version_file(self, version: int) -> SharedPath:
         return self.root / VERSIONS / f"{version:012d}.json"
 
+    def partitions_of(self, folder: str) -> list[str]:
+        return [f"{folder}/{entry}" for entry in (self.root / folder).names() if "=" in entry]
+
     def read_files(self, files: TableFiles) -> DataFrame:
         if not files.folders:
             nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in files.schema]
@@ -116,10 +136,14 @@ class TableStore(Snapshot):
         if published:
             self._open(int(published[-1].removesuffix(".json")))
 
-    def draft(self) -> Draft:
-        """Begin a change from the latest version, whoever published it."""
+    def refresh(self) -> None:
+        """Move on to the latest version, whoever published it."""
         while self.version_file(self.version + 1).exists():
             self._open(self.version + 1)
+
+    def draft(self) -> Draft:
+        """Begin a change from the latest version."""
+        self.refresh()
         return Draft(self)
 
     def save(self, name: str, rows: DataFrame, origin: str | None = None) -> DataFrame:
@@ -131,13 +155,23 @@ class TableStore(Snapshot):
 
     def unused_folders(self) -> list[str]:
         """Folders left by earlier versions and stopped jobs. Ask while no job is writing."""
-        used = {
-            folder.split(f"/{PART}=")[0]
-            for table in self.tables.values()
-            for folder in table.folders
-        }
-        written = [f"{name}/{run}" for name in self.tables for run in (self.root / name).names()]
-        return [str(self.root / folder) for folder in written if folder not in used]
+        used = {folder for table in self.tables.values() for folder in table.folders}
+        above_used = {folder.rsplit("/", levels)[0] for folder in used for levels in (1, 2)}
+
+        def unused_in(folder: str) -> Iterator[str]:
+            if folder in above_used:
+                for partition in self.partitions_of(folder):
+                    yield from unused_in(partition)
+            elif folder not in used:
+                yield str(self.root / folder)
+
+        return [
+            folder
+            for name in self.root.names()
+            for run in (self.root / name).names()
+            if not name.startswith("_") and RUN_FOLDER.fullmatch(run)
+            for folder in unused_in(f"{name}/{run}")
+        ]
 
     def _open(self, version: int) -> None:
         record = json.loads(self.version_file(version).read_text())
@@ -165,27 +199,46 @@ class Draft(Snapshot):
         return TableFiles(rows.schema, (folder,))
 
     def write_parts(self, name: str, rows: DataFrame, part: Column) -> Mapping[str, TableFiles]:
-        """Like ``write``, with one folder per value of ``part``, in a single pass over the rows."""
-        folder = self.new_folder(name)
-        rows.withColumn(PART, part).write.partitionBy(PART).parquet(str(self.root / folder))
+        """Like ``write``, with separate files per value of ``part``, in a single pass.
+
+        Rows with an accident number are partitioned further by its range, and sorted by key.
+        Rebalancing spreads a large range, or one huge accident, over several files.
+        """
+        folder, by_range = self.new_folder(name), ACCIDENT_NUMBER in rows.columns
+        layout = {PART: part, KEY_RANGE: key_range()} if by_range else {PART: part}
+        placed = rows.withColumns(layout)
+        if by_range:
+            key = [column for column in PERSON_KEY if column in rows.columns]
+            placed = placed.hint("rebalance", KEY_RANGE).sortWithinPartitions(*layout, *key)
+        placed.write.partitionBy(*layout).parquet(str(self.root / folder))
+
         parts = defaultdict(lambda: TableFiles(rows.schema))
-        for entry in (self.root / folder).names():
-            column, _, value = entry.partition("=")
-            if column == PART:
-                parts[value] = TableFiles(rows.schema, (f"{folder}/{entry}",))
+        for written in self.partitions_of(folder):
+            folders = self.partitions_of(written) if by_range else [written]
+            parts[written.rpartition("=")[2]] = TableFiles(rows.schema, tuple(folders))
         return parts
 
+    def write_by_range(self, name: str, rows: DataFrame) -> TableFiles:
+        """``write_parts`` with all rows in one part."""
+        return self.write_parts(name, rows, F.lit("all"))["all"]
+
     def replace(self, name: str, rows: DataFrame | TableFiles, origin: str | None = None) -> None:
         files = self.write(name, rows) if isinstance(rows, DataFrame) else rows
         self.tables[name] = TableFiles(files.schema, files.folders, origin)
 
-    def append(self, name: str, rows: DataFrame | TableFiles) -> None:
+    def replace_ranges(self, name: str, ranges: Ranges, files: TableFiles) -> None:
+        """Replace what ``read(name, ranges)`` gives. The table is created if need be."""
+        if name in self.tables:
+            self.tables[name] = self.tables[name].split(ranges)[1]
+        self.append(name, files)
+
+    def append(self, name: str, rows: DataFrame | TableFiles, origin: str | None = None) -> None:
         """Add rows to a table, which is created if need be."""
         table = self.tables.get(name, TableFiles(rows.schema))
         if rows.schema.simpleString() != table.schema.simpleString():
             raise ValueError(f"rows for {name!r} must be {table.schema.simpleString()}")
         added = self.write(name, rows) if isinstance(rows, DataFrame) else rows
-        self.tables[name] = TableFiles(table.schema, table.folders + added.folders)
+        self.tables[name] = TableFiles(table.schema, table.folders + added.folders, origin)
 
     def clear(self, name: str, schema: StructType) -> None:
         """Make a table empty, whether or not it exists."""

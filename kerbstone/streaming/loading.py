@@ -8,6 +8,7 @@ from kerbstone.jobs.loading import insert_if_absent
 from kerbstone.runtime import cached, run_parents_first
 from kerbstone.schema import ROW_ORDER, TABLES, TableSpec
 from kerbstone.sources.csv_files import parse_lines
+from kerbstone.sources.key_ranges import Ranges, ranges_of
 from kerbstone.sources.store import Draft, TableStore
 from kerbstone.streaming.inbox import into_store
 
@@ -26,19 +27,29 @@ def load_row_stream(rows: DataFrame, spec: TableSpec, store: TableStore) -> Data
 def load_line_stream(lines: DataFrame, store: TableStore) -> DataStreamWriter:
     """Keep all five tables loaded from a stream of CSV lines.
 
-    A row whose parent isn't loaded stays in ``<table>_waiting``, and is offered again with every
-    batch. Cells stay as written: whether a column holds only integers can't be known in a stream.
+    A row whose parent isn't loaded stays in ``<table>_waiting``, and is offered again whenever a
+    batch touches its range of accident numbers. Cells stay as written: whether a column holds only
+    integers can't be known in a stream.
     """
 
     def load_batch(draft: Draft, batch: DataFrame) -> None:
-        run_parents_first(store.spark, lambda spec: _load_file(draft, spec, batch), TABLES)
+        touched: dict[TableSpec, Ranges] = {}
+
+        def load_file(spec: TableSpec) -> None:
+            touched[spec] = _load_file(draft, spec, batch, touched.get(spec.parent))
+
+        run_parents_first(store.spark, load_file, TABLES)
 
     return into_store(lines, store, "load_lines", load_batch)
 
 
-def _load_file(draft: Draft, spec: TableSpec, batch: DataFrame) -> None:
+def _load_file(draft: Draft, spec: TableSpec, batch: DataFrame, of_parent: Ranges) -> Ranges:
+    """Load one table's lines, and return the key ranges in which it may have grown."""
     lines = batch.where(F.col("file_name") == spec.file_name).select(ROW_ORDER, "line")
     with cached(parse_lines(lines, spec)) as arrived:
-        waiting = draft.read_if_present(waiting_name(spec))
+        ranges = ranges_of(arrived) | of_parent if spec.parent else ranges_of(arrived)
+        waiting = draft.read_if_present(waiting_name(spec), ranges)
         offered = arrived if waiting is None else arrived.unionByName(waiting)
-        draft.replace(waiting_name(spec), insert_if_absent(draft, spec, offered))
+        orphans = insert_if_absent(draft, spec, offered, ranges)
+    draft.replace_ranges(waiting_name(spec), ranges, orphans)
+    return ranges

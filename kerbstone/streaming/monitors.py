@@ -1,10 +1,10 @@
 """Running counts over deliveries, in which every key counts once however often it is repeated.
 
-The keys seen so far are Spark's streaming state. Use the RocksDB state store for large histories,
-as ``build_session`` does.
+The keys seen so far are Spark's streaming state. It grows with the history, so it is kept in
+RocksDB rather than on the heap, unless the session names another state store.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +15,7 @@ from kerbstone.functions.labels import parse_label, shift_label
 from kerbstone.functions.sql_text import listed
 from kerbstone.operators.accidents import add_up
 from kerbstone.operators.constraints import with_key
+from kerbstone.runtime import cached
 from kerbstone.schema import ACCIDENTS, RECEIVED_ON, ROW_ORDER, SEVERITY, USERS, TableSpec
 from kerbstone.sources.store import Draft, TableStore
 from kerbstone.streaming.inbox import into_store
@@ -24,21 +25,38 @@ DAILY_ACCIDENTS = "daily_accidents"
 
 LATE_AFTER_DAYS = 60
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-def first_arrivals(rows: DataFrame, spec: TableSpec, values: Mapping[str, Column]) -> DataFrame:
-    """A stream, for update mode, of the ``values`` of each key's first row.
+
+def on_first_arrivals(
+    rows: DataFrame,
+    spec: TableSpec,
+    values: Mapping[str, Column],
+    store: TableStore,
+    name: str,
+    update: Callable[[Draft, DataFrame], None],
+) -> DataStreamWriter:
+    """A stream that gives ``update`` the ``values`` of each key's first row, exactly once.
 
     ``dropDuplicates`` would keep any one of the rows that share a key within a batch, and send
     all of them to one task. An aggregation picks the lowest ``row_seq`` and combines copies before
-    the shuffle. A key is new if the batch that first had it is also the latest to have it.
+    the shuffle. A key is new if it begins above the highest ``row_seq`` applied so far.
     """
-    arrived = with_key(rows, spec).withColumns({**values, "batch_time": F.current_timestamp()})
-    keys = arrived.groupBy(*spec.key).agg(
-        F.expr(f"min(struct(batch_time, {ROW_ORDER}, {listed(values)})) AS earliest"),
-        F.expr("max(batch_time) AS latest_time"),
-    )
-    new = keys.where("earliest.batch_time = latest_time")
-    return new.select(*[f"earliest.{name}" for name in values])
+    if rows.sparkSession.conf.get(STATE_STORE, None) is None:
+        rows.sparkSession.conf.set(STATE_STORE, ROCKSDB)
+    note = f"last row of {name}"
+
+    def update_with_new_keys(draft: Draft, keys: DataFrame) -> None:
+        applied = draft.notes.get(note)
+        with cached(keys if applied is None else keys.where(F.col(ROW_ORDER) > applied)) as new:
+            update(draft, new.drop(ROW_ORDER))
+            draft.notes[note] = new.agg(F.coalesce(F.max(ROW_ORDER), F.lit(applied))).first()[0]
+
+    by_key = with_key(rows, spec).withColumns(values).groupBy(*spec.key)
+    firsts = by_key.agg(F.expr(f"min(struct({ROW_ORDER}, {listed(values)})) AS earliest"))
+    writer = into_store(firsts.select("earliest.*"), store, name, update_with_new_keys)
+    return writer.outputMode("update")
 
 
 def monitor_class_balance(users: DataFrame, store: TableStore) -> DataStreamWriter:
@@ -54,8 +72,7 @@ def monitor_class_balance(users: DataFrame, store: TableStore) -> DataStreamWrit
         share = F.expr("n / sum(n) OVER (PARTITION BY received_month)")
         draft.replace(CLASS_BALANCE, totals.withColumn("share", share))
 
-    people = first_arrivals(users, USERS, facts)
-    return into_store(people, store, CLASS_BALANCE, update).outputMode("update")
+    return on_first_arrivals(users, USERS, facts, store, CLASS_BALANCE, update)
 
 
 def monitor_daily_accidents(reports: DataFrame, store: TableStore) -> DataStreamWriter:
@@ -70,8 +87,7 @@ def monitor_daily_accidents(reports: DataFrame, store: TableStore) -> DataStream
         totals = _add_to_stored(draft, DAILY_ACCIDENTS, counted, by=["accident_date"])
         draft.replace(DAILY_ACCIDENTS, totals)
 
-    accidents = first_arrivals(reports, ACCIDENTS, facts)
-    return into_store(accidents, store, DAILY_ACCIDENTS, update).outputMode("update")
+    return on_first_arrivals(reports, ACCIDENTS, facts, store, DAILY_ACCIDENTS, update)
 
 
 def _add_to_stored(draft: Draft, name: str, counts: DataFrame, by: Sequence[str]) -> DataFrame:
