@@ -17,9 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from kerbstone.jobs import loading
 from kerbstone.jobs.end_to_end import end_to_end_job
 from kerbstone.jobs.exploration import check_files_job, convert_job, explore_job
-from kerbstone.jobs.preparation import PEOPLE, prepare_job
+from kerbstone.jobs.preparation import current_people, prepare_from_database, prepare_from_store
 from kerbstone.jobs.scoring import predict_job, prediction_reply
-from kerbstone.jobs.training import train_job
+from kerbstone.jobs.training import calibrate_job, train_job
 from kerbstone.models.boosting import BoostingSettings
 from kerbstone.operators.columns import known_columns
 from kerbstone.operators.encoding import ENCODINGS
@@ -40,16 +40,14 @@ from kerbstone.schema import (
     ACCIDENTS,
     FEATURES,
     PEOPLE_TABLES,
-    PLACES,
     REMOVALS,
     TABLES,
     USERS,
-    VEHICLES,
     Tables,
     TableSpec,
 )
 from kerbstone.sources.csv_files import find_files, scan_files
-from kerbstone.sources.database import SETTINGS_PREFIX, Database, configured_database
+from kerbstone.sources.database import required_database
 from kerbstone.sources.deliveries import (
     LINE_ARCHIVE,
     LINE_ARCHIVE_SCHEMA,
@@ -136,9 +134,17 @@ def compact(spark: SparkSession, args: Namespace) -> dict:
     return {"status": "compaction completed", "unused_folders": store.unused_folders()}
 
 
+def setup(spark: SparkSession, args: Namespace) -> dict:
+    """Create the tables that the configured database lacks, with their keys."""
+    required_database(spark).create_tables(spark)
+    return {"status": "setup completed"}
+
+
 def export(spark: SparkSession, args: Namespace) -> dict:
-    """Replace the tables of the configured database by the keyed tables."""
-    _database(spark).replace_tables(spark, TableStore(spark, args.store).read_all())
+    """Replace the rows of the configured database by the keyed tables, creating what it lacks."""
+    database, tables = required_database(spark), TableStore(spark, args.store).read_all()
+    database.create_tables(spark)
+    database.replace_tables(spark, tables)
     return {"status": "export completed"}
 
 
@@ -164,28 +170,31 @@ def convert(spark: SparkSession, args: Namespace) -> dict:
 
 def prepare(spark: SparkSession, args: Namespace) -> dict:
     """Build the clean wide table of people from the keyed tables."""
-    store = TableStore(spark, args.store)
-    if args.from_database:
-        tables = {spec: _database(spark).table_scan(spark, spec) for spec in PEOPLE_TABLES}
-    else:
-        tables = store.read_all(PEOPLE_TABLES)
-    prepared = prepare_job(tables, store, args.complete_only)
+    job = prepare_from_database if args.from_database else prepare_from_store
+    prepared = job(TableStore(spark, args.store), args.complete_only)
     return {"status": "preparation completed", "n_people": prepared.count()}
 
 
 def train(spark: SparkSession, args: Namespace) -> dict:
-    """Train, evaluate and save the severity model from the prepared people."""
+    """Train, evaluate and save the severity model from the people as they are now."""
     left_out = known_columns(args.without, FEATURES)
     used = [feature for feature in FEATURES if feature not in left_out]
-    prepared = TableStore(spark, args.store).read(PEOPLE)
-    options = {"features": used, "encoding": args.encoding, "strict_labels": args.strict_labels}
-    return train_job(prepared, args.model, _settings(args), **options).reply()
+    prepared = current_people(TableStore(spark, args.store))
+    options = {name: getattr(args, name) for name in ("encoding", "strict_labels", "partitions")}
+    return train_job(prepared, args.model, _settings(args), features=used, **options).reply()
+
+
+def calibrate(spark: SparkSession, args: Namespace) -> dict:
+    """Train, calibrate and save a model, and store everyone's probabilities as table risks."""
+    store = TableStore(spark, args.store)
+    risks = store.save("risks", calibrate_job(current_people(store), args.model, _settings(args)))
+    return {"status": "calibration completed", "n_people": risks.count()}
 
 
 def predict(spark: SparkSession, args: Namespace) -> dict:
-    """Score the prepared people with the saved model, into table predictions."""
+    """Score the people as they are now with the saved model, into table predictions."""
     store = TableStore(spark, args.store)
-    return as_records(prediction_reply(predict_job(store.read(PEOPLE), args.model, store)))[0]
+    return as_records(prediction_reply(predict_job(current_people(store), args.model, store)))[0]
 
 
 def run(spark: SparkSession, args: Namespace) -> dict:
@@ -213,8 +222,7 @@ def stream(spark: SparkSession, args: Namespace) -> dict:
         case "score":
             if not args.model:
                 raise ValueError("the score stream needs --model")
-            context = store.read_all([ACCIDENTS, PLACES, VEHICLES])
-            writer = score_stream(arriving(USERS), context, args.model, store)
+            writer = score_stream(arriving(USERS), store, args.model, store)
         case "class-balance":
             writer = monitor_class_balance(arriving(USERS), store)
         case "daily-accidents":
@@ -229,7 +237,9 @@ def stream(spark: SparkSession, args: Namespace) -> dict:
 
 def query(spark: SparkSession, args: Namespace) -> dict:
     """Run a ready-made query over a data folder, and store the result under its name."""
-    result = available_queries()[args.name](spark, args.data)
+    chosen = available_queries()[args.name]
+    fits_a_model = "settings" in inspect.signature(chosen).parameters
+    result = chosen(spark, args.data, **({"settings": _settings(args)} if fits_a_model else {}))
     stored = TableStore(spark, args.store).save(args.name, result)
     return {"status": "query completed", "table": args.name, "n_rows": stored.count()}
 
@@ -298,6 +308,7 @@ def build_parser() -> argparse.ArgumentParser:
     with_delivery(add(append, "store"))
     with_delivery(add(merge, "store"))
     add(delete, "store", "data")
+    add(setup)
     for handler in (verify, compact, export):
         add(handler, "store")
 
@@ -309,7 +320,9 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("--without", nargs="+", default=[], metavar="FEATURE")
     command.add_argument("--encoding", choices=ENCODINGS, default="rank")
     command.add_argument("--strict-labels", action="store_true", help="fail on a bad severity")
+    command.add_argument("--partitions", type=int, help="tasks per tree; by default by row count")
 
+    with_settings(add(calibrate, "store", "model"))
     add(predict, "store", "model")
     with_settings(add(run, "csv", "store", "model"))
 
@@ -318,7 +331,8 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("--model", help=locations["model"])
     command.add_argument("--every", help="keep running, at an interval such as '10 minutes'")
 
-    add(query, "data", "store").add_argument("name", choices=available_queries(), metavar="NAME")
+    command = with_settings(add(query, "data", "store"))
+    command.add_argument("name", choices=available_queries(), metavar="NAME")
     return parser
 
 
@@ -348,10 +362,3 @@ def _delivery(spark: SparkSession, args: Namespace) -> Tables:
 
 def _settings(args: Namespace) -> BoostingSettings:
     return BoostingSettings(rounds=args.rounds, depth=args.depth, rate=args.rate, seed=args.seed)
-
-
-def _database(spark: SparkSession) -> Database:
-    database = configured_database(spark)
-    if database is None:
-        raise ValueError(f"name the database in the Spark setting {SETTINGS_PREFIX}url")
-    return database

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbstone.functions.dates import accident_year
-from kerbstone.functions.draws import fold_number
+from kerbstone.functions.draws import fold_number, uniform_draw
 from kerbstone.models.boosting import BoostingSettings
 from kerbstone.models.classifier import (
     SeverityModel,
@@ -68,18 +68,18 @@ def train_job(
     features: Sequence[str] = FEATURES,
     encoding: str = "rank",
     strict_labels: bool = False,
+    partitions: int | None = None,
     origin: str | None = None,
 ) -> TrainingResult:
     """Train on four fifths of the labelled people, evaluate on the rest and save the model.
 
     The held-out ``scores``, ``confusion_matrix`` and ``classification_report`` are saved with it.
-    A long fit keeps its trees in ``<model_path>/progress`` as they grow, and resumes from them.
+    The fit keeps its trees in ``<model_path>/progress`` as they grow, and resumes from them.
     """
     spark = people.sparkSession
     train, test = split_people(with_labels(people, strict_labels), settings.seed)
-    is_long = settings.rounds > settings.rounds_per_save
-    progress = TableStore(spark, f"{model_path}/progress") if is_long else None
-    model = TrainingSet(train, features, encoding).fit(settings, progress)
+    progress = TableStore(spark, f"{model_path}/progress")
+    model = TrainingSet(train, features, encoding, partitions).fit(settings, progress)
     outcomes = evaluate(model, test)
     reports = {
         "scores": overall_scores(outcomes),
@@ -96,6 +96,21 @@ def evaluate(model: SeverityModel, labelled: DataFrame) -> DataFrame:
     return cut_lineage(count_outcomes(model.score(labelled.select("label", *model.features))))
 
 
+def calibrate_job(people: DataFrame, model_path: str, settings: BoostingSettings) -> DataFrame:
+    """Train on 60% of the labelled people, calibrate on 20% and save the model with both.
+
+    Returns everyone's ``label``, ``side`` and ``probabilities`` by the saved model, one for each
+    label from 0 to the highest. The ``test`` side has had no part in either step.
+    """
+    spark, draw = people.sparkSession, uniform_draw(PERSON_KEY, settings.seed, "calibration")
+    side = F.when(draw < 0.6, "train").when(draw < 0.8, "calibrate").otherwise("test")
+    sided = with_labels(people).select(*PERSON_KEY, "label", side.alias("side"), *FEATURES)
+    progress = TableStore(spark, f"{model_path}/progress")
+    model = train_classifier(sided.where("side = 'train'"), settings, progress)
+    save_model(spark, model.calibrated_on(sided.where("side = 'calibrate'")), model_path)
+    return load_model(spark, model_path).risks(sided, sided.agg(F.max("label")).first()[0] + 1)
+
+
 def cross_validate_job(
     people: DataFrame, store: TableStore, settings: BoostingSettings, folds: int = 5
 ) -> DataFrame:
@@ -145,7 +160,7 @@ def tune_job(
             candidate=number + 1,
             depth=model.settings.depth,
             rate=model.settings.rate,
-            rounds=len(model.trees),
+            rounds=model.settings.rounds,
             n_train=model.n_train,
             best=number == best,
         )

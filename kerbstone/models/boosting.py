@@ -1,66 +1,59 @@
 """Multiclass gradient boosting, composed from Spark ML trees and DataFrame aggregations.
 
-Spark's ``GBTClassifier`` handles two classes only and cannot continue a stopped fit. Here each
-boosting round adds one tree that serves all classes:
-
-1. Spark ML chooses the splits, on rows weighted by how badly the trees so far score their true
-   class (Zhu, Zou, Rosset and Hastie, "Multi-class AdaBoost", 2009). Those weights barely move
-   from one tree to the next, so the splits of a few trees are found in the same scans.
-2. Tree by tree, a ``groupBy`` over the leaves sums the gradient and curvature of the softmax log
-   loss, and gives each leaf a Newton step per class (Friedman, "Greedy function approximation",
-   2001).
-
-The same training rows always give the same trees: their layout and samples depend only on their
-keys, and all sums are exact.
+Spark's ``GBTClassifier`` handles two classes only and cannot continue a stopped fit. Here, as in
+Friedman's "Greedy function approximation" (2001), each boosting round adds one tree per class:
+
+1. Spark ML fits a regression tree to the class's weighted softmax residuals, on rows and columns
+   drawn for that tree. The classes are fitted side by side.
+2. One ``groupBy`` sums the gradient and curvature of the log loss over the leaves of all these
+   trees, which gives each leaf a Newton step.
+
+The running scores stay with the rows, so every boosting round costs the same. The same training
+rows give the same trees: their layout and samples depend only on their keys, and summed values
+lie on a grid, which makes the order of adding them irrelevant.
 """
 
 from __future__ import annotations
 
 import logging
 import math
-import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import closing
 from dataclasses import asdict, dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbstone.functions.draws import uniform_draw
 from kerbstone.models.forest import LEAF, Tree, class_scores, trees_from_table, trees_to_table
-from kerbstone.runtime import cut_lineage
+from kerbstone.models.nodes import Node, read_tree
+from kerbstone.runtime import cut_lineage, run_concurrently
 from kerbstone.sources.store import TableStore
 
 log = logging.getLogger(__name__)
 
-# Summed values are multiples of 1/GRID. Adding those is exact, so it can happen in any order.
-GRID = 4096
+# Leaf sums add multiples of 1/LEAF_GRID. The split search also adds squares, so its grid is wider.
+LEAF_GRID = 4096
+SEARCH_GRID = 512
 
-# A row's weight in the split search grows at most by e to this power.
-MAX_FOCUS = 8
+# Between checkpoints, each boosting round builds on the cached rows of the one before.
+ROUNDS_PER_CHECKPOINT = 6
 
-# Every partition costs a set of histograms per tree level, so partitions should not be tiny.
-MIN_PARTITION_ROWS = 10_000
+# Every partition costs a set of histograms per tree level, so they grow in size as in number.
+MIN_PARTITION_ROWS = 12_500
 MAX_PARTITION_ROWS = 500_000
-PARTITION_STEP = 8
-
-# In a model's description: the line that starts a tree, and those that open a split or state a
-# leaf. Nodes come in pre-order, which is also how Spark numbers the leaves.
-TREE_LINE = re.compile(r"Tree \d+ \(weight")
-NODE_LINE = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict:")
-
-MATRIX_COLUMNS = ("row_id", "target", "weight", "codes")
 
 
 @dataclass(frozen=True)
 class BoostingSettings:
     """The defaults are the production settings of the severity model.
 
-    Each tree sees ``row_sample`` of the rows, and each split ``column_sample`` of the features.
-    ``trees_per_search`` trees have their splits found together; 1 is slower but never stale.
+    Each tree sees ``row_sample`` of the rows and ``column_sample`` of the features.
     """
 
     rounds: int = 400
@@ -72,8 +65,6 @@ class BoostingSettings:
     bins: int = 256
     min_leaf_rows: int = 5
     leaf_penalty: float = 1.0
-    trees_per_search: int = 5
-    searches_per_save: int = 5
 
     def __post_init__(self):
         for name, value in asdict(self).items():
@@ -82,235 +73,224 @@ class BoostingSettings:
         if max(self.row_sample, self.column_sample) > 1:
             raise ValueError("a sample cannot be larger than 1")
 
-    @property
-    def rounds_per_save(self) -> int:
-        return self.trees_per_search * self.searches_per_save
-
 
 @dataclass(frozen=True)
 class TrainingMatrix:
-    """Checkpointed training rows, in partitions and an order that depend on the rows alone."""
+    """Checkpointed training rows, in partitions and an order that depend on the rows alone.
+
+    ``digest`` identifies them. The row ``first_row_id`` is in every sample, so none is empty.
+    """
 
     rows: DataFrame
     n_rows: int
     n_features: int
     n_classes: int
+    digest: str
+    first_row_id: int
 
     @classmethod
-    def lay_out(cls, rows: DataFrame, n_rows: int, n_features: int, n_classes: int):
+    def lay_out(
+        cls,
+        rows: DataFrame,
+        n_rows: int,
+        n_features: int,
+        n_classes: int,
+        partitions: int | None = None,
+    ) -> TrainingMatrix:
         """``rows`` have a ``row_id``, a ``target`` from 0, a ``weight`` and an array ``codes``."""
-        partitions = min(
-            math.ceil(n_rows / MIN_PARTITION_ROWS),
-            PARTITION_STEP * math.ceil(n_rows / (PARTITION_STEP * MAX_PARTITION_ROWS)),
+        partitions = partitions or math.ceil(
+            max(math.sqrt(n_rows / MIN_PARTITION_ROWS), n_rows / MAX_PARTITION_ROWS)
+        )
+        codes = [f"codes[{n}] AS code_{n}" for n in range(n_features)]
+        spread = rows.selectExpr("row_id", "target", "weight", *codes).repartition(
+            partitions, "row_id"
         )
-        spread = rows.select(*MATRIX_COLUMNS).repartition(partitions, "row_id")
-        in_order = spread.sortWithinPartitions("row_id")
-        vectors = in_order.withColumn("codes", array_to_vector("codes"))
-        return cls(cut_lineage(vectors), n_rows, n_features, n_classes)
+        fixed = cut_lineage(spread.sortWithinPartitions("row_id"))
+        digest, first = fixed.selectExpr("bit_xor(xxhash64(*))", "min(row_id)").first()
+        return cls(fixed, n_rows, n_features, n_classes, f"{digest}/{partitions}", first)
 
     @property
     def scores(self) -> list[str]:
         """The names of the columns in which boosting keeps each class's running score."""
         return [f"score_{k}" for k in range(self.n_classes)]
 
+    def chance(self, target: int) -> str:
+        """SQL for a class's softmax probability. If a power overflows, that rightly gives 0."""
+        return f"(1 / ({' + '.join(f'exp({s} - {self.scores[target]})' for s in self.scores)}))"
 
-class _Splits(NamedTuple):
-    """A tree without values: its nodes' features and thresholds, in pre-order."""
 
-    feature: np.ndarray
-    threshold: np.ndarray
+class _Splits(NamedTuple):
+    """A tree without values: Spark's ``model``, the ``features`` it was given and its ``nodes``."""
 
-    @property
-    def n_leaves(self) -> int:
-        return int((self.feature == LEAF).sum())
+    model: DecisionTreeRegressionModel
+    features: Sequence[int]
+    nodes: Sequence[Node]
 
 
 def boost(
     matrix: TrainingMatrix, settings: BoostingSettings, progress: TableStore | None = None
 ) -> list[Tree]:
-    """Grow ``settings.rounds`` trees.
+    """The trees of ``settings.rounds`` boosting rounds, with the classes in order in each.
 
-    With a ``progress`` store, the trees are saved there as they grow. A fit of the same rows and
+    With a ``progress`` store, each round's trees are saved there. A fit of the same rows and
     settings that was stopped, or that is asked for more rounds, goes on from the saved trees and
     ends exactly as an uninterrupted one would.
     """
     trees: list[Tree] = []
-    origin = _describe_fit(matrix, settings) if progress else None
+    origin = str({**asdict(settings), "rounds": None, "rows": matrix.digest})
     if progress and progress.origin_of("trees") == origin:
-        trees = trees_from_table(progress.read("trees"))[: settings.rounds]
+        trees = trees_from_table(progress.read("trees"))[: settings.rounds * matrix.n_classes]
         log.info("resuming from %d saved trees", len(trees))
-    while len(trees) < settings.rounds:
-        earlier = trees[: len(trees) - len(trees) % settings.trees_per_search]
-        until = min(len(earlier) + settings.rounds_per_save, settings.rounds)
-        trees = _grow(matrix, settings, earlier, until)
-        log.info("%d of %d trees grown", len(trees), settings.rounds)
-        if progress:
-            progress.save("trees", trees_to_table(progress.spark, trees), origin)
+    with closing(_grow(matrix, settings, tuple(trees))) as rounds:
+        for added in rounds:
+            if progress:
+                _save_round(progress, added, len(trees), origin)
+            trees.extend(added)
+            log.info("%d of %d trees grown", len(trees), settings.rounds * matrix.n_classes)
     return trees
 
 
-def _describe_fit(matrix: TrainingMatrix, settings: BoostingSettings) -> str:
-    """Everything that decides what the trees look like, which their number doesn't."""
-    row_hash = F.xxhash64("row_id", "target", "weight", vector_to_array("codes"))
-    digest = matrix.rows.agg(F.bit_xor(row_hash)).first()[0]
-    return str({**asdict(settings), "rounds": None, "searches_per_save": None, "rows": digest})
+def _save_round(progress: TableStore, added: Sequence[Tree], n_earlier: int, origin: str) -> None:
+    draft = progress.draft()
+    if not n_earlier:
+        draft.drop("trees")
+    draft.append("trees", trees_to_table(progress.spark, added, n_earlier), origin)
+    draft.publish()
 
 
 def _grow(
-    matrix: TrainingMatrix, settings: BoostingSettings, earlier: Sequence[Tree], until: int
-) -> list[Tree]:
-    """Add to the ``earlier`` trees, up to a total of ``until``.
-
-    Each search builds on the cached rows of the one before. The first starts afresh from the
-    checkpoint, so the lineage stays short however long the whole fit is.
-    """
-    trees, in_cache = list(earlier), []
-    state = _with_scores(matrix, earlier)
+    matrix: TrainingMatrix, settings: BoostingSettings, earlier: Sequence[Tree]
+) -> Iterator[list[Tree]]:
+    """The trees of each boosting round after those of the ``earlier`` trees."""
+    state, in_cache = _with_scores(matrix, earlier), []
     try:
-        if earlier:
-            in_cache.append(state.persist())
-        while len(trees) < until:
-            found, routed = _search_splits(state, matrix, settings, first_tree=len(trees))
-            in_cache.append(routed.persist())
-            added = _value_trees(found, routed, matrix.scores, settings, first_tree=len(trees))
-            trees.extend(added)
-            steps = [_leaf_steps(tree) for tree in added]
-            state = _add_steps(routed, matrix.scores, steps).select(*state.columns)
+        for round_no in range(len(earlier) // matrix.n_classes + 1, settings.rounds + 1):
+            search = partial(_search_splits, state, matrix, settings, round_no)
+            found = run_concurrently(state.sparkSession, search, range(matrix.n_classes))
+            routed = _with_leaves(state, found)
+            routed = routed.persist() if round_no % ROUNDS_PER_CHECKPOINT else cut_lineage(routed)
+            in_cache.append(routed)
+            sums = _sum_leaves(routed, matrix, settings, round_no)
+            added = [_value_nodes(k, splits, sums[k], settings) for k, splits in enumerate(found)]
+            state = _add_steps(routed, matrix, added).select(*state.columns)
             if len(in_cache) > 1:
                 in_cache.pop(0).unpersist()
+            yield added
     finally:
         for rows in reversed(in_cache):
             rows.unpersist()
-    return trees[:until]
+
+
+def _codes(features: Sequence[int]) -> Column:
+    return F.expr(f"array({', '.join(f'code_{n}' for n in features)})")
 
 
 def _with_scores(matrix: TrainingMatrix, trees: Sequence[Tree]) -> DataFrame:
     """The training rows with a column per class for the score that ``trees`` give it."""
     if not trees:
         return matrix.rows.selectExpr("*", *[f"0D AS {score}" for score in matrix.scores])
-    so_far = class_scores(trees, vector_to_array("codes"), matrix.n_features)
+    so_far = class_scores(trees, _codes(range(matrix.n_features)), matrix.n_features)
     scores = [f"so_far[{k}] AS {score}" for k, score in enumerate(matrix.scores)]
-    return matrix.rows.withColumn("so_far", so_far).selectExpr(*MATRIX_COLUMNS, *scores)
+    replayed = matrix.rows.withColumn("so_far", so_far).selectExpr(*matrix.rows.columns, *scores)
+    return cut_lineage(replayed)
+
+
+def _is_drawn(
+    matrix: TrainingMatrix, settings: BoostingSettings, round_no: int, target: int
+) -> Column:
+    draw = uniform_draw(["row_id"], settings.seed, f"tree {round_no}.{target}")
+    return (draw < settings.row_sample) | F.expr(f"row_id = {matrix.first_row_id}L")
 
 
 def _search_splits(
-    state: DataFrame, matrix: TrainingMatrix, settings: BoostingSettings, first_tree: int
-) -> tuple[list[_Splits], DataFrame]:
-    """The splits of the next few trees, and ``state`` with each row's ``leaf_<turn>`` in them."""
-    n_trees, scores = settings.trees_per_search, matrix.scores
-    if matrix.n_classes == 1 or matrix.n_rows < 2 * settings.min_leaf_rows:
-        unsplit = _Splits(np.array([LEAF]), np.zeros(1))
-        leaves = [f"0 AS leaf_{turn}" for turn in range(n_trees)]
-        return [unsplit] * n_trees, state.selectExpr("*", *leaves)
-
-    shortfall = f"({' + '.join(scores)}) / {len(scores)} - array({', '.join(scores)})[target]"
-    focus = F.expr(f"ceil(weight * exp(least({shortfall}, {MAX_FOCUS})) * {GRID}) / {GRID}")
-    # Stating the number of classes saves Spark ML a pass over the rows.
-    classes = {"ml_attr": {"type": "nominal", "num_vals": matrix.n_classes}}
-    label = F.col("target").alias("label", metadata=classes)
-    forest = RandomForestClassifier(
-        featuresCol="codes",
-        weightCol="focus",
-        leafCol="leaves",
-        numTrees=n_trees,
+    state: DataFrame, matrix: TrainingMatrix, settings: BoostingSettings, round_no: int, target: int
+) -> _Splits:
+    """Fit a regression tree to what the scores so far get wrong about one class."""
+    chance = np.random.default_rng([settings.seed % 2**32, round_no, target])
+    n_drawn = max(round(settings.column_sample * matrix.n_features), 1)
+    features = sorted(chance.choice(matrix.n_features, n_drawn, replace=False).tolist())
+    residual = f"int(target = {target}) - {matrix.chance(target)}"
+    sample = state.where(_is_drawn(matrix, settings, round_no, target)).select(
+        array_to_vector(_codes(features)).alias("features"),
+        F.expr(f"rint({SEARCH_GRID} * ({residual})) / {SEARCH_GRID} AS label"),
+        F.expr(f"ceil({SEARCH_GRID} * weight) / {SEARCH_GRID} AS weight"),
+    )
+    model = DecisionTreeRegressor(
+        weightCol="weight",
+        leafCol=f"leaf_{target}",
         maxDepth=settings.depth,
         maxBins=settings.bins,
         minInstancesPerNode=settings.min_leaf_rows,
-        bootstrap=False,
-        subsamplingRate=settings.row_sample,
-        featureSubsetStrategy=str(float(settings.column_sample)),
-        seed=int(np.random.default_rng([settings.seed % 2**32, first_tree]).integers(2**31)),
-    ).fit(state.select("codes", label, focus.alias("focus")))
-
-    described = [NODE_LINE.findall(text) for text in TREE_LINE.split(forest.toDebugString)[1:]]
-    if sum(map(len, described)) != forest.totalNumNodes:
-        raise RuntimeError("this Spark version describes its trees in an unknown format")
-    found = [
-        _Splits(
-            np.array([int(feature or LEAF) for feature, _ in nodes]),
-            np.array([float(threshold or 0) for _, threshold in nodes]),
-        )
-        for nodes in described
-    ]
-    routed = forest.transform(state).withColumn("leaves", vector_to_array("leaves"))
-    leaves = [f"int(leaves[{turn}]) AS leaf_{turn}" for turn in range(n_trees)]
-    return found, routed.selectExpr(*state.columns, *leaves)
+        seed=int(chance.integers(2**31)),
+    ).fit(sample)
+    return _Splits(model, features, read_tree(state.sparkSession, model))
 
 
-def _value_trees(
-    found: Sequence[_Splits],
-    routed: DataFrame,
-    scores: Sequence[str],
-    settings: BoostingSettings,
-    first_tree: int,
-) -> list[Tree]:
-    """Set the leaves of the trees in turn, each correcting what those before it have left."""
-    # Trees whose turn hasn't come add zeros, so that the plan has the same shape in every turn.
-    steps = [np.zeros((splits.n_leaves, len(scores))) for splits in found]
-    trees = []
-    for turn, splits in enumerate(found):
-        draw = uniform_draw(["row_id"], settings.seed, f"tree {first_tree + turn}")
-        sample = _add_steps(routed, scores, steps).where(draw < settings.row_sample)
-        sums = _sum_leaves(sample, scores, f"leaf_{turn}", splits.n_leaves)
-        trees.append(_value_nodes(splits, sums, settings))
-        steps[turn] = _leaf_steps(trees[-1])
-    return trees
+def _with_leaves(state: DataFrame, found: Sequence[_Splits]) -> DataFrame:
+    """Add each row's ``leaf_<class>``. Spark ML numbers the leaves of a tree in pre-order."""
+    for splits in found:
+        described = state.withColumn("features", array_to_vector(_codes(splits.features)))
+        state = splits.model.transform(described).drop("features", "prediction")
+    return state
 
 
-def _leaf_steps(tree: Tree) -> np.ndarray:
-    """What each leaf adds to each class's score, with the leaves as Spark ML numbers them."""
-    return tree.score[tree.feature == LEAF]
-
-
-def _add_steps(routed: DataFrame, scores: Sequence[str], steps: Sequence[np.ndarray]) -> DataFrame:
-    """Add to each row's scores the step of its leaf in each tree."""
-    updated = {}
-    for k, score in enumerate(scores):
-        # A text literal that Spark folds into an array is far cheaper than a literal per leaf.
-        texts = [",".join(map(repr, by_leaf[:, k].tolist())) for by_leaf in steps]
-        terms = [
-            f"CAST(split('{text}', ',') AS ARRAY<DOUBLE>)[leaf_{turn}]"
-            for turn, text in enumerate(texts)
-        ]
-        updated[score] = F.expr(" + ".join([score, *terms]))
-    return routed.withColumns(updated)
-
-
-def _sum_leaves(rows: DataFrame, scores: Sequence[str], leaf: str, n_leaves: int) -> np.ndarray:
-    """A row per leaf of one tree: its weight, and each class's residual and curvature."""
-    classes = range(len(scores))
-    odds = [f"exp({score} - greatest({scores[0]}, {', '.join(scores)}))" for score in scores]
-    chances = [f"{odds[k]} / ({' + '.join(odds)}) AS p{k}" for k in classes]
-    terms = [
-        "1",
-        *[f"(int(target = {k}) - p{k})" for k in classes],
-        *[f"2 * p{k} * (1 - p{k})" for k in classes],
-    ]
-    totals = ", ".join(f"sum(rint({GRID} * weight * {term})) / {GRID}" for term in terms)
-    leaves = rows.selectExpr(leaf, "target", "weight", *chances).groupBy(leaf)
-    sums = np.zeros((n_leaves, len(terms)))
-    for number, values in leaves.agg(F.expr(f"array({totals}) AS totals")).collect():
-        sums[number] = values
+def _sum_leaves(
+    routed: DataFrame, matrix: TrainingMatrix, settings: BoostingSettings, round_no: int
+) -> list[dict[int, list[float]]]:
+    """For each class and leaf, the weight, residual and curvature of the tree's drawn rows."""
+
+    def terms(k: int) -> Column:
+        p = matrix.chance(k)
+        own = F.expr(
+            f"struct(int(leaf_{k}) AS leaf, int(target = {k}) - {p} AS residual,"
+            f" 2 * {p} * (1 - {p}) AS curvature)"
+        )
+        return F.when(_is_drawn(matrix, settings, round_no, k), own)
+
+    classes = range(matrix.n_classes)
+    stacked = routed.select("weight", F.posexplode(F.array(*map(terms, classes))).alias("k", "own"))
+    totals = ", ".join(
+        f"sum(rint({LEAF_GRID} * weight * {term})) / {LEAF_GRID}"
+        for term in ("1", "own.residual", "own.curvature")
+    )
+    leaves = stacked.where("own IS NOT NULL").groupBy("k", "own.leaf")
+    sums = [{} for _ in classes]
+    for k, leaf, values in leaves.agg(F.expr(f"array({totals})")).collect():
+        sums[k][leaf] = values
     return sums
 
 
-def _value_nodes(splits: _Splits, leaf_sums: np.ndarray, settings: BoostingSettings) -> Tree:
-    """Link pre-order nodes to their children, and give each its score and gain."""
-    feature, n_nodes = splits.feature, len(splits.feature)
-    left, right = np.arange(n_nodes), np.arange(n_nodes)
-    sums = np.zeros((n_nodes, leaf_sums.shape[1]))
-    sums[feature == LEAF] = leaf_sums
-    weight, (residual, curvature) = sums[:, 0], np.hsplit(sums[:, 1:], 2)
+def _value_nodes(
+    target: int, splits: _Splits, leaf_sums: dict[int, list[float]], settings: BoostingSettings
+) -> Tree:
+    """Give each leaf its Newton step, and each split its gain and the mean step below it."""
+    shape = [
+        (LEAF, 0.0, number, number)
+        if node.is_leaf
+        else (splits.features[node.feature], node.threshold, node.left, node.right)
+        for number, node in enumerate(splits.nodes)
+    ]
+    feature, threshold, left, right = map(np.array, zip(*shape))
+    sums = np.zeros((len(feature), 3))
+    sums[np.flatnonzero(feature == LEAF)[list(leaf_sums)]] = list(leaf_sums.values())
+    weight, residual, curvature = sums.T
     score = settings.rate * residual / (curvature + settings.leaf_penalty)
+    for node in np.flatnonzero(feature != LEAF)[::-1]:
+        children = [left[node], right[node]]
+        sums[node] = sums[children].sum(axis=0)
+        score[node] = weight[children] @ score[children] / (weight[node] or 1)
 
-    subtrees = []
-    for node in reversed(range(n_nodes)):
-        if feature[node] != LEAF:
-            left[node], right[node] = children = [subtrees.pop(), subtrees.pop()]
-            sums[node] = sums[children].sum(axis=0)
-            score[node] = weight[children] @ score[children] / (weight[node] or 1)
-        subtrees.append(node)
-
-    merit = (residual**2 / (curvature + settings.leaf_penalty)).sum(axis=1)
+    merit = residual**2 / (curvature + settings.leaf_penalty)
     gain = np.where(feature == LEAF, 0, np.maximum(merit[left] + merit[right] - merit, 0))
-    return Tree(feature, splits.threshold, left, right, score, gain)
+    return Tree(target, feature, threshold, left, right, score, gain)
+
+
+def _add_steps(routed: DataFrame, matrix: TrainingMatrix, trees: Sequence[Tree]) -> DataFrame:
+    """Add to each class's score the step of the row's leaf in that class's tree."""
+
+    def step(tree: Tree) -> Column:
+        return F.lit(tree.score[tree.feature == LEAF])[F.expr(f"int(leaf_{tree.target})")]
+
+    return routed.withColumns(
+        {score: F.col(score) + step(tree) for score, tree in zip(matrix.scores, trees)}
+    )

@@ -6,18 +6,19 @@ Scoring always goes through the codes that training used, so the two cannot drif
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbstone.functions.sql_text import listed
 from kerbstone.models.boosting import BoostingSettings, TrainingMatrix, boost
+from kerbstone.models.calibration import Calibration
 from kerbstone.models.forest import Tree, class_scores, trees_from_table, trees_to_table
 from kerbstone.operators.classes import class_distribution
 from kerbstone.operators.columns import drop_columns, select_columns
 from kerbstone.operators.encoding import ENCODINGS, CategoryCodes, NumberCodes
-from kerbstone.runtime import run_concurrently
+from kerbstone.runtime import materialize, run_concurrently
 from kerbstone.schema import FEATURES, PERSON_KEY
 from kerbstone.sources.store import TableStore
 
@@ -49,6 +50,7 @@ class SeverityModel:
     trees: Sequence[Tree]
     settings: BoostingSettings
     n_train: int
+    calibration: Calibration | None = None
 
     @property
     def features(self) -> tuple[str, ...]:
@@ -60,22 +62,45 @@ class SeverityModel:
 
     def score_encoded(self, encoded: DataFrame) -> DataFrame:
         """Like ``score``, for people who have been through this model's codes already."""
-        scores = class_scores(self.trees, code_array(self.features), len(self.features))
         labels = ", ".join(f"{label}L" for label in self.class_weights)
         best = F.expr(f"array({labels})[array_position(_scores, array_max(_scores)) - 1]")
-        scored = encoded.withColumn("_scores", scores).withColumn("prediction", best)
-        return drop_columns(scored, ["_scores", *self.features])
+        return self._with_scores(encoded).withColumn("prediction", best).drop("_scores")
+
+    def calibrated_on(self, labelled: DataFrame) -> SeverityModel:
+        """This model with a calibration learned from people that it was not trained on."""
+        scored = self._with_scores(self.codes.encode(labelled.select("label", *self.features)))
+        examples = materialize(scored.selectExpr("_scores AS scores", "label"), "calibration")
+        return replace(self, calibration=Calibration.fit(examples))
+
+    def risks(self, people: DataFrame, n_labels: int = 0) -> DataFrame:
+        """Replace the feature columns by the ``probabilities`` of the labels from 0.
+
+        There are at least ``n_labels``. Without a calibration, only the class weights are undone.
+        """
+        calibration = self.calibration or Calibration.from_weights(self.class_weights)
+        chances = calibration.probabilities("_scores", max(n_labels, max(calibration.labels) + 1))
+        scored = self._with_scores(self.codes.encode(people))
+        return scored.withColumn("probabilities", chances).drop("_scores")
+
+    def _with_scores(self, encoded: DataFrame) -> DataFrame:
+        scores = class_scores(self.trees, code_array(self.features), len(self.features))
+        return drop_columns(encoded.withColumn("_scores", scores), self.features)
 
 
 class TrainingSet:
     """Labelled people made ready for fitting, once for any number of settings.
 
     The codes, classes and class weights come from these people only. They are read three times,
-    so they should be a stored table rather than a long plan.
+    so they should be a stored table rather than a long plan. Each tree is fitted by as many tasks
+    as there are ``partitions``; by default that follows from the number of people.
     """
 
     def __init__(
-        self, labelled: DataFrame, features: Sequence[str] = FEATURES, encoding: str = "rank"
+        self,
+        labelled: DataFrame,
+        features: Sequence[str] = FEATURES,
+        encoding: str = "rank",
+        partitions: int | None = None,
     ):
         people = select_columns(labelled, [*PERSON_KEY, "label", *features])
         classes = sorted(class_distribution(people).collect())
@@ -89,6 +114,7 @@ class TrainingSet:
             n_rows=sum(row.n for row in classes),
             n_features=len(features),
             n_classes=len(classes),
+            partitions=partitions,
         )
 
     def fit(self, settings: BoostingSettings, progress: TableStore | None = None) -> SeverityModel:
@@ -125,6 +151,7 @@ def save_model(
         "class_weights": list(model.class_weights.items()),
         "settings": asdict(model.settings),
         "n_train": model.n_train,
+        "calibration": model.calibration and asdict(model.calibration),
         "tables": list(tables),
     }
     draft.publish()
@@ -145,4 +172,5 @@ def load_model(spark: SparkSession, path: str) -> SeverityModel:
         trees=trees_from_table(store.read("trees")),
         settings=BoostingSettings(**about["settings"]),
         n_train=about["n_train"],
+        calibration=about["calibration"] and Calibration(**about["calibration"]),
     )

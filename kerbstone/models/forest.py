@@ -16,17 +16,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 LEAF = -1
-TREES_PER_TASK = 20
+TREES_PER_TASK = 40
 
 
 class Tree(NamedTuple):
-    """One entry per node, the root first.
+    """What one boosting round adds to class ``target``, with an entry per node, the root first.
 
     A row goes ``left`` if its code for ``feature`` is at most ``threshold``. A leaf has feature
-    ``LEAF`` and is its own child. ``score`` has a column per class: what a leaf adds, and for an
-    inner node the mean over its leaves. ``gain`` is how much the split improved the fit.
+    ``LEAF`` and is its own child. ``score`` is what a leaf adds, and for an inner node the mean
+    over its leaves. ``gain`` is how much the split improved the fit.
     """
 
+    target: int
     feature: np.ndarray
     threshold: np.ndarray
     left: np.ndarray
@@ -51,9 +52,12 @@ def descend(tree: Tree, codes: np.ndarray) -> list[np.ndarray]:
     return path
 
 
-def tree_scores(trees: Sequence[Tree], codes: np.ndarray) -> Iterator[np.ndarray]:
-    """What each tree in turn adds to the class scores of every row."""
-    return (tree.score.take(descend(tree, codes)[-1], axis=0) for tree in trees)
+def round_scores(trees: Sequence[Tree], codes: np.ndarray) -> Iterator[np.ndarray]:
+    """What each boosting round in turn adds to the class scores of every row."""
+    n_classes = trees[-1].target + 1
+    for first in range(0, len(trees), n_classes):
+        of_round = trees[first : first + n_classes]
+        yield np.column_stack([tree.score[descend(tree, codes)[-1]] for tree in of_round])
 
 
 def class_scores(trees: Sequence[Tree], codes: Column, n_features: int) -> Column:
@@ -61,7 +65,7 @@ def class_scores(trees: Sequence[Tree], codes: Column, n_features: int) -> Colum
 
     @F.arrow_udf("array<double>")
     def add_trees(batch: pa.Array) -> pa.Array:
-        return _as_lists(sum(tree_scores(trees, code_matrix(batch, n_features))))
+        return _as_lists(sum(round_scores(trees, code_matrix(batch, n_features))))
 
     return add_trees(codes)
 
@@ -76,13 +80,14 @@ def feature_contributions(trees: Sequence[Tree], codes: Column, n_features: int)
     @F.arrow_udf("array<double>")
     def credit_splits(batch: pa.Array) -> pa.Array:
         matrix = code_matrix(batch, n_features)
-        best = sum(tree_scores(trees, matrix)).argmax(axis=1)
+        scores = sum(round_scores(trees, matrix))
+        best = scores.argmax(axis=1)
         rows, credit = np.arange(len(matrix)), np.zeros(matrix.shape)
         for tree in trees:
-            lift = tree.score - tree.score.mean(axis=1, keepdims=True)
+            lift = (best == tree.target) - 1 / scores.shape[1]
             path = descend(tree, matrix)
             for above, below in zip(path, path[1:]):
-                credit[rows, tree.feature[above]] += lift[below, best] - lift[above, best]
+                credit[rows, tree.feature[above]] += lift * (tree.score[below] - tree.score[above])
         return _as_lists(credit)
 
     return credit_splits(codes)
@@ -98,31 +103,32 @@ def staged_losses(trees: Sequence[Tree], rows: DataFrame, n_features: int) -> Da
         for batch in batches:
             target, weight = batch["target"].to_numpy(), batch["weight"].to_numpy()
             scores, losses = 0.0, []
-            for added in tree_scores(trees, code_matrix(batch["codes"], n_features)):
+            for added in round_scores(trees, code_matrix(batch["codes"], n_features)):
                 scores = scores + added
                 own = scores[np.arange(len(target)), target]
                 losses.append((weight * (np.logaddexp.reduce(scores, axis=1) - own)).sum())
             yield pa.record_batch(
                 {
-                    "round_no": np.arange(1, len(trees) + 1, dtype=np.int32),
+                    "round_no": np.arange(1, len(losses) + 1, dtype=np.int32),
                     "loss": np.array(losses),
-                    "weight": np.full(len(trees), weight.sum()),
+                    "weight": np.full(len(losses), weight.sum()),
                 }
             )
 
     return rows.mapInArrow(sum_batches, "round_no INT, loss DOUBLE, weight DOUBLE")
 
 
-def trees_to_table(spark: SparkSession, trees: Sequence[Tree]) -> DataFrame:
-    """One row per tree: its ``round_no`` and its arrays."""
-    columns = {name: [getattr(tree, name).tolist() for tree in trees] for name in Tree._fields}
-    table = spark.createDataFrame(pa.table({"round_no": range(1, len(trees) + 1), **columns}))
+def trees_to_table(spark: SparkSession, trees: Sequence[Tree], n_earlier: int = 0) -> DataFrame:
+    """One row per tree: its ``tree_no`` from 0, its ``target`` and its arrays."""
+    columns = {name: [np.array(getattr(t, name)).tolist() for t in trees] for name in Tree._fields}
+    numbers = range(n_earlier, n_earlier + len(trees))
+    table = spark.createDataFrame(pa.table({"tree_no": numbers, **columns}))
     return table.coalesce(math.ceil(len(trees) / TREES_PER_TASK))
 
 
 def trees_from_table(table: DataFrame) -> list[Tree]:
-    records = sorted(table.toArrow().to_pylist(), key=lambda record: record["round_no"])
-    return [Tree(*(np.array(record[name]) for name in Tree._fields)) for record in records]
+    records = sorted(table.toArrow().to_pylist(), key=lambda record: record["tree_no"])
+    return [Tree(r["target"], *(np.array(r[name]) for name in Tree._fields[1:])) for r in records]
 
 
 def _as_lists(matrix: np.ndarray) -> pa.Array:

@@ -6,17 +6,14 @@ import itertools
 from typing import NamedTuple
 
 from pyspark.ml.util import MLWritable
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from kerbstone.runtime import scratch_folder
 
-# The part of a saved forest's ``data`` table that is needed here.
-NODE_TABLE_SCHEMA = """
-    treeID INT,
-    nodeData STRUCT<
-        id: INT, impurityStats: ARRAY<DOUBLE>, leftChild: INT, rightChild: INT,
-        split: STRUCT<featureIndex: INT, leftCategoriesOrThreshold: ARRAY<DOUBLE>>
-    >
+# The part of a saved node that is needed here.
+NODE_SCHEMA = """
+    id INT, impurityStats ARRAY<DOUBLE>, leftChild INT, rightChild INT,
+    split STRUCT<featureIndex INT, leftCategoriesOrThreshold ARRAY<DOUBLE>>
 """
 
 
@@ -37,19 +34,25 @@ class Node(NamedTuple):
         return self.left < 0
 
 
+def read_tree(spark: SparkSession, tree: MLWritable) -> list[Node]:
+    """A decision tree on numeric features, as its nodes in pre-order."""
+    return [_node(row) for row in sorted(_saved_nodes(spark, tree, NODE_SCHEMA).collect())]
+
+
 def read_trees(spark: SparkSession, forest: MLWritable) -> list[list[Node]]:
-    """Each tree of a random forest on numeric features, as its nodes in pre-order."""
-    path = f"{scratch_folder(spark, 'forest')}/model"
-    forest.write().save(path)
-    nodes = spark.read.schema(NODE_TABLE_SCHEMA).parquet(f"{path}/data")
-    rows = nodes.select("treeID", "nodeData.*").selectExpr(
-        "treeID",
-        "id",
-        "split.featureIndex",
-        "coalesce(get(split.leftCategoriesOrThreshold, 0), 0D)",
-        "leftChild",
-        "rightChild",
-        "impurityStats",
-    )
-    trees = itertools.groupby(sorted(rows.collect()), key=lambda row: row.treeID)
-    return [[Node(*row[2:]) for row in tree] for _, tree in trees]
+    """Like ``read_tree``, for each tree of a random forest."""
+    rows = _saved_nodes(spark, forest, f"treeID INT, nodeData STRUCT<{NODE_SCHEMA}>").collect()
+    trees = itertools.groupby(sorted(rows), key=lambda row: row.treeID)
+    return [[_node(row.nodeData) for row in tree] for _, tree in trees]
+
+
+def _saved_nodes(spark: SparkSession, model: MLWritable, schema: str) -> DataFrame:
+    path = f"{scratch_folder(spark, 'trees')}/model"
+    model.write().save(path)
+    return spark.read.schema(schema).parquet(f"{path}/data")
+
+
+def _node(saved: Row) -> Node:
+    feature, thresholds = saved["split"]
+    threshold = thresholds[0] if thresholds else 0.0
+    return Node(feature, threshold, saved.leftChild, saved.rightChild, saved.impurityStats)

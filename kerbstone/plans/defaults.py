@@ -1,5 +1,6 @@
 """Default arguments that several queries share."""
 
+import os
 from datetime import date
 
 from kerbstone.models.boosting import BoostingSettings
@@ -7,6 +8,9 @@ from kerbstone.models.boosting import BoostingSettings
 # Deliveries before this day count as history, and the others as newly arrived.
 CUTOVER = date(2015, 1, 1)
 
-# The production settings with few boosting rounds, for a first look. The jobs and the command
-# line use all 400 unless told otherwise.
-SHORT_FIT = BoostingSettings(rounds=5)
+ROUNDS_VARIABLE = "KERBSTONE_ROUNDS"
+
+
+def default_settings() -> BoostingSettings:
+    """The production settings. A run may ask for fewer boosting rounds in ``KERBSTONE_ROUNDS``."""
+    return BoostingSettings(rounds=int(os.environ.get(ROUNDS_VARIABLE, BoostingSettings.rounds)))

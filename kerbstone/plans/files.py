@@ -1,7 +1,8 @@
 """Reading, checking and loading the CSV deliveries.
 
 The data folder archives these files line by line. Queries that work on files first restore them
-into shared scratch space, and then read them like any other folder of CSV files.
+into shared scratch space, and then read them like any other folder of CSV files. Archived lines
+always have the tables' columns in order, so no header is needed to tell their fields apart.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,9 +11,9 @@ from kerbstone.filesystem import files_fingerprint
 from kerbstone.jobs.end_to_end import end_to_end_job
 from kerbstone.jobs.exploration import explore_job
 from kerbstone.jobs.loading import load_files_job
-from kerbstone.jobs.preparation import prepare_job
+from kerbstone.jobs.preparation import prepare_from_store
 from kerbstone.models.boosting import BoostingSettings
-from kerbstone.plans.defaults import SHORT_FIT
+from kerbstone.plans.defaults import default_settings
 from kerbstone.runtime import scratch_folder
 from kerbstone.schema import (
     ACCIDENTS,
@@ -30,7 +31,7 @@ from kerbstone.sources.store import TableStore, open_store
 
 def explore_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile the five files before loading: rows, filled cells and each column's type."""
-    return explore_job(spark, _restored_files(spark, data_dir, *TABLES))
+    return explore_job(spark, _restored_files(spark, data_dir, *TABLES), by_header=False)
 
 
 def check_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,13 +42,13 @@ def check_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_accident_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read every well-formed line of the accident file into its 16 columns."""
     path = _restored_files(spark, data_dir, ACCIDENTS)[ACCIDENTS]
-    return well_formed(csv_scan(spark, path, ACCIDENTS)).drop(ROW_ORDER)
+    return well_formed(csv_scan(spark, path, ACCIDENTS, by_header=False)).drop(ROW_ORDER)
 
 
 def load_csv_files(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Load the five files into keyed tables, quarantine bad lines and account for every line."""
     paths = _restored_files(spark, data_dir, *TABLES)
-    return load_files_job(open_store(spark, target), paths).counts
+    return load_files_job(open_store(spark, target), paths, by_header=False).counts
 
 
 def prepare_people_from_files(
@@ -55,23 +56,24 @@ def prepare_people_from_files(
 ) -> DataFrame:
     """Load the files, and write the clean wide table from the keyed tables that result."""
     store = open_store(spark, target)
-    load_files_job(store, _restored_files(spark, data_dir, *PEOPLE_TABLES))
-    return prepare_job(store.read_all(PEOPLE_TABLES), store)
+    load_files_job(store, _restored_files(spark, data_dir, *PEOPLE_TABLES), by_header=False)
+    return prepare_from_store(store)
 
 
 def files_to_predictions(
     spark: SparkSession,
     data_dir: str,
     target: str | None = None,
-    settings: BoostingSettings = SHORT_FIT,
+    settings: BoostingSettings | None = None,
 ) -> DataFrame:
     """Load the files, prepare the people, train the model and score everyone with it.
 
     Run again with the same ``target``, it skips the stages that are finished.
     """
+    settings = settings or default_settings()
     store = open_store(spark, target)
     paths = _files_kept_in(store, data_dir)
-    predictions = end_to_end_job(store, paths, f"{store.root}/model", settings)
+    predictions = end_to_end_job(store, paths, f"{store.root}/model", settings, by_header=False)
     return predictions.select(*PERSON_KEY, SEVERITY, "prediction")
 
 
@@ -85,7 +87,7 @@ def _files_kept_in(store: TableStore, data_dir: str) -> FilePaths:
     origin = files_fingerprint(store.spark, [table_path(data_dir, LINE_ARCHIVE)])
     if store.notes.get("restored files", {}).get("origin") != origin:
         draft = store.draft()
-        folder = str(store.root / draft.new_folder("csv_files"))
+        folder = str(store.root / draft.new_folder("_csv_files"))
         paths = restore_files(read_line_archive(store.spark, data_dir), folder)
         draft.notes["restored files"] = {"origin": origin, "paths": list(paths.values())}
         draft.publish()

@@ -22,7 +22,7 @@ def kerbstone(spark, capsys, tmp_path):
     return run
 
 
-def test_from_files_to_predictions(kerbstone):
+def test_from_files_to_predictions(kerbstone, tmp_path):
     assert len(kerbstone("explore --csv @csv")["columns"]) == 57
     assert kerbstone("check --csv @csv --store @store --tables users")["problems"] == []
     loaded = kerbstone("load --csv @csv --store @store --strict")
@@ -37,6 +37,11 @@ def test_from_files_to_predictions(kerbstone):
     assert (scored["status"], scored["n_predictions"]) == ("prediction completed", 6)
     assert list(scored["sample_predictions"][0]) == ["num_acc", "num_veh", "prediction"]
 
+    write_data_folder(tmp_path / "changes", {REMOVALS: records("num_acc num_veh", (101, None))})
+    kerbstone("delete --data @changes --store @store")
+    scored = kerbstone("predict --store @store --model @model")
+    assert [sample["num_acc"] for sample in scored["sample_predictions"]] == ["102"] * 3
+
 
 def test_maintenance(kerbstone, tmp_path):
     changes = {
@@ -59,6 +64,7 @@ def test_through_a_database(spark, kerbstone, configure):
     kerbstone("load --data @data --store @store --allow caracteristics num_acc,atm")
     with embedded_database(spark) as database:
         configure("spark.kerbstone.jdbc.url", database.url)
+        kerbstone("setup")
         kerbstone("export --store @store")
         assert kerbstone("prepare --from-database --store @other")["n_people"] == 7
 
@@ -75,6 +81,13 @@ def test_a_query_on_converted_files(kerbstone):
     assert kerbstone("query distinct_codes --data @converted --store @store")["n_rows"] == 5
 
 
+def test_model_commands_take_the_number_of_boosting_rounds(kerbstone):
+    reply = kerbstone("query boosting_loss_curve --data @data --store @store --rounds 2")
+    assert reply["n_rows"] == 2
+    kerbstone("load --data @data --store @store")
+    assert kerbstone("calibrate --store @store --model @model --rounds 1")["n_people"] == 6
+
+
 def test_a_failure_is_a_reply_too(kerbstone):
     reply = kerbstone("train --store @nowhere --model @model", exit_code=1)
     assert reply["status"] == "failed"

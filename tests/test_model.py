@@ -5,9 +5,17 @@ from dataclasses import replace
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
+from kerbstone.functions.draws import fold_number
 from kerbstone.jobs.scoring import predict
-from kerbstone.jobs.training import backtest_job, promote_job, train_job
+from kerbstone.jobs.training import (
+    backtest_job,
+    calibrate_job,
+    cross_validate_job,
+    promote_job,
+    train_job,
+)
 from kerbstone.models import boosting
 from kerbstone.models.boosting import BoostingSettings
 from kerbstone.models.classifier import TrainingSet, load_model, save_model, train_classifier
@@ -15,12 +23,12 @@ from kerbstone.models.forest import LEAF
 from kerbstone.models.inspection import explain, loss_curve, rank_features
 from kerbstone.operators.classes import split_people
 from kerbstone.operators.people import with_labels
-from kerbstone.schema import FEATURES
+from kerbstone.schema import FEATURES, PERSON_KEY
 from kerbstone.sources.store import Draft
 from tests.made_up import learnable_people
 from tests.support import Stop, macro_f1, rows_of, stop
 
-SETTINGS = BoostingSettings(rounds=4, depth=4, rate=0.3, trees_per_search=2)
+SETTINGS = BoostingSettings(rounds=4, depth=4, rate=0.3)
 PEOPLE = learnable_people(900)
 
 
@@ -30,7 +38,7 @@ def frame(spark, people: list[dict]):
 
 
 def as_lists(trees) -> list:
-    return [[array.tolist() for array in tree] for tree in trees]
+    return [[np.array(part).tolist() for part in tree] for tree in trees]
 
 
 def leaf_by_hand(tree, person: dict) -> int:
@@ -43,7 +51,10 @@ def leaf_by_hand(tree, person: dict) -> int:
 
 
 def scores_by_hand(trees, person: dict) -> np.ndarray:
-    return sum((tree.score[leaf_by_hand(tree, person)] for tree in trees), np.zeros(3))
+    scores = np.zeros(3)
+    for tree in trees:
+        scores[tree.target] += tree.score[leaf_by_hand(tree, person)]
+    return scores
 
 
 RANKS = {name: sorted({person[name] or "NaN" for person in PEOPLE}) for name in FEATURES}
@@ -89,8 +100,9 @@ def test_leaves_take_newton_steps_on_the_weighted_log_loss(training_set):
     for number, tree in enumerate(trees):
         residual, curvature = defaultdict(float), defaultdict(float)
         for person in PEOPLE:
-            odds = np.exp(scores_by_hand(trees[:number], person))
-            chance, truth = odds / odds.sum(), np.array(SEVERITIES) == person["grav"]
+            odds = np.exp(scores_by_hand(trees[: number - tree.target], person))
+            chance = odds[tree.target] / odds.sum()
+            truth = SEVERITIES[tree.target] == person["grav"]
             leaf, weight = leaf_by_hand(tree, person), WEIGHTS[person["grav"]]
             residual[leaf] += weight * (truth - chance)
             curvature[leaf] += weight * 2 * chance * (1 - chance)
@@ -108,7 +120,7 @@ def test_predictions_equal_a_walk_by_hand(model, people):
 
 def test_the_loss_curve_equals_one_worked_by_hand(model, people):
     def loss(person: dict, rounds: int) -> float:
-        odds = np.exp(scores_by_hand(model.trees[:rounds], person))
+        odds = np.exp(scores_by_hand(model.trees[: 3 * rounds], person))
         chance = odds[SEVERITIES.index(person["grav"])] / odds.sum()
         return -WEIGHTS[person["grav"]] * math.log(chance)
 
@@ -120,7 +132,7 @@ def test_the_loss_curve_equals_one_worked_by_hand(model, people):
 
 def test_contributions_add_up_to_the_predicted_score(model, people):
     rows = explain(model, people, top=len(FEATURES)).sort("contribution_rank").collect()
-    average = sum(tree.score[0] for tree in model.trees)
+    average = np.array([tree.score[0] for tree in model.trees]).reshape(-1, 3).sum(axis=0)
     for person in PEOPLE[:60]:
         own = [row for row in rows if row.num_acc == person["num_acc"]]
         parts, scores = [row.contribution for row in own], scores_by_hand(model.trees, person)
@@ -150,25 +162,97 @@ def test_held_out_people_do_not_influence_the_model(people, tmp_path):
     train, test = split_people(people)
     altered = train.unionByName(test.replace({"1": "9", "2": "0"}, subset=["grav", "secu"]))
     first, second = (
-        train_job(rows, str(tmp_path), replace(SETTINGS, rounds=2)) for rows in (people, altered)
+        train_job(rows, str(tmp_path / name), replace(SETTINGS, rounds=2))
+        for name, rows in (("first", people), ("second", altered))
     )
     assert as_lists(first.model.trees) == as_lists(second.model.trees)
     assert first.model.class_weights == second.model.class_weights
 
 
+def test_the_rate_changes_the_splits_of_later_trees(training_set, model):
+    def splits(trees) -> list:
+        return [(tree.feature.tolist(), tree.threshold.tolist()) for tree in trees]
+
+    bolder = training_set.fit(replace(SETTINGS, rounds=2, rate=1.0)).trees
+    assert splits(bolder[:3]) == splits(model.trees[:3])
+    assert splits(bolder[3:]) != splits(model.trees[3:6])
+
+
+def test_groups_with_the_same_majority_still_get_leaves_of_their_own(spark):
+    groups = [
+        {**PEOPLE[0], "num_acc": f"{share}-{n}", "lum": str(share), "grav": "12"[n >= 2 * share]}
+        for share in (99, 60, 40, 1)
+        for n in range(200)
+    ]
+    model = TrainingSet(with_labels(frame(spark, groups)), ["lum"]).fit(BoostingSettings(rounds=1))
+    assert [(tree.feature == LEAF).sum() for tree in model.trees] == [4, 4]
+
+
+def test_each_tree_draws_its_own_columns(training_set):
+    trees = training_set.fit(replace(SETTINGS, rounds=1, column_sample=0.06)).trees
+    used = [frozenset(tree.feature.tolist()) - {LEAF} for tree in trees]
+    assert len(set(used)) == 3 and all(len(features) <= 2 for features in used)
+
+
+def test_an_uninterrupted_fit_never_replays_earlier_trees(training_set, model, store, monkeypatch):
+    monkeypatch.setattr(boosting, "ROUNDS_PER_CHECKPOINT", 2)
+    monkeypatch.setattr(boosting, "class_scores", stop)
+    assert as_lists(training_set.fit(SETTINGS, progress=store).trees) == as_lists(model.trees)
+
+
 def test_a_stopped_fit_resumes_to_the_same_trees(training_set, model, store, monkeypatch):
-    searched, search = [], boosting._search_splits
+    begun, sum_leaves = [], boosting._sum_leaves
 
-    def search_or_stop(*args, first_tree):
-        searched.append(first_tree)
-        return stop() if searched == [0, 2] else search(*args, first_tree=first_tree)
+    def sum_or_stop(*args):
+        begun.append(args[-1])
+        return stop() if begun == [1, 2, 3, 4] else sum_leaves(*args)
 
-    monkeypatch.setattr(boosting, "_search_splits", search_or_stop)
-    settings = replace(SETTINGS, searches_per_save=1)
+    monkeypatch.setattr(boosting, "_sum_leaves", sum_or_stop)
     with pytest.raises(Stop):
-        training_set.fit(settings, progress=store)
-    assert as_lists(training_set.fit(settings, progress=store).trees) == as_lists(model.trees)
-    assert searched == [0, 2, 2]
+        training_set.fit(SETTINGS, progress=store)
+    assert as_lists(training_set.fit(SETTINGS, progress=store).trees) == as_lists(model.trees)
+    assert begun == [1, 2, 3, 4, 4]
+
+
+def test_the_caller_may_choose_the_partitions(people):
+    rows = TrainingSet(with_labels(people), partitions=11).matrix.rows
+    assert len(rows_of(rows.select(F.spark_partition_id()))) == 11
+
+
+def test_no_fold_is_predicted_by_a_model_that_saw_it(people, store):
+    # Only fold 1 has severity 9, and a feature that gives it away.
+    in_first = fold_number(PERSON_KEY, 2, SETTINGS.seed) == 1
+    marked = people.withColumns(
+        {name: F.when(in_first, "9").otherwise(people[name]) for name in ("grav", "agg")}
+    )
+    folds = cross_validate_job(marked, store, replace(SETTINGS, rounds=1), folds=2)
+    assert set(rows_of(folds.selectExpr("fold", "prediction = 8"))) == {(1, False), (2, True)}
+
+
+def test_a_backtest_learns_nothing_from_its_own_or_later_years(people):
+    # Severity 9 begins in 2002, so only a model that has seen that year or 2010 can predict it.
+    altered = people.withColumn("grav", F.expr("if(an = '1', grav, '9')"))
+    scores = backtest_job(altered, replace(SETTINGS, rounds=1, column_sample=1.0))
+    assert dict(scores.select("test_year", "accuracy").collect()) == {2002: 0, 2010: 1}
+
+
+def test_calibration_ignores_the_test_side_and_is_saved(spark, people, tmp_path):
+    settings, first_path = replace(SETTINGS, rounds=1), str(tmp_path / "first")
+    first = calibrate_job(people, first_path, settings)
+    tested = [row.num_acc for row in first.where("side = 'test'").collect()]
+    swapped = F.when(F.col("num_acc").isin(tested), F.translate("grav", "127", "271"))
+    altered = people.withColumn("grav", swapped.otherwise(F.col("grav")))
+    second = calibrate_job(altered, str(tmp_path / "second"), settings)
+    later = load_model(spark, first_path).risks(people)
+    risks = [dict(r.select("num_acc", "probabilities").collect()) for r in (first, second, later)]
+    assert risks[0] == risks[1] == risks[2]
+    assert all(p[2:6] == [0] * 4 and sum(p) == pytest.approx(1) for p in risks[0].values())
+
+
+def test_too_few_people_to_calibrate_on_still_give_probabilities(model, people):
+    for condition in ("false", "grav = '2'"):
+        calibrated = model.calibrated_on(with_labels(people.where(condition)))
+        assert sum(calibrated.risks(people).first().probabilities) == pytest.approx(1)
 
 
 def test_losing_all_cached_rows_does_not_change_the_trees(spark, training_set, model, monkeypatch):
@@ -209,7 +293,7 @@ def test_only_a_better_model_is_promoted_and_never_halfway(
     spark, training_set, model, people, tmp_path, monkeypatch
 ):
     def saved_rounds() -> int:
-        return len(load_model(spark, path).trees)
+        return len(load_model(spark, path).trees) // 3
 
     def kept(candidate) -> str:
         return promote_job(candidate, path, people).where("kept").first().model

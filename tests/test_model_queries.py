@@ -5,17 +5,21 @@ import json
 import math
 from collections import Counter, defaultdict
 from concurrent.futures import ThreadPoolExecutor
+from datetime import date
 
 import pytest
 
+from kerbstone.models import boosting
 from kerbstone.plans import features, files, scoring, training
+from kerbstone.plans.defaults import ROUNDS_VARIABLE, default_settings
 from kerbstone.plans.files_sql import PREPARE_PEOPLE_FROM_FILES
 from kerbstone.plans.inputs_sql import WITH_CLEAN, WITH_LABELLED
 from kerbstone.runtime import cut_lineage
-from kerbstone.schema import FEATURES, PERSON_KEY
+from kerbstone.schema import ACCIDENTS, FEATURES, PERSON_KEY, PLACES, REMOVALS
 from kerbstone.sources.store import TableStore
 from kerbstone.streaming.replays import stream_score_people
-from tests.support import SIDE_BY_SIDE, bag, macro_f1, rows_of, run_sql
+from tests.made_up import records, small_delivery, write_data_folder
+from tests.support import SIDE_BY_SIDE, Stop, bag, macro_f1, rows_of, run_sql, stop
 
 # Guessing among four classes gives a macro F1 of 0.25 at best.
 USEFUL_F1 = 0.3
@@ -29,6 +33,7 @@ QUERIES = (
     training.holdout_report,
     training.holdout_scores_by_district,
     training.train_without_birth_year,
+    training.calibrate_severity_risk,
     training.cross_validate_model,
     training.tune_model,
     training.compare_encodings,
@@ -66,6 +71,13 @@ def is_a_fifth(part: int, whole: int) -> bool:
     return abs(part - whole / 5) <= 2 * math.sqrt(whole)
 
 
+@pytest.fixture(scope="module", autouse=True)
+def short_fits():
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setenv(ROUNDS_VARIABLE, "5")
+        yield
+
+
 @pytest.fixture(scope="module")
 def targets(tmp_path_factory):
     return tmp_path_factory.mktemp("targets")
@@ -101,6 +113,12 @@ def predictions(result_of):
     return result_of(scoring.predict_severity)
 
 
+def test_queries_fit_all_rounds_unless_the_run_asks_for_fewer(monkeypatch):
+    assert default_settings().rounds == 5
+    monkeypatch.delenv(ROUNDS_VARIABLE)
+    assert default_settings().rounds == 400
+
+
 def test_split(result_of, sample_dir, holdout, written):
     split = result_of(features.split_train_test)
     assert rows_of(split.drop("side")) == labelled(sample_dir)
@@ -181,6 +199,51 @@ def test_losses_fall(result_of, sample_dir):
     assert 0 < curve[-1].test_loss < curve[0].test_loss
 
 
+def test_a_loss_curve_stopped_after_three_rounds_resumes_at_four(
+    spark, result_of, sample_dir, tmp_path, monkeypatch
+):
+    # No other query may be running while boosting is patched.
+    expected = {query: result_of(query) for query in QUERIES}[training.boosting_loss_curve]
+    begun, sum_leaves = [], boosting._sum_leaves
+
+    def sum_or_stop(*args):
+        begun.append(args[-1])
+        return stop() if len(begun) == 4 else sum_leaves(*args)
+
+    monkeypatch.setattr(boosting, "_sum_leaves", sum_or_stop)
+    with pytest.raises(Stop):
+        training.boosting_loss_curve(spark, sample_dir, str(tmp_path))
+    resumed = training.boosting_loss_curve(spark, sample_dir, str(tmp_path))
+    assert sorted(resumed.collect()) == [pytest.approx(row) for row in sorted(expected.collect())]
+    assert begun == [1, 2, 3, 4, 4, 5]
+
+
+def test_calibrated_risks_match_the_shares_of_the_classes(result_of, sample_dir):
+    rows = result_of(training.calibrate_severity_risk).collect()
+    assert Counter(row[:4] for row in rows) == labelled(sample_dir)
+    sides = Counter(row.side for row in rows)
+    assert is_a_fifth(sides["calibrate"], len(rows)) and is_a_fifth(sides["test"], len(rows))
+    tested = [row for row in rows if row.side == "test"]
+    shares = {k: n / len(tested) for k, n in Counter(row.label for row in tested).items()}
+    for label, share in shares.items():
+        mean = sum(row.probabilities[label] for row in tested) / len(tested)
+        assert abs(mean - share) < 1.5 / math.sqrt(len(tested))
+    assert sum(math.log(row.probabilities[row.label] / shares[row.label]) for row in tested) > 0
+
+
+def test_changes_reach_training_and_scoring(spark, tmp_path):
+    delivery, late = small_delivery(), {"received_on": date(2015, 6, 1)}
+    delivery[ACCIDENTS] += [{"num_acc": number, "adr": "mended", **late} for number in (102, 103)]
+    delivery[PLACES].append({"num_acc": 104, **late})
+    delivery[REMOVALS] = records("num_acc num_veh", (101, "B01"), (104, None))
+    scored = scoring.changes_to_predictions(spark, write_data_folder(tmp_path, delivery))
+    assert rows_of(scored, "num_acc", "place", "outcome", "n_people") == bag(
+        *[("101", place, "unchanged", 8) for place in "12"],
+        *[("102", place, "updated", 8) for place in ("1", None, "3")],
+        ("103", "1", "new", 8),
+    )
+
+
 def test_backtest(result_of, sample_dir):
     years = sorted(result_of(training.backtest_by_year).collect())
     assert [row[:3] for row in years] == [
