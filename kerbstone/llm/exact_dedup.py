@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbstone.llm.arrays import run_heads
-from kerbstone.llm.codecs import golomb_decode, golomb_encode
 from kerbstone.llm.frames import text_bytes
+from kerbstone.llm.golomb import golomb_decode, golomb_encode
 from kerbstone.llm.pinning import ADDRESS, PinnedRows
 from kerbstone.operators.columns import spare_name
 

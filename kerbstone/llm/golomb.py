@@ -1,8 +1,6 @@
-"""Compact forms for what the deduplication steps send between tasks."""
+"""Golomb codes, which store a sorted set of random numbers in nearly the fewest bits possible."""
 
-import itertools
 import struct
-from collections.abc import Iterable, Iterator
 
 import numpy as np
 
@@ -37,37 +35,3 @@ def golomb_decode(code: bytes) -> np.ndarray:
     remainders = np.packbits(padded, bitorder="little").view("<i8")
     quotients = np.diff(np.flatnonzero(bits[count * width :]), prepend=-1) - 1
     return np.cumsum(quotients << width | remainders)
-
-
-def compress_bitmap(cleared: Iterable[int]) -> bytes:
-    """A bitmap in which all but the ascending positions ``cleared`` are set.
-
-    It is stored as the lengths of alternating runs of set and cleared bits, seven bits to a byte.
-    The last run of set bits is left out, so a bitmap that clears nothing is empty.
-    """
-    runs, end = [], 0
-    for position in cleared:
-        if runs and position == end:
-            runs[-1] += 1
-        else:
-            runs += [position - end, 1]
-        end = position + 1
-    code = bytearray()
-    for length in runs:
-        while length >= 0x80:
-            code.append(0x80 | length & 0x7F)
-            length >>= 7
-        code.append(length)
-    return bytes(code)
-
-
-def bitmap_bits(code: bytes) -> Iterator[bool]:
-    """The bits of a compressed bitmap, followed by set bits without end."""
-    bit, length, shift = True, 0, 0
-    for byte in code:
-        length |= (byte & 0x7F) << shift
-        shift += 7
-        if byte < 0x80:
-            yield from itertools.repeat(bit, length)
-            bit, length, shift = not bit, 0, 0
-    yield from itertools.repeat(True)

@@ -3,10 +3,9 @@
 Only 128-bit hashes of the lines are shuffled. They are range-partitioned and sorted by hash,
 document and position, so a very common line spreads over as many partitions as it needs. One
 streaming pass then counts each line's first occurrence in every document. What goes back to a
-document is a compressed bitmap of the lines to keep.
+document is a run-length coded bitmap of the lines to keep.
 """
 
-import itertools
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -18,8 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbstone.llm.arrays import run_heads
-from kerbstone.llm.codecs import bitmap_bits, compress_bitmap
-from kerbstone.llm.frames import text_bytes, with_fields
+from kerbstone.llm.frames import let, text_bytes, text_or_empty, with_fields
 from kerbstone.llm.pinning import ADDRESS, PinnedRows
 from kerbstone.operators.columns import spare_name
 from kerbstone.runtime import cut_lineage
@@ -40,11 +38,34 @@ class LineRule:
     keep_first: bool = False
 
 
+def compress_bitmap(cleared: Column) -> Column:
+    """A bitmap that is set but for the positions ``cleared``, as the lengths of its runs.
+
+    Runs of set and cleared bits alternate, beginning with set ones. The last run of set bits is
+    left out, so a bitmap that clears nothing is empty.
+    """
+    following = F.transform(cleared, lambda position: position + 1)
+    flips = F.concat(F.array_except(cleared, following), F.array_except(following, cleared))
+
+    def gaps(places: Column) -> Column:
+        return F.transform(places, lambda at, n: at - F.coalesce(F.get(places, n - 1), F.lit(0)))
+
+    return let(F.sort_array(flips), gaps)
+
+
+def select_by_bitmap(values: Column, bitmap: Column) -> Column:
+    """The entries of the array ``values`` whose bit is set in a compressed ``bitmap``."""
+    bits = F.flatten(F.transform(bitmap, lambda length, n: F.array_repeat(n % 2 == 0, length)))
+    return let(
+        bits, lambda own: F.filter(values, lambda _, n: F.coalesce(F.get(own, n), F.lit(True)))
+    )
+
+
 def line_keep_bitmaps(docs: DataFrame, rule: LineRule = LineRule()) -> DataFrame:
-    """Per document, ``doc_id``, ``n_lines`` and a ``keep_bitmap`` for ``codecs.bitmap_bits``."""
+    """Per document, ``doc_id``, ``n_lines`` and a ``keep_bitmap`` for ``select_by_bitmap``."""
     corpus = _hash_lines(docs.select("doc_id", "text"), rule)
     return corpus.summary.join(_bitmaps(corpus.summary, rule), ADDRESS, "left").selectExpr(
-        "doc_id", "bigint(size(hashes)) AS n_lines", "coalesce(bitmap, X'') AS keep_bitmap"
+        "doc_id", "bigint(size(hashes)) AS n_lines", "coalesce(bitmap, array()) AS keep_bitmap"
     )
 
 
@@ -55,8 +76,18 @@ def drop_repeated_lines(docs: DataFrame, rule: LineRule = LineRule()) -> DataFra
     """
     corpus, name = _hash_lines(docs, rule), spare_name(docs, "bitmap")
     marked = corpus.attach(_bitmaps(corpus.summary, rule).withColumnRenamed("bitmap", name))
-    cleaned = with_fields(marked, _apply_bitmap(text_bytes(), F.col(name))).drop(name)
-    return cleaned.withColumn("text", F.col("text").cast("string"))
+
+    def clean(lines: Column) -> Column:
+        return let(
+            select_by_bitmap(lines, F.coalesce(name, F.array())),
+            lambda kept: F.struct(
+                F.concat_ws("\n", kept).alias("text"),
+                F.size(lines).cast("long").alias("n_lines"),
+                (F.size(lines) - F.size(kept)).cast("long").alias("n_dropped"),
+            ),
+        )
+
+    return with_fields(marked, let(F.split(text_or_empty(), "\n"), clean)).drop(name)
 
 
 def _hash_lines(docs: DataFrame, rule: LineRule) -> PinnedRows:
@@ -92,13 +123,8 @@ def _bitmaps(summary: DataFrame, rule: LineRule) -> DataFrame:
         lambda batches: _stream_drops(batches, rule, first_blocks),
         f"{ADDRESS} BIGINT, position INT",
     )
-
-    @F.arrow_udf("binary")
-    def compress(positions: pa.Array) -> pa.Array:
-        return pa.array(map(compress_bitmap, positions.to_pylist()), pa.binary())
-
-    cleared = dropped.groupBy(ADDRESS).agg(F.sort_array(F.collect_list("position")).alias("lines"))
-    return cleared.select(ADDRESS, compress("lines").alias("bitmap"))
+    cleared = dropped.groupBy(ADDRESS).agg(F.collect_list("position").alias("lines"))
+    return cleared.select(ADDRESS, compress_bitmap(F.col("lines")).alias("bitmap"))
 
 
 def _runs(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -158,20 +184,3 @@ def _stream_drops(
         yield batch.select([ADDRESS, "position"]).filter(goes)
         undecided = [] if frequent[-1] else [batch.slice(starts[-1])]
         continued = hashes[-1] if frequent[-1] else None
-
-
-def _apply_bitmap(text: Column, bitmap: Column) -> Column:
-    @F.arrow_udf("text BINARY, n_lines BIGINT, n_dropped BIGINT")
-    def keep_lines(texts: pa.Array, bitmaps: pa.Array) -> pa.Array:
-        kept_texts, n_lines, n_dropped = [], [], []
-        for whole, code in zip(texts, bitmaps.to_pylist()):
-            lines = whole.as_py().split(b"\n")
-            kept = list(itertools.compress(lines, bitmap_bits(code))) if code else lines
-            kept_texts.append(b"\n".join(kept))
-            n_lines.append(len(lines))
-            n_dropped.append(len(lines) - len(kept))
-        return pa.StructArray.from_arrays(
-            [kept_texts, n_lines, n_dropped], ["text", "n_lines", "n_dropped"]
-        )
-
-    return keep_lines(text, bitmap)

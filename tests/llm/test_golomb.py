@@ -1,10 +1,8 @@
-import itertools
-
 import numpy as np
 from hypothesis import given
 from hypothesis import strategies as st
 
-from kerbstone.llm.codecs import bitmap_bits, compress_bitmap, golomb_decode, golomb_encode
+from kerbstone.llm.golomb import golomb_decode, golomb_encode
 
 
 @given(st.lists(st.one_of(st.integers(0, 40), st.integers(0, 2**62))))
@@ -16,14 +14,3 @@ def test_golomb_codes_round_trip(values):
 def test_golomb_codes_come_close_to_the_entropy():
     values = np.unique(np.random.default_rng(0).integers(2**27, size=2**17))
     assert 8 * len(golomb_encode(values)) / len(values) < 10 + 1.7
-
-
-@given(st.sets(st.one_of(st.integers(0, 20), st.integers(0, 20_000))))
-def test_bitmaps_round_trip(cleared):
-    bits = itertools.islice(bitmap_bits(compress_bitmap(sorted(cleared))), 20_010)
-    assert {position for position, bit in enumerate(bits) if not bit} == cleared
-
-
-def test_long_runs_take_a_few_bytes():
-    assert compress_bitmap([]) == b""
-    assert len(compress_bitmap(range(1000, 100_000))) == 5

@@ -4,9 +4,15 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
-from kerbstone.llm.codecs import bitmap_bits
-from kerbstone.llm.line_dedup import LineRule, drop_repeated_lines, line_keep_bitmaps
+from kerbstone.llm.line_dedup import (
+    LineRule,
+    compress_bitmap,
+    drop_repeated_lines,
+    line_keep_bitmaps,
+    select_by_bitmap,
+)
 from tests.llm.corpus import ODD_TEXTS, documents
 from tests.support import bag, rows_of
 
@@ -55,6 +61,14 @@ def test_repeated_rows_and_null_ids_are_documents_of_their_own(spark):
 def test_bitmaps_come_without_text(spark):
     bitmaps = line_keep_bitmaps(documents(spark, ["a\nb\nb\nc", "B", "d"]), LineRule(2))
     assert bitmaps.columns == ["doc_id", "n_lines", "keep_bitmap"]
-    assert {
-        doc_id: list(itertools.islice(bitmap_bits(code), n)) for doc_id, n, code in bitmaps.collect()
-    } == {0: [True, False, False, True], 1: [False], 2: [True]}
+    assert sorted(map(tuple, bitmaps.collect())) == [(0, 4, [1, 2]), (1, 1, [0, 1]), (2, 1, [])]
+
+
+def test_bitmaps_round_trip_and_long_runs_stay_short(spark):
+    subsets = [list(some) for n in range(8) for some in itertools.combinations(range(6, -1, -1), n)]
+    rows = spark.createDataFrame(zip([*subsets, list(range(5, 9000))]), "cleared ARRAY<INT>")
+    bitmap = compress_bitmap(F.col("cleared"))
+    results = rows.select("cleared", bitmap, select_by_bitmap(F.expr("sequence(0, 7)"), bitmap))
+    for cleared, runs, kept in results.collect():
+        assert kept == sorted(set(range(8)) - set(cleared))
+        assert len(runs) <= 8
