@@ -7,7 +7,7 @@ problems" (2013):
    Golomb-coded. A fingerprint is sent once however often the sender has it.
 2. Each owner answers every message with a bitmap of the fingerprints that someone else sent too.
 3. Only the suspects' texts are shuffled, and compared byte for byte. Copies that lie together
-   are merged first, so a very common text travels once per batch rather than once per copy.
+   are merged first, so a very common text travels once per task rather than once per copy.
 """
 
 import math
@@ -23,6 +23,7 @@ from kerbstone.llm.frames import text_bytes
 from kerbstone.llm.golomb import golomb_decode, golomb_encode
 from kerbstone.llm.pinning import ADDRESS, PinnedRows
 from kerbstone.operators.columns import spare_name
+from kerbstone.runtime import materialize
 
 # About how many fingerprints a sender and an owner hold in memory.
 SENDER_ROWS = 1_000_000
@@ -133,24 +134,26 @@ def _receive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _verify(suspects: DataFrame) -> DataFrame:
-    """The ``group`` of each suspect that really has a copy."""
-    bundles = suspects.withColumn("text", text_bytes()).mapInArrow(
-        _bundle_copies,
-        f"text BINARY, doc_id {suspects.schema['doc_id'].dataType.simpleString()}, "
-        "addresses ARRAY<BIGINT>",
+    """The ``group`` of each suspect that really has a copy.
+
+    A bundle takes part through its last address alone. Its other addresses get the outcome
+    afterwards, so those of a huge group never meet in one task.
+    """
+    id_type = suspects.schema["doc_id"].dataType.simpleString()
+    bundled = suspects.withColumn("text", text_bytes()).mapInArrow(
+        _bundle_copies, f"text BINARY, doc_id {id_type}, addresses ARRAY<BIGINT>"
     )
-    same_text = Window.partitionBy(F.xxhash64("text"), "text")
     # Addresses follow doc_id within a partition, so a bundle's last one has its largest doc_id.
-    last = F.struct("doc_id", F.array_max("addresses").alias(ADDRESS))
-    groups = bundles.select(
-        "addresses",
-        F.max(last).over(same_text).alias("keeper"),
-        F.sum(F.size("addresses")).over(same_text).alias("size"),
+    bundles = materialize(bundled.withColumn("last", F.array_max("addresses")), "suspects")
+    groups = bundles.groupBy("text").agg(
+        F.expr("max(struct(doc_id, last)) AS keeper"),
+        F.expr("sum(size(addresses)) AS size"),
+        F.expr("collect_list(last) AS lasts"),
     )
-    members = groups.where("size > 1").withColumn(ADDRESS, F.explode("addresses"))
+    outcomes = groups.where("size > 1").selectExpr("keeper", "size", "explode(lasts) AS last")
+    members = bundles.join(outcomes, "last").withColumn(ADDRESS, F.explode("addresses"))
     return members.selectExpr(
-        ADDRESS,
-        f"struct(keeper.doc_id AS keep_id, size, {ADDRESS} = keeper.{ADDRESS} AS kept) AS group",
+        ADDRESS, f"struct(keeper.doc_id AS keep_id, size, {ADDRESS} = keeper.last AS kept) AS group"
     )
 
 
