@@ -24,7 +24,8 @@ from functools import partial
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import VectorSlicer
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -48,6 +49,8 @@ ROUNDS_PER_CHECKPOINT = 6
 MIN_PARTITION_ROWS = 12_500
 MAX_PARTITION_ROWS = 500_000
 
+MATRIX_COLUMNS = ("row_id", "target", "weight", "codes")
+
 
 @dataclass(frozen=True)
 class BoostingSettings:
@@ -101,13 +104,11 @@ class TrainingMatrix:
         partitions = partitions or math.ceil(
             max(math.sqrt(n_rows / MIN_PARTITION_ROWS), n_rows / MAX_PARTITION_ROWS)
         )
-        codes = [f"codes[{n}] AS code_{n}" for n in range(n_features)]
-        spread = rows.selectExpr("row_id", "target", "weight", *codes).repartition(
-            partitions, "row_id"
-        )
-        fixed = cut_lineage(spread.sortWithinPartitions("row_id"))
-        digest, first = fixed.selectExpr("bit_xor(xxhash64(*))", "min(row_id)").first()
-        return cls(fixed, n_rows, n_features, n_classes, f"{digest}/{partitions}", first)
+        spread = rows.select(*MATRIX_COLUMNS).repartition(partitions, "row_id")
+        in_order = spread.sortWithinPartitions("row_id").withColumn("hash", F.xxhash64("*"))
+        fixed = cut_lineage(in_order.withColumn("codes", array_to_vector("codes")))
+        digest, first = fixed.selectExpr("bit_xor(hash)", "min(row_id)").first()
+        return cls(fixed.drop("hash"), n_rows, n_features, n_classes, f"{digest}/{partitions}", first)
 
     @property
     def scores(self) -> list[str]:
@@ -181,15 +182,16 @@ def _grow(
             rows.unpersist()
 
 
-def _codes(features: Sequence[int]) -> Column:
-    return F.expr(f"array({', '.join(f'code_{n}' for n in features)})")
+def _with_features(rows: DataFrame, features: Sequence[int]) -> DataFrame:
+    """Unlike a projection of the drawn columns, this runs the same compiled code for every tree."""
+    return VectorSlicer(inputCol="codes", outputCol="features", indices=features).transform(rows)
 
 
 def _with_scores(matrix: TrainingMatrix, trees: Sequence[Tree]) -> DataFrame:
     """The training rows with a column per class for the score that ``trees`` give it."""
     if not trees:
         return matrix.rows.selectExpr("*", *[f"0D AS {score}" for score in matrix.scores])
-    so_far = class_scores(trees, _codes(range(matrix.n_features)), matrix.n_features)
+    so_far = class_scores(trees, vector_to_array("codes"), matrix.n_features)
     scores = [f"so_far[{k}] AS {score}" for k, score in enumerate(matrix.scores)]
     replayed = matrix.rows.withColumn("so_far", so_far).selectExpr(*matrix.rows.columns, *scores)
     return cut_lineage(replayed)
@@ -210,8 +212,9 @@ def _search_splits(
     n_drawn = max(round(settings.column_sample * matrix.n_features), 1)
     features = sorted(chance.choice(matrix.n_features, n_drawn, replace=False).tolist())
     residual = f"int(target = {target}) - {matrix.chance(target)}"
-    sample = state.where(_is_drawn(matrix, settings, round_no, target)).select(
-        array_to_vector(_codes(features)).alias("features"),
+    drawn = state.where(_is_drawn(matrix, settings, round_no, target))
+    sample = _with_features(drawn, features).select(
+        "features",
         F.expr(f"rint({SEARCH_GRID} * ({residual})) / {SEARCH_GRID} AS label"),
         F.expr(f"ceil({SEARCH_GRID} * weight) / {SEARCH_GRID} AS weight"),
     )
@@ -229,7 +232,7 @@ def _search_splits(
 def _with_leaves(state: DataFrame, found: Sequence[_Splits]) -> DataFrame:
     """Add each row's ``leaf_<class>``. Spark ML numbers the leaves of a tree in pre-order."""
     for splits in found:
-        described = state.withColumn("features", array_to_vector(_codes(splits.features)))
+        described = _with_features(state, splits.features)
         state = splits.model.transform(described).drop("features", "prediction")
     return state
 

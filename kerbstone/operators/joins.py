@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from kerbstone.functions.sql_text import listed, listed_as_text, quoted
 from kerbstone.operators.columns import spare_name
 
+log = logging.getLogger(__name__)
+
 # For each list of key columns: the hash of each hot key, and into how many pieces it is split.
 HotKeys = Mapping[tuple[str, ...], Mapping[int, int]]
 
@@ -27,7 +29,7 @@ PIECE_SHARE = 0.001
 MIN_PIECE_ROWS = 1_000
 MAX_PIECE_ROWS = 1_000_000
 
-log = logging.getLogger(__name__)
+MAX_BROADCAST_BYTES = 64 << 20
 
 
 def _key_hash(keys: Sequence[str]) -> str:
@@ -99,13 +101,13 @@ def lookup(
 
 
 def broadcast_if_small(rows: DataFrame, max_rows: int) -> DataFrame:
-    """Compute narrow ``rows`` once for broadcasting, or leave them to a shuffle if too many.
+    """Compute narrow ``rows`` once for broadcasting, or leave them to a shuffle if too large.
 
     Spark overestimates an aggregate of a large table, and would shuffle the other side of the
     join before it found out.
     """
     first = rows.limit(max_rows + 1).toArrow()
-    if len(first) > max_rows:
+    if len(first) > max_rows or first.nbytes > MAX_BROADCAST_BYTES:
         return rows
     return F.broadcast(rows.sparkSession.createDataFrame(first))
 

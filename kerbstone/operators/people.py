@@ -20,7 +20,6 @@ from kerbstone.operators.columns import text_columns
 from kerbstone.operators.constraints import with_key
 from kerbstone.operators.dedup import dedup_by_key
 from kerbstone.operators.joins import HotKeys, even_keys, find_hot_keys, lookup
-from kerbstone.runtime import run_concurrently
 from kerbstone.schema import (
     ACCIDENTS,
     PEOPLE_TABLES,
@@ -129,17 +128,18 @@ def _tested_columns(rows: DataFrame, spec: TableSpec) -> list[str]:
 
 
 def _keep(tables: Tables, values_of: Callable[[TableSpec], Mapping[str, Column]]) -> _Kept:
-    """Reduce the tables to their kept rows, partitioned for their first join where possible."""
+    """Reduce the tables to their kept rows, partitioned for their first join where possible.
 
-    def keep(spec: TableSpec) -> tuple[DataFrame, HotKeys]:
-        rows, joined_on = tables[spec], spec.required_key
-        matters = spec == USERS or ROW_ORDER in rows.columns
-        hot = find_hot_keys(with_key(rows, spec), joined_on) if matters else {}
-        return kept_rows(rows, spec, values_of(spec), even_keys(hot, joined_on)), hot
-
-    results = run_concurrently(tables[USERS].sparkSession, keep, PEOPLE_TABLES)
-    kept, hot = (dict(zip(PEOPLE_TABLES, part)) for part in zip(*results))
-    return _Kept(kept, hot[USERS])
+    Only the people are searched for hot keys. The other tables are joined by their whole key,
+    whose copies are dropped before the shuffle anyway.
+    """
+    hot = find_hot_keys(with_key(tables[USERS], USERS), USERS.link)
+    even_by = {USERS: even_keys(hot, USERS.link)}
+    kept = {
+        spec: kept_rows(tables[spec], spec, values_of(spec), even_by.get(spec, ()))
+        for spec in PEOPLE_TABLES
+    }
+    return _Kept(kept, hot)
 
 
 def _keep_clean(tables: Tables, columns: Sequence[str], complete_only: bool) -> _Kept:

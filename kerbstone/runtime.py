@@ -26,6 +26,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 
@@ -46,14 +48,15 @@ def shared_folder(spark: SparkSession) -> str:
     """The folder for intermediate data, which must outlive any single executor.
 
     A cluster names it in ``spark.checkpoint.dir``. Only a one-process session may fall back to
-    a temporary folder of its own machine.
+    a temporary folder of its own machine, which goes when the application ends.
     """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
         if not runs_in_one_process(spark):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="kerbstone-")
+        folder = f"file://{tempfile.gettempdir()}/kerbstone-{uuid.uuid4().hex}"
+        SharedPath(spark, folder).make_temporary_folder()
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder
