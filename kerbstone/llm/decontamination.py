@@ -32,10 +32,10 @@ END_OF_TEXT = b"|"
 
 MATCHES_AT_ONCE = 1_000_000
 SPAN_FIELDS = ("first_word", "n_words", "longest_match", "item_id")
-OVERLAP_TYPE = (
-    "n_words BIGINT, "
-    "spans ARRAY<STRUCT<first_word: BIGINT, n_words: BIGINT, longest_match: BIGINT, item_id: STRING>>"
-)
+OVERLAP_TYPE = """
+    n_words BIGINT,
+    spans ARRAY<STRUCT<first_word BIGINT, n_words BIGINT, longest_match BIGINT, item_id STRING>>
+"""
 
 
 @dataclass(frozen=True)
@@ -66,8 +66,11 @@ def find_contamination(
 
     ``benchmark`` has an ``item_id`` and a ``text``. A span is a stretch of overlapping matches
     of one item: its ``first_word`` from 0, its ``n_words``, the ``longest_match`` in it and the
-    ``item_id`` as text. Texts without words, null ones included, match nothing on either side.
-    Items with a null or repeated item_id are searched like any other.
+    ``item_id`` as text.
+
+    Null and empty texts match nothing on either side, and a very long text is a shard of its
+    own. Rows with a null or repeated id are searched like any other. The four columns replace
+    their namesakes only. An empty benchmark hits nothing, and an empty table stays empty.
     """
     name = spare_name(docs, "overlap")
     searched = _with_overlap(docs, benchmark, rule, name)
@@ -77,7 +80,7 @@ def find_contamination(
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, rule: ContaminationRule = ContaminationRule()
 ) -> DataFrame:
-    """The documents that are not contaminated, with the columns of ``docs``."""
+    """The rows that ``find_contamination`` finds clean, with all their columns unchanged."""
     name = spare_name(docs, "overlap")
     searched = _with_overlap(docs, benchmark, rule, name)
     return searched.where(~_judge(F.col(name), rule)["contaminated"]).drop(name)

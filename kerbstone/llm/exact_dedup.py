@@ -35,9 +35,10 @@ MESSAGE_SCHEMA = "sender BIGINT, owner BIGINT, code BINARY, addresses BINARY, re
 def mark_exact_duplicates(docs: DataFrame, spare_bits: int = 10) -> DataFrame:
     """Add ``keep_id``, ``group_size`` and ``kept``: of equal texts, the largest doc_id stays.
 
-    Null and empty texts are equal. Exactly one row of each group is ``kept``, also where rows
-    are repeated, and a null doc_id loses to any other. About one unique text in
-    ``2 ** spare_bits`` is compared needlessly; the result never depends on that.
+    About one unique text in ``2 ** spare_bits`` is compared needlessly; the result never depends
+    on that. Texts of any length are compared whole, and null and empty ones are equal. Exactly
+    one row of each group is ``kept``, also where rows are repeated, and a null doc_id loses to
+    any other. The three columns replace their namesakes only. An empty table stays empty.
     """
     name = spare_name(docs, "group")
     group = F.col(name)

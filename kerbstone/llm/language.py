@@ -144,13 +144,15 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred``, its cosine as ``score`` and ``rejected``, from the text alone.
 
     A rejected text still gets its nearest language. A text that is null or has no letter is
-    ``und``, scores 0 and is rejected. Of equally near languages, the first by name wins.
+    ``und``, scores 0 and is rejected. Of equally near languages, the first by name wins. Long
+    texts are read whole, and repeated rows get the same answer. The three columns replace their
+    namesakes only, and an empty table stays empty.
     """
     return with_fields(docs, _verdict(model))
 
 
 def drop_unidentified(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """The documents that are not rejected, with the columns of ``docs``."""
+    """The rows that ``identify_languages`` doesn't reject, with all their columns unchanged."""
     return docs.where(~_verdict(model)["rejected"])
 
 

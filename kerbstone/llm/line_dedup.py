@@ -72,7 +72,9 @@ def line_keep_bitmaps(docs: DataFrame, rule: LineRule = LineRule()) -> DataFrame
 def drop_repeated_lines(docs: DataFrame, rule: LineRule = LineRule()) -> DataFrame:
     """Replace ``text`` by the lines that stay, and add ``n_lines`` (before) and ``n_dropped``.
 
-    Every row stays. A null text, or one that loses all its lines, becomes empty.
+    Every row stays, and counts as a document even if it is repeated or has a null doc_id. Lines
+    of any length are hashed whole. A null text, or one that loses all its lines, becomes empty.
+    The new columns replace their namesakes only. An empty table stays empty.
     """
     corpus, name = _hash_lines(docs, rule), spare_name(docs, "bitmap")
     marked = corpus.attach(_bitmaps(corpus.summary, rule).withColumnRenamed("bitmap", name))

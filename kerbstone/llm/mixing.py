@@ -107,6 +107,10 @@ def emit_copies(docs: DataFrame, plan: DataFrame, name: str, seed: int = 42) ->
 
 
 def mix_sources(docs: DataFrame, plan: DataFrame, seed: int = 42) -> DataFrame:
-    """The mixed corpus, with the columns of ``docs``. Copies keep their document's doc_id."""
+    """The mixed corpus. Copies keep their doc_id and all other columns, whatever their names.
+
+    Null, empty and very long texts are repeated at their source's rate like any other. Repeated
+    rows, and rows with a null doc_id, share one draw. An empty table stays empty.
+    """
     name = spare_name(docs, "mix")
     return emit_copies(docs, plan, name, seed).where(f"{name}.copy IS NOT NULL").drop(name)

@@ -186,8 +186,11 @@ def scan_secrets(
 
     There is a finding for every candidate: its ``start`` (in characters, from 1), ``length``,
     ``score`` and ``is_secret``, which is whether the score is above ``threshold``. ``path`` says
-    where each text comes from; a null or missing one gives no cues. A null text has no findings
-    and is redacted to an empty one.
+    where each text comes from; a null or missing one gives no cues.
+
+    A null or empty text has no findings and is redacted to an empty one. Long texts are scanned
+    whole, and repeated rows get the same answer. The three columns replace their namesakes only,
+    and an empty table stays empty.
     """
     path = F.lit("") if path is None else F.coalesce(path.cast("string"), F.lit(""))
     cut, scores = spare_name(docs, "cut"), spare_name(docs, "scores")

@@ -32,7 +32,9 @@ def assign_shards(docs: DataFrame, n_shards: int, seed: int = 42) -> DataFrame:
 
     The result depends on the rows and the seed, never on how the rows are stored. Rows with the
     same doc_id, such as the copies of a mix, each get a place of their own, and so do rows with
-    a null doc_id. Equal texts are scattered like any others.
+    a null doc_id. Texts play no part, so null, long and equal ones are scattered like any other.
+    The two columns replace their namesakes only, and an empty table stays empty. The ids are read
+    several times, so ``docs`` should be a stored table rather than a long plan.
     """
     if n_shards < 1:
         raise ValueError("n_shards must be at least 1")

@@ -73,8 +73,10 @@ def simhash(text: bytes, shingle_words: int) -> int:
 def near_duplicate_groups(docs: DataFrame, rule: SimHashRule = SimHashRule()) -> DataFrame:
     """Per row, ``doc_id``, ``fingerprint`` and ``component_id``: the least doc_id it is linked to.
 
-    Links count through chains of any length. Texts without words, null ones included, all have
-    fingerprint 0 and so form a group. A null doc_id names a group only if it has no other.
+    Links count through chains of any length, and every shingle of a long text has a vote. Null
+    and empty texts have fingerprint 0 and so form a group. Repeated rows each get a row, and a
+    null doc_id names a group only if it has no other. Other columns are not read, and an empty
+    table gives no rows.
     """
     prints = docs.select("doc_id", _fingerprint(rule).alias("fingerprint"))
     grouped = with_group_minimum(materialize(prints, "fingerprints"), "doc_id", rule)
@@ -82,7 +84,11 @@ def near_duplicate_groups(docs: DataFrame, rule: SimHashRule = SimHashRule()) ->
 
 
 def drop_near_duplicates(docs: DataFrame, rule: SimHashRule = SimHashRule()) -> DataFrame:
-    """Keep exactly one row of each group, the one with the least doc_id."""
+    """Keep the row with the least doc_id of each of the ``near_duplicate_groups``.
+
+    Exactly one stays even if rows are repeated, and one of all null and empty texts. All columns
+    pass through, whatever their names. An empty table stays empty.
+    """
     corpus = PinnedRows.of_documents(docs, doc_id=F.col("doc_id"), fingerprint=_fingerprint(rule))
     ranked = corpus.summary.withColumn("rank", F.struct(F.isnull("doc_id"), "doc_id", ADDRESS))
     later = with_group_minimum(ranked, "rank", rule).where(f"{ADDRESS} != minimum.{ADDRESS}")
@@ -147,14 +153,15 @@ def shard_fingerprints(distinct: DataFrame, rule: SimHashRule) -> DataFrame:
     A shard holds those that agree on the bits of a mask. One that is too large is divided in the
     same way by its remaining bits, whether a large corpus or a large family of texts filled it.
     """
-    unsettled, masks, settled = distinct.withColumn("mask", F.lit(0).cast("long")), [0], []
+    unsettled, masks, settled = distinct.selectExpr("*", "0L AS mask", "0L AS shard"), [0], []
     while masks:
         choices = ", ".join(
             f"{mask}L, array({', '.join(f'{wider}L' for wider in _wider_masks(mask, rule.radius))})"
             for mask in masks
         )
-        members = unsettled.selectExpr("fingerprint", f"explode(map({choices})[mask]) AS mask")
-        members = members.withColumn("shard", F.expr("xxhash64(mask, fingerprint & mask)"))
+        members = unsettled.withColumn("mask", F.expr(f"explode(map({choices})[mask])")).selectExpr(
+            "fingerprint", "mask", "xxhash64(shard, mask, fingerprint & mask) AS shard"
+        )
         sizes = members.groupBy("mask", "shard").count()
         crowded = materialize(sizes.where(F.col("count") > rule.max_shard), "crowded-shards")
         masks = [row.mask for row in crowded.select("mask").distinct().collect()]

@@ -129,8 +129,10 @@ class Vocabulary(NamedTuple):
 def with_token_counts(docs: DataFrame, model_path: str) -> DataFrame:
     """Add ``n_tokens``, as SentencePiece would count them without begin and end tokens.
 
-    Null and empty texts have none. Strings such as ``<s>`` are ordinary text. The model is read
-    where the job is submitted, and travels with the tasks.
+    The model is read where the job is submitted, and travels with the tasks. Null and empty texts
+    have no tokens, long ones are never truncated, and strings such as ``<s>`` are ordinary text.
+    Each row is counted by itself, repeated or not, and only a column ``n_tokens`` is replaced.
+    An empty table stays empty.
     """
     vocabulary = Vocabulary.load(model_path)
     # Every Python worker keeps its own copy of a broadcast, so this lasts from task to task.

@@ -90,6 +90,8 @@ def judge_urls(pages: DataFrame, model: PipelineModel, rules: Sequence[UrlRule]
     The longest rule that fits decides; of equally long ones, a blocking one. Without a rule,
     ``rule`` is null and the page is blocked if the model's ``block_score`` is above one half.
     A null URL, or one without ``://``, has an empty host and path and is left to the model.
+    Long URLs are read whole, and repeated rows get the same answer. The five columns replace
+    their namesakes only, and an empty table stays empty.
     """
     if unknown := {rule.verdict for rule in rules} - {ALLOW, BLOCK}:
         raise ValueError(f"a rule must allow or block, not {sorted(unknown)}")

@@ -13,7 +13,8 @@ def _write_corpus(folder, texts: list, items: list) -> str:
         numbers = pa.array(range(len(values)), pa.int64())
         return {key: numbers, "text": pa.array(values, pa.string())}
 
-    docs = {**numbered("doc_id", texts), "lang": cycle("en", "fr", None), "source": cycle("b", None)}
+    docs = numbered("doc_id", texts)
+    docs.update(lang=cycle("en", "fr", None), source=cycle("b", None))
     pq.write_table(pa.table(docs), folder / "documents.parquet")
     pq.write_table(pa.table(numbered("item_id", items)), folder / "benchmark.parquet")
     return str(folder)

@@ -76,7 +76,8 @@ def test_spans_and_the_edge_of_the_threshold(spark):
     item = [f"w{n}" for n in range(30)]
     filler = ["x"] * 247
     texts = [item[:12], item[:13] + filler, item[:13] + filler + ["x"], ["x", "y", *item[5:25]]]
-    docs, benchmark = documents(spark, list(map(" ".join, texts))), items_of(spark, [" ".join(item)])
+    docs = documents(spark, list(map(" ".join, texts)))
+    benchmark = items_of(spark, [" ".join(item)])
     assert [tuple(span) for span in by_id(find_contamination(docs, benchmark))[3].spans] == [
         (2, 20, 20, "0")
     ]

@@ -3,7 +3,7 @@ import random
 import corpus_pipeline
 from kerbstone.llm.queries import read_table
 from kerbstone.runtime import materialize
-from tests.llm.corpus import prose
+from tests.llm.corpus import assert_clashing_columns_survive, prose, with_clashing_columns
 from tests.support import rows_of
 
 
@@ -39,5 +39,14 @@ def test_reruns_agree_on_odd_rows(spark, odd_corpus_dir):
     assert first and first == rows_of(corpus_pipeline.run(spark, odd_corpus_dir))
 
 
+def test_extra_columns_pass_through_every_stage(spark, odd_corpus_dir):
+    docs = with_clashing_columns(read_table(spark, odd_corpus_dir, "documents"))
+    docs = docs.selectExpr("*", "1 AS rejected", "2 AS contaminated", "3 AS component_id")
+    for name, stage in corpus_pipeline.STAGES:
+        docs = materialize(stage(spark, docs, odd_corpus_dir), name)
+    assert_clashing_columns_survive(docs)
+    assert set(rows_of(docs, "rejected", "contaminated", "component_id")) == {(1, 2, 3)}
+
+
 def test_an_empty_corpus_gives_no_rows(spark, empty_corpus_dir):
     assert corpus_pipeline.run(spark, empty_corpus_dir).collect() == []
