@@ -1,42 +1,60 @@
 """From raw documents to shuffled training shards, in five stages.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder, and works on all
-that the stage before it kept. All but the last return the columns of the documents.
+that the stage before it kept. All but the last return the columns of the documents, extra ones
+included, and the last adds ``shard`` and ``slot``. Texts of any length are processed whole, and an
+empty table stays empty.
+
+    python corpus_pipeline.py DATA_DIR OUTPUT_DIR
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbstone.llm.decontamination import drop_contaminated
 from kerbstone.llm.language import drop_unidentified, train_language_model
 from kerbstone.llm.mixing import cycling_weights, mix_sources, plan_mix
 from kerbstone.llm.queries import N_SHARDS, SOURCE_WEIGHTS, read_table
-from kerbstone.llm.sharding import assign_shards
+from kerbstone.llm.sharding import assign_shards, write_shards
 from kerbstone.llm.simhash import drop_near_duplicates
-from kerbstone.runtime import materialize
+from kerbstone.runtime import build_session, materialize
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the labelled documents, and drop texts that are in none of them."""
+    """Learn the languages from the labelled documents, and drop texts that are in none of them.
+
+    Null texts and those without a letter go. A null lang only keeps its row out of the training.
+    """
     return drop_unidentified(docs, train_language_model(docs))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of linked SimHash fingerprints, keep the document with the least doc_id."""
+    """Of each group of linked SimHash fingerprints, keep the document with the least doc_id.
+
+    Of repeated rows exactly one stays, and a null doc_id loses to any other.
+    """
     return drop_near_duplicates(docs)
 
 
 def remove_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents of which a twentieth or more is taken verbatim from the benchmark."""
+    """Drop documents of which a twentieth or more is taken verbatim from the benchmark.
+
+    Null and empty texts stay, and an empty benchmark removes nothing.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or thin out each source until it has its share of the words."""
+    """Repeat or thin out each source until it has its share of the words.
+
+    Copies keep their doc_id. Rows with a null source form a source of their own.
+    """
     return mix_sources(docs, plan_mix(docs, cycling_weights(*SOURCE_WEIGHTS)))
 
 
 def deal_into_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row, repeats included, a ``shard`` and a ``slot``."""
+    """Give every row, repeats and nulls included, a ``shard`` and a ``slot``."""
     return assign_shards(docs, N_SHARDS)
 
 
@@ -55,3 +73,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into training shards.")
+    parser.add_argument("data_dir", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output_dir", help="new folder for the shards")
+    args = parser.parse_args()
+    write_shards(run(build_session(), args.data_dir), args.output_dir)
+
+
+if __name__ == "__main__":
+    main()
