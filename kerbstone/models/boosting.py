@@ -108,7 +108,8 @@ class TrainingMatrix:
         in_order = spread.sortWithinPartitions("row_id").withColumn("hash", F.xxhash64("*"))
         fixed = cut_lineage(in_order.withColumn("codes", array_to_vector("codes")))
         digest, first = fixed.selectExpr("bit_xor(hash)", "min(row_id)").first()
-        return cls(fixed.drop("hash"), n_rows, n_features, n_classes, f"{digest}/{partitions}", first)
+        origin = f"{digest}/{partitions}"
+        return cls(fixed.drop("hash"), n_rows, n_features, n_classes, origin, first)
 
     @property
     def scores(self) -> list[str]:

@@ -55,10 +55,12 @@ class Calibration:
 
         A label that calibration never saw has probability 0.
         """
-        logits = {
-            label: " + ".join([f"{base!r}D", *(f"{c!r}D * {scores}[{k}]" for k, c in enumerate(row))])
-            for label, row, base in zip(self.labels, self.coefficients, self.intercepts)
-        }
+
+        def logit(coefficients: Sequence[float], intercept: float) -> str:
+            terms = [f"{factor!r}D * {scores}[{k}]" for k, factor in enumerate(coefficients)]
+            return " + ".join([f"{intercept!r}D", *terms])
+
+        logits = dict(zip(self.labels, map(logit, self.coefficients, self.intercepts)))
 
         def chance(own: str) -> str:
             return f"1 / ({' + '.join(f'exp({other} - ({own}))' for other in logits.values())})"

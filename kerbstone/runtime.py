@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator
@@ -48,15 +50,15 @@ def shared_folder(spark: SparkSession) -> str:
     """The folder for intermediate data, which must outlive any single executor.
 
     A cluster names it in ``spark.checkpoint.dir``. Only a one-process session may fall back to
-    a temporary folder of its own machine, which goes when the application ends.
+    a temporary folder of its own machine, which goes when the process ends.
     """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
         if not runs_in_one_process(spark):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        folder = f"file://{tempfile.gettempdir()}/kerbstone-{uuid.uuid4().hex}"
-        SharedPath(spark, folder).make_temporary_folder()
+        folder = tempfile.mkdtemp(prefix="kerbstone-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder

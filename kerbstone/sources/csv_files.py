@@ -106,8 +106,8 @@ def read_lines(
 def _layouts(lines: DataFrame, spec: TableSpec) -> DataFrame:
     """The ``layout`` of each ``part_path``, from its first line that isn't empty."""
     first_blocks = lines.where("block_start = 0 AND octet_length(line) > 0")
-    by_file = first_blocks.withColumn("scan_id", F.monotonically_increasing_id()).groupBy("part_path")
-    headers = cut_lineage(by_file.agg(F.min_by("line", "scan_id").alias("line")))
+    placed = first_blocks.withColumn("scan_id", F.monotonically_increasing_id())
+    headers = cut_lineage(placed.groupBy("part_path").agg(F.min_by("line", "scan_id").alias("line")))
     distinct = headers.select("line").distinct().take(MAX_LAYOUTS + 1)
     if len(distinct) > MAX_LAYOUTS:
         raise ValueError(f"the files of {spec.name} begin in over {MAX_LAYOUTS} different ways")
@@ -115,8 +115,8 @@ def _layouts(lines: DataFrame, spec: TableSpec) -> DataFrame:
         {"line": bytes(line), LAYOUT: _parse_header(line.decode(ENCODING), spec)}
         for (line,) in distinct
     ]
-    schema = StructType.fromDDL(f"line BINARY, {LAYOUT} {LAYOUT_TYPE}")
-    known = lines.sparkSession.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)))
+    schema = to_arrow_schema(StructType.fromDDL(f"line BINARY, {LAYOUT} {LAYOUT_TYPE}"))
+    known = lines.sparkSession.createDataFrame(pa.Table.from_pylist(records, schema))
     layouts = headers.join(F.broadcast(known), "line").drop("line")
     return broadcast_if_small(layouts, MAX_BROADCAST_FILES)
 

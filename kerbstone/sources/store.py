@@ -87,7 +87,7 @@ class Snapshot:
         self.notes = dict(notes)
 
     def read(self, name: str, ranges: Ranges = None) -> DataFrame:
-        """The table's present rows, or at least those in ``ranges``, unaffected by later changes."""
+        """The table's rows, or at least those in ``ranges``. Later changes don't affect them."""
         if name not in self.tables:
             raise LookupError(f"no table {name!r} in {self.root}")
         return self.read_files(self.tables[name].split(ranges)[0])
