@@ -107,7 +107,7 @@ def _layouts(lines: DataFrame, spec: TableSpec) -> DataFrame:
     """The ``layout`` of each ``part_path``, from its first line that isn't empty."""
     first_blocks = lines.where("block_start = 0 AND octet_length(line) > 0")
     placed = first_blocks.withColumn("scan_id", F.monotonically_increasing_id())
-    headers = cut_lineage(placed.groupBy("part_path").agg(F.min_by("line", "scan_id").alias("line")))
+    headers = cut_lineage(placed.groupBy("part_path").agg(F.expr("min_by(line, scan_id) AS line")))
     distinct = headers.select("line").distinct().take(MAX_LAYOUTS + 1)
     if len(distinct) > MAX_LAYOUTS:
         raise ValueError(f"the files of {spec.name} begin in over {MAX_LAYOUTS} different ways")
