@@ -25,6 +25,9 @@ from kerbstone.llm.frames import text_bytes
 # SentencePiece writes a space as this character. Here it stays one byte.
 SPACE_MARK = "▁"
 
+# In the linked list, what follows a symbol that has become part of the one before it.
+MERGED = -1
+
 CHUNK_BYTES = 4 << 20
 MAX_REMEMBERED = 1_000_000
 MAX_REMEMBERED_BYTES = 48
@@ -35,31 +38,36 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def count_merged(segment: str, ranks: dict[str, float]) -> int:
+def count_merged(segment: str, ranks: dict[str, int]) -> int:
     """The initial symbols less the merges, taking the lowest-ranking pair first, then the leftmost.
 
     A symbol is known by the index of its first character. A character without a piece counts as
     its UTF-8 bytes.
     """
     n, rank_of = len(segment), ranks.get
-    after, before = list(range(1, n + 2)), list(range(-1, n))
+    before = list(range(-1, n + 2))
+    after = before[2:]
+    # A pair is one number with the digits rank, start and end, which keeps a long heap small.
+    base = n + 1
     heap = [
-        (rank, left, left + 1, left + 2)
+        (rank * base + left) * base + left + 2
         for left in range(n - 1)
         if (rank := rank_of(segment[left : left + 2])) is not None
     ]
     heapq.heapify(heap)
     merges = 0
     while heap:
-        _, left, right, end = heapq.heappop(heap)
-        if after[left] != right or after[right] != end:
+        pair = heapq.heappop(heap)
+        left, end = pair // base % base, pair % base
+        right = after[left]
+        if right == MERGED or after[right] != end:
             continue
-        after[left], after[right], before[end] = end, -1, left
+        after[left], after[right], before[end] = end, MERGED, left
         merges += 1
         if left and (rank := rank_of(segment[before[left] : end])) is not None:
-            heapq.heappush(heap, (rank, before[left], left, end))
+            heapq.heappush(heap, (rank * base + before[left]) * base + end)
         if end < n and (rank := rank_of(segment[left : after[end]])) is not None:
-            heapq.heappush(heap, (rank, left, end, after[end]))
+            heapq.heappush(heap, (rank * base + left) * base + after[end])
     if not segment.isascii():
         n += sum(len(symbol.encode()) - 1 for symbol in segment if symbol not in ranks)
     return n - merges
@@ -72,7 +80,7 @@ class Vocabulary(NamedTuple):
     """
 
     model: bytes
-    ranks: dict[str, float]
+    ranks: dict[str, int]
     cuts: np.ndarray
 
     @classmethod
@@ -81,11 +89,13 @@ class Vocabulary(NamedTuple):
         model = Path(path).read_bytes()
         pieces = SentencePieceProcessor(model_proto=model)
         special = (pieces.is_control, pieces.is_unknown, pieces.is_unused, pieces.is_byte)
-        ranks = {
-            pieces.id_to_piece(number).replace(SPACE_MARK, " "): -pieces.get_score(number)
+        scores = {
+            pieces.id_to_piece(number).replace(SPACE_MARK, " "): pieces.get_score(number)
             for number in range(pieces.get_piece_size())
             if not any(is_special(number) for is_special in special)
         }
+        rank_of = {score: rank for rank, score in enumerate(sorted(set(scores.values()))[::-1])}
+        ranks = {piece: rank_of[score] for piece, score in scores.items()}
         cuts = np.ones((256, 256), dtype=bool)
         cuts[:, 0x80:0xC0] = False
         for pair in {pair for piece in map(str.encode, ranks) for pair in zip(piece, piece[1:])}:
