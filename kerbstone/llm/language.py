@@ -9,6 +9,7 @@ is far away. Short texts are far from every centroid, so what counts as far depe
 from __future__ import annotations
 
 import sys
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -20,7 +21,6 @@ from pyspark.sql import functions as F
 from kerbstone.functions.draws import uniform_draw
 from kerbstone.llm.arrays import run_heads
 from kerbstone.llm.frames import text_bytes, with_fields
-from kerbstone.runtime import materialize
 
 UNDETERMINED = "und"
 
@@ -35,10 +35,10 @@ MAX_CENTROIDS = 1024
 
 @dataclass(frozen=True)
 class LanguageSettings:
-    """The classifier is fitted on at most ``max_documents`` whole texts of each language.
+    """The centroids are fitted on at most ``max_documents`` whole texts of each language.
 
     A text is rejected if its cosine is below ``min_closeness`` times the median cosine of that
-    language's training texts of the same length.
+    language's distinct labelled texts of about the same length.
     """
 
     max_documents: int = 2000
@@ -56,11 +56,8 @@ def letter_table() -> np.ndarray:
     return table
 
 
-def count_ngrams(text: bytes, letters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The features in a text and their counts; none if it has no letter.
-
-    Anything but letters only separates words.
-    """
+def _ngram_features(text: bytes, letters: np.ndarray) -> np.ndarray:
+    """The feature of each n-gram; none without a letter. Other characters only separate words."""
     points = np.frombuffer(f" {text.decode(errors='replace')} ".encode("utf-32-le"), np.uint32)
     folded = letters.take(points, mode="clip")
     folded = folded[(folded != 0) | run_heads(folded)]
@@ -69,7 +66,12 @@ def count_ngrams(text: bytes, letters: np.ndarray) -> tuple[np.ndarray, np.ndarr
         shorter = hashes[-1][:-1]
         hashes.append(((shorter ^ shorter >> 15) + folded[shift:] + shift) * HASH_FACTOR)
     hashes[0] = hashes[0][folded != 0]
-    features = np.sort(np.concatenate(hashes) >> 32 - FEATURE_BITS)
+    return np.concatenate(hashes) >> 32 - FEATURE_BITS
+
+
+def count_ngrams(text: bytes, letters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct features in a text, and their counts."""
+    features = np.sort(_ngram_features(text, letters))
     starts = np.flatnonzero(run_heads(features))
     return features[starts].astype(np.intp), np.diff(starts, append=len(features))
 
@@ -80,64 +82,59 @@ def _unit_vector(features: np.ndarray, counts: np.ndarray, idf: np.ndarray) -> n
 
 
 class LanguageModel(NamedTuple):
-    """``centroids`` has a column per centroid, and ``owners`` its index in ``languages``.
+    """``centroids`` has a column per centroid. Each language's begin at its ``first_centroids``.
 
     Each language's ``limits`` are text lengths in n-grams, and the least cosine accepted there.
     """
 
     languages: list[str]
+    letters: np.ndarray
     idf: np.ndarray
     centroids: np.ndarray
-    owners: list[int]
-    limits: list[tuple[list[float], list[float]]]
+    first_centroids: np.ndarray
+    limits: dict[str, np.ndarray]
+
+    def cosines(self, features: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """For each language, the cosine of its nearest centroid."""
+        every = _unit_vector(features, counts, self.idf) @ self.centroids.take(features, axis=0)
+        return np.maximum.reduceat(every, self.first_centroids)
 
     def classify(self, features: np.ndarray, counts: np.ndarray) -> tuple[str, float, bool]:
         """The nearest language, its cosine and whether the text is rejected."""
         if not len(features) or not self.languages:
             return UNDETERMINED, 0.0, True
-        cosines = _unit_vector(features, counts, self.idf) @ self.centroids.take(features, axis=0)
-        nearest = cosines.argmax()
-        language, cosine = self.owners[nearest], min(float(cosines[nearest]), 1.0)
-        limit = np.interp(counts.sum(), *self.limits[language])
-        return self.languages[language], cosine, bool(cosine < limit)
+        cosines = self.cosines(features, counts)
+        language, cosine = self.languages[cosines.argmax()], min(float(cosines.max()), 1.0)
+        return language, cosine, bool(cosine < np.interp(counts.sum(), *self.limits[language]))
 
 
 def train_language_model(
     docs: DataFrame, settings: LanguageSettings = LanguageSettings()
 ) -> LanguageModel:
-    """Fit to the ``text`` and ``lang`` of a repeatable sample of ``docs``.
+    """Learn from the ``text`` and ``lang`` of ``docs``.
 
-    Rows with a null lang or without a letter teach nothing. If no row is left, the model knows
-    no language and rejects every text.
+    Document frequencies and rejection limits cover all labelled rows, in one pass each. Only the
+    centroids come from a sample. Rows with a null lang or without a letter teach nothing. If no
+    row is left, the model knows no language and rejects every text.
     """
-    letters = letter_table()
-
-    @F.arrow_udf("features ARRAY<INT>, counts ARRAY<INT>")
-    def vectorize(texts: pa.Array) -> pa.Array:
-        columns = zip(*(count_ngrams(text.as_py(), letters) for text in texts))
-        arrays = [pa.array(column, pa.list_(pa.int32())) for column in columns]
-        return pa.StructArray.from_arrays(arrays, ["features", "counts"])
-
-    sample = _draw_sample(docs, settings)
-    vectors = with_fields(sample, vectorize(text_bytes())).drop("text")
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy("draw", "features", "counts"))
-    ranked = vectors.withColumn("rank", rank).where(F.col("rank") <= settings.max_documents)
-    examples = materialize(ranked, "language-examples")
-
-    idf = _inverse_frequencies(examples)
-    clustered = examples.groupBy("lang").applyInArrow(
-        lambda texts: _fit_language(texts, idf, settings),
-        "lang STRING, centroids BINARY, lengths ARRAY<DOUBLE>, limits ARRAY<DOUBLE>",
+    labelled = docs.where("lang IS NOT NULL").selectExpr("doc_id", "string(lang) AS lang", "text")
+    letters, sample = letter_table(), _draw_sample(labelled, settings)
+    idf = _inverse_frequencies(labelled, letters)
+    by_language = _vectorize(sample, letters, settings).groupBy("lang")
+    clustered = by_language.applyInArrow(
+        lambda texts: _cluster(texts, idf, settings), "lang STRING, centroids BINARY"
     )
     fits = sorted(clustered.collect())
     centroids = [np.frombuffer(fit.centroids, np.float32).reshape(N_FEATURES, -1) for fit in fits]
-    return LanguageModel(
+    model = LanguageModel(
         languages=[fit.lang for fit in fits],
+        letters=letters,
         idf=idf,
         centroids=np.hstack([np.zeros((N_FEATURES, 0), np.float32), *centroids]),
-        owners=[owner for owner, own in enumerate(centroids) for _ in range(own.shape[1])],
-        limits=[(fit.lengths, fit.limits) for fit in fits],
+        first_centroids=np.cumsum([0, *(own.shape[1] for own in centroids)])[:-1],
+        limits={},
     )
+    return model._replace(limits=_rejection_limits(labelled, model, settings))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -157,19 +154,36 @@ def drop_unidentified(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def _verdict(model: LanguageModel) -> Column:
-    letters = letter_table()
-
     @F.arrow_udf("lang_pred STRING, score DOUBLE, rejected BOOLEAN")
     def classify(texts: pa.Array) -> pa.Array:
-        columns = zip(*(model.classify(*count_ngrams(text.as_py(), letters)) for text in texts))
-        return pa.StructArray.from_arrays(list(columns), ["lang_pred", "score", "rejected"])
+        verdicts = (model.classify(*count_ngrams(text.as_py(), model.letters)) for text in texts)
+        return pa.StructArray.from_arrays(list(zip(*verdicts)), ["lang_pred", "score", "rejected"])
 
     return classify(text_bytes())
 
 
-def _draw_sample(docs: DataFrame, settings: LanguageSettings) -> DataFrame:
+def _inverse_frequencies(labelled: DataFrame, letters: np.ndarray) -> np.ndarray:
+    """Each task sends one count per feature. An extra feature counts the texts themselves."""
+
+    def count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(N_FEATURES + 1, dtype=np.int64)
+        for batch in batches:
+            for text in batch["text"]:
+                features = _ngram_features(text.as_py(), letters).astype(np.intp)
+                counts[features] += 1
+                counts[N_FEATURES] += len(features) > 0
+        yield pa.record_batch({"feature": np.flatnonzero(counts), "n": counts[counts > 0]})
+
+    texts = labelled.select(text_bytes().alias("text"))
+    by_task = texts.mapInArrow(count_documents, "feature BIGINT, n BIGINT")
+    totals = by_task.groupBy("feature").agg(F.sum("n").alias("n")).toArrow()
+    frequencies = np.ones(N_FEATURES + 1)
+    frequencies[totals["feature"].to_numpy()] += totals["n"].to_numpy()
+    return (1 + np.log(frequencies[N_FEATURES] / frequencies[:N_FEATURES])).astype(np.float32)
+
+
+def _draw_sample(labelled: DataFrame, settings: LanguageSettings) -> DataFrame:
     """About ``max_documents`` rows of each language, thinned out before anything is shuffled."""
-    labelled = docs.where("lang IS NOT NULL").selectExpr("doc_id", "string(lang) AS lang", "text")
     max_languages = MAX_CENTROIDS // settings.centroids
     sizes = labelled.groupBy("lang").count().take(max_languages + 1)
     if len(sizes) > max_languages:
@@ -181,59 +195,60 @@ def _draw_sample(docs: DataFrame, settings: LanguageSettings) -> DataFrame:
     return drawn.where(chosen & F.col("text").rlike(r"\p{L}"))
 
 
-def _inverse_frequencies(examples: DataFrame) -> np.ndarray:
-    found = examples.select(F.explode("features").alias("feature")).groupBy("feature").count()
-    frequencies, table = np.zeros(N_FEATURES), found.toArrow()
-    frequencies[table["feature"].to_numpy()] = table["count"].to_numpy()
-    return (1 + np.log((1 + examples.count()) / (1 + frequencies))).astype(np.float32)
+def _vectorize(sample: DataFrame, letters: np.ndarray, settings: LanguageSettings) -> DataFrame:
+    """The ``features`` and ``counts`` of each language's first ``max_documents``, by ``rank``."""
+
+    @F.arrow_udf("features ARRAY<INT>, counts ARRAY<INT>")
+    def vectorize(texts: pa.Array) -> pa.Array:
+        columns = zip(*(count_ngrams(text.as_py(), letters) for text in texts))
+        arrays = [pa.array(column, pa.list_(pa.int32())) for column in columns]
+        return pa.StructArray.from_arrays(arrays, ["features", "counts"])
+
+    vectors = with_fields(sample, vectorize(text_bytes())).drop("text")
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy("draw", "features", "counts"))
+    return vectors.withColumn("rank", rank).where(F.col("rank") <= settings.max_documents)
 
 
-def _fit_language(texts: pa.Table, idf: np.ndarray, settings: LanguageSettings) -> pa.Table:
+def _cluster(texts: pa.Table, idf: np.ndarray, settings: LanguageSettings) -> pa.Table:
+    """Spherical k-means for one language. A centroid that attracts no text is given up."""
     texts = texts.sort_by("rank")
     features, counts = texts["features"].to_numpy(), texts["counts"].to_numpy()
     vectors = [(where, _unit_vector(where, n, idf)) for where, n in zip(features, counts)]
-
-    def nearest(sums: np.ndarray) -> np.ndarray:
-        centroids = _unit_columns(sums)
-        return np.array([(weights @ centroids[where]).argmax() for where, weights in vectors])
-
     seeds = vectors[: settings.centroids]
-    sums = _cluster_sums(seeds, np.arange(len(seeds)))
+    centroids = _centroids(seeds, np.arange(len(seeds)))
     for _ in range(settings.iterations):
-        clusters = np.unique(nearest(sums), return_inverse=True)[1]
-        sums = _cluster_sums(vectors, clusters)
-
-    lengths = np.array([n.sum() for n in counts])
-    cosines, bands = _left_out_cosines(vectors, clusters, sums), np.log2(lengths).astype(int)
-    medians = [
-        (np.median(lengths[bands == band]), np.median(cosines[bands == band]))
-        for band in np.unique(bands)
-    ]
-    at, usual = np.array([(0.0, 0.0), *medians]).T
-    fit = {
-        "lang": texts["lang"][0].as_py(),
-        "centroids": _unit_columns(sums).astype(np.float32).tobytes(),
-        "lengths": at.tolist(),
-        "limits": (settings.min_closeness * usual).tolist(),
-    }
-    return pa.Table.from_pylist([fit])
-
-
-def _cluster_sums(vectors: list[tuple], clusters: np.ndarray) -> np.ndarray:
+        nearest = [(weights @ centroids.take(where, axis=0)).argmax() for where, weights in vectors]
+        centroids = _centroids(vectors, np.unique(nearest, return_inverse=True)[1])
+    return pa.table({"lang": texts["lang"][:1], "centroids": [centroids.tobytes()]})
+
+
+def _centroids(vectors: list[tuple], clusters: np.ndarray) -> np.ndarray:
     sums = np.zeros((N_FEATURES, clusters.max() + 1))
     for (where, weights), cluster in zip(vectors, clusters):
         sums[where, cluster] += weights
-    return sums
-
-
-def _unit_columns(sums: np.ndarray) -> np.ndarray:
-    return sums / np.linalg.norm(sums, axis=0)
-
-
-def _left_out_cosines(vectors: list[tuple], clusters: np.ndarray, sums: np.ndarray) -> np.ndarray:
-    """Each text's best cosine as a new text would score: without its own part in its centroid."""
-    products = np.array([weights @ sums[where] for where, weights in vectors])
-    own = clusters[:, None] == np.arange(sums.shape[1])
-    squares = (sums**2).sum(axis=0) - own * (2 * products - 1)
-    # A sum of unit vectors without negative parts is at least 1 long, unless it is empty.
-    return ((products - own) / np.sqrt(np.maximum(squares, 1))).max(axis=1)
+    return (sums / np.linalg.norm(sums, axis=0)).astype(np.float32)
+
+
+def _rejection_limits(
+    labelled: DataFrame, model: LanguageModel, settings: LanguageSettings
+) -> dict[str, np.ndarray]:
+    """From the median cosine in each doubling of length. Below the shortest, limits fall to 0."""
+
+    @F.arrow_udf("length BIGINT, cosine DOUBLE")
+    def measure(texts: pa.Array, languages: pa.Array) -> pa.Array:
+        lengths, cosines = [], []
+        for text, language in zip(texts, languages.to_pylist()):
+            features, counts = count_ngrams(text.as_py(), model.letters)
+            lengths.append(counts.sum())
+            cosines.append(float(model.cosines(features, counts)[model.languages.index(language)]))
+        return pa.StructArray.from_arrays([lengths, cosines], ["length", "cosine"])
+
+    learned = labelled.where(F.col("lang").isin(model.languages))
+    distinct = learned.select("lang", measure(text_bytes(), "lang").alias("text")).distinct()
+    # Rounding leaves the exact median a thousand values to count, however many texts there are.
+    bands = distinct.groupBy("lang", F.expr("floor(log2(text.length)) AS band"))
+    points = {language: [(0.0, 0.0)] for language in model.languages}
+    for language, band, median in bands.agg(F.median(F.round("text.cosine", 3))).collect():
+        if band is not None:
+            points[language].append((2 ** (band + 0.5), settings.min_closeness * median))
+    return {language: np.array(sorted(own)).T.copy() for language, own in points.items()}

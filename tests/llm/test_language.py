@@ -67,7 +67,13 @@ def test_only_texts_without_a_letter_are_undetermined(spark, model):
 def test_the_sample_does_not_depend_on_the_layout(labelled):
     settings = LanguageSettings(max_documents=20)
     first, second = (train_language_model(labelled.repartition(n), settings) for n in (1, 5))
-    assert np.array_equal(first.centroids, second.centroids) and first.limits == second.limits
+    np.testing.assert_equal(tuple(first), tuple(second))
+
+
+def test_frequencies_and_limits_cover_more_than_the_sample(labelled, model):
+    from_few = train_language_model(labelled, LanguageSettings(max_documents=8))
+    assert np.array_equal(from_few.idf, model.idf)
+    assert np.array_equal(from_few.limits["aa"][0], model.limits["aa"][0])
 
 
 def test_without_labels_everything_is_rejected(spark, labelled):
