@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbstone.operators.columns import spare_name
-from kerbstone.runtime import cut_lineage
+from kerbstone.runtime import cut_lineage, scratch_folder
 
 ALLOW, BLOCK = "allow", "block"
 HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
@@ -81,7 +81,12 @@ def train_url_model(
         HashingTF(inputCol="ngrams", outputCol="features", numFeatures=N_FEATURES, binary=True),
         LogisticRegression(regParam=penalty, standardization=False, maxIter=50, tol=1e-4),
     ]
-    return Pipeline(stages=stages).fit(examples.withColumn("ngrams", _ngrams(F.col("url"))))
+    fitted = Pipeline(stages=stages).fit(examples.withColumn("ngrams", _ngrams(F.col("url"))))
+    # A fresh model refers to its session through the training summary, and not every session can
+    # be sent to a task. A reloaded model has no summary.
+    path = f"{scratch_folder(labelled.sparkSession, 'url-model')}/model"
+    fitted.save(path)
+    return PipelineModel.load(path)
 
 
 def judge_urls(pages: DataFrame, model: PipelineModel, rules: Sequence[UrlRule] = ()) -> DataFrame:

@@ -38,6 +38,10 @@ def test_the_model_judges_unseen_urls(spark, model):
     assert np.mean([(row.verdict == BLOCK) == row.blocked for row in rows]) > 0.98
 
 
+def test_the_model_does_not_carry_its_training_rows_and_session(model):
+    assert not model.stages[-1].hasSummary
+
+
 def test_hosts_paths_and_the_longest_rule(spark, model):
     cases = {
         "http://casino.COM/x?y#z": ("casino.com", "/x", "com/", ALLOW),
