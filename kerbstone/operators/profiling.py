@@ -5,7 +5,7 @@ Reports with a row per table or column list it even if the table is empty.
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbstone.functions.cells import PLACEHOLDER, packed
@@ -22,6 +22,8 @@ COLUMN_ID = ["table_name", "column_name"]
 # Sketches of the input partitions are merged in this many groups first, and only then into one.
 SKETCH_GROUPS = 256
 
+PREVIEW_BUCKETS = 256
+
 # 2^14 hashes per column: exact up to that many values, a standard error of 0.8% beyond.
 DISTINCT_SKETCH_BITS = 14
 
@@ -78,15 +80,18 @@ def head(rows: DataFrame, n: int, order: Sequence[str]) -> DataFrame:
 def preview(rows: DataFrame, n: int) -> DataFrame:
     """The first and last ``n`` delivered rows, each once, with their zero-based ``row_index``.
 
-    They are found from ``row_seq`` alone, and then fetched by a filter that lets the scan skip
-    nearly all of the other columns' data.
+    One pass over ``row_seq`` counts the rows and finds the extremes of some random buckets. The
+    ``n`` outermost of those enclose the wanted rows and hardly any others, so filters let the
+    later scans skip nearly everything.
     """
-    order, seen = rows.select(ROW_ORDER), Observation()
-    lowest = order.observe(seen, F.count("*").alias("n_rows")).orderBy(ROW_ORDER).take(n)
-    n_rows = seen.get["n_rows"] if lowest else 0
-    first = zip(lowest, range(n_rows))
-    last = zip(order.orderBy(F.desc(ROW_ORDER)).take(n), reversed(range(n_rows)))
-    indexes = {row[ROW_ORDER]: index for row, index in (*first, *last)}
+    order = F.col(ROW_ORDER)
+    bucket = F.pmod(F.xxhash64(order), F.lit(max(PREVIEW_BUCKETS, 2 * n)))
+    buckets = rows.groupBy(bucket).agg(F.count("*"), F.min(order), F.max(order)).collect()
+    sizes, lows, highs = (sorted(row[field] for row in buckets) for field in (1, 2, 3))
+    outer = (order <= lows[n - 1]) | (order >= highs[-n]) if len(buckets) >= n else F.lit(True)
+    found, n_rows = sorted(row[0] for row in rows.where(outer).select(order).collect()), sum(sizes)
+    first, last = zip(found[:n], range(n_rows)), zip(found[::-1][:n], reversed(range(n_rows)))
+    indexes = dict([*first, *last])
     keys, values = (F.lit(list(part)).cast("array<bigint>") for part in (indexes, indexes.values()))
     ends = rows.where(F.col(ROW_ORDER).isin(list(indexes)))
     return ends.withColumn("row_index", F.map_from_arrays(keys, values)[F.col(ROW_ORDER)])
