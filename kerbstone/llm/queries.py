@@ -127,7 +127,7 @@ def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.octet_length(text_bytes()).cast("long") + 8).alias("size"),
         F.crc32(text_bytes()).alias("text_crc32"),
     )
-    return assign_shards(entries, N_SHARDS).selectExpr(
+    return assign_shards(materialize(entries, "entries"), N_SHARDS).selectExpr(
         *entries.columns, "'rows' AS law", "shard", "slot", "int(NULL) AS grown_shard"
     )
 

@@ -3,29 +3,18 @@
 Rows are numbered by doc_id, and a Feistel permutation turns each number into a place. Place ``p``
 is slot ``p // n_shards`` of shard ``p % n_shards``, so the shards' row counts are at most one
 apart. The row count and the seed are enough to tell where any row went, or what any slot holds.
+Only ids are sorted for this; the texts move once, when the shards are written.
 """
 
-import math
-
-import numpy as np
 import pyarrow as pa
-from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbstone.functions.draws import uniform_draw
-from kerbstone.functions.sql_text import listed_as_text
+from kerbstone.functions.sql_text import listed
 from kerbstone.llm.feistel import FeistelPermutation
-from kerbstone.operators.columns import spare_name
+from kerbstone.llm.pinning import ADDRESS, PinnedRows
 from kerbstone.operators.ranking import number_in_group
 
-# Rows are numbered in ranges of doc_id. One bound and one count per range are collected.
-RANGES_PER_PARTITION = 16
-MAX_RANGES = 500_000
-
-# A range this many times the mean size holds a much repeated doc_id, and is spread over tasks.
-CROWDED_FACTOR = 32
-
 
 def assign_shards(docs: DataFrame, n_shards: int, seed: int = 42) -> DataFrame:
     """Add each row's ``shard`` and its ``slot``, which counts from 0 without gaps in each shard.
@@ -33,21 +22,22 @@ def assign_shards(docs: DataFrame, n_shards: int, seed: int = 42) -> DataFrame:
     The result depends on the rows and the seed, never on how the rows are stored. Rows with the
     same doc_id, such as the copies of a mix, each get a place of their own, and so do rows with
     a null doc_id. Texts play no part, so null, long and equal ones are scattered like any other.
-    The two columns replace their namesakes only, and an empty table stays empty. The ids are read
-    several times, so ``docs`` should be a stored table rather than a long plan.
+    The two columns replace their namesakes only, and an empty table stays empty.
     """
     if n_shards < 1:
         raise ValueError("n_shards must be at least 1")
-    name, n_rows = spare_name(docs, "place"), docs.count()
-    shuffle = FeistelPermutation(n_rows, seed)
+    cells = F.xxhash64(F.expr(f"string(struct({listed(docs.columns)}))"))
+    corpus = PinnedRows(docs, ["doc_id", cells], doc_id=F.col("doc_id"), cells=cells)
+    shuffle = FeistelPermutation(corpus.summary.count(), seed)
 
     @F.arrow_udf("bigint")
     def permute(numbers: pa.Array) -> pa.Array:
         return pa.array(shuffle.forward(numbers.to_numpy()))
 
-    placed = _number_rows(docs, n_rows).select("row.*", permute("number").alias(name))
-    where = {"shard": f"int({name} % {n_shards})", "slot": f"{name} div {n_shards}"}
-    return placed.withColumns({column: F.expr(sql) for column, sql in where.items()}).drop(name)
+    places = _number_rows(corpus.summary).select(ADDRESS, permute("number").alias("place"))
+    return corpus.attach(
+        places.selectExpr(ADDRESS, f"int(place % {n_shards}) shard", f"place div {n_shards} slot")
+    )
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
@@ -59,37 +49,8 @@ def write_shards(sharded: DataFrame, path: str) -> None:
     in_order.write.partitionBy("shard").parquet(path)
 
 
-def _number_rows(docs: DataFrame, n_rows: int) -> DataFrame:
-    """Each whole ``row`` with its ``number`` from 0, by doc_id and then by a hash of its cells."""
-    spark = docs.sparkSession
-    n_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    n_ranges = min(RANGES_PER_PARTITION * n_partitions, MAX_RANGES)
-    rows = docs.selectExpr(
-        "struct(*) AS row", "doc_id", f"xxhash64({listed_as_text(docs.columns)}) AS cells"
-    )
-    ranged = _with_range(rows, bound_share=n_ranges / max(n_rows, 1))
-
-    counts = ranged.groupBy("range").count().toArrow().sort_by("range")
-    ranges, sizes = counts["range"].to_numpy(), counts["count"].to_numpy()
-    offsets = spark.createDataFrame(pa.table({"range": ranges, "before": sizes.cumsum() - sizes}))
-    crowded = ranges[sizes > CROWDED_FACTOR * math.ceil(n_rows / n_ranges)].tolist()
-
-    is_crowded = F.col("range").isin(crowded)
-    rank = F.row_number().over(Window.partitionBy("range").orderBy("doc_id", "cells"))
-    ranked = ranged.where(~is_crowded).withColumn("rank", rank)
-    if crowded:
-        # Identical rows are told apart by where they lie, so that a range sort can split them.
-        repeats = ranged.where(is_crowded).withColumn("origin", F.spark_partition_id())
-        spread = number_in_group(repeats, ["range"], ["doc_id", "cells", "origin"], "rank")
-        ranked = ranked.unionByName(spread.drop("origin"))
-    numbered = ranked.join(F.broadcast(offsets), "range")
-    return numbered.selectExpr("row", "before + rank - 1 AS number")
-
-
-def _with_range(rows: DataFrame, bound_share: float) -> DataFrame:
-    """Add the ``range`` of each doc_id, between bounds drawn from the ids. Nulls come first."""
-    keyed = rows.withColumn("key", F.coalesce(F.col("doc_id").cast("double"), F.lit(-math.inf)))
-    drawn = keyed.where(uniform_draw(["doc_id"], 0, "bounds") < bound_share).select("key")
-    bounds = np.union1d(drawn.distinct().toArrow()["key"].to_numpy(), [-math.inf, 0, math.inf])
-    ranged = Bucketizer(splits=bounds.tolist(), inputCol="key", outputCol="range").transform(keyed)
-    return ranged.withColumn("range", F.col("range").cast("int")).drop("key")
+def _number_rows(keys: DataFrame) -> DataFrame:
+    """Add ``number`` from 0. Addresses order identical rows, so that a sort can split them."""
+    one_group = keys.withColumn("corpus", F.lit(0))
+    ranked = number_in_group(one_group, ["corpus"], ["doc_id", "cells", ADDRESS], "rank")
+    return ranked.selectExpr(ADDRESS, "rank - 1 AS number")

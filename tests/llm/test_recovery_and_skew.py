@@ -49,8 +49,9 @@ def test_a_very_common_line_is_spread(lopsided, monkeypatch):
 
 
 def test_a_much_repeated_row_is_numbered_across_tasks(lopsided):
-    repeated = lopsided.withColumn("doc_id", F.expr("if(doc_id % 3 = 0, 7, doc_id)"))
-    numbered = sharding._number_rows(repeated, N)
+    repeated = "if(doc_id % 3 = 0, 7, doc_id) AS doc_id"
+    keys = lopsided.selectExpr(f"doc_id AS {ADDRESS}", repeated, "0 AS cells")
+    numbered = sharding._number_rows(keys)
     assert sorted(row.number for row in numbered.collect()) == list(range(N))
     assert largest_task_share(numbered) < 0.15
 

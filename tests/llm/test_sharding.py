@@ -32,7 +32,7 @@ def test_shard_and_slot_follow_from_the_rank_of_the_id(spark, scattered):
     places = FeistelPermutation(len(ids), 5).forward(np.arange(len(ids))).tolist()
     expected = [(doc_id, place % 24, place // 24) for doc_id, place in zip(ids, places)]
     assert rows_of(sharded, "doc_id", "shard", "slot") == bag(*expected)
-    assert "SinglePartition" not in plan_of(sharded)
+    assert "Exchange" not in plan_of(sharded)
 
 
 def test_a_much_repeated_id_gets_the_same_places_in_any_layout(spark, configure):
