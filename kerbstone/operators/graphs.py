@@ -4,31 +4,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbstone.operators.joins import lookup
-from kerbstone.runtime import cut_lineage
+from kerbstone.runtime import cut_lineage, in_few_tasks
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, max_edges: int | None = None) -> DataFrame:
     """Name a ``component`` for each ``node`` of a graph whose ``edges`` (a, b) run both ways.
 
     This is randomised contraction (Bögeholz, Brand and Todor, ICDE 2020). In each step, every
     node takes the name of the lowest-hashing node among itself and its neighbours. The graph
-    shrinks by a constant factor per step on average, whatever its diameter.
+    shrinks by a constant factor per step on average, whatever its diameter, and its checkpoints
+    shrink with it. ``max_edges``, if known, sizes the first of them.
     """
     renamings = []
-    edges = cut_lineage(edges.where("a != b").distinct())
-    while not edges.isEmpty():
+    edges = edges.where("a != b").distinct()
+    edges = cut_lineage(edges if max_edges is None else in_few_tasks(edges, max_edges))
+    while n_edges := edges.count():
         ticket = "struct(xxhash64('step {0}', {1}) AS draw, {1} AS node)"
         own, other = (ticket.format(len(renamings), end) for end in "ab")
         lowest = F.expr(f"min(least({own}, {other})).node AS component")
-        names = cut_lineage(edges.groupBy(F.expr("a AS node")).agg(lowest))
-        renamings.append(names)
+        names = cut_lineage(in_few_tasks(edges.groupBy(F.expr("a AS node")).agg(lowest), n_edges))
+        renamings.append((names, n_edges))
         contracted = rename_nodes(rename_nodes(edges, "a", names), "b", names)
-        edges = cut_lineage(contracted.where("a != b").distinct())
+        edges = cut_lineage(in_few_tasks(contracted.where("a != b").distinct(), n_edges))
 
     # Composing from the last step back never gathers a whole component under one join key.
-    components = renamings.pop() if renamings else edges.toDF("node", "component")
-    while renamings:
-        components = cut_lineage(rename_nodes(renamings.pop(), "component", components))
+    components = renamings.pop()[0] if renamings else edges.toDF("node", "component")
+    for names, n_edges in reversed(renamings):
+        composed = rename_nodes(names, "component", components)
+        components = cut_lineage(in_few_tasks(composed, n_edges))
     return components
 
 

@@ -22,6 +22,7 @@ Result = TypeVar("Result")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_JOBS = 8
+MIN_TASK_ROWS = 50_000
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -71,6 +72,11 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return str(folder)
 
 
+def in_few_tasks(rows: DataFrame, max_rows: int) -> DataFrame:
+    """Merge the partitions of at most ``max_rows`` narrow rows, so as not to write tiny files."""
+    return rows.coalesce(max_rows // MIN_TASK_ROWS + 1)
+
+
 def cut_lineage(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a reliable checkpoint, keeping partitions and their order."""
     shared_folder(rows.sparkSession)
