@@ -24,7 +24,7 @@ from kerbstone.llm.pinning import ADDRESS, PinnedRows
 from kerbstone.operators.columns import spare_name
 from kerbstone.operators.graphs import connected_components
 from kerbstone.operators.joins import find_hot_keys, lookup
-from kerbstone.runtime import materialize
+from kerbstone.runtime import in_few_tasks, materialize
 
 HASH_SEED = 42
 SHINGLES_AT_ONCE = 65_536
@@ -108,19 +108,21 @@ def _fingerprint(rule: SimHashRule) -> Column:
 def with_group_minimum(prints: DataFrame, column: str, rule: SimHashRule) -> DataFrame:
     """Add the ``minimum`` of ``column`` over all rows that a row's ``fingerprint`` is linked to."""
     least = prints.groupBy("fingerprint").agg(F.min(column).alias("minimum"))
-    distinct = materialize(least, "distinct-fingerprints")
+    n_rows = prints.count()
+    distinct = materialize(in_few_tasks(least, n_rows), "distinct-fingerprints")
     links = materialize(link_fingerprints(distinct.select("fingerprint"), rule), "links")
-    both_ways = links.selectExpr("stack(2, a, b, b, a) AS (a, b)")
-    components = connected_components(both_ways).withColumnRenamed("node", "fingerprint")
+    both_ways, n_edges = links.selectExpr("stack(2, a, b, b, a) AS (a, b)"), 2 * links.count()
+    components = connected_components(both_ways, n_edges).withColumnRenamed("node", "fingerprint")
 
     by_component = components.join(distinct, "fingerprint").groupBy("component")
-    minima = materialize(by_component.agg(F.min("minimum").alias("linked")), "minima")
+    lowest = by_component.agg(F.min("minimum").alias("linked"))
+    minima = materialize(in_few_tasks(lowest, n_edges), "minima")
     linked = lookup(components, minima, ["component"], hot=find_hot_keys(components, ["component"]))
     labels = distinct.join(linked, "fingerprint", "left").select(
         "fingerprint", F.coalesce("linked", "minimum").alias("minimum")
     )
-    hot = find_hot_keys(prints, ["fingerprint"])
-    return lookup(prints, materialize(labels, "labels"), ["fingerprint"], hot=hot)
+    stored = materialize(in_few_tasks(labels, n_rows), "labels")
+    return lookup(prints, stored, ["fingerprint"], hot=find_hot_keys(prints, ["fingerprint"]))
 
 
 def link_fingerprints(distinct: DataFrame, rule: SimHashRule) -> DataFrame:
