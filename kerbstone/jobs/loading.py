@@ -163,7 +163,8 @@ def delete_job(store: TableStore, removals: DataFrame) -> DataFrame:
     Returns the ``table_name``, key and ``cause`` of each row deleted from a keyed table.
     """
     draft, requests = store.draft(), conform(removals, REMOVALS)
-    ranges, keyed = ranges_of(requests), draft.read_all(PEOPLE_TABLES)
+    ranges = ranges_of(requests)
+    keyed = draft.read_all(PEOPLE_TABLES, ranges)
     if people_follow_tables(draft):
         draft.drop(PEOPLE)
 
