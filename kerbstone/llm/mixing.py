@@ -3,21 +3,28 @@
 Sizes are summed per source, and each source gets a repetition rate. A document is then emitted
 ``floor(rate)`` times, and once more with a probability equal to the fraction. That draw is a hash
 of its doc_id, so reruns agree. Only built-in functions are used.
+
+Where a few long documents hold much of a source, one set of draws can miss the target by far. As
+in rejective sampling (Fuller, "Some design properties of a rejective sampling procedure", 2009),
+such a source is drawn again with the next seed.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbstone.functions.draws import uniform_draw
+from kerbstone.functions.draws import DOUBLE_BITS
 from kerbstone.llm.frames import text_or_empty
 from kerbstone.operators.columns import spare_name
 from kerbstone.operators.joins import find_hot_keys, lookup
-from kerbstone.runtime import cut_lineage
+from kerbstone.runtime import cut_lineage, materialize
 
 MAX_BROADCAST_BYTES = 32 << 20
-PLAN_ROW_BYTES = 96
+PLAN_ROW_BYTES = 112
+
+# How many sets of draws a source chooses from. All are summed in one pass.
+N_SEEDS = 32
 
 
 def word_count() -> Column:
@@ -25,6 +32,11 @@ def word_count() -> Column:
     return F.regexp_count(text_or_empty(), F.lit(r"[^\x20\x09-\x0D]+")).cast("long")
 
 
+def store_word_counts(docs: DataFrame) -> DataFrame:
+    """A scratch table of each row's ``doc_id``, ``source`` and ``size`` in words."""
+    return materialize(docs.select("doc_id", "source", word_count().alias("size")), "sizes")
+
+
 def named_weights(weights: Mapping[str | None, float], others: float = 0.0) -> Column:
     """The weight of each listed source, and ``others`` for the rest."""
     listed = [
@@ -47,24 +59,34 @@ def plan_mix(
     share: float = 1.0,
     max_repeats: float = 3.0,
     size: Column | None = None,
+    seed: int = 42,
+    tolerance: float = 0.01,
 ) -> DataFrame:
-    """One row per ``source`` with its ``source_size``, ``weight``, ``target`` and ``rate``.
+    """One row per ``source``: its ``source_size``, ``weight``, ``target``, ``rate`` and ``seed``.
 
     ``weight`` is evaluated on a table with one row per source. The sources divide ``share`` times
     the size of the corpus by weight. No target exceeds ``max_repeats`` times its source's size:
     the excess is shared among the others, for as long as any can take more. ``size`` measures a
-    document, in words by default.
+    document and is read twice; by default, words are counted once and stored.
+
+    A source takes the first seed whose draws miss its target by at most the share ``tolerance``,
+    or else the one that comes nearest. That shifts the chances only of documents that are large
+    against the tolerance.
 
     Null is a source like any other, and a null size counts as 0. A source without size, or whose
     weight is null or not above 0, has a target and rate of 0.
     """
-    size = word_count() if size is None else size
-    sizes = docs.groupBy("source").agg(F.coalesce(F.sum(size), F.lit(0)).alias("source_size"))
+    if size is None:
+        docs, size = store_word_counts(docs), F.col("size")
+    sized = docs.select("doc_id", "source", size.alias("size"))
+    sizes = sized.groupBy("source").agg(F.coalesce(F.sum("size"), F.lit(0)).alias("source_size"))
     sources = cut_lineage(sizes.withColumn("weight", F.greatest(weight.cast("double"), F.lit(0.0))))
     ceiling = F.col("source_size") * float(max_repeats)
     target = F.least(ceiling, F.col("weight") * _size_per_weight(sources, ceiling, share))
     rate = F.least(F.try_divide(target, "source_size"), F.lit(float(max_repeats)))
-    return sources.withColumns({"target": target, "rate": F.when(target > 0, rate).otherwise(0.0)})
+    rates = sources.withColumns({"target": target, "rate": F.when(target > 0, rate).otherwise(0.0)})
+    seeds = range(seed * N_SEEDS, (seed + 1) * N_SEEDS)
+    return cut_lineage(_choose_seeds(sized, rates, seeds, tolerance))
 
 
 def _size_per_weight(sources: DataFrame, ceiling: Column, share: float) -> float:
@@ -82,35 +104,61 @@ def _size_per_weight(sources: DataFrame, ceiling: Column, share: float) -> float
         level = raised
 
 
-def emit_copies(docs: DataFrame, plan: DataFrame, name: str, seed: int = 42) -> DataFrame:
-    """One row per copy, with a struct ``name`` of ``source_size``, ``target``, ``rate``, ``copy``.
+def _choose_seeds(
+    sized: DataFrame, rates: DataFrame, seeds: Sequence[int], tolerance: float
+) -> DataFrame:
+    """Add each source's ``seed``. All misses within the tolerance tie, so the first one wins."""
+    trials = _with_terms(sized, rates, "terms").withColumn(
+        "seed", F.explode(F.lit(list(seeds)).cast("array<bigint>"))
+    )
+    taken = F.sum(F.col("size") * _n_copies(F.col("terms.rate"), F.col("seed")))
+    target = F.col("terms.target")
+    miss = F.greatest(F.abs(taken - target), target * tolerance).alias("miss")
+    misses = trials.groupBy("source", "terms", "seed").agg(miss)
+    best = misses.groupBy("source", "terms").agg(F.expr("min(struct(miss, seed)).seed AS seed"))
+    return best.select("source", "terms.*", "seed")
 
-    Copies count from 1. A document that the mix leaves out has one row whose ``copy`` is null.
-    Rows with the same doc_id share their draw, and a source that ``plan`` lacks is left out.
-    """
-    terms = plan.select("source", F.struct("source_size", "target", "rate").alias(name))
+
+def _n_copies(rate: Column, seed: Column) -> Column:
+    """The whole part of ``rate``, plus one with a probability equal to its fraction."""
+    bits = F.shiftrightunsigned(F.xxhash64(F.lit("mix"), seed, "doc_id"), 64 - DOUBLE_BITS)
+    return F.floor(rate) + (bits / 2.0**DOUBLE_BITS < rate - F.floor(rate)).cast("long")
+
+
+def _with_terms(docs: DataFrame, plan: DataFrame, name: str) -> DataFrame:
+    """Add a struct ``name`` of what ``plan`` says about each row's source."""
+    terms = plan.select("source", F.struct(*plan.drop("source").columns).alias(name))
     row_bytes = F.coalesce(F.octet_length(F.col("source").cast("string")), F.lit(0))
     if (plan.agg(F.sum(row_bytes + PLAN_ROW_BYTES)).first()[0] or 0) <= MAX_BROADCAST_BYTES:
         terms, hot = F.broadcast(terms), None
     else:
         hot = find_hot_keys(docs, ["source"])
-    planned = lookup(
+    return lookup(
         docs, terms, ["source"], "left", hot=hot, spread_by=["doc_id"], nullable=["source"]
     )
-    rate = F.col(name)["rate"]
-    extra = uniform_draw(["doc_id"], seed, "mix") < rate - F.floor(rate)
-    n_copies = F.floor(rate) + extra.cast("long")
+
+
+def emit_copies(docs: DataFrame, plan: DataFrame, name: str) -> DataFrame:
+    """One row per copy, with a struct ``name`` of the plan's columns, ``copies`` and ``copy``.
+
+    ``copy`` counts from 1 to ``copies``. A document that the mix leaves out has one row in which
+    both are 0. Rows with the same doc_id and source share their draw, and a source that ``plan``
+    lacks is left out.
+    """
+    planned, terms = _with_terms(docs, plan, name), F.col(name)
+    n_copies = F.coalesce(_n_copies(terms["rate"], terms["seed"]), F.lit(0))
     copy = spare_name(planned, "copy")
-    numbers = F.when(n_copies > 0, F.sequence(F.lit(1), n_copies))
-    copies = planned.withColumn(copy, F.explode_outer(numbers))
-    return copies.withColumn(name, F.col(name).withField("copy", F.col(copy))).drop(copy)
+    copies = planned.withColumn(copy, F.explode(F.sequence(F.least(n_copies, F.lit(1)), n_copies)))
+    fields = [terms[field].alias(field) for field in planned.schema[name].dataType.names]
+    described = F.struct(*fields, n_copies.alias("copies"), F.col(copy).alias("copy"))
+    return copies.withColumn(name, described).drop(copy)
 
 
-def mix_sources(docs: DataFrame, plan: DataFrame, seed: int = 42) -> DataFrame:
+def mix_sources(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """The mixed corpus. Copies keep their doc_id and all other columns, whatever their names.
 
-    Null, empty and very long texts are repeated at their source's rate like any other. Repeated
-    rows, and rows with a null doc_id, share one draw. An empty table stays empty.
+    Null, empty and very long texts are repeated at their source's rate like any other. A source's
+    repeated rows, or its rows with a null doc_id, share one draw. An empty table stays empty.
     """
     name = spare_name(docs, "mix")
-    return emit_copies(docs, plan, name, seed).where(f"{name}.copy IS NOT NULL").drop(name)
+    return emit_copies(docs, plan, name).where(f"{name}.copy > 0").drop(name)

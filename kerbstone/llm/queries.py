@@ -15,7 +15,7 @@ from kerbstone.llm.exact_dedup import mark_exact_duplicates
 from kerbstone.llm.frames import text_bytes
 from kerbstone.llm.language import identify_languages, train_language_model
 from kerbstone.llm.line_dedup import drop_repeated_lines
-from kerbstone.llm.mixing import cycling_weights, emit_copies, plan_mix, word_count
+from kerbstone.llm.mixing import cycling_weights, emit_copies, plan_mix, store_word_counts
 from kerbstone.llm.secret_scan import scan_secrets, train_secret_model
 from kerbstone.llm.sharding import assign_shards
 from kerbstone.llm.simhash import near_duplicate_groups
@@ -49,14 +49,12 @@ def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a mix takes that is as large as the corpus."""
-    docs = read_table(spark, data_dir, "documents")
-    sized = materialize(docs.select("doc_id", "source", word_count().alias("size")), "sizes")
+    sized = store_word_counts(read_table(spark, data_dir, "documents"))
     plan = plan_mix(sized, cycling_weights(*SOURCE_WEIGHTS), size=F.col("size"))
-    by_document = emit_copies(sized, plan, "mix").groupBy(
-        "doc_id", "size", "mix.source_size", "mix.target"
+    last_copies = emit_copies(sized, plan, "mix").where("mix.copy = mix.copies")
+    return last_copies.selectExpr(
+        "doc_id", "size", "mix.source_size", "mix.target", "size * mix.copy AS taken", "mix.copies"
     )
-    copies = F.count("mix.copy")
-    return by_document.agg((F.col("size") * copies).alias("taken"), copies.alias("copies"))
 
 
 def url_verdicts(spark: SparkSession, data_dir: str, labelled_urls: DataFrame) -> DataFrame:

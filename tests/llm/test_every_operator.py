@@ -91,16 +91,19 @@ def test_reports_match_their_sql(spark, request, folder, query, sql):
 def test_the_mix_report_comes_near_its_targets(spark, large_dir):
     docs = by_id(queries.read_table(spark, large_dir, "documents"))
     rows = queries.source_mix(spark, large_dir).collect()
-    taken, variance, targets = Counter(), Counter(), {}
+    taken, variance, longest, targets = Counter(), Counter(), Counter(), {}
     for row in rows:
         source = docs[row.doc_id].source
         assert row.taken in [row.size * copies for copies in range(4)]
         taken[source] += row.taken
         variance[source] += row.size**2 / 4
+        longest[source] = max(longest[source], row.size)
         targets[source] = row.target
     assert len(rows) == len(docs)
     assert sum(targets.values()) == pytest.approx(sum(row.size for row in rows))
     assert all(abs(taken[s] - targets[s]) < 4 * variance[s] ** 0.5 for s in targets)
+    # A document is taken whole or not at all, which can cost half its size.
+    assert all(abs(taken[s] - targets[s]) <= max(targets[s] / 100, longest[s] / 2) for s in targets)
 
 
 def test_the_shard_manifest(spark, odd_corpus_dir):

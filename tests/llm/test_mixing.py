@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from kerbstone.llm import mixing
 from kerbstone.llm.mixing import cycling_weights, mix_sources, named_weights, plan_mix, word_count
+from kerbstone.llm.queries import source_mix
 from tests.llm.corpus import ODD_TEXTS, documents, plan_of
 from tests.support import rows_of
 
@@ -56,8 +57,9 @@ def test_only_the_seed_changes_the_draw(spark, monkeypatch, scattered):
     docs = corpus_of(spark, a=3000, none=300)
     plan = plan_mix(docs, cycling_weights(5, 1))
     first = rows_of(mix_sources(docs, plan))
-    assert rows_of(mix_sources(docs, plan, seed=1)) != first
+    assert rows_of(mix_sources(docs, plan_mix(docs, cycling_weights(5, 1), seed=1))) != first
     monkeypatch.setattr(mixing, "MAX_BROADCAST_BYTES", 0)
+    assert rows_of(plan_mix(docs.repartition(7), cycling_weights(5, 1))) == rows_of(plan)
     assert rows_of(mix_sources(docs.repartition(7), plan)) == first
 
 
@@ -65,3 +67,27 @@ def test_repeated_rows_and_null_ids_are_all_mixed(spark):
     docs = documents(spark, ["a"] * 3, [1, 1, None]).withColumn("source", F.lit("s"))
     mixed = mix_sources(docs, plan_mix(docs, F.lit(1), share=2))
     assert rows_of(mixed, "doc_id") == {(1,): 4, (None,): 2}
+
+
+def test_only_a_source_that_misses_its_target_is_drawn_again(spark):
+    uneven = spark.range(400).selectExpr("id doc_id", "string(id % 10) source", "id * id DIV 9 n")
+    even = spark.range(400, 200_400).selectExpr("id doc_id", "'even' source", "1L n")
+    docs = uneven.union(even)
+
+    def seeds_and_worst_miss(tolerance: float) -> tuple[dict, float]:
+        plan = plan_mix(docs, F.col("source_size"), share=0.5, size=F.col("n"), tolerance=tolerance)
+        taken = dict(mix_sources(docs, plan).groupBy("source").sum("n").collect())
+        misses = [abs(taken[source] / target - 1) for source, target in targets(plan).items()]
+        return dict(plan.select("source", "seed").collect()), max(misses)
+
+    first_seeds, first_miss = seeds_and_worst_miss(tolerance=10)
+    seeds, miss = seeds_and_worst_miss(tolerance=0.01)
+    assert len(set(first_seeds.values())) == 1 and seeds["even"] == first_seeds["even"]
+    assert miss < 0.05 < first_miss
+
+
+def test_the_report_keeps_repeated_rows_apart(spark, tmp_path):
+    docs = documents(spark, ["a b"] * 6, [1, 1, 1, 1, None, None]).withColumn("source", F.lit("s"))
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    report = source_mix(spark, str(tmp_path))
+    assert rows_of(report, "doc_id", "size", "taken") == {(1, 2, 2): 4, (None, 2, 2): 2}
