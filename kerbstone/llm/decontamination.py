@@ -178,7 +178,7 @@ def _search_shard(texts: list[bytes], items: _Items) -> pa.Array:
     words, ends = _split_words(texts)
     index = SuffixArray.build(_number_words(words, items.vocabulary))
     spans = np.zeros((4, 0), dtype=np.int64)
-    for matches in index.search(items.symbols, items.shortest):
+    for matches in index.search(items.symbols, items.shortest, skip_tails=True):
         for part in slices_by_weight(matches.high - matches.low, MATCHES_AT_ONCE):
             which, ranks = expand_ranges(matches.low[part], matches.high[part])
             item, start = items.item[matches.phrase[part][which]], index.order[ranks]

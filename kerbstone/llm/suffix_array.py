@@ -12,6 +12,9 @@ from kerbstone.llm.arrays import run_heads
 # A symbol that matches nothing, not even itself. Every sequence must end with one.
 BARRIER = -1
 
+# How many symbols are compared at once, over all suffixes that a search still follows.
+LOOKAHEAD = 1024
+
 
 class Matches(NamedTuple):
     """The suffixes ranked ``low`` to ``high`` share exactly ``length`` symbols with a phrase."""
@@ -46,11 +49,17 @@ class SuffixArray(NamedTuple):
             tied, reach = tied[~(heads & np.append(heads[1:], True))], 2 * reach
         return cls(symbols, order)
 
-    def search(self, query: np.ndarray, shortest: np.ndarray) -> Iterator[Matches]:
+    def search(
+        self, query: np.ndarray, shortest: np.ndarray, skip_tails: bool = False
+    ) -> Iterator[Matches]:
         """All matches of each suffix of ``query`` that have at least its ``shortest`` length.
 
         A suffix's range of ranks is narrowed by binary search, a symbol at a time, until it is
         empty. Whatever drops out of the range has been followed as far as it matches.
+
+        A copied passage of n symbols also matches at each of its tails, and following them all
+        takes n * n / 2 steps. With ``skip_tails``, a suffix is given up once all its matches are
+        seen to be tails of those of the suffix before it.
         """
         phrases = np.flatnonzero(query != BARRIER)
         low, high = np.zeros_like(phrases), np.full_like(phrases, len(self.order))
@@ -64,8 +73,23 @@ class SuffixArray(NamedTuple):
                 if (ended := (start < stop) & (depth >= shortest[phrases])).any():
                     yield Matches(phrases[ended], start[ended], stop[ended], depth)
             going = inner_low < inner_high
+            if skip_tails:
+                # Going sooner would leave the next suffix without one to be compared with.
+                follows = (np.diff(phrases) == 1) & (depth >= shortest[phrases[1:]])
+                going[1:] &= ~(follows & ((high - low)[1:] == (inner_high - inner_low)[:-1]))
             phrases, low, high = phrases[going], inner_low[going], inner_high[going]
-            depth += 1
+            depth += 1 + self._shared_ahead(query, phrases, depth + 1, low, high)
+
+    def _shared_ahead(
+        self, query: np.ndarray, phrases: np.ndarray, depth: int, low: np.ndarray, high: np.ndarray
+    ) -> int:
+        """For how many symbols from ``depth`` no range would narrow, as both its ends match."""
+        ahead = depth + np.arange(LOOKAHEAD // (len(phrases) + 1))
+        wanted = query.take(phrases[:, None] + ahead, mode="clip")
+        same = wanted != BARRIER
+        for rank in (low, high - 1):
+            same &= self.symbols.take(self.order[rank, None] + ahead, mode="clip") == wanted
+        return int(np.append(same.all(axis=0), False).argmin())
 
     def _first_at_least(
         self, wanted: np.ndarray, depth: int, low: np.ndarray, high: np.ndarray

@@ -3,7 +3,7 @@ import re
 
 import numpy as np
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from kerbstone.llm.decontamination import ContaminationRule, drop_contaminated, find_contamination
@@ -54,6 +54,29 @@ def test_the_search_gives_every_match_with_its_full_length(symbols, query, short
     assert sorted(found) == [match for match in every if match[2] >= shortest]
 
 
+def matches_of(symbols: list, query: list, shortest: int, skip_tails: bool) -> set[tuple]:
+    index, query = SuffixArray.build(np.array([*symbols, BARRIER])), np.array([*query, BARRIER])
+    return {
+        (phrase, start, matches.length)
+        for matches in index.search(query, np.full(len(query), shortest), skip_tails)
+        for phrase, low, high in zip(*matches[:3])
+        for start in index.order[low:high]
+    }
+
+
+@settings(max_examples=500, deadline=None)
+@given(SEQUENCES, SEQUENCES, st.integers(1, 4))
+def test_only_tails_of_longer_matches_are_skipped(symbols, query, shortest):
+    every, kept = (matches_of(symbols, query, shortest, skip) for skip in (False, True))
+    assert kept <= every
+    assert all((phrase - 1, start - 1, n + 1) in every for phrase, start, n in every - kept)
+
+
+def test_a_long_copied_item_is_followed_only_once():
+    item, whole, last_window = list(range(3000)), (0, 1, 3000), (2987, 2988, 13)
+    assert matches_of([7, *item], item, 13, skip_tails=True) == {whole, last_window}
+
+
 @pytest.mark.parametrize(
     "rule", [ContaminationRule(6), ContaminationRule(6, block_bytes=150, shard_bytes=200)]
 )
