@@ -8,6 +8,7 @@ uses only built-in functions, and finds, judges and redacts within each row, wit
 
 from __future__ import annotations
 
+import itertools
 import math
 import re
 from collections.abc import Iterable, Sequence
@@ -78,6 +79,21 @@ class SecretModel:
     trees: Sequence[Sequence[Node]]
 
 
+def longest_word_pattern(words: Iterable[str]) -> str:
+    """A pattern for the longest of ``words`` at a place, whose branches form a prefix tree.
+
+    A match thus costs the length of the word, however large the dictionary is.
+    """
+    words = sorted(words)
+    branches = [
+        re.escape(first) + longest_word_pattern(word[1:] for word in group)
+        for first, group in itertools.groupby(filter(None, words), key=lambda word: word[0])
+    ]
+    if branches and not words[0]:
+        branches.append("")
+    return f"(?:{'|'.join(branches)})" if len(branches) > 1 else "".join(branches)
+
+
 def _words(text: Column) -> Column:
     return F.transform(F.regexp_extract_all(text, F.lit(WORD), 0), lambda word: F.lower(word))
 
@@ -109,7 +125,7 @@ def _features(finding: Column, dictionary: Sequence[str], cues: Sequence[str]) -
     measures = [
         length,
         (F.regexp_count(value, F.lit(CHARACTER_RUN)) - 1) / length,
-        share(f"(?i){'|'.join(sorted(dictionary, key=len, reverse=True))}"),
+        share(f"(?i){longest_word_pattern(dictionary)}"),
         *map(share, ["[0-9]", "[A-Z]", "[^a-zA-Z0-9]"]),
         value.rlike(ISSUER_PREFIX),
         finding["before"].rlike(r"""[=:] ?["']?\z"""),
