@@ -185,19 +185,24 @@ def delete_job(store: TableStore, removals: DataFrame) -> DataFrame:
 def compact_job(store: TableStore) -> None:
     """Rewrite the key ranges and tables that appends have left in several folders."""
     draft = store.draft()
+    merge_folders(draft, list(draft.tables), max_folders=1)
+    draft.publish()
+
+
+def merge_folders(draft: Draft, names: Sequence[str], max_folders: int) -> None:
+    """Rewrite each key range, or table without ranges, that has more than ``max_folders``."""
 
     def rewrite(name: str) -> None:
         folders = [folder.rpartition(f"/{KEY_RANGE}=") for folder in draft.tables[name].folders]
         if all(partitioned for _, partitioned, _ in folders):
             per_range = Counter(int(own) for *_, own in folders)
-            if ranges := frozenset(own for own, n in per_range.items() if n > 1):
+            if ranges := frozenset(own for own, n in per_range.items() if n > max_folders):
                 rewritten = draft.write_by_range(name, draft.read(name, ranges))
                 draft.replace_ranges(name, ranges, rewritten)
-        elif len(folders) > 1:
+        elif len(folders) > max_folders:
             draft.replace(name, draft.write_by_range(name, draft.read(name).hint("rebalance")))
 
-    run_concurrently(store.spark, rewrite, list(draft.tables))
-    draft.publish()
+    run_concurrently(draft.spark, rewrite, names)
 
 
 def verify_keys(tables: Tables) -> DataFrame:
