@@ -45,6 +45,12 @@ def test_the_people_join_scans_each_table_once_and_broadcasts_none(plan_of):
     assert "Broadcast" not in plan
 
 
+def test_the_foreign_key_check_broadcasts_no_parent_keys(plan_of):
+    plan = plan_of(audits.check_foreign_keys)
+    assert plan.count("SortMergeJoin") == 3
+    assert "Broadcast" not in plan
+
+
 def test_only_wanted_cells_are_shuffled(plan_of):
     assert set(re.findall(r"struct\((\w+), \w+#", plan_of(features.class_balance))) <= {"grav"}
 
