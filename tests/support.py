@@ -63,3 +63,19 @@ def macro_f1(pairs: Iterable[tuple[int, int]]) -> float:
     mentions = Counter(value for pair in pairs for value in pair)
     correct = Counter(label for label, prediction in pairs if label == prediction)
     return sum(2 * correct[value] / n for value, n in mentions.items()) / len(mentions)
+
+
+def count_overlap(monkeypatch, owner: object, name: str) -> list[int]:
+    """A list that gets, at each call of ``owner.name``, the number of calls then running."""
+    function, running, counts = getattr(owner, name), [], []
+
+    def counted(*args, **kwargs):
+        running.append(name)
+        counts.append(len(running))
+        try:
+            return function(*args, **kwargs)
+        finally:
+            running.pop()
+
+    monkeypatch.setattr(owner, name, counted)
+    return counts

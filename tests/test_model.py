@@ -26,7 +26,7 @@ from kerbstone.operators.people import with_labels
 from kerbstone.schema import FEATURES, PERSON_KEY
 from kerbstone.sources.store import Draft
 from tests.made_up import learnable_people
-from tests.support import Stop, macro_f1, rows_of, stop
+from tests.support import Stop, count_overlap, macro_f1, rows_of, stop
 
 SETTINGS = BoostingSettings(rounds=4, depth=4, rate=0.3)
 PEOPLE = learnable_people(900)
@@ -325,3 +325,21 @@ def test_no_people_and_no_model_are_reported_plainly(spark, tmp_path):
         train_classifier(with_labels(frame(spark, [{**PEOPLE[0], "grav": "?"}])))
     with pytest.raises(FileNotFoundError, match="no saved model"):
         load_model(spark, str(tmp_path))
+
+
+def test_trees_take_turns_when_memory_is_short(training_set, model, monkeypatch):
+    monkeypatch.setattr("kerbstone.runtime.CACHE_SHARE", 0, raising=False)
+    running = count_overlap(monkeypatch, boosting, "_search_splits")
+    trees = training_set.fit(replace(SETTINGS, rounds=1)).trees
+    assert running == [1, 1, 1]
+    assert as_lists(trees) == as_lists(model.trees[:3])
+
+
+def test_running_scores_are_cached_serialized(training_set, monkeypatch):
+    levels = []
+    monkeypatch.setattr(
+        boosting, "_sum_leaves", lambda rows, *_: stop(levels.append(rows.storageLevel))
+    )
+    with pytest.raises(Stop):
+        training_set.fit(replace(SETTINGS, depth=1))
+    assert levels[0].useMemory and not levels[0].deserialized
