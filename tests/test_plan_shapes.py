@@ -70,3 +70,7 @@ def test_a_preview_fetches_its_rows_through_scan_filters(plan_of):
     plan = plan_of(exploration.preview_tables)
     assert plan.count("PushedFilters: [In(row_seq") == 5
     assert "Exchange" not in plan
+
+
+def test_a_profile_does_not_sort_the_distinct_texts(plan_of):
+    assert "Sort" not in plan_of(exploration.profile_tables)
