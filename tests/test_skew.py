@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from kerbstone.operators import ranking
 from kerbstone.operators.constraints import screen_rows
+from kerbstone.operators.dedup import distinct_rows
 from kerbstone.operators.joins import find_hot_keys, lookup
 from kerbstone.operators.people import clean_people
 from kerbstone.schema import PEOPLE_TABLES, PERSON_KEY, USERS, VEHICLES
@@ -97,3 +98,12 @@ def test_one_huge_group_is_numbered_across_tasks(spark, monkeypatch, max_blocks)
     numbered = ranking.number_in_group(rows, ["g"], ["text"], "n")
     assert rows_of(numbered) == rows_of(expected)
     assert largest_task_share(numbered) < 0.3
+
+
+def test_distinct_rows_come_in_tasks_of_bounded_size(spark, monkeypatch, configure):
+    monkeypatch.setattr("kerbstone.operators.dedup.GROUPED_ROWS_PER_TASK", 1000, raising=False)
+    configure("spark.sql.shuffle.partitions", "2")
+    rows = spark.range(N).selectExpr("id AS row_seq", "if(id % 3 = 0, NULL, id div 2) AS cell")
+    distinct = distinct_rows(rows, ["cell"])
+    assert rows_of(distinct) == rows_of(rows.groupBy("cell").agg(F.min("row_seq"), F.count("*")))
+    assert max(rows_of(distinct.select(F.spark_partition_id())).values()) <= 1000
