@@ -343,3 +343,12 @@ def test_running_scores_are_cached_serialized(training_set, monkeypatch):
     with pytest.raises(Stop):
         training_set.fit(replace(SETTINGS, depth=1))
     assert levels[0].useMemory and not levels[0].deserialized
+
+
+def test_the_leaves_of_all_classes_are_found_without_slicing_vectors_again(
+    training_set, model, monkeypatch
+):
+    slices = count_overlap(monkeypatch, boosting, "_with_features")
+    trees = training_set.fit(replace(SETTINGS, rounds=2)).trees
+    assert len(slices) == len(trees) == 6
+    assert as_lists(trees) == as_lists(model.trees[:6])
