@@ -5,6 +5,7 @@ from dataclasses import replace
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import functions as F
 
 from kerbstone.functions.draws import fold_number
@@ -352,3 +353,20 @@ def test_the_leaves_of_all_classes_are_found_without_slicing_vectors_again(
     trees = training_set.fit(replace(SETTINGS, rounds=2)).trees
     assert len(slices) == len(trees) == 6
     assert as_lists(trees) == as_lists(model.trees[:6])
+
+
+def test_a_tree_computes_each_of_its_examples_once(spark, training_set, monkeypatch):
+    computed, with_features = spark.sparkContext.accumulator(0), boosting._with_features
+
+    @F.udf(VectorUDT())
+    def counted(features):
+        computed.add(1)
+        return features
+
+    monkeypatch.setattr(
+        boosting,
+        "_with_features",
+        lambda *args: with_features(*args).withColumn("features", counted("features")),
+    )
+    trees = training_set.fit(replace(SETTINGS, rounds=1, row_sample=1.0)).trees
+    assert computed.value == len(trees) * len(PEOPLE)
